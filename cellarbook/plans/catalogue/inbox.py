@@ -1,0 +1,57 @@
+"""Several jobs writing to one catalogue at the same time.
+
+Two writers that each count a group and then write can jointly exceed the cap. The store rules that
+out by making the slower one start again from the faster one's result, but among many writers most
+work would be done in vain. So writers queue their batches in an inbox, which needs no judging, and
+whoever publishes next applies everything that is waiting, on behalf of all.
+
+``batch_id`` must identify a batch across all writers. Submitting a batch again is harmless.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellarbook.plans.catalogue.cap import DEFAULT_RULE, CapRule
+from cellarbook.plans.catalogue.changes import CHANGE_ROW
+from cellarbook.plans.catalogue.writes import BATCH_LOG, batch_writes
+from cellarbook.sources.store import Snapshot, Store, Table, Write
+
+INBOX = Table("change_inbox", f"writer string, {CHANGE_ROW}")
+BATCH_WRITERS = Table("batch_writers", "batch_id bigint, writer string")
+
+
+def submit(store: Store, writer: str, changes: DataFrame) -> Snapshot:
+    """Queue whole batches. From here on they are applied even if their writer dies."""
+    return store.write(INBOX.append(changes.withColumn("writer", F.lit(writer))))
+
+
+def settle(store: Store, pdo: DataFrame, rule: CapRule = DEFAULT_RULE) -> Snapshot:
+    """Apply all waiting batches in order of ``batch_id``, and empty the inbox."""
+
+    def plan(base: Snapshot) -> list[Write]:
+        waiting = base.read(INBOX)
+        if waiting.isEmpty():
+            return []
+        writers = waiting.groupBy("batch_id").agg(F.min("writer").alias("writer"))
+        return [
+            *batch_writes(base, pdo, waiting, rule),
+            BATCH_WRITERS.append(base.not_logged(writers, BATCH_LOG, "batch_id")),
+            INBOX.replace(waiting.limit(0)),
+        ]
+
+    return store.update(plan)
+
+
+def write_concurrently(
+    store: Store, pdo: DataFrame, writer: str, changes: DataFrame, rule: CapRule = DEFAULT_RULE
+) -> Snapshot:
+    """Submit batches and return once each of them is committed or undone, by whichever writer."""
+    submit(store, writer, changes)
+    return settle(store, pdo, rule)
+
+
+def outcomes_by_writer(snapshot: Snapshot) -> DataFrame:
+    """The log of the batches that came through the inbox, with the ``writer`` of each."""
+    return snapshot.read(BATCH_WRITERS).join(snapshot.read(BATCH_LOG), "batch_id")
