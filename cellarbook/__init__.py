@@ -1 +1,53 @@
-"""Customer reports and catalogue rules for a wine shop, on Apache Spark."""
+"""Customer reports and catalogue rules for a wine shop, on Apache Spark.
+
+The names here cover the two core jobs: keeping the customer report fresh, and writing to the wine
+catalogue under its cap. Analyses are in the package ``plans`` and streams in ``streaming``.
+"""
+
+from cellarbook.plans.catalogue.cap import CapRule
+from cellarbook.plans.catalogue.changes import WINE
+from cellarbook.plans.catalogue.inbox import write_concurrently
+from cellarbook.plans.catalogue.inserts import load_inserts
+from cellarbook.plans.catalogue.writes import (
+    WriteRejected,
+    apply_batches,
+    apply_statements,
+    apply_transaction,
+)
+from cellarbook.plans.report.figures import ReportOptions, build_report
+from cellarbook.plans.report.incremental import change_catalogue_and_refresh, refresh_since_last_run
+from cellarbook.plans.report.refresh import (
+    RefreshError,
+    refresh_customer,
+    refresh_in_batches,
+    refresh_requested,
+)
+from cellarbook.plans.report.stored import REPORT, publish_report, upsert_report
+from cellarbook.session import create_session
+from cellarbook.sources.shop import Shop
+from cellarbook.sources.store import Store
+
+__all__ = [
+    "REPORT",
+    "WINE",
+    "CapRule",
+    "RefreshError",
+    "ReportOptions",
+    "Shop",
+    "Store",
+    "WriteRejected",
+    "apply_batches",
+    "apply_statements",
+    "apply_transaction",
+    "build_report",
+    "change_catalogue_and_refresh",
+    "create_session",
+    "load_inserts",
+    "publish_report",
+    "refresh_customer",
+    "refresh_in_batches",
+    "refresh_requested",
+    "refresh_since_last_run",
+    "upsert_report",
+    "write_concurrently",
+]

@@ -1,9 +1,9 @@
 """Exact money arithmetic.
 
 A line is worth ``quantity * price * (1 - discount / 100)``. The price is the same on every line of
-a wine, so the product is split in two: lines are summed as *price percents* (two bottles at 10% off
-are 180), and the price is multiplied in afterwards. The catalogue then joins aggregates instead of
-the largest table, and since every step is decimal arithmetic no digit is lost.
+a wine, so the product is split in two: a line pays some *price percents* (two bottles at 10% off
+are 180), which can be summed per wine before the price is multiplied in. Every step is decimal
+arithmetic, so no digit is lost.
 """
 
 from __future__ import annotations

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarbook.sources.scratch import materialize
+
+# The most rows, each of a few fixed-width columns, that are broadcast: about 100 MB in memory.
+BROADCAST_ROWS = 1_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -25,6 +30,16 @@ def lookup(
     return joined.withColumns(detached)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows now, count them, and mark them for broadcast if they are few.
+
+    Spark cannot foresee how little a selection leaves. By the time adaptive execution has measured
+    it, the other side of the join, which may be the largest table, is already being shuffled.
+    """
+    table = materialize(rows)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A left-preserving join on columns of equal name in which null equals null."""
     aliases = {key: f"_right_{key}" for key in on}

@@ -1,16 +1,17 @@
 """Ranks and running values over groups that are too large for one task.
 
 A window sends each group, or without a group the whole table, to a single task. Here the sorted
-rows are cut into *slices* of similar size. A window runs within each slice, and what earlier slices
-of the same group add is carried in from a table of one row per slice.
+rows of each large group are cut into *slices* of bounded size. A window runs within each slice, and
+what earlier slices of the same group add is carried in from a table of one row per slice.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarbook.operators.joins import join_null_safe, lookup
@@ -18,6 +19,10 @@ from cellarbook.sources.scratch import materialize
 
 SLICE = "slice"
 
+# The session setting for the most rows of one sequence that a task works through in one piece.
+SLICE_ROWS_SETTING = "spark.cellarbook.sliceRows"
+DEFAULT_SLICE_ROWS = 200_000
+
 Order = Sequence[Column | str]
 
 
@@ -45,14 +50,38 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def cut_into_slices(rows: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
-    """Add a ``slice`` number that never falls along ``order``, which should leave no large ties.
+def slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
 
-    Without ``slices`` Spark sizes them like any shuffle. Boundaries come from a sample, so the
-    result is written out: all readers and all retried tasks must see the same ones.
+def cut_into_slices(rows: DataFrame, order: Order, row_count: int) -> DataFrame:
+    """Add a ``slice`` number that never falls along ``order``, which must leave no ties.
+
+    Range boundaries come from a sample, so the result is written out for all readers to share.
     """
-    ranges = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
-    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+    spark = rows.sparkSession
+    size = slice_rows(spark)
+    ranges = min(math.ceil(row_count / size), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # The id is the partition's number, followed by 33 bits for the row's position within it.
+    first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    number = first_id + F.floor((F.monotonically_increasing_id() - first_id) / size)
+    in_order = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    return materialize(in_order.withColumn(SLICE, number))
+
+
+def slice_large_groups(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Cut the groups that exceed one slice. All other rows stay put, with a null ``slice``."""
+    keyed = materialize(rows).withColumn("_group", F.struct(*(group or [F.lit(0)])))
+    sizes = keyed.groupBy("_group").count()
+    large = sizes.filter(F.col("count") > slice_rows(rows.sparkSession))
+    row_count = large.agg(F.sum("count")).first()[0]
+    if row_count is None:
+        return keyed.drop("_group").withColumn(SLICE, F.lit(None).cast("bigint"))
+    whole, to_cut = (
+        lookup(keyed, large, "_group", how).drop("_group") for how in ("left_anti", "left_semi")
+    )
+    cut = cut_into_slices(to_cut, [*group, *order], row_count)
+    return whole.unionByName(cut, allowMissingColumns=True)
 
 
 def with_preceding(
@@ -60,7 +89,7 @@ def with_preceding(
 ) -> DataFrame:
     """Add each measure, taken over the strictly earlier rows of the row's group.
 
-    ``sliced`` was cut by ``group`` and then ``order``, and may have been filtered since.
+    ``sliced`` comes from ``slice_large_groups``, and may have been filtered since.
     """
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     in_slice = earlier.partitionBy(SLICE, *group).orderBy(*order)
@@ -68,20 +97,18 @@ def with_preceding(
     across_slices = earlier.partitionBy(*(group or [F.isnull(SLICE)])).orderBy(SLICE)
 
     carried = {name: f"_carried_{name}" for name in measures}
-    subtotals = sliced.groupBy(SLICE, *group).agg(
+    pieces = sliced.filter(F.isnotnull(SLICE))
+    subtotals = pieces.groupBy(SLICE, *group).agg(
         *[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
     )
     carries = subtotals.select(
         SLICE,
         *group,
-        (F.count(SLICE).over(across_slices) > 0).alias("_continues"),
         *[
             measure.aggregate(F.col(name)).over(across_slices).alias(carried[name])
             for name, measure in measures.items()
         ],
     )
-    # Only the first group of a slice can continue an earlier one, which bounds the broadcast.
-    carries = F.broadcast(carries.filter("_continues").drop("_continues"))
 
     values = {
         name: measure.merge(F.col(carried[name]), measure.aggregate(measure.value).over(in_slice))
@@ -93,7 +120,7 @@ def with_preceding(
 
 def with_row_number(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1 by an ``order`` without ties."""
-    sliced = cut_into_slices(rows, [*group, *order])
+    sliced = slice_large_groups(rows, group, order)
     counted = with_preceding(sliced, group, order, **{name: running_sum(F.lit(1))})
     return counted.withColumn(name, F.col(name) + 1).drop(SLICE)
 
@@ -103,7 +130,7 @@ def with_descending_rank(rows: DataFrame, value: str, key: str) -> DataFrame:
 
     Adds ``rank``, which ties share, and ``cumulative``, the sum of all values at least as great.
     """
-    sliced = cut_into_slices(rows, [F.desc(value), key])
+    sliced = slice_large_groups(rows, [], [F.desc(value), key])
     levels = sliced.groupBy(value).agg(
         F.min(SLICE).alias(SLICE), F.count("*").alias("ties"), F.sum(value).alias("level_sum")
     )

@@ -19,4 +19,5 @@ def has_plain_sql(name: str) -> bool:
 def plain_sql(name: str) -> str:
     """The statement in ``<name>.sql``, with each ``$other`` replaced by that file as a subquery."""
     template = Template(_FILES[name].read_text(encoding="utf-8"))
-    return template.substitute({part: f"({plain_sql(part)})" for part in template.get_identifiers()})
+    parts = {part: f"({plain_sql(part)})" for part in template.get_identifiers()}
+    return template.substitute(parts)

@@ -1 +1 @@
-"""The batch jobs, by subject. Each subpackage has a ``queries`` module that runs them on a folder."""
+"""The batch jobs, by subject. Each subpackage's ``queries`` module runs them on a folder."""

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from cellarbook.operators.graphs import follow_chains
 from cellarbook.operators.joins import lookup
 from cellarbook.operators.ordered import (
-    cut_into_slices,
     running_max,
     running_min,
     running_sum,
+    slice_large_groups,
     with_preceding,
 )
 from cellarbook.plans.catalogue.changes import in_place_updates, is_renumbering
@@ -41,7 +41,7 @@ def price_periods(wine: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.max_by("price", "seq").alias("price"))
     )
     timeline = issued.unionByName(wine.select("wine_id", "price"), allowMissingColumns=True)
-    sliced = cut_into_slices(timeline, ["wine_id", "since"])
+    sliced = slice_large_groups(timeline, ["wine_id"], ["since"])
 
     compared = with_preceding(
         sliced, ["wine_id"], ["since"], previous=running_max(F.struct("since", "price"))
@@ -78,7 +78,7 @@ def id_lineage(shop: Shop, changes: DataFrame) -> DataFrame:
     visits = steps.selectExpr("seq", "stack(2, old_wine_id, seq, wine_id, null) as (id, departure)")
     backwards = [F.desc("seq")]
     links = with_preceding(
-        cut_into_slices(visits, ["id", *backwards]),
+        slice_large_groups(visits, ["id"], backwards),
         ["id"],
         backwards,
         next=running_min(F.col("departure")),

@@ -20,8 +20,7 @@ the feed's size.
 from __future__ import annotations
 
 import logging
-import math
-from dataclasses import dataclass
+from collections.abc import Callable
 from enum import Enum, auto
 
 from pyspark import cloudpickle
@@ -31,7 +30,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellarbook.operators.joins import lookup
-from cellarbook.operators.ordered import SLICE, Running, cut_into_slices, running_max, running_sum
+from cellarbook.operators.ordered import (
+    SLICE,
+    Running,
+    cut_into_slices,
+    running_max,
+    running_sum,
+    slice_rows,
+)
 from cellarbook.plans.catalogue import slice_task
 from cellarbook.plans.catalogue.cap import DEFAULT_RULE, GROUP, CapRule, group_sizes, with_pdo_name
 from cellarbook.plans.catalogue.changes import APPLIED, FAILURES, WINE, is_update
@@ -39,15 +45,10 @@ from cellarbook.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# The session setting for the number of changes in a slice, which one task holds in memory.
-SLICE_ROWS_SETTING = "spark.cellarbook.replay.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
-
 # Ship the task's code with the job, so that executors do not need this package installed.
 cloudpickle.register_pickle_by_value(slice_task)
 
 _OUTCOME = from_arrow_schema(slice_task.OUTCOME)
-_STORED_SLICE = -1
 
 
 class Mode(Enum):
@@ -66,18 +67,6 @@ class Mode(Enum):
     """Each batch is tried against the stored catalogue alone, and then undone."""
 
 
-@dataclass(frozen=True)
-class _Slices:
-    """A feed with ``slice`` and ``split``, which marks a piece of a longer transaction."""
-
-    rows: DataFrame
-    last: int
-
-    @property
-    def single(self) -> bool:
-        return self.last == 0
-
-
 def replay(
     wine: DataFrame, pdo: DataFrame, changes: DataFrame, mode: Mode, rule: CapRule = DEFAULT_RULE
 ) -> DataFrame:
@@ -93,24 +82,13 @@ def replay(
             {"transaction": F.col(transaction), "cap": F.when(rule.applies(), rule.limit)}
         )
     )
-    slices = _cut(feed)
-    stored = _stored_state(wine, feed)
-    if not slices.single:
-        stored = tuple(materialize(part) for part in stored)
-
-    keep, retry = mode is not Mode.DRY_RUN, mode is Mode.RETRIED_STATEMENTS and slices.single
-    unknown = {field.name: F.lit(None).cast(field.dataType) for field in _OUTCOME}
-    outcomes = slices.rows.withColumns(unknown | {"undone": F.lit(None).cast("bigint")})
-    unsettled = F.lit(True)
-    while True:
-        swept = materialize(_sweep(outcomes, unsettled, stored, keep, retry))
-        outcomes = swept if slices.single else _with_undone(swept, keep)
-        revised = None if slices.single else _first_revised_slice(swept)
-        if revised is None or revised >= slices.last:
-            break
-        logger.info("replay: slices up to %d of %d are settled", revised, slices.last)
-        # In a dry run nothing reaches a later slice, except within a split transaction.
-        unsettled = (F.col(SLICE) > revised) & (F.col("split") | keep)
+    keep, row_count = mode is not Mode.DRY_RUN, feed.count()
+    if row_count > slice_rows(feed.sparkSession):
+        outcomes = _sweep_until_settled(wine, _cut(feed, row_count), keep)
+    else:
+        rows = feed.withColumns({SLICE: F.lit(0), "split": F.lit(False)})
+        swept = _sweep(rows, _stored_entry(wine, rows), keep, mode is Mode.RETRIED_STATEMENTS)
+        outcomes = materialize(swept).withColumn("undone", F.lit(None))
 
     written = _takes_effect() & F.isnull("undone")
     return outcomes.select(
@@ -118,22 +96,56 @@ def replay(
     )
 
 
-def _cut(feed: DataFrame) -> _Slices:
-    """Cut the feed into ranges, and give each piece of a split transaction its own slice."""
-    slice_rows = int(feed.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    ranges = math.ceil(feed.count() / slice_rows)
-    if ranges <= 1:
-        return _Slices(feed.withColumns({SLICE: F.lit(0), "split": F.lit(False)}), last=0)
-
-    ranged = cut_into_slices(feed, ["transaction", "seq"], ranges)
-    spans = ranged.groupBy("transaction").agg(F.min(SLICE).alias("start"), F.max(SLICE).alias("end"))
+def _cut(feed: DataFrame, row_count: int) -> DataFrame:
+    """Slice the feed. Each piece of a transaction that is ``split`` gets a slice of its own."""
+    cut = cut_into_slices(feed, ["transaction", "seq"], row_count)
+    spans = cut.groupBy("transaction").agg(F.min(SLICE).alias("start"), F.max(SLICE).alias("end"))
     split = materialize(spans.filter(F.col("start") < F.col("end")).drop("end"))
-    # A range holds the end of one transaction, then whole ones, then the start of another.
+    # A slice holds the end of one transaction, then whole ones, then the start of another.
     part = F.when(F.isnull("start"), 1).when(F.col("start") == F.col(SLICE), 2).otherwise(0)
-    rows = lookup(ranged, split, "transaction", "left").withColumns(
-        {SLICE: 3 * F.col(SLICE) + part, "split": F.isnotnull("start")}
+    return (
+        lookup(cut, split, "transaction", "left")
+        .withColumns({SLICE: 3 * F.col(SLICE) + part, "split": F.isnotnull("start")})
+        .drop("start")
+    )
+
+
+def _sweep_until_settled(wine: DataFrame, rows: DataFrame, keep: bool) -> DataFrame:
+    """Sweep over the slices, each time over those that may still be wrong, until none is."""
+    stored = materialize(_stored_entry(wine, rows))
+    outcomes = _with_undone(materialize(_sweep(rows, stored, keep)), keep)
+    settled, last = outcomes.agg(F.min(SLICE), F.max(SLICE)).first()
+    while settled is not None and settled < last:
+        logger.info("replay: settled up to slice %d, sweeping again", settled)
+        # In a dry run nothing reaches a later slice, except within a split transaction.
+        unsettled = (F.col(SLICE) > settled) & (F.col("split") | keep)
+        former = outcomes.withColumn("former_effect", _effect())
+        pending = former.filter(unsettled).drop(*_OUTCOME.names)
+        rerun = _sweep(pending, _revised_entry(outcomes, stored), keep)
+        swept = materialize(rerun.unionByName(former.filter(~unsettled)))
+        outcomes = _with_undone(swept, keep)
+        # The first slice whose effect changed started from the right state, so it is settled.
+        revised = swept.filter(~_effect().eqNullSafe(F.col("former_effect")))
+        settled = revised.agg(F.min(SLICE)).first()[0]
+    return outcomes
+
+
+def _sweep(rows: DataFrame, entry: DataFrame, keep: bool, retry: bool = False) -> DataFrame:
+    """Run each slice from its ``entry`` state.
+
+    That state is a row ``(slice, wine_id, vintage, pdo_id)`` for each existing wine, and a row
+    ``(slice, vintage, pdo_id, size)`` for each occupied group, that the slice names.
+    """
+    # Both sides descend from one table; naming the columns anew tells them apart.
+    entry = entry.toDF(*entry.columns)
+    return (
+        rows.groupBy(SLICE)
+        .cogroup(entry.groupBy(SLICE))
+        .applyInArrow(
+            lambda changes, state: slice_task.run_slice(changes, state, keep, retry),
+            StructType([*rows.schema, *_OUTCOME]),
+        )
     )
-    return _Slices(rows.drop("start"), last=3 * (ranges - 1) + 1)
 
 
 def _takes_effect() -> Column:
@@ -147,61 +159,69 @@ def _ends() -> Column:
     return F.stack(F.lit(2), vacated, F.lit(False), "wine_id", F.lit(True)).alias("id", "present")
 
 
-def _stored_state(wine: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored wines and group sizes that the feed names, as the work of a slice before it."""
-    named = feed.select(_ends()).select(F.col("id").alias("wine_id")).distinct()
-    before = F.lit(_STORED_SLICE).alias(SLICE)
-    wines = wine.join(named, "wine_id", "left_semi").select(
-        before, F.col("wine_id").alias("id"), F.lit(True).alias("present"), *GROUP
-    )
-    sizes = group_sizes(wine, named_by=feed)
-    return wines, sizes.select(before, *GROUP, F.col("wine_count").alias("growth"))
+def _stored_entry(wine: DataFrame, rows: DataFrame) -> DataFrame:
+    """The entry state of each slice if no slice before it changed anything."""
+    named = rows.select(SLICE, _ends()).select(SLICE, F.col("id").alias("wine_id")).distinct()
+    wines = lookup(named, wine.select("wine_id", *GROUP), "wine_id")
+    counts = group_sizes(wine, named_by=rows).withColumnRenamed("wine_count", "size")
+    sizes = lookup(rows.select(SLICE, *GROUP).distinct(), counts, GROUP)
+    return wines.unionByName(sizes, allowMissingColumns=True)
 
 
-def _entry_state(outcomes: DataFrame, stored: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Per slice: the group of each wine, and the ``size`` of each group, as the slice begins."""
-    stored_wines, stored_sizes = stored
+def _revised_entry(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The entry state of each slice: the ``stored`` one, plus the effects of earlier slices."""
     rows = outcomes.withColumn("effective", _takes_effect())
 
-    placements = (
-        rows.select(SLICE, "undone", "effective", "transaction", "seq", *GROUP, _ends())
-        .dropna(subset=["id"])
-        .unionByName(stored_wines.withColumn("effective", F.lit(True)), allowMissingColumns=True)
-    )
-    placement = F.when(F.col("effective"), F.struct("transaction", "seq", "present", *GROUP))
-    wines = (
-        _before_each_slice(placements, ["id"], running_max(placement))
-        .filter("before.present")
-        .select(SLICE, F.col("id").alias("wine_id"), "before.vintage", "before.pdo_id")
+    placement = F.struct("transaction", "seq", "present", *GROUP)
+    placements = rows.select("*", _ends()).select(
+        SLICE, "undone", F.col("id").alias("wine_id"), F.when(F.col("effective"), placement)
     )
+    # Null sorts first, so any placement by a change outranks the stored one.
+    at_rest = {"transaction": F.lit(None), "seq": F.lit(None), "present": F.lit(True)}
+    stored_wines = stored.withColumns(at_rest).select(SLICE, "wine_id", placement)
+    wines = _before_each_slice(placements, stored_wines, ["wine_id"], running_max)
 
     step = F.col("effective").cast("bigint")
     move = F.stack(F.lit(2), *GROUP, step, "left_vintage", "left_pdo_id", -step)
-    moves = (
-        rows.select(SLICE, "undone", move.alias(*GROUP, "growth"))
-        .dropna(subset=GROUP)
-        .unionByName(stored_sizes, allowMissingColumns=True)
+    moves = rows.select(SLICE, "undone", move)
+    stored_sizes = stored.filter(F.isnotnull("size")).select(SLICE, *GROUP, "size")
+    sizes = _before_each_slice(moves, stored_sizes, GROUP, running_sum)
+
+    return (
+        wines.filter("before.present")
+        .select(SLICE, "wine_id", "before.vintage", "before.pdo_id")
+        .unionByName(sizes.withColumnRenamed("before", "size"), allowMissingColumns=True)
     )
-    sizes = _before_each_slice(moves, GROUP, running_sum(F.col("growth")))
-    return wines.unionByName(sizes.withColumnRenamed("before", "size"), allowMissingColumns=True)
 
 
-def _before_each_slice(events: DataFrame, key: list[str], measure: Running) -> DataFrame:
-    """For each slice that names a key, the measure over what that slice can see ``before`` it.
+def _before_each_slice(
+    events: DataFrame, stored: DataFrame, key: list[str], running: Callable[[Column], Running]
+) -> DataFrame:
+    """For each slice that names a key, the running value that it finds ``before`` it starts.
 
-    A piece of an ``undone`` transaction is seen only by later pieces of the same transaction. The
+    ``events`` are ``(slice, undone, *key, value)`` and ``stored`` is ``(slice, *key, value)``. A
+    piece of an ``undone`` transaction is seen only by later pieces of the same transaction. The
     windows get at most one row per slice, however hot the key.
     """
-    subtotals = events.groupBy(SLICE, "undone", *key).agg(
-        measure.aggregate(measure.value).alias("subtotal")
+    measure = running(F.col("value"))
+    subtotals = (
+        events.toDF(SLICE, "undone", *key, "value")
+        .unionByName(stored.toDF(SLICE, *key, "stored"), allowMissingColumns=True)
+        .dropna(subset=key)
+        .groupBy(SLICE, *key)
+        .agg(
+            measure.aggregate(measure.value).alias("value"),
+            *[F.max(name).alias(name) for name in ("undone", "stored")],
+        )
     )
     earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    lasting = measure.aggregate(F.when(F.isnull("undone"), F.col("subtotal")))
-    tentative = measure.aggregate(F.when(F.isnotnull("undone"), F.col("subtotal")))
-    before = measure.merge(
+    lasting = measure.aggregate(F.when(F.isnull("undone"), measure.value))
+    tentative = measure.aggregate(F.when(F.isnotnull("undone"), measure.value))
+    since_stored = measure.merge(
         lasting.over(earlier.partitionBy(*key)), tentative.over(earlier.partitionBy(*key, "undone"))
     )
-    return subtotals.select(SLICE, *key, before.alias("before")).filter(F.col(SLICE) >= 0)
+    before = measure.merge(F.col("stored"), since_stored)
+    return subtotals.select(SLICE, *key, before.alias("before"))
 
 
 def _effect() -> Column:
@@ -212,43 +232,12 @@ def _effect() -> Column:
     )
 
 
-def _sweep(
-    outcomes: DataFrame,
-    unsettled: Column,
-    stored: tuple[DataFrame, DataFrame],
-    keep: bool,
-    retry: bool,
-) -> DataFrame:
-    """Run the unsettled slices again. Each row remembers its ``former_effect``."""
-    rows = outcomes.withColumn("former_effect", _effect())
-    pending = rows.filter(unsettled).drop(*_OUTCOME.names)
-    entry = _entry_state(outcomes, stored)
-    # Both sides descend from ``outcomes``; naming the columns anew tells them apart.
-    entry = entry.toDF(*entry.columns)
-    rerun = (
-        pending.groupBy(SLICE)
-        .cogroup(entry.groupBy(SLICE))
-        .applyInArrow(
-            lambda changes, entry: slice_task.run_slice(changes, entry, keep, retry),
-            StructType([*pending.schema, *_OUTCOME]),
-        )
-    )
-    return rerun.unionByName(rows.filter(~unsettled))
-
-
 def _with_undone(swept: DataFrame, keep: bool) -> DataFrame:
     """Set ``undone`` to the transaction on all pieces of a split one that does not stand."""
     falls = F.col("verdict").isin(*FAILURES) if keep else F.lit(True)
     fallen = swept.filter(F.col("split") & falls).select("transaction").distinct()
-    # At most one transaction is split per boundary between ranges, which bounds the broadcast.
-    fallen = F.broadcast(fallen.withColumn("undone", F.col("transaction")))
-    return swept.drop("undone").join(fallen, "transaction", "left")
-
-
-def _first_revised_slice(swept: DataFrame) -> int | None:
-    """The first slice whose effect changed. It started from the right state, so it is settled."""
-    revised = swept.filter(~_effect().eqNullSafe(F.col("former_effect")))
-    return revised.agg(F.min(SLICE)).first()[0]
+    fallen = materialize(fallen.withColumn("undone", F.col("transaction")))
+    return lookup(swept.drop("undone"), fallen, "transaction", "left")
 
 
 def net_effect(outcomes: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ class _Shelves:
             self.sizes[group] += 1
         return before
 
-    def judge(self, change: dict) -> str:
+    def verdict(self, change: dict) -> str:
         op, wine_id, group = change["op"], change["wine_id"], _group_of(change)
         if op not in (INSERT, UPDATE):
             return BAD_OP
@@ -70,7 +70,7 @@ class _Shelves:
         """Give the changes their verdicts, up to the first failure. Returns whether they stand."""
         undo = []
         for change in transaction:
-            change["verdict"] = self.judge(change)
+            change["verdict"] = self.verdict(change)
             if change["verdict"] in FAILURES:
                 keep = False
                 break

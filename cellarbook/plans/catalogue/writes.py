@@ -40,6 +40,15 @@ CHANGE_LOG = Table("change_log", "seq bigint, wine_id bigint, verdict string, ap
 UNAPPLIED_CHANGES = Table("unapplied_changes", _REFUSED_ROW)
 
 
+class WriteRejected(Exception):
+    """A transaction failed and wrote nothing. ``seq`` and ``verdict`` name the change at fault."""
+
+    def __init__(self, seq: int, verdict: str, explanation: str) -> None:
+        super().__init__(explanation)
+        self.seq = seq
+        self.verdict = verdict
+
+
 def _explanation(rule: CapRule) -> Column:
     verdict = F.col("verdict")
     return (
@@ -99,6 +108,25 @@ def apply_batches(
     return store.update(lambda base: batch_writes(base, pdo, changes, rule))
 
 
+def apply_transaction(
+    store: Store, pdo: DataFrame, changes: DataFrame, rule: CapRule = DEFAULT_RULE
+) -> Snapshot:
+    """Apply all changes, or raise ``WriteRejected`` for the first that fails and apply none.
+
+    This is for a caller who waits for the answer. It needs no ``batch_id`` and keeps no log.
+    """
+
+    def plan(base: Snapshot) -> list[Write]:
+        batch = distinct_changes(changes.withColumn("batch_id", F.lit(0)))
+        outcomes = replay(base.read(WINE), pdo, batch, Mode.BATCHES, rule)
+        failure = first_failures(outcomes).select("seq", "verdict", _explanation(rule)).first()
+        if failure:
+            raise WriteRejected(*failure)
+        return [_catalogue_write(outcomes)]
+
+    return store.update(plan)
+
+
 def replay_until_stable(
     wine: DataFrame, pdo: DataFrame, changes: DataFrame, rule: CapRule = DEFAULT_RULE
 ) -> DataFrame:
@@ -141,6 +169,10 @@ def apply_statements(
         written = F.col("written")
         log = outcomes.withColumn("applied_in_pass", F.when(written, F.col("attempt")))
         refused = outcomes.filter(~written).withColumn("message", _explanation(rule))
-        return [_catalogue_write(outcomes), CHANGE_LOG.append(log), UNAPPLIED_CHANGES.append(refused)]
+        return [
+            _catalogue_write(outcomes),
+            CHANGE_LOG.append(log),
+            UNAPPLIED_CHANGES.append(refused),
+        ]
 
     return store.update(plan)

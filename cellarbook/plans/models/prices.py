@@ -46,4 +46,5 @@ def estimate_prices(wine: DataFrame) -> DataFrame:
     overall = F.zeroifnull(F.try_divide(*_others(F.col("overall"))))
     by_maker = _towards("winery_id", _towards("pdo_id", overall))
     vintage_effect = _towards("vintage", overall) - overall
-    return rows.select("wine_id", "price", F.exp(by_maker + vintage_effect).alias("estimated_price"))
+    estimate = F.exp(by_maker + vintage_effect)
+    return rows.select("wine_id", "price", estimate.alias("estimated_price"))

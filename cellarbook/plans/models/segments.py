@@ -44,5 +44,5 @@ def segment_customers(shop: Shop, segments: int = 5, seed: int = 1) -> DataFrame
     if measures.isEmpty():
         return measures.withColumn("segment", F.lit(0))
     points = _with_features(measures)
-    model = KMeans(k=segments, seed=seed, tol=5e-3, maxIter=200, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=seed, tol=5e-3, maxIter=200, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.money import amount, line_percents
-from cellarbook.operators.joins import lookup
+from cellarbook.operators.joins import broadcast_if_small, lookup
 from cellarbook.sources.shop import Shop
 
 
@@ -46,16 +46,44 @@ def order_counts(shop: Shop, *keys: Column | str) -> DataFrame:
         distinct_orders(shop)
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("total_orders"),
+            # Reading ``copies`` lets Spark share one shuffle of the orders with the join to lines.
+            F.count_if(F.col("copies") > 0).alias("total_orders"),
             F.sum("copies").alias("order_rows"),
             F.max("order_date").alias("latest_order"),
         )
     )
 
 
+def with_orders(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+    """Join lines to orders by sorting, unless the orders are marked for broadcast.
+
+    Left to itself, Spark judges both tables by their compressed size and may broadcast the lines.
+    """
+    return lookup(lines.hint("merge"), orders, "order_id", how)
+
+
+def only_orders(shop: Shop, keys: DataFrame) -> Shop:
+    """Narrow the orders to those that have a value of the single column of ``keys``.
+
+    If few orders remain they are broadcast, so the lines are scanned but never shuffled.
+    """
+    chosen = lookup(shop.customer_order, keys.distinct(), keys.columns, "left_semi")
+    return shop.replace(customer_order=broadcast_if_small(chosen.drop("recorded_at")))
+
+
 def ordered_lines(shop: Shop) -> DataFrame:
     """The lines of known orders, with the columns of ``distinct_orders``."""
-    return lookup(shop.order_line.drop("recorded_at"), distinct_orders(shop), "order_id")
+    return with_orders(shop.order_line, distinct_orders(shop))
+
+
+def weighted_purchases(shop: Shop, wines: DataFrame | None = None) -> DataFrame:
+    """One row per ordered line of a known wine, standing for ``copies`` purchases.
+
+    ``percents`` and the exact ``amount`` cover all copies. ``wines`` defaults to the catalogue.
+    """
+    lines = lookup(ordered_lines(shop), shop.wine if wines is None else wines, "wine_id")
+    paid = lines.withColumn("percents", line_percents() * F.col("copies"))
+    return paid.withColumn("amount", amount())
 
 
 def wine_totals(shop: Shop, *keys: Column | str) -> DataFrame:

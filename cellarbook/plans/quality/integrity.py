@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.money import amount, line_percents, or_zero
 from cellarbook.functions.text import clean_name
 from cellarbook.operators.joins import lookup
-from cellarbook.plans.purchases import distinct_orders, with_line_count
+from cellarbook.plans.purchases import distinct_orders, with_line_count, with_orders
 from cellarbook.sources.scratch import materialize
 from cellarbook.sources.shop import Shop
 
@@ -50,12 +50,12 @@ def reconcile_spend(shop: Shop) -> DataFrame:
     """
     customers = shop.shop_customer.select("customer_id", F.lit(True).alias("known_customer"))
     orders = lookup(distinct_orders(shop), customers, "customer_id", "left")
-    lost_with_order = F.when(F.isnull("copies"), "unknown_order").when(
+    lost = F.when(F.isnull("copies"), "unknown_order").when(
         F.isnull("known_customer"), "unknown_customer"
     )
     totals = (
-        lookup(shop.order_line, orders, "order_id", "left")
-        .groupBy("wine_id", lost_with_order.alias("lost"), F.isnull("quantity").alias("no_quantity"))
+        with_orders(shop.order_line, orders, "left")
+        .groupBy("wine_id", lost.alias("lost"), F.isnull("quantity").alias("no_quantity"))
         .agg(
             F.count("*").alias("line_count"),
             F.sum(line_percents()).alias("percents"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.text import too_long
@@ -22,11 +22,12 @@ def load_tables(source: Shop, store: Store, database: str | None = None) -> Snap
     tables = [Table.of_shop(name) for name in BASE_TABLES]
     loaded = store.write(*[table.replace(source.table(table.name)) for table in tables])
     if database:
-        _create_views(store.spark, database, loaded, tables)
+        _create_views(database, loaded, tables)
     return loaded
 
 
-def _create_views(spark: SparkSession, database: str, loaded: Snapshot, tables: list[Table]) -> None:
+def _create_views(database: str, loaded: Snapshot, tables: list[Table]) -> None:
+    spark = loaded.store.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table in tables:
         (folder,) = loaded.folders(table)

@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 from cellarbook.functions.money import cents
 from cellarbook.functions.preference import favorite
 from cellarbook.functions.text import too_long
-from cellarbook.operators.joins import lookup
-from cellarbook.plans.purchases import no_grape_amount, order_counts, priced_totals, wine_facts
+from cellarbook.operators.joins import broadcast_if_small
+from cellarbook.plans.purchases import (
+    no_grape_amount,
+    only_orders,
+    order_counts,
+    priced_totals,
+    wine_facts,
+)
 from cellarbook.sources.schemas import NAME_LIMITS
 from cellarbook.sources.shop import Shop
 
@@ -56,14 +62,15 @@ def only_customers(shop: Shop, customers: Customers) -> Shop:
     """
     if customers is None:
         return shop
-    tables = {"shop_customer": shop.shop_customer, "customer_order": shop.customer_order}
     if isinstance(customers, DataFrame):
-        ids = customers.select("customer_id").distinct()
-        return shop.replace(
-            **{name: lookup(rows, ids, "customer_id", "left_semi") for name, rows in tables.items()}
-        )
+        ids = customers.select("customer_id")
+        chosen = shop.shop_customer.join(ids.distinct(), "customer_id", "left_semi")
+        return only_orders(shop, ids).replace(shop_customer=chosen)
     wanted = F.col("customer_id").isin([customers] if isinstance(customers, int) else [*customers])
-    return shop.replace(**{name: rows.filter(wanted) for name, rows in tables.items()})
+    return shop.replace(
+        shop_customer=shop.shop_customer.filter(wanted),
+        customer_order=broadcast_if_small(shop.customer_order.filter(wanted)),
+    )
 
 
 def customer_figures(shop: Shop, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:

@@ -83,10 +83,9 @@ def change_catalogue_and_refresh(
     The report remembers which version of the catalogue it reflects. After a stop between the two
     writes, a new run finds all batches applied and the report still behind, and catches up.
     """
-    store.update(
-        lambda base: [] if CATALOGUE_VERSION in base.marks else [Mark(CATALOGUE_VERSION, base.version)]
-    )
-    apply_batches(store, shop.pdo, changes, rule)
+
+    def note_first_version(base: Snapshot) -> list[Mark]:
+        return [] if CATALOGUE_VERSION in base.marks else [Mark(CATALOGUE_VERSION, base.version)]
 
     def catch_up(base: Snapshot) -> list[Write | Mark]:
         wine = base.read(WINE)
@@ -96,4 +95,6 @@ def change_catalogue_and_refresh(
         rows = materialize(build_report(shop.replace(wine=wine), customers, options))
         return [*merge_writes(base, rows), Mark(CATALOGUE_VERSION, base.version)]
 
+    store.update(note_first_version)
+    apply_batches(store, shop.pdo, changes, rule)
     return store.update(catch_up)

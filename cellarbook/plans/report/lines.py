@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cellarbook.functions.money import amount, line_percents
 from cellarbook.operators.joins import lookup
-from cellarbook.plans.purchases import wine_facts
+from cellarbook.plans.purchases import wine_facts, with_orders
 from cellarbook.sources.shop import Shop
 from cellarbook.sources.store import Snapshot, Store, Table
 
@@ -27,7 +27,7 @@ def valued_lines(shop: Shop) -> DataFrame:
 
 def priced_lines(shop: Shop) -> DataFrame:
     """One row per purchase, with its customer, winery, exact amount and no-grape weight."""
-    lines = lookup(shop.order_line, shop.customer_order.drop("recorded_at"), "order_id")
+    lines = with_orders(shop.order_line, shop.customer_order.drop("recorded_at"))
     purchases = lookup(lines, wine_facts(shop), "wine_id")
     return purchases.withColumn("amount", amount(line_percents())).select(*PRICED_LINES.columns)
 

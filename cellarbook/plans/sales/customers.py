@@ -20,6 +20,7 @@ from cellarbook.plans.purchases import (
     order_month,
     order_year,
     priced_totals,
+    weighted_purchases,
     wine_facts,
     with_no_grape_weight,
 )
@@ -49,8 +50,8 @@ def order_summary(shop: Shop) -> DataFrame:
     return shop.shop_customer.select("customer_id").join(counts, "customer_id", "left").fillna(0)
 
 
-def _orders_and_spend(shop: Shop, totals: DataFrame, spend: Column, name: str) -> DataFrame:
-    sums = totals.groupBy("customer_id").agg(F.sum(spend).alias(name))
+def _orders_and_spend(shop: Shop, purchases: DataFrame, spend: Column, name: str) -> DataFrame:
+    sums = purchases.groupBy("customer_id").agg(F.sum(spend).alias(name))
     return (
         order_counts(shop, "customer_id")
         .join(shop.shop_customer, "customer_id", "left_semi")
@@ -61,14 +62,14 @@ def _orders_and_spend(shop: Shop, totals: DataFrame, spend: Column, name: str) -
 
 def customer_spend(shop: Shop) -> DataFrame:
     """``total_spent`` and the columns of ``order_counts`` for every customer with an order."""
-    totals = priced_totals(shop, "customer_id")
-    return _orders_and_spend(shop, totals, F.col("amount"), "total_spent")
+    return _orders_and_spend(shop, weighted_purchases(shop), F.col("amount"), "total_spent")
 
 
 def no_grape_spend(shop: Shop) -> DataFrame:
     """Like ``customer_spend``, with ``total_spent_no_grape`` in place of the total."""
-    totals = priced_totals(shop, "customer_id", wines=with_no_grape_weight(shop.wine, shop))
-    return _orders_and_spend(shop, totals, no_grape_amount(), "total_spent_no_grape")
+    wines = with_no_grape_weight(shop.wine, shop).filter(F.col("no_grape_weight") > 0)
+    purchases = weighted_purchases(shop, wines)
+    return _orders_and_spend(shop, purchases, no_grape_amount(), "total_spent_no_grape")
 
 
 def spend_ranking(shop: Shop) -> DataFrame:
@@ -108,8 +109,8 @@ def monthly_history(shop: Shop) -> DataFrame:
     """Orders and spend for each customer and month with an order, with running totals."""
     shop, key = dated(shop), ["customer_id", "order_month"]
     bought = (
-        priced_totals(shop, "customer_id", order_month())
-        .groupBy(*key)
+        weighted_purchases(shop)
+        .groupBy("customer_id", order_month())
         .agg(F.sum("amount").alias("spent"))
     )
     months = of_known_customers(order_counts(shop, "customer_id", order_month()), shop)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarbook.functions.money import amount, or_zero, total
+from cellarbook.functions.money import amount, cents, or_zero, total
 from cellarbook.operators.joins import lookup
 from cellarbook.plans.catalogue.changes import in_place_updates
-from cellarbook.plans.purchases import order_month, ordered_lines, priced_totals, wine_totals
+from cellarbook.plans.purchases import order_month, weighted_purchases
 from cellarbook.sources.scratch import materialize
 from cellarbook.sources.shop import Shop
 
@@ -21,7 +21,7 @@ def repricing_impact(shop: Shop, changes: DataFrame) -> DataFrame:
         "wine_id", "price", F.nvl2("issued", "issued.price", "price").alias("proposed_price")
     )
     return (
-        priced_totals(shop, "customer_id", wines=wines)
+        weighted_purchases(shop, wines)
         .groupBy("customer_id")
         .agg(
             total("amount").alias("current_spent"),
@@ -56,17 +56,18 @@ def _prices_in_force(days: DataFrame, changes: DataFrame) -> DataFrame:
 
 def spend_at_dated_prices(shop: Shop, changes: DataFrame) -> DataFrame:
     """Each buyer's spend at stored prices, and at the prices in force on the order dates."""
-    totals = wine_totals(shop, "customer_id", "order_date").drop("latest_order")
-    totals = materialize(lookup(totals, shop.wine.select("wine_id", "price"), "wine_id"))
     day = ["wine_id", "order_date"]
+    bought = materialize(
+        weighted_purchases(shop).select(*day, "customer_id", "copies", "percents", "price")
+    )
     return (
-        lookup(totals, _prices_in_force(totals.select(*day), changes), day, "left")
+        lookup(bought, _prices_in_force(bought.select(*day), changes), day, "left")
         .withColumn("dated_price", F.nvl2("issued", "issued.price", "price"))
         .groupBy("customer_id")
         .agg(
             total(amount()).alias("spent_at_stored_price"),
             total(amount(price="dated_price")).alias("spent_at_order_price"),
-            F.sum(F.nvl2("issued", "purchases", F.lit(0))).alias("repriced_purchases"),
+            F.sum(F.nvl2("issued", "copies", F.lit(0))).alias("repriced_purchases"),
         )
         .join(shop.shop_customer, "customer_id", "left_semi")
     )
@@ -74,24 +75,21 @@ def spend_at_dated_prices(shop: Shop, changes: DataFrame) -> DataFrame:
 
 def discount_costs(shop: Shop) -> DataFrame:
     """Gross, discount cost and net per month and rate, flagging rates outside 0 to 100."""
-    bottles = (
-        ordered_lines(shop)
-        .groupBy(order_month(), or_zero("discount").alias("discount"), "wine_id")
+    sums = (
+        weighted_purchases(shop)
+        .groupBy(order_month(), or_zero("discount").alias("discount"))
         .agg(
             F.sum("copies").alias("purchases"),
-            F.sum(F.col("quantity") * F.col("copies")).alias("bottles"),
+            F.sum(F.col("quantity") * F.col("price") * F.col("copies")).alias("list_value"),
         )
     )
-    gross = F.col("bottles") * F.col("price")
-    cost = amount(F.col("bottles") * F.col("discount"))
-    return (
-        lookup(bottles, shop.wine, "wine_id")
-        .groupBy("order_month", "discount")
-        .agg(
-            F.sum("purchases").alias("purchases"),
-            total(gross).alias("gross"),
-            total(cost).alias("discount_cost"),
-            total(gross - cost).alias("net"),
-        )
-        .withColumn("out_of_range", ~F.col("discount").between(0, 100))
+    cost = amount("discount", price="list_value")
+    return sums.select(
+        "order_month",
+        "discount",
+        "purchases",
+        cents("list_value").alias("gross"),
+        cents(cost).alias("discount_cost"),
+        cents(F.col("list_value") - cost).alias("net"),
+        (~F.col("discount").between(0, 100)).alias("out_of_range"),
     )

@@ -99,8 +99,9 @@ def winery_figures(shop: Shop) -> DataFrame:
     figures = shop.winery
     for part in (sales, orders, buyers, fans):
         figures = figures.join(part, "winery_id", "left")
+    revenue = cents("amount").alias("revenue")
     return figures.fillna(0, ["total_orders", "buyers", "fans"]).select(
-        "winery_id", cents("amount").alias("revenue"), "total_orders", "buyers", "top_wine_id", "fans"
+        "winery_id", revenue, "total_orders", "buyers", "top_wine_id", "fans"
     )
 
 

@@ -13,8 +13,7 @@ from cellarbook.plans.purchases import (
     dated,
     of_known_customers,
     order_year,
-    ordered_lines,
-    priced_totals,
+    weighted_purchases,
     wines_with_winery,
 )
 from cellarbook.sources.scratch import materialize
@@ -35,9 +34,9 @@ TRACKED_WINES = 98_000
 
 def publish_buyer_sketches(store: Store, shop: Shop) -> Snapshot:
     """Store a HyperLogLog sketch of the buyers of each winery in each year."""
-    lines = ordered_lines(dated(shop)).filter(F.isnotnull("customer_id"))
     sketches = (
-        lookup(lines, wines_with_winery(shop), "wine_id")
+        weighted_purchases(dated(shop), wines_with_winery(shop))
+        .filter(F.isnotnull("customer_id"))
         .groupBy("winery_id", order_year())
         .agg(F.hll_sketch_agg("customer_id", BUYER_SKETCH_BITS).alias("sketch"))
     )
@@ -54,8 +53,8 @@ def estimate_buyers(sketches: DataFrame) -> DataFrame:
 def spend_quantiles(shop: Shop, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
     """Percentiles of the yearly spend of the customers who bought something in that year."""
     yearly = (
-        priced_totals(dated(shop), "customer_id", order_year())
-        .groupBy("customer_id", "order_year")
+        weighted_purchases(dated(shop))
+        .groupBy("customer_id", order_year())
         .agg(total("amount").alias("spend"))
     )
     values = materialize(of_known_customers(yearly, shop).drop("customer_id"))

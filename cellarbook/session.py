@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 # Adaptive execution sizes the shuffles, broadcasts a side only after measuring it and splits hot
 # join keys. ANSI mode turns an arithmetic overflow into an error instead of a silent null.
 SETTINGS = {
+    "spark.app.name": "cellarbook",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
@@ -23,7 +24,7 @@ def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master`` it runs wherever ``spark-submit`` sent it."""
-    builder = SparkSession.builder.appName("cellarbook").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

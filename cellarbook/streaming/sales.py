@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellarbook.functions.money import amount, cents, line_percents
 from cellarbook.functions.preference import favorite
 from cellarbook.operators.joins import lookup
-from cellarbook.plans.purchases import no_grape_amount, priced_totals, wine_facts
+from cellarbook.plans.purchases import no_grape_amount, only_orders, weighted_purchases, wine_facts
 from cellarbook.sources.scratch import materialize
 from cellarbook.sources.shop import Shop
 from cellarbook.sources.store import Snapshot, Store, Table, Write
@@ -52,19 +52,15 @@ def start_daily_sales(
     """Add arriving lines to the day of their order; a line recorded on a later day is *late*."""
 
     def step(base: Snapshot, delivery: DataFrame) -> list[Write]:
-        named = delivery.select("order_id").distinct()
-        arrived = shop.replace(
-            customer_order=lookup(shop.customer_order, named, "order_id", "left_semi"),
-            order_line=delivery.withColumn("recorded_on", F.col("recorded_at").cast("date")),
-        )
-        late = (F.col("recorded_on") > F.col("order_date")).alias("late")
+        arrived = only_orders(shop, delivery.select("order_id")).replace(order_line=delivery)
+        late = F.col("recorded_at").cast("date") > F.col("order_date")
         added = materialize(
-            priced_totals(arrived, "order_date", late)
+            weighted_purchases(arrived)
             .groupBy("order_date")
             .agg(
-                *_sums("purchases", "amount"),
-                F.sum(F.when(F.col("late"), F.col("purchases")).otherwise(0)),
-                F.sum(F.when(F.col("late"), F.col("amount"))),
+                *_sums("copies", "amount"),
+                F.sum(F.when(late, F.col("copies")).otherwise(0)),
+                F.sum(F.when(late, F.col("amount"))),
             )
             .toDF(*DAILY_SALES.columns)
         )
@@ -122,7 +118,9 @@ def _touched_wines(base: Snapshot, orders: DataFrame, new_lines: DataFrame) -> D
     )
 
 
-def _touched_customers(base: Snapshot, shop: Shop, orders: DataFrame, wines: DataFrame) -> DataFrame:
+def _touched_customers(
+    base: Snapshot, shop: Shop, orders: DataFrame, wines: DataFrame
+) -> DataFrame:
     """The new totals and favourite of each customer who gains an order or a purchase.
 
     A purchase only ever improves its wine's standing, so the favourite is the best of the former
