@@ -70,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     show = commands.add_parser("show", parents=[store, output], help="read a stored table")
     show.add_argument("table")
     show.set_defaults(action=_show)
+
+    unused = commands.add_parser("superseded", parents=[store], help="list folders of old versions")
+    unused.add_argument("--keep-from", type=int, required=True, help="oldest version still needed")
+    unused.set_defaults(action=_superseded)
     return parser
 
 
@@ -131,6 +135,11 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(latest.read(latest.table(args.table)), args)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in Store(spark, args.store).superseded(args.keep_from):
+        print(folder)
+
+
 def _list() -> None:
     for heading, functions in (("Queries", QUERIES), ("Jobs", JOBS)):
         print(f"{heading}:")

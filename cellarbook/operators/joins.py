@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.sources.scratch import materialize
@@ -13,6 +13,11 @@ from cellarbook.sources.scratch import materialize
 BROADCAST_ROWS = 1_000_000
 
 
+def detached(key: str) -> Column:
+    """A key's own value, in a form that does not tell Spark how the rows are partitioned."""
+    return F.expr(f"greatest({key}, null)")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -21,13 +26,12 @@ def lookup(
     Spark broadcasts ``table`` if it measures small enough. Otherwise adaptive execution spreads a
     hot key over many tasks, but only if both sides come straight from a shuffle and nothing above
     relies on the join's partitioning. Joining to an aggregate, or grouping by the join key
-    afterwards, silently turns that off. Passing the keys through an identity expression on the way
-    in and out keeps the join apart from its neighbours, so that it can always be split.
+    afterwards, silently turns that off. Detaching the keys on the way in and out keeps the join
+    apart from its neighbours, so that it can always be split.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    detached = {key: F.expr(f"greatest({key}, null)") for key in keys}
-    joined = rows.withColumns(detached).join(table.withColumns(detached), keys, how)
-    return joined.withColumns(detached)
+    apart = {key: detached(key) for key in keys}
+    return rows.withColumns(apart).join(table.withColumns(apart), keys, how).withColumns(apart)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ what earlier slices of the same group add is carried in from a table of one row
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -54,34 +53,32 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def cut_into_slices(rows: DataFrame, order: Order, row_count: int) -> DataFrame:
+def cut_into_slices(rows: DataFrame, order: Order, ranges: int | None = None) -> DataFrame:
     """Add a ``slice`` number that never falls along ``order``, which must leave no ties.
 
-    Range boundaries come from a sample, so the result is written out for all readers to share.
+    The rows are sorted into ``ranges`` partitions, by default sized like any shuffle, and each is
+    counted off into slices. Boundaries come from a sample, so all readers share one written copy.
     """
-    spark = rows.sparkSession
-    size = slice_rows(spark)
-    ranges = min(math.ceil(row_count / size), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
     # The id is the partition's number, followed by 33 bits for the row's position within it.
     first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    number = first_id + F.floor((F.monotonically_increasing_id() - first_id) / size)
-    in_order = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
-    return materialize(in_order.withColumn(SLICE, number))
+    position = F.monotonically_increasing_id() - first_id
+    number = first_id + F.floor(position / slice_rows(rows.sparkSession))
+    return materialize(spread.sortWithinPartitions(*order).withColumn(SLICE, number))
 
 
 def slice_large_groups(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Cut the groups that exceed one slice. All other rows stay put, with a null ``slice``."""
-    keyed = materialize(rows).withColumn("_group", F.struct(*(group or [F.lit(0)])))
-    sizes = keyed.groupBy("_group").count()
-    large = sizes.filter(F.col("count") > slice_rows(rows.sparkSession))
-    row_count = large.agg(F.sum("count")).first()[0]
-    if row_count is None:
+    if not group:
+        return cut_into_slices(rows, order)
+    keyed = materialize(rows).withColumn("_group", F.struct(*group))
+    large = keyed.groupBy("_group").count().filter(F.col("count") > slice_rows(rows.sparkSession))
+    if large.isEmpty():
         return keyed.drop("_group").withColumn(SLICE, F.lit(None).cast("bigint"))
     whole, to_cut = (
         lookup(keyed, large, "_group", how).drop("_group") for how in ("left_anti", "left_semi")
     )
-    cut = cut_into_slices(to_cut, [*group, *order], row_count)
-    return whole.unionByName(cut, allowMissingColumns=True)
+    return whole.unionByName(cut_into_slices(to_cut, [*group, *order]), allowMissingColumns=True)
 
 
 def with_preceding(

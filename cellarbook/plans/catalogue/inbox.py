@@ -2,52 +2,101 @@
 
 Two writers that each count a group and then write can jointly exceed the cap. The store rules that
 out by making the slower one start again from the faster one's result, but among many writers most
-work would be done in vain. So writers queue their batches in an inbox, which needs no judging, and
-whoever publishes next applies everything that is waiting, on behalf of all.
+work would be done in vain. So writers queue their batches in an inbox, which needs no checking, and
+one of them applies everything that is waiting on behalf of all.
+
+That writer holds a lease while the others wait. The lease only saves work: if it runs out early,
+two writers do the same job and the store lets one of them publish.
 
 ``batch_id`` must identify a batch across all writers. Submitting a batch again is harmless.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.plans.catalogue.cap import DEFAULT_RULE, CapRule
 from cellarbook.plans.catalogue.changes import CHANGE_ROW
 from cellarbook.plans.catalogue.writes import BATCH_LOG, batch_writes
-from cellarbook.sources.store import Snapshot, Store, Table, Write
+from cellarbook.sources.store import Mark, Snapshot, Store, Table, Write
 
-INBOX = Table("change_inbox", f"writer string, {CHANGE_ROW}")
+SUBMISSION = Table("submission", f"writer string, {CHANGE_ROW}")
 BATCH_WRITERS = Table("batch_writers", "batch_id bigint, writer string")
 
+# Marks: how many submissions are applied, who is applying more, and until when (epoch seconds).
+APPLIED_SUBMISSIONS = "inbox_applied"
+LEASE_HOLDER = "inbox_lease_holder"
+LEASE_END = "inbox_lease_end"
 
-def submit(store: Store, writer: str, changes: DataFrame) -> Snapshot:
-    """Queue whole batches. From here on they are applied even if their writer dies."""
-    return store.write(INBOX.append(changes.withColumn("writer", F.lit(writer))))
+POLL_SECONDS = 0.25
+
+
+def _inbox(store: Store) -> Store:
+    """A store of its own, with one version per submission, so that submitting disturbs nobody."""
+    return Store(store.spark, store.folder.path("inbox"))
 
 
-def settle(store: Store, pdo: DataFrame, rule: CapRule = DEFAULT_RULE) -> Snapshot:
-    """Apply all waiting batches in order of ``batch_id``, and empty the inbox."""
+def _applied(snapshot: Snapshot) -> int:
+    return snapshot.marks.get(APPLIED_SUBMISSIONS, 0)
+
+
+def submit(store: Store, writer: str, changes: DataFrame) -> None:
+    """Queue whole batches. From here on they are applied even if their writer dies."""
+    _inbox(store).write(SUBMISSION.replace(changes.withColumn("writer", F.lit(writer))))
+
+
+def _waiting_writes(base: Snapshot, pdo: DataFrame, rule: CapRule) -> list[Write | Mark]:
+    """The writes that apply all waiting batches in order of ``batch_id``, and end the lease."""
+    inbox = _inbox(base.store)
+    numbers = range(_applied(base) + 1, inbox.latest().version + 1)
+    if not numbers:
+        return []
+    waiting = reduce(DataFrame.union, [inbox.at(number).read(SUBMISSION) for number in numbers])
+    writers = waiting.groupBy("batch_id").agg(F.min("writer").alias("writer"))
+    return [
+        *batch_writes(base, pdo, waiting, rule),
+        BATCH_WRITERS.append(base.not_logged(writers, BATCH_LOG, "batch_id")),
+        Mark(APPLIED_SUBMISSIONS, numbers[-1]),
+        Mark(LEASE_END, 0),
+    ]
+
+
+def settle(
+    store: Store,
+    pdo: DataFrame,
+    rule: CapRule = DEFAULT_RULE,
+    lease: timedelta = timedelta(minutes=30),
+) -> Snapshot:
+    """Return once all that was submitted so far is committed or undone, by whichever writer."""
+    submitted, me = _inbox(store).latest().version, uuid.uuid4().hex
 
-    def plan(base: Snapshot) -> list[Write]:
-        waiting = base.read(INBOX)
-        if waiting.isEmpty():
+    def take_lease(base: Snapshot) -> list[Mark]:
+        if _applied(base) >= submitted or base.marks.get(LEASE_END, 0) > time.time():
             return []
-        writers = waiting.groupBy("batch_id").agg(F.min("writer").alias("writer"))
-        return [
-            *batch_writes(base, pdo, waiting, rule),
-            BATCH_WRITERS.append(base.not_logged(writers, BATCH_LOG, "batch_id")),
-            INBOX.replace(waiting.limit(0)),
-        ]
+        return [Mark(LEASE_HOLDER, me), Mark(LEASE_END, time.time() + lease.total_seconds())]
 
-    return store.update(plan)
+    while _applied(seen := store.update(take_lease)) < submitted:
+        if seen.marks[LEASE_HOLDER] != me:
+            time.sleep(POLL_SECONDS)
+            continue
+        try:
+            return store.update(lambda base: _waiting_writes(base, pdo, rule))
+        except Exception:
+            store.write(Mark(LEASE_END, 0))
+            raise
+    return seen
 
 
 def write_concurrently(
     store: Store, pdo: DataFrame, writer: str, changes: DataFrame, rule: CapRule = DEFAULT_RULE
 ) -> Snapshot:
-    """Submit batches and return once each of them is committed or undone, by whichever writer."""
+    """Submit batches, and wait for their outcome."""
     submit(store, writer, changes)
     return settle(store, pdo, rule)
 

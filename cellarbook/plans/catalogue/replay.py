@@ -20,6 +20,7 @@ the feed's size.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 from enum import Enum, auto
 
@@ -82,9 +83,9 @@ def replay(
             {"transaction": F.col(transaction), "cap": F.when(rule.applies(), rule.limit)}
         )
     )
-    keep, row_count = mode is not Mode.DRY_RUN, feed.count()
-    if row_count > slice_rows(feed.sparkSession):
-        outcomes = _sweep_until_settled(wine, _cut(feed, row_count), keep)
+    keep, slices = mode is not Mode.DRY_RUN, math.ceil(feed.count() / slice_rows(feed.sparkSession))
+    if slices > 1:
+        outcomes = _sweep_until_settled(wine, _cut(feed, slices), keep)
     else:
         rows = feed.withColumns({SLICE: F.lit(0), "split": F.lit(False)})
         swept = _sweep(rows, _stored_entry(wine, rows), keep, mode is Mode.RETRIED_STATEMENTS)
@@ -96,9 +97,10 @@ def replay(
     )
 
 
-def _cut(feed: DataFrame, row_count: int) -> DataFrame:
+def _cut(feed: DataFrame, slices: int) -> DataFrame:
     """Slice the feed. Each piece of a transaction that is ``split`` gets a slice of its own."""
-    cut = cut_into_slices(feed, ["transaction", "seq"], row_count)
+    partitions = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = cut_into_slices(feed, ["transaction", "seq"], min(slices, partitions))
     spans = cut.groupBy("transaction").agg(F.min(SLICE).alias("start"), F.max(SLICE).alias("end"))
     split = materialize(spans.filter(F.col("start") < F.col("end")).drop("end"))
     # A slice holds the end of one transaction, then whole ones, then the start of another.
@@ -111,19 +113,28 @@ def _cut(feed: DataFrame, row_count: int) -> DataFrame:
 
 
 def _sweep_until_settled(wine: DataFrame, rows: DataFrame, keep: bool) -> DataFrame:
-    """Sweep over the slices, each time over those that may still be wrong, until none is."""
+    """Run all slices from the stored state, then correct those that depend on earlier ones."""
     stored = materialize(_stored_entry(wine, rows))
     outcomes = _with_undone(materialize(_sweep(rows, stored, keep)), keep)
+    if keep:
+        return _correct(outcomes, stored, keep)
+    # In a dry run nothing reaches a later slice, except within a split transaction.
+    pieces = outcomes.filter("split")
+    stored = lookup(stored, pieces.select(SLICE).distinct(), SLICE, "left_semi")
+    return outcomes.filter(~F.col("split")).unionByName(_correct(pieces, stored, keep))
+
+
+def _correct(outcomes: DataFrame, stored: DataFrame, keep: bool) -> DataFrame:
+    """Sweep over the slices that may still be wrong, until none is."""
     settled, last = outcomes.agg(F.min(SLICE), F.max(SLICE)).first()
     while settled is not None and settled < last:
         logger.info("replay: settled up to slice %d, sweeping again", settled)
-        # In a dry run nothing reaches a later slice, except within a split transaction.
-        unsettled = (F.col(SLICE) > settled) & (F.col("split") | keep)
+        unsettled = F.col(SLICE) > settled
         former = outcomes.withColumn("former_effect", _effect())
         pending = former.filter(unsettled).drop(*_OUTCOME.names)
-        rerun = _sweep(pending, _revised_entry(outcomes, stored), keep)
+        rerun = _sweep(pending, _revised_entry(outcomes, stored).filter(unsettled), keep)
         swept = materialize(rerun.unionByName(former.filter(~unsettled)))
-        outcomes = _with_undone(swept, keep)
+        outcomes = _with_undone(swept.drop("former_effect"), keep)
         # The first slice whose effect changed started from the right state, so it is settled.
         revised = swept.filter(~_effect().eqNullSafe(F.col("former_effect")))
         settled = revised.agg(F.min(SLICE)).first()[0]

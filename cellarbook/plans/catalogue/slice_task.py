@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import count, groupby
-from operator import itemgetter
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 
 import pyarrow as pa
 
@@ -32,17 +34,47 @@ OUTCOME = pa.schema(
 )
 
 _READ = ["transaction", "op", "old_wine_id", "wine_id", "vintage", "pdo_id", "cap"]
-_group_of = itemgetter("vintage", "pdo_id")
+_ENTRY = ["wine_id", "vintage", "pdo_id", "size"]
+
+Group = tuple[int | None, int | None]
+
+
+@dataclass
+class _Change:
+    """The columns that the task reads, followed by those that it fills in."""
+
+    transaction: int
+    op: str
+    old_wine_id: int | None
+    wine_id: int | None
+    vintage: int | None
+    pdo_id: int | None
+    cap: int | None
+    verdict: str | None = None
+    kept: bool = False
+    left_vintage: int | None = None
+    left_pdo_id: int | None = None
+    attempt: int = 0
+
+
+def _rows(table: pa.Table, names: list[str]) -> Iterator[tuple]:
+    """Tuples of plain values. By way of pandas this is several times faster than ``to_pylist``."""
+    return zip(*(table[name].to_pandas(integer_object_nulls=True).tolist() for name in names))
 
 
 class _Shelves:
     """The group of each wine, and the size of each group, that the slice's changes name."""
 
-    def __init__(self, entry: list[dict]) -> None:
-        self.groups = {row["wine_id"]: _group_of(row) for row in entry if row["size"] is None}
-        self.sizes = Counter({_group_of(row): row["size"] for row in entry if row["size"]})
+    def __init__(self, entry: pa.Table) -> None:
+        self.groups: dict[int, Group] = {}
+        self.sizes: Counter[Group] = Counter()
+        for wine_id, vintage, pdo_id, size in _rows(entry, _ENTRY):
+            if size is None:
+                self.groups[wine_id] = vintage, pdo_id
+            else:
+                self.sizes[vintage, pdo_id] = size
 
-    def put(self, wine_id: int, group: tuple | None) -> tuple | None:
+    def put(self, wine_id: int, group: Group | None) -> Group | None:
         """Move a wine to a group, or with None remove it. Returns where it was."""
         before = self.groups.pop(wine_id, None)
         if before:
@@ -52,39 +84,42 @@ class _Shelves:
             self.sizes[group] += 1
         return before
 
-    def verdict(self, change: dict) -> str:
-        op, wine_id, group = change["op"], change["wine_id"], _group_of(change)
-        if op not in (INSERT, UPDATE):
+    def verdict(self, change: _Change) -> str:
+        updating, group = change.op == UPDATE, (change.vintage, change.pdo_id)
+        if not updating and change.op != INSERT:
             return BAD_OP
-        if op == UPDATE and change["old_wine_id"] not in self.groups:
+        if updating and change.old_wine_id not in self.groups:
             return NO_MATCH
-        peers = self.sizes[group] - (op == UPDATE and self.groups.get(wine_id) == group)
-        if change["cap"] is not None and peers >= change["cap"]:
+        peers = self.sizes[group] - (updating and self.groups.get(change.wine_id) == group)
+        if change.cap is not None and peers >= change.cap:
             return CAPPED
-        keeps_id = op == UPDATE and wine_id == change["old_wine_id"]
-        if wine_id is None or (wine_id in self.groups and not keeps_id):
+        keeps_id = updating and change.wine_id == change.old_wine_id
+        if change.wine_id is None or (change.wine_id in self.groups and not keeps_id):
             return BAD_ID
         return APPLIED
 
-    def run(self, transaction: list[dict], keep: bool) -> bool:
-        """Give the changes their verdicts, up to the first failure. Returns whether they stand."""
+    def run(self, transaction: list[_Change], keep: bool) -> None:
+        """Give the changes their verdicts, up to the first failure, and undo them if need be."""
         undo = []
         for change in transaction:
-            change["verdict"] = self.verdict(change)
-            if change["verdict"] in FAILURES:
+            change.verdict = self.verdict(change)
+            if change.verdict in FAILURES:
                 keep = False
                 break
-            if change["verdict"] == NO_MATCH:
+            if change.verdict == NO_MATCH:
                 continue
-            if change["op"] == UPDATE:
-                left = self.put(change["old_wine_id"], None)
-                change["left_vintage"], change["left_pdo_id"] = left
-                undo.append((change["old_wine_id"], left))
-            undo.append((change["wine_id"], self.put(change["wine_id"], _group_of(change))))
+            if change.op == UPDATE:
+                left = self.put(change.old_wine_id, None)
+                change.left_vintage, change.left_pdo_id = left
+                undo.append((change.old_wine_id, left))
+            self.put(change.wine_id, (change.vintage, change.pdo_id))
+            undo.append((change.wine_id, None))
         if not keep:
             for wine_id, group in reversed(undo):
                 self.put(wine_id, group)
-        return keep
+        for change in transaction:
+            change.kept = keep
+            change.attempt += 1
 
 
 def run_slice(changes: pa.Table, entry: pa.Table, keep: bool, retry: bool) -> pa.Table:
@@ -94,17 +129,15 @@ def run_slice(changes: pa.Table, entry: pa.Table, keep: bool, retry: bool) -> pa
     until an attempt applies nothing.
     """
     changes = changes.sort_by([("transaction", "ascending"), ("seq", "ascending")])
-    shelves = _Shelves(entry.to_pylist())
-    pending = rows = changes.select(_READ).to_pylist()
-    for attempt in count(1):
-        for _, members in groupby(pending, itemgetter("transaction")):
-            transaction = list(members)
-            kept = shelves.run(transaction, keep)
-            for change in transaction:
-                change.update(kept=kept, attempt=attempt)
-        if not (retry and any(change["verdict"] == APPLIED for change in pending)):
-            break
-        pending = [change for change in pending if change["verdict"] == CAPPED]
-
-    outcome = pa.Table.from_pylist(rows, OUTCOME)
-    return pa.table(changes.columns + outcome.columns, changes.column_names + OUTCOME.names)
+    shelves = _Shelves(entry)
+    pending = rows = [_Change(*values) for values in _rows(changes, _READ)]
+    while pending:
+        for _, transaction in groupby(pending, attrgetter("transaction")):
+            shelves.run(list(transaction), keep)
+        made_room = retry and any(change.verdict == APPLIED for change in pending)
+        pending = [change for change in pending if made_room and change.verdict == CAPPED]
+
+    for field in OUTCOME:
+        values = pa.array(list(map(attrgetter(field.name), rows)), field.type)
+        changes = changes.append_column(field, values)
+    return changes

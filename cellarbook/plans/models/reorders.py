@@ -6,8 +6,8 @@ start, and whether they ordered during it. It is then applied to how they stand
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from cellarbook.sources.shop import Shop
 # Recent orders are counted over each of these numbers of days.
 RECENT_DAYS = (90, 180, 365)
 
-# Below this many examples of either outcome, a fitted model would be noise.
+# Below this many examples of either outcome, a fit would be noise, and idle days alone decide.
 MIN_EXAMPLES = 5
 
 
@@ -31,6 +31,16 @@ def _standing(days_before_cutoff: int) -> Column:
     return F.when(F.count(age) > 0, F.array(*features))
 
 
+def _learned_probability(examples: DataFrame) -> Column:
+    """Fit ``label`` to ``earlier_standing``, and return the model as a function of ``standing``."""
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
+    model = regression.fit(examples.withColumn("features", array_to_vector("earlier_standing")))
+    # The last digits of a weight depend on the order in which partitions were summed.
+    intercept, *weights = (float(f"{w:.6g}") for w in [model.intercept, *model.coefficients])
+    score = sum((w * F.col("standing")[n] for n, w in enumerate(weights)), F.lit(intercept))
+    return 1 / (1 + F.exp(-score))
+
+
 def predict_reorders(shop: Shop, horizon_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Each customer's ``probability`` of ordering in the held-out days, beside what happened."""
     customers = materialize(
@@ -53,12 +63,7 @@ def predict_reorders(shop: Shop, horizon_days: int = HOLDOUT_DAYS) -> DataFrame:
     if min(returned, seen - returned) < MIN_EXAMPLES:
         probability = horizon_days / (2 * horizon_days + F.col("standing")[0])
     else:
-        model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=30).fit(
-            examples.select(array_to_vector("earlier_standing").alias("features"), "label")
-        )
-        customers = model.transform(customers.withColumn("features", array_to_vector("standing")))
-        # Rounding hides the last bits, which depend on the order in which partitions were summed.
-        probability = F.round(vector_to_array("probability")[1], 8)
+        probability = _learned_probability(examples)
     return customers.select(
         "customer_id", "past_orders", "ordered_again", probability.alias("probability")
     )

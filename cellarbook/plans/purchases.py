@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.money import amount, line_percents
-from cellarbook.operators.joins import broadcast_if_small, lookup
+from cellarbook.operators.joins import broadcast_if_small, detached, lookup
 from cellarbook.sources.shop import Shop
 
 
@@ -33,6 +33,11 @@ def of_known_customers(rows: DataFrame, shop: Shop) -> DataFrame:
     return lookup(rows, shop.shop_customer.select("customer_id"), "customer_id", "left_semi")
 
 
+def attributed(shop: Shop) -> Shop:
+    """The shop without the orders of null or unknown customers."""
+    return shop.replace(customer_order=of_known_customers(shop.customer_order, shop))
+
+
 def distinct_orders(shop: Shop) -> DataFrame:
     """One row per order: ``(order_id, customer_id, order_date, copies)``."""
     return shop.customer_order.groupBy("order_id", "customer_id", "order_date").agg(
@@ -42,11 +47,12 @@ def distinct_orders(shop: Shop) -> DataFrame:
 
 def order_counts(shop: Shop, *keys: Column | str) -> DataFrame:
     """Per group of orders: distinct ``total_orders``, stored ``order_rows``, ``latest_order``."""
+    # With the same filter and columns as in the join to the lines, both share one shuffle.
     return (
         distinct_orders(shop)
+        .filter(F.isnotnull(detached("order_id")))
         .groupBy(*keys)
         .agg(
-            # Reading ``copies`` lets Spark share one shuffle of the orders with the join to lines.
             F.count_if(F.col("copies") > 0).alias("total_orders"),
             F.sum("copies").alias("order_rows"),
             F.max("order_date").alias("latest_order"),

@@ -12,10 +12,10 @@ from cellarbook.functions.money import cents
 from cellarbook.functions.preference import favorite
 from cellarbook.operators.ordered import with_descending_rank
 from cellarbook.plans.purchases import (
+    attributed,
     dated,
     distinct_orders,
     no_grape_amount,
-    of_known_customers,
     order_counts,
     order_month,
     order_year,
@@ -85,7 +85,7 @@ def spend_ranking(shop: Shop) -> DataFrame:
 
 def annual_statements(shop: Shop) -> DataFrame:
     """The report's figures for each customer and calendar year with an order."""
-    shop, key = dated(shop), ["customer_id", "order_year"]
+    shop, key = attributed(dated(shop)), ["customer_id", "order_year"]
     bought = (
         priced_totals(shop, "customer_id", order_year(), wines=wine_facts(shop))
         .groupBy(*key)
@@ -95,7 +95,7 @@ def annual_statements(shop: Shop) -> DataFrame:
             favorite()["wine_id"].alias("favorite_wine_id"),
         )
     )
-    years = of_known_customers(order_counts(shop, "customer_id", order_year()), shop)
+    years = order_counts(shop, "customer_id", order_year())
     return years.join(bought, key, "left").select(
         *key,
         cents("spent").alias("total_spent"),
@@ -107,13 +107,13 @@ def annual_statements(shop: Shop) -> DataFrame:
 
 def monthly_history(shop: Shop) -> DataFrame:
     """Orders and spend for each customer and month with an order, with running totals."""
-    shop, key = dated(shop), ["customer_id", "order_month"]
+    shop, key = attributed(dated(shop)), ["customer_id", "order_month"]
     bought = (
         weighted_purchases(shop)
         .groupBy("customer_id", order_month())
         .agg(F.sum("amount").alias("spent"))
     )
-    months = of_known_customers(order_counts(shop, "customer_id", order_month()), shop)
+    months = order_counts(shop, "customer_id", order_month())
     # The window holds one row per calendar month, however much the customer buys.
     so_far = Window.partitionBy("customer_id").orderBy("order_month")
     return months.join(bought, key, "left").select(

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from cellarbook.functions.money import total
 from cellarbook.functions.preference import preference
 from cellarbook.operators.ordered import with_row_number
-from cellarbook.plans.purchases import dated, of_known_customers, priced_totals, wines_with_winery
+from cellarbook.plans.purchases import attributed, dated, priced_totals, wines_with_winery
 from cellarbook.sources.shop import Shop
 
 
 def candidate_wines(shop: Shop, *keys: str) -> DataFrame:
     """``priced_totals`` per known customer, ``keys`` and wine that can be a favourite."""
-    totals = priced_totals(shop, "customer_id", *keys, wines=wines_with_winery(shop))
-    return of_known_customers(totals, shop)
+    return priced_totals(attributed(shop), "customer_id", *keys, wines=wines_with_winery(shop))
 
 
 def wine_stats(shop: Shop) -> DataFrame:

@@ -10,12 +10,12 @@ from cellarbook.functions.preference import preference
 from cellarbook.operators.joins import lookup
 from cellarbook.operators.ordered import with_descending_rank
 from cellarbook.plans.purchases import (
+    attributed,
     dated,
     no_grape_amount,
-    of_known_customers,
     order_month,
-    ordered_lines,
     priced_totals,
+    weighted_purchases,
     wines_with_winery,
     with_no_grape_weight,
     with_sales,
@@ -89,9 +89,8 @@ def winery_figures(shop: Shop) -> DataFrame:
         .groupBy("winery_id")
         .agg(F.count("*").alias("fans"))
     )
-    known_orders = of_known_customers(shop.customer_order, shop)
     orders = (
-        lookup(ordered_lines(shop.replace(customer_order=known_orders)), shop.wine, "wine_id")
+        weighted_purchases(attributed(shop))
         .groupBy("winery_id")
         .agg(F.count_distinct("order_id").alias("total_orders"))
     )
@@ -116,11 +115,11 @@ def origin_rollup(shop: Shop) -> DataFrame:
         .otherwise("group")
     )
     return (
-        priced_totals(shop, "customer_id")
+        weighted_purchases(shop)
         .rollup("pdo_id", "vintage")
         .agg(
             grain.alias("grain"),
-            F.sum("purchases").alias("purchases"),
+            F.sum("copies").alias("purchases"),
             F.count_distinct("customer_id").alias("buyers"),
             total("amount").alias("revenue"),
         )

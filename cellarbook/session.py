@@ -7,12 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Adaptive execution sizes the shuffles, broadcasts a side only after measuring it and splits hot
-# join keys. ANSI mode turns an arithmetic overflow into an error instead of a silent null.
+# join keys. ANSI mode turns an arithmetic overflow into an error instead of a silent null. A job
+# generates more classes than Spark's default cache holds, and streams repeat it for each delivery,
+# so the cache is enlarged and shared among equal stages.
 SETTINGS = {
     "spark.app.name": "cellarbook",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

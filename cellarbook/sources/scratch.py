@@ -31,7 +31,7 @@ def scratch_root(spark: SparkSession) -> str:
         root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if root:
             return root.rstrip("/")
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cellarbook-"))
         return context.getCheckpointDir()

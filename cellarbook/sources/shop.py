@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +18,14 @@ def table_path(folder: str, name: str) -> str:
 class Shop:
     """The tables named in ``SCHEMAS`` as attributes, such as ``shop.order_line``.
 
-    A table is opened on first use, so a job needs only the tables that it reads.
+    A table is opened on first use, so a job needs only the tables that it reads. From then on its
+    list of files is fixed, which gives all steps of a job the same rows.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
-        self.table = cache(open_table)
+    def __init__(self, open_table: Callable[[str], DataFrame], **given: DataFrame) -> None:
+        self._open_table = open_table
+        self._given = given
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, strict: bool = False) -> Shop:
@@ -43,14 +46,32 @@ class Shop:
     @classmethod
     def from_database(cls, spark: SparkSession, database: str) -> Shop:
         """Tables or views of a catalog database, checked against their declared schemas."""
-        return cls(lambda name: check_schema(name, spark.table(f"{database}.{name}")))
+
+        def open_table(name: str) -> DataFrame:
+            spark.catalog.refreshTable(f"{database}.{name}")
+            return check_schema(name, spark.table(f"{database}.{name}"))
+
+        return cls(open_table)
+
+    def table(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
+        if name not in self._opened:
+            self._opened[name] = self._open_table(name)
+        return self._opened[name]
+
+    def reopened(self) -> Shop:
+        """The same shop with its tables listed anew, for jobs that run while files arrive."""
+        return Shop(self._open_table, **self._given)
 
     def replace(self, **tables: DataFrame) -> Shop:
         """The same shop with some tables swapped, for example for a newer catalogue."""
         unknown = sorted(tables.keys() - SCHEMAS.keys())
         if unknown:
             raise ValueError(f"not tables of the shop: {', '.join(unknown)}")
-        return Shop(lambda name: tables[name] if name in tables else self.table(name))
+        swapped = copy(self)
+        swapped._given = self._given | tables
+        return swapped
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

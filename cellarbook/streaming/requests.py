@@ -40,7 +40,8 @@ def start_report_refresh(
     """Upsert the report row of each requested customer. A bad id is logged and stops nothing."""
 
     def step(_: Snapshot, delivery: DataFrame) -> list[Write]:
-        figures = materialize(customer_figures(only_customers(shop, delivery), options))
+        requested = only_customers(shop.reopened(), delivery)
+        figures = materialize(customer_figures(requested, options))
         return [REPORT.upsert(report_rows(figures, options)), *finding_writes(delivery, figures)]
 
     return start_stream(store, "report_refresh", requests, step, every)

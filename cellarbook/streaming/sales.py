@@ -1,4 +1,8 @@
-"""Sales figures kept current from streams of orders and lines. No row is ever too late."""
+"""Sales figures kept current from streams of orders and lines. No row is ever too late.
+
+A purchase is valued once, by the catalogue as it stands when the purchase becomes complete. After
+the catalogue has changed, only a batch refresh values the past anew.
+"""
 
 from __future__ import annotations
 
@@ -52,7 +56,8 @@ def start_daily_sales(
     """Add arriving lines to the day of their order; a line recorded on a later day is *late*."""
 
     def step(base: Snapshot, delivery: DataFrame) -> list[Write]:
-        arrived = only_orders(shop, delivery.select("order_id")).replace(order_line=delivery)
+        arrived = shop.reopened().replace(order_line=delivery)
+        arrived = only_orders(arrived, delivery.select("order_id"))
         late = F.col("recorded_at").cast("date") > F.col("order_date")
         added = materialize(
             weighted_purchases(arrived)
@@ -164,7 +169,7 @@ def start_live_report(
             SEEN_ORDERS.upsert(touched.filter(F.col("new_copies") > 0)),
             SEEN_LINES.append(new_lines),
             LIVE_WINES.upsert(wines),
-            LIVE_CUSTOMERS.upsert(_touched_customers(base, shop, touched, wines)),
+            LIVE_CUSTOMERS.upsert(_touched_customers(base, shop.reopened(), touched, wines)),
         ]
 
     return start_stream(store, "live_report", orders_and_lines(orders, lines), step, every)

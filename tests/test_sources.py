@@ -19,6 +19,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     crash_before_publishing,
+    deliver,
     frame,
     read_table,
     settings,
@@ -99,6 +100,23 @@ def test_the_loser_of_a_race_starts_again_and_leaves_no_files(store, pairs):
     assert len(list(root.glob("log/*"))) == len(list(root.rglob("manifest.json"))) == 2
 
 
+def test_superseded_folders_are_listed_but_left_alone(store, pairs):
+    first = store.write(KEYED.replace(pairs((1, "a"))), LOG.append(pairs((1, "a"))))
+    store.write(KEYED.replace(pairs((1, "b"))), LOG.append(pairs((1, "b"))))
+    assert store.superseded(keep_from=1) == []
+    assert store.superseded(keep_from=2) == first.folders(KEYED)
+    assert_same_rows(first.read(KEYED), [(1, "a")])
+
+
+def test_a_shop_sees_new_files_only_when_it_is_reopened(spark, tmp_path):
+    deliver(tmp_path, "pdo", [(1, "a")])
+    shop = Shop.from_folder(spark, str(tmp_path)).replace(winery=frame(spark, "winery", []))
+    assert shop.pdo.count() == 1
+    deliver(tmp_path, "pdo", [(2, "b")])
+    assert (shop.pdo.count(), shop.reopened().pdo.count()) == (1, 2)
+    assert shop.reopened().winery is shop.winery
+
+
 def test_scratch_tables_go_to_the_checkpoint_folder_and_a_scope_removes_its_own(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
         with settings(spark, {scratch.CHECKPOINT_SETTING: tmp_path}):
@@ -109,7 +127,7 @@ def test_scratch_tables_go_to_the_checkpoint_folder_and_a_scope_removes_its_own(
     assert len(list(tmp_path.iterdir())) == 1 and outside.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
