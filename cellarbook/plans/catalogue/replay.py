@@ -5,7 +5,7 @@ leaves later updates without a wine. No window can express that, and batches tie
 together that the feed does not fall into independent parts either. So the replay speculates:
 
 1. The feed is cut by position into slices of bounded size. A hot wine or group is thereby spread
-   over all slices, and a transaction may continue from one slice into the next.
+   over all slices, and a transaction larger than a slice over several.
 2. In a *sweep*, joins and windows give each slice the state at its start of just the wines and
    groups that it names: the stored catalogue plus what earlier slices did in the sweep before.
    Then all slices run side by side.
@@ -41,7 +41,7 @@ from cellarbook.operators.ordered import (
 )
 from cellarbook.plans.catalogue import slice_task
 from cellarbook.plans.catalogue.cap import DEFAULT_RULE, GROUP, CapRule, group_sizes, with_pdo_name
-from cellarbook.plans.catalogue.changes import APPLIED, FAILURES, WINE, is_update
+from cellarbook.plans.catalogue.changes import FAILURES, WINE, is_update
 from cellarbook.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -98,17 +98,28 @@ def replay(
 
 
 def _cut(feed: DataFrame, slices: int) -> DataFrame:
-    """Slice the feed. Each piece of a transaction that is ``split`` gets a slice of its own."""
-    partitions = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = cut_into_slices(feed, ["transaction", "seq"], min(slices, partitions))
-    spans = cut.groupBy("transaction").agg(F.min(SLICE).alias("start"), F.max(SLICE).alias("end"))
-    split = materialize(spans.filter(F.col("start") < F.col("end")).drop("end"))
-    # A slice holds the end of one transaction, then whole ones, then the start of another.
-    part = F.when(F.isnull("start"), 1).when(F.col("start") == F.col(SLICE), 2).otherwise(0)
+    """Slice the feed, marking the transactions that have to be ``split``.
+
+    One that fits a slice stays whole in the slice where it starts, which can at most double in
+    size. Each piece of a larger one becomes a slice of its own.
+    """
+    spark = feed.sparkSession
+    ranges = min(slices, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cut = cut_into_slices(feed, ["transaction", "seq"], ranges)
+    straddling = materialize(
+        cut.groupBy("transaction")
+        .agg(F.min(SLICE), F.max(SLICE), F.count("*") > slice_rows(spark))
+        .toDF("transaction", "start", "end", "split")
+        .filter(F.col("start") < F.col("end"))
+    )
+    # Three numbers per slice: the end of a split transaction, whole ones, the start of another.
+    here, start = F.col(SLICE), F.coalesce("start", SLICE)
+    piece = F.when(start == here, 3 * here + 2).otherwise(3 * here)
     return (
-        lookup(cut, split, "transaction", "left")
-        .withColumns({SLICE: 3 * F.col(SLICE) + part, "split": F.isnotnull("start")})
-        .drop("start")
+        lookup(cut, straddling, "transaction", "left")
+        .fillna({"split": False})
+        .withColumn(SLICE, F.when(F.col("split"), piece).otherwise(3 * start + 1))
+        .drop("start", "end")
     )
 
 
@@ -161,7 +172,7 @@ def _sweep(rows: DataFrame, entry: DataFrame, keep: bool, retry: bool = False) -
 
 def _takes_effect() -> Column:
     """Whether a change outlasts its slice. A piece does until its whole transaction is judged."""
-    return ((F.col("verdict") == APPLIED) & (F.col("kept") | F.col("split"))).eqNullSafe(True)
+    return ~F.col("verdict").isin(*slice_task.INERT) & (F.col("kept") | F.col("split"))
 
 
 def _ends() -> Column:
@@ -239,7 +250,7 @@ def _effect() -> Column:
     """All that later slices can learn from a change's outcome."""
     return F.struct(
         F.when(_takes_effect(), F.struct("left_vintage", "left_pdo_id")).alias("left"),
-        (F.col("split") & F.col("verdict").isin(*FAILURES)).eqNullSafe(True).alias("undoes"),
+        (F.col("split") & F.col("verdict").isin(*FAILURES)).alias("undoes"),
     )
 
 

@@ -21,8 +21,8 @@ from cellarbook.plans.catalogue.changes import (
     UPDATE,
 )
 
-# The columns that the task adds. ``verdict`` is null after a transaction's first failure; ``kept``
-# says that the transaction stands; ``left_*`` is the group of the wine that an update replaced.
+# The columns that the task adds. ``kept`` says that the change's transaction stands, and ``left_*``
+# is the group of the wine that an update replaced.
 OUTCOME = pa.schema(
     {
         "verdict": pa.string(),
@@ -33,6 +33,9 @@ OUTCOME = pa.schema(
     }
 )
 
+# The verdicts of changes that name no row to write.
+INERT = (BAD_OP, NO_MATCH)
+
 _READ = ["transaction", "op", "old_wine_id", "wine_id", "vintage", "pdo_id", "cap"]
 _ENTRY = ["wine_id", "vintage", "pdo_id", "size"]
 
@@ -99,21 +102,24 @@ class _Shelves:
         return APPLIED
 
     def run(self, transaction: list[_Change], keep: bool) -> None:
-        """Give the changes their verdicts, up to the first failure, and undo them if need be."""
+        """Give the changes their verdicts, and undo them all if one fails.
+
+        A failing change is carried out like any other until then. The failure may be due to an
+        outdated entry state, and the next piece of a long transaction needs to see the whole of
+        this one in that case.
+        """
         undo = []
         for change in transaction:
             change.verdict = self.verdict(change)
-            if change.verdict in FAILURES:
-                keep = False
-                break
-            if change.verdict == NO_MATCH:
+            keep = keep and change.verdict not in FAILURES
+            if change.verdict in INERT:
                 continue
             if change.op == UPDATE:
                 left = self.put(change.old_wine_id, None)
                 change.left_vintage, change.left_pdo_id = left
                 undo.append((change.old_wine_id, left))
-            self.put(change.wine_id, (change.vintage, change.pdo_id))
-            undo.append((change.wine_id, None))
+            displaced = self.put(change.wine_id, (change.vintage, change.pdo_id))
+            undo.append((change.wine_id, displaced))
         if not keep:
             for wine_id, group in reversed(undo):
                 self.put(wine_id, group)

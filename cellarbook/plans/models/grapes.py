@@ -15,7 +15,7 @@ from cellarbook.plans.sales.products import known_grapes
 from cellarbook.sources.scratch import materialize
 from cellarbook.sources.shop import Shop
 
-FOLDS = 10
+FOLDS = 5
 
 # Whose votes count, most telling first. ``catalogue`` has the same value for all wines.
 NEIGHBORHOODS = ("pdo_id", "winery_id", "catalogue")
@@ -27,17 +27,18 @@ def _memberships() -> Column:
 
 
 def _elect(labels: DataFrame) -> DataFrame:
-    """For each neighbourhood and fold, the grape that most wines of the other folds have."""
+    """The ``winners`` of each neighbourhood: by fold, the commonest grape of the other folds."""
+    votes = {f"votes_{fold}": F.count_if(F.col("fold") != fold) for fold in range(FOLDS)}
+    winners = [
+        F.min(F.when(F.col(name) > 0, F.struct(-F.col(name), "grape_id")))["grape_id"]
+        for name in votes
+    ]
     return (
-        labels.select(_memberships(), "grape_id", F.col("fold").alias("voter_fold"))
-        .groupBy("level", "area", "grape_id", "voter_fold")
-        .agg(F.count("*").alias("votes"))
-        .withColumn("fold", F.explode(F.lit(list(range(FOLDS)))))
-        .filter(F.col("fold") != F.col("voter_fold"))
-        .groupBy("level", "area", "fold", "grape_id")
-        .agg(F.sum("votes").alias("votes"))
-        .groupBy("level", "area", "fold")
-        .agg(F.min_by("grape_id", F.struct(-F.col("votes"), "grape_id")).alias("grape_id"))
+        labels.select(_memberships(), "grape_id", "fold")
+        .groupBy("level", "area", "grape_id")
+        .agg(*[count.alias(name) for name, count in votes.items()])
+        .groupBy("level", "area")
+        .agg(F.array(*winners).alias("winners"))
     )
 
 
@@ -50,7 +51,9 @@ def suggest_grapes(shop: Shop) -> DataFrame:
 
     seats = wines.select("wine_id", "fold", _memberships())
     elected = (
-        lookup(seats, _elect(labels), ["level", "area", "fold"])
+        lookup(seats, _elect(labels), ["level", "area"])
+        .withColumn("grape_id", F.get("winners", "fold"))
+        .dropna(subset=["grape_id"])
         .groupBy("wine_id")
         .agg(F.min_by("grape_id", "level").alias("grape_id"))
     )

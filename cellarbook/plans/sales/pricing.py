@@ -33,40 +33,56 @@ def repricing_impact(shop: Shop, changes: DataFrame) -> DataFrame:
     )
 
 
-def _prices_in_force(days: DataFrame, changes: DataFrame) -> DataFrame:
-    """The price ``issued`` last by the end of each ``(wine_id, order_date)``, where there is one.
-
-    Updates and sales are first reduced to one row per wine and day, so the window over a wine is
-    bounded by the calendar even for the best seller.
-    """
-    issues = in_place_updates(changes).select(
+def _price_issues(changes: DataFrame) -> DataFrame:
+    """``(wine_id, day, issued)``, where the greatest ``issued`` holds the price issued last."""
+    return in_place_updates(changes).select(
         "wine_id",
-        F.col("changed_at").cast("date").alias("order_date"),
+        F.col("changed_at").cast("date").alias("day"),
         F.struct("changed_at", "seq", "price").alias("issued"),
     )
-    so_far = Window.partitionBy("wine_id").orderBy("order_date")
-    return (
-        issues.unionByName(days.dropna().distinct(), allowMissingColumns=True)
-        .groupBy("wine_id", "order_date")
+
+
+def _with_price_in_force(rows: DataFrame, issues: DataFrame) -> DataFrame:
+    """Add what was ``issued`` last for the row's ``wine_id`` by the end of its ``day``.
+
+    Issues and rows are first reduced to one row per wine and day, so the window over a wine is
+    bounded by the calendar even for the best seller.
+    """
+    key = ["wine_id", "day"]
+    in_force = (
+        issues.unionByName(rows.select(*key).dropna().distinct(), allowMissingColumns=True)
+        .groupBy(*key)
         .agg(F.max("issued").alias("issued"))
-        .withColumn("issued", F.max("issued").over(so_far))
-        .filter(F.isnotnull("issued"))
+        .withColumn("issued", F.max("issued").over(Window.partitionBy("wine_id").orderBy("day")))
     )
+    return lookup(rows, in_force, key, "left")
 
 
 def spend_at_dated_prices(shop: Shop, changes: DataFrame) -> DataFrame:
-    """Each buyer's spend at stored prices, and at the prices in force on the order dates."""
-    day = ["wine_id", "order_date"]
-    bought = materialize(
-        weighted_purchases(shop).select(*day, "customer_id", "copies", "percents", "price")
+    """Each buyer's spend at stored prices, and at the prices in force on the order dates.
+
+    Purchases from before their wine's first price update are summed at once. Only the others keep
+    their wine and day for the price to be looked up.
+    """
+    issues = _price_issues(changes)
+    first_days = issues.groupBy("wine_id").agg(F.min("day").alias("first_day"))
+    repriced = F.col("order_date") >= F.col("first_day")
+    sums = materialize(
+        weighted_purchases(shop, shop.wine.join(first_days, "wine_id", "left"))
+        .groupBy(
+            "customer_id",
+            F.when(repriced, F.col("wine_id")).alias("wine_id"),
+            F.when(repriced, F.col("order_date")).alias("day"),
+        )
+        .agg(*[F.sum(name).alias(name) for name in ("copies", "percents", "amount")])
     )
+    dated_amount = F.nvl2("issued", amount(price="issued.price"), "amount")
     return (
-        lookup(bought, _prices_in_force(bought.select(*day), changes), day, "left")
-        .withColumn("dated_price", F.nvl2("issued", "issued.price", "price"))
+        _with_price_in_force(sums, issues)
         .groupBy("customer_id")
         .agg(
-            total(amount()).alias("spent_at_stored_price"),
-            total(amount(price="dated_price")).alias("spent_at_order_price"),
+            total("amount").alias("spent_at_stored_price"),
+            total(dated_amount).alias("spent_at_order_price"),
             F.sum(F.nvl2("issued", "copies", F.lit(0))).alias("repriced_purchases"),
         )
         .join(shop.shop_customer, "customer_id", "left_semi")

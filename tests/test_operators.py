@@ -93,7 +93,7 @@ def test_frequent_pairs(spark, min_shared, small_basket):
     members = frame(spark, "basket int, item int", rows)
     found = baskets.frequent_pairs(members, min_shared, small_basket)
     wanted = [(a, b, n, support[a], support[b]) for (a, b), n in shared.items() if n >= min_shared]
-    assert_same_rows(found, wanted)
+    assert_same_rows(found.drop("lift"), wanted)
 
 
 def test_two_giant_baskets_count_without_being_paired(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import random
 
 import pytest
@@ -90,9 +91,28 @@ def test_a_chain_of_moves_that_frees_one_slot_per_pass(spark, store, tmp_path, l
     assert_same_rows(passes, [(n, length - n) for n in range(length)])
 
 
-def test_the_sample_feed_in_many_slices(spark, store, sample_dir):
-    with settings(spark, {SLICE_ROWS_SETTING: 100}):
+@pytest.fixture
+def corrections(caplog):
+    """How many sweeps followed the first one."""
+    caplog.set_level(logging.INFO, "cellarbook")
+    return lambda: sum("sweeping again" in text for text in caplog.messages)
+
+
+def test_hundreds_of_slices_settle_in_a_few_sweeps(spark, store, sample_dir, corrections):
+    with settings(spark, {SLICE_ROWS_SETTING: 10}):
         check_batches(spark, store, sample_dir)
+    assert 0 < corrections() <= 15
+
+
+def test_a_huge_batch_does_not_settle_piece_by_piece(spark, store, tmp_path, corrections):
+    # Each move needs the slot that the move before it frees.
+    wines = [(n, "w", "1.00", 1, 2000 + n, 2) for n in range(100)]
+    moves = [change(n, 1, n, n, 1999 + n) for n in range(100)]
+    folder = write_tables(tmp_path, wine=wines, wine_change=moves)
+    with settings(spark, {SLICE_ROWS_SETTING: 10}):
+        check_batches(spark, store, folder, limit=1)
+    assert store.latest().read(writes.BATCH_LOG).first().committed
+    assert corrections() <= 2
 
 
 def final_catalogue(serial):
