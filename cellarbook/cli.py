@@ -8,16 +8,20 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.jobs import JOBS, Run
 from cellarbook.plans.catalogue.cap import DEFAULT_RULE, CapRule
+from cellarbook.plans.catalogue.changes import with_stored_catalogue
+from cellarbook.plans.quality.loading import stored_shop
 from cellarbook.plans.report.figures import DEFAULT_OPTIONS, ReportOptions
 from cellarbook.plans.report.refresh import RefreshError, refresh_customer
 from cellarbook.plans.report.stored import REPORT
 from cellarbook.queries import QUERIES
 from cellarbook.session import create_session
 from cellarbook.sources.schemas import SchemaError
+from cellarbook.sources.scratch import scratch_scope
 from cellarbook.sources.shop import Shop
 from cellarbook.sources.store import Store
 from cellarbook.sources.streams import read_stream
@@ -38,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     source = report.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder of the shop's Parquet tables")
     source.add_argument("--database", help="catalog database of the shop's tables")
+    source.add_argument("--loaded", help="store that the load job has filled")
     report.add_argument("--count-order-rows", action="store_true", help="count copies of an order")
     report.add_argument("--collation", help="Spark collation for ties between wine names, e.g. es")
     report.add_argument("--name-limit", type=int, default=DEFAULT_OPTIONS.customer_name_limit)
@@ -77,7 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _shop(spark: SparkSession, args: argparse.Namespace) -> Shop:
+def _source(spark: SparkSession, args: argparse.Namespace) -> Shop:
+    if args.loaded:
+        return stored_shop(Store(spark, args.loaded).latest())
     if args.database:
         return Shop.from_database(spark, args.database)
     return Shop.from_folder(spark, args.data, strict=True)
@@ -106,7 +113,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
     run = Run(
         store=Store(spark, args.store),
-        shop=_shop(spark, args),
+        source=_source(spark, args),
         stream=stream,
         rule=CapRule(args.cap, tuple(args.exempt)),
         options=_options(args),
@@ -117,14 +124,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     )
     if args.seed_report:
         run.store.create(REPORT.replace(run.shop.report_customer))
-    JOBS[args.job](run)
+    with scratch_scope(spark):
+        JOBS[args.job](run)
     latest = run.store.latest()
     print(f"version {latest.version}: {', '.join(sorted(latest.tables))}")
 
 
 def _call(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.store)
-    record = refresh_customer(store, _shop(spark, args), args.customer_id, _options(args))
+    shop = with_stored_catalogue(_source(spark, args), store)
+    record = refresh_customer(store, shop, args.customer_id, _options(args))
     print(json.dumps(record.asDict(), default=str, ensure_ascii=False))
 
 
@@ -156,7 +165,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cellarbook").setLevel(logging.INFO)
     try:
         args.action(create_session(), args)
-    except (RefreshError, SchemaError, UsageError) as error:
+    except (AnalysisException, FileNotFoundError, RefreshError, SchemaError, UsageError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

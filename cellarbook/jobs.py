@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from cellarbook.plans.catalogue import history, inbox, inserts, validation, writes
 from cellarbook.plans.catalogue.cap import DEFAULT_RULE, CapRule
-from cellarbook.plans.catalogue.changes import WINE
+from cellarbook.plans.catalogue.changes import WINE, with_stored_catalogue
 from cellarbook.plans.models import recommendations
 from cellarbook.plans.quality import loading
 from cellarbook.plans.report import incremental, lines, refresh, stored
@@ -25,7 +26,7 @@ class Run:
     """Everything that a job may need."""
 
     store: Store
-    shop: Shop
+    source: Shop
     stream: Callable[[str], DataFrame]
     rule: CapRule = DEFAULT_RULE
     options: ReportOptions = DEFAULT_OPTIONS
@@ -34,16 +35,21 @@ class Run:
     writer: str = "anonymous"
     target_database: str | None = None
 
+    @cached_property
+    def shop(self) -> Shop:
+        """The source's tables, with the catalogue as earlier jobs have left it in the store."""
+        return with_stored_catalogue(self.source, self.store)
+
     def catalogue_store(self) -> Store:
-        """The store, whose catalogue starts as the shop's if it has none yet."""
+        """The store, whose catalogue starts as the source's if it has none yet."""
         if WINE.name not in self.store.latest().tables:
-            self.store.create(WINE.replace(self.shop.wine))
+            self.store.create(WINE.replace(self.source.wine))
         return self.store
 
 
 def load(run: Run) -> None:
     """Store the seven base tables under their declared schemas."""
-    loading.load_tables(run.shop, run.store, run.target_database)
+    loading.load_tables(run.source, run.store, run.target_database)
 
 
 def report(run: Run) -> None:
@@ -118,7 +124,7 @@ def priced_lines(run: Run) -> None:
 
 def price_history(run: Run) -> None:
     """Store each wine's prices as periods of validity."""
-    history.publish_price_history(run.store, run.shop.wine, run.shop.wine_change)
+    history.publish_price_history(run.store, run.source.wine, run.source.wine_change)
 
 
 def buyer_sketches(run: Run) -> None:
@@ -160,7 +166,7 @@ def stream_batches(run: Run) -> None:
 
 def stream_monitor(run: Run) -> None:
     """Mirror unchecked catalogue writes and list the groups over the cap."""
-    shop, changes = run.shop, run.stream("wine_change")
+    shop, changes = run.source, run.stream("wine_change")
     query = catalogue.start_cap_monitor(
         run.store, shop.wine, shop.pdo, changes, run.rule, run.every
     )

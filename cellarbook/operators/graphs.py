@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.operators.joins import lookup
-from cellarbook.sources.scratch import materialize
+from cellarbook.sources.scratch import succession
 
 # Joins between two writes of the chain table. Three make each step reach four times as far.
 JUMPS_PER_STEP = 3
@@ -18,7 +18,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Returns ``(node, last, length)``: the final node and the number of nodes on the way, both ends
     included. Each node repeatedly takes over the stretch that its successor has already covered.
     """
-    reached = materialize(
+    advance = succession()
+    reached = advance(
         links.select("node", "next", F.col("node").alias("last"), F.lit(1).alias("length"))
     )
     while not (unfinished := reached.filter(F.isnotnull("next"))).isEmpty():
@@ -32,7 +33,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
                 "coalesce(onward.last, last) as last",
                 "length + coalesce(onward.length, 0) as length",
             )
-        reached = materialize(reached.filter(F.isnull("next")).unionByName(unfinished))
+        reached = advance(reached.filter(F.isnull("next")).unionByName(unfinished))
     return reached.drop("next")
 
 
@@ -43,11 +44,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     small-star steps until each component is a star around it (Kiveris et al., "Connected Components
     in MapReduce and Beyond", 2014). The number of edges never grows.
     """
-    downward = materialize(
+    advance = succession()
+    downward = advance(
         edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("neighbor"))
     )
     while not _only_stars(downward):
-        downward = materialize(_small_star(_large_star(downward)))
+        downward = advance(_small_star(_large_star(downward)))
     centers = downward.select("neighbor").distinct().select("neighbor", "neighbor")
     return downward.union(centers).toDF("node", "component")
 

@@ -44,6 +44,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def in_range_of(rows: DataFrame, key: str) -> Column:
+    """A condition: ``key`` lies between the least and the greatest value that ``rows`` have.
+
+    Ahead of a join on that key this changes no result, but the bounds reach the Parquet scan. Where
+    ids grow with time, a recent delivery then skips nearly all of a long history.
+    """
+    return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A left-preserving join on columns of equal name in which null equals null."""
     aliases = {key: f"_right_{key}" for key in on}

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.sources.schemas import WINE_ROW, column_types
-from cellarbook.sources.store import Table
+from cellarbook.sources.shop import Shop
+from cellarbook.sources.store import Store, Table
 
 WINE = Table.of_shop("wine", "wine_id")
 
@@ -32,6 +33,17 @@ FAILURES = (BAD_OP, CAPPED, BAD_ID)
 CHANGE_ROW = f"seq bigint, batch_id bigint, op string, old_wine_id bigint, {WINE_ROW}"
 
 
+def with_stored_catalogue(shop: Shop, store: Store) -> Shop:
+    """The shop with the store's latest catalogue in place of its own, if the store has one."""
+
+    def open_table(name: str) -> DataFrame:
+        if name == WINE.name and name in (latest := store.latest()).tables:
+            return latest.read(WINE)
+        return shop.reopened().table(name)
+
+    return Shop(open_table)
+
+
 def is_insert() -> Column:
     return F.col("op") == INSERT
 

@@ -65,7 +65,7 @@ def price_periods(wine: DataFrame, changes: DataFrame) -> DataFrame:
 
 def publish_price_history(store: Store, wine: DataFrame, changes: DataFrame) -> Snapshot:
     """Replace the stored price history."""
-    return store.write(PRICE_HISTORY.replace(price_periods(wine, changes)))
+    return store.update(lambda _: [PRICE_HISTORY.replace(price_periods(wine, changes))])
 
 
 def id_lineage(shop: Shop, changes: DataFrame) -> DataFrame:

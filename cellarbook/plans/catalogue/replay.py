@@ -42,7 +42,7 @@ from cellarbook.operators.ordered import (
 from cellarbook.plans.catalogue import slice_task
 from cellarbook.plans.catalogue.cap import DEFAULT_RULE, GROUP, CapRule, group_sizes, with_pdo_name
 from cellarbook.plans.catalogue.changes import FAILURES, WINE, is_update
-from cellarbook.sources.scratch import materialize
+from cellarbook.sources.scratch import materialize, succession
 
 logger = logging.getLogger(__name__)
 
@@ -137,6 +137,7 @@ def _sweep_until_settled(wine: DataFrame, rows: DataFrame, keep: bool) -> DataFr
 
 def _correct(outcomes: DataFrame, stored: DataFrame, keep: bool) -> DataFrame:
     """Sweep over the slices that may still be wrong, until none is."""
+    advance = succession()
     settled, last = outcomes.agg(F.min(SLICE), F.max(SLICE)).first()
     while settled is not None and settled < last:
         logger.info("replay: settled up to slice %d, sweeping again", settled)
@@ -144,7 +145,7 @@ def _correct(outcomes: DataFrame, stored: DataFrame, keep: bool) -> DataFrame:
         former = outcomes.withColumn("former_effect", _effect())
         pending = former.filter(unsettled).drop(*_OUTCOME.names)
         rerun = _sweep(pending, _revised_entry(outcomes, stored).filter(unsettled), keep)
-        swept = materialize(rerun.unionByName(former.filter(~unsettled)))
+        swept = advance(rerun.unionByName(former.filter(~unsettled)))
         outcomes = _with_undone(swept.drop("former_effect"), keep)
         # The first slice whose effect changed started from the right state, so it is settled.
         revised = swept.filter(~_effect().eqNullSafe(F.col("former_effect")))

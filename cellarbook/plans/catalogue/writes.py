@@ -25,7 +25,7 @@ from cellarbook.plans.catalogue.changes import (
     distinct_changes,
 )
 from cellarbook.plans.catalogue.replay import Mode, catalogue_after, net_effect, replay
-from cellarbook.sources.scratch import materialize
+from cellarbook.sources.scratch import succession
 from cellarbook.sources.store import Snapshot, Store, Table, Write
 
 _REFUSED_ROW = f"{CHANGE_ROW}, verdict string, message string"
@@ -134,7 +134,7 @@ def replay_until_stable(
 
     Returns the latest outcome of each change; ``attempt`` is the pass that gave it.
     """
-    settled, passes = [], 0
+    settled, passes, advance = [], 0, succession()
     while True:
         outcomes = replay(wine, pdo, changes, Mode.RETRIED_STATEMENTS, rule)
         outcomes = outcomes.withColumn("attempt", F.col("attempt") + passes)
@@ -144,7 +144,7 @@ def replay_until_stable(
         capped = F.col("verdict") == CAPPED
         settled.append(outcomes.filter(~capped))
         changes, passes = outcomes.filter(capped).select(*changes.columns), last.attempt
-        wine = materialize(catalogue_after(wine, outcomes))
+        wine = advance(catalogue_after(wine, outcomes))
 
 
 def apply_statements(

@@ -37,7 +37,13 @@ def _create_views(database: str, loaded: Snapshot, tables: list[Table]) -> None:
 
 def stored_shop(snapshot: Snapshot) -> Shop:
     """The shop whose tables are the copies in a store."""
-    return Shop(lambda name: snapshot.read(Table.of_shop(name)))
+
+    def open_table(name: str) -> DataFrame:
+        if name not in snapshot.tables:
+            raise FileNotFoundError(f"no table {name} was loaded into {snapshot.store.folder.root}")
+        return snapshot.read(snapshot.table(name))
+
+    return Shop(open_table)
 
 
 def profile_tables(shop: Shop, names: Iterable[str] = BASE_TABLES) -> DataFrame:

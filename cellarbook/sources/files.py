@@ -21,6 +21,9 @@ class Folder:
     def _resolve(self, name: str):
         return self._path_type(self.path(name))
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path_type(self.root))
+
     def last_match(self, pattern: str) -> str | None:
         """The name of the last entry, in alphabetical order, that a glob pattern matches."""
         matches = self._system.globStatus(self._resolve(pattern))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,15 +46,32 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return f"{scratch_root(spark)}/{_new_name()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return that table."""
-    spark, name = rows.sparkSession, _new_name()
+def _write(rows: DataFrame, name: str) -> DataFrame:
     written = _scope.get()
     if written is not None:
         written.append(name)
-    path = f"{scratch_root(spark)}/{name}"
+    path = f"{scratch_root(rows.sparkSession)}/{name}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and return that table."""
+    return _write(rows, _new_name())
+
+
+def succession() -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for the state of a loop: writing a table removes the one before."""
+    names: list[str] = []
+
+    def advance(rows: DataFrame) -> DataFrame:
+        names.append(_new_name())
+        table = _write(rows, names[-1])
+        if len(names) > 1:
+            Folder(rows.sparkSession, scratch_root(rows.sparkSession)).remove(names.pop(0))
+        return table
+
+    return advance
 
 
 @contextmanager

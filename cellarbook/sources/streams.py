@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarbook.sources.files import Folder
 from cellarbook.sources.schemas import SCHEMAS
 from cellarbook.sources.shop import table_path
 
@@ -15,6 +16,8 @@ def read_stream(
 
     Each micro-batch (a *delivery*) takes all new files, or ``files_per_delivery`` of them.
     """
+    if not Folder(spark, table_path(folder, name)).exists():
+        raise FileNotFoundError(f"there is no table to stream at {table_path(folder, name)}")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)

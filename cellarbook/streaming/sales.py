@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellarbook.functions.money import amount, cents, line_percents
 from cellarbook.functions.preference import favorite
-from cellarbook.operators.joins import lookup
+from cellarbook.operators.joins import in_range_of, lookup
 from cellarbook.plans.purchases import no_grape_amount, only_orders, weighted_purchases, wine_facts
 from cellarbook.sources.scratch import materialize
 from cellarbook.sources.shop import Shop
@@ -56,7 +56,9 @@ def start_daily_sales(
     """Add arriving lines to the day of their order; a line recorded on a later day is *late*."""
 
     def step(base: Snapshot, delivery: DataFrame) -> list[Write]:
-        arrived = shop.reopened().replace(order_line=delivery)
+        current = shop.reopened()
+        orders = current.customer_order.filter(in_range_of(delivery, "order_id"))
+        arrived = current.replace(customer_order=orders, order_line=delivery)
         arrived = only_orders(arrived, delivery.select("order_id"))
         late = F.col("recorded_at").cast("date") > F.col("order_date")
         added = materialize(
@@ -88,7 +90,7 @@ def daily_sales(snapshot: Snapshot) -> DataFrame:
 
 def _touched_orders(base: Snapshot, delivery: DataFrame) -> DataFrame:
     """The known orders that a delivery names, with all their ``copies`` and the ``new_copies``."""
-    seen = base.read(SEEN_ORDERS, matching=delivery.select("order_id").distinct())
+    seen = base.read_named(SEEN_ORDERS, delivery, "order_id")
     order = ["order_id", "customer_id", "order_date"]
     return (
         delivery.filter("is_order")
@@ -104,10 +106,9 @@ def _touched_wines(base: Snapshot, orders: DataFrame, new_lines: DataFrame) -> D
 
     New lines match all copies of their order, and earlier lines match only the new copies.
     """
-    copied = orders.filter(F.col("new_copies") > 0).select("order_id")
-    lines = new_lines.withColumn("is_new", F.lit(True)).unionByName(
-        base.read(SEEN_LINES, matching=copied), allowMissingColumns=True
-    )
+    earlier = base.read_named(SEEN_LINES, orders.filter(F.col("new_copies") > 0), "order_id")
+    arrived = new_lines.withColumn("is_new", F.lit(True))
+    lines = arrived.unionByName(earlier, allowMissingColumns=True)
     matches = F.nvl2("is_new", "copies", "new_copies")
     gained = lookup(lines, orders, "order_id").select(
         *LIVE_WINES.key,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import namedtuple
+from functools import partial
 
 from cellarbook.sources.schemas import SCHEMAS, column_types
 from tests.support import read_table
@@ -13,11 +14,13 @@ Change = namedtuple("Change", column_types(SCHEMAS["wine_change"]))
 class SerialCatalogue:
     """A catalogue in a dictionary. It recounts groups for every change and undoes by copying."""
 
-    def __init__(self, folder, limit: int = 3) -> None:
+    def __init__(self, source, limit: int = 3) -> None:
+        """``source`` is a folder of tables, or a dictionary of their rows."""
+        rows = source.get if isinstance(source, dict) else partial(read_table, source)
         self.limit = limit
-        self.wines = {row[0]: row for row in read_table(folder, "wine")}
-        self.pdo_names = dict(read_table(folder, "pdo"))
-        distinct = {row[0]: Change(*row) for row in read_table(folder, "wine_change")}
+        self.wines = {row[0]: row for row in rows("wine")}
+        self.pdo_names = dict(rows("pdo"))
+        distinct = {row[0]: Change(*row) for row in rows("wine_change")}
         self.changes = [distinct[seq] for seq in sorted(distinct)]
 
     def apply(self, change: Change) -> str:

@@ -91,3 +91,22 @@ def test_a_call_prints_its_record_or_its_error(store, data, capsys):
     assert json.loads(capsys.readouterr().out)["t_total_spent"] == "20.00"
     assert main(["call", "9", *place]) == 1
     assert "No existe ningún cliente con el identificador [9]" in capsys.readouterr().err
+
+
+def test_later_jobs_see_the_loaded_tables_and_the_changed_catalogue(store, data, tmp_path, capsys):
+    repricing = (1, 1, "UPDATE", 1, 1, "Alba", "7.00", 1, 2020, 1, AT)
+    changes, root = write_tables(tmp_path / "changes", wine_change=[repricing]), store.folder.root
+    main(["run", "load", "--data", data, "--store", root])
+    main(["run", "apply-batches", "--data", changes, "--store", root])
+    for source in (["--loaded", root], ["--data", data]):
+        capsys.readouterr()
+        main(["call", "1", *source, "--store", root])
+        assert json.loads(capsys.readouterr().out)["t_total_spent"] == "14.00"
+
+
+@pytest.mark.parametrize(
+    ("job", "source"), [("report", "--data"), ("report", "--loaded"), ("stream-bursts", "--data")]
+)
+def test_a_missing_source_is_an_error_and_not_an_empty_run(store, tmp_path, capsys, job, source):
+    assert main(["run", job, source, str(tmp_path / "typo"), "--store", store.folder.root]) == 1
+    assert "typo" in capsys.readouterr().err and store.latest().version == 0

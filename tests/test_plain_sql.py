@@ -2,37 +2,50 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cellarbook.operators.ordered import SLICE_ROWS_SETTING
 from cellarbook.plain_sql import has_plain_sql
 from cellarbook.queries import QUERIES
-from tests.support import assert_same_rows, expected, settings
+from cellarbook.sources.schemas import BASE_TABLES
+from tests.support import assert_same_rows, expected
 
 STATED = [name for name in QUERIES if has_plain_sql(name)]
+UNSTATED = [name for name in QUERIES if not has_plain_sql(name)]
 
+# The awkward shop runs with every group sliced, in a time zone that must not matter.
+AWKWARD_SETTINGS = {SLICE_ROWS_SETTING: "3", "spark.sql.session.timeZone": "Pacific/Chatham"}
 
-def check(spark, folder: str, name: str) -> None:
-    result, wanted = QUERIES[name](spark, folder).toArrow(), expected(folder, name)
-    assert result.column_names == wanted.column_names
-    assert result.schema.types == wanted.schema.types
-    assert_same_rows(result, wanted)
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, run side by side: on small tables one query leaves most cores idle."""
+    awkward = spark.newSession()
+    for setting, value in AWKWARD_SETTINGS.items():
+        awkward.conf.set(setting, value)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_shop(spark, sample_dir, name):
-    check(spark, sample_dir, name)
+    def start(pool, data, name):
+        session, folder = awkward if data == "awkward_dir" else spark, request.getfixturevalue(data)
+        return pool.submit(lambda: QUERIES[name](session, folder).toArrow())
 
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["data"], case["name"]): start(pool, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_in_tiny_slices(spark, awkward_dir, name):
-    with settings(spark, {SLICE_ROWS_SETTING: 3, "spark.sql.session.timeZone": "Pacific/Chatham"}):
-        check(spark, awkward_dir, name)
+def test_a_query_matches_its_statement(request, results, data, name):
+    result, wanted = results[data, name].result(), expected(request.getfixturevalue(data), name)
+    assert result.column_names == wanted.column_names
+    assert result.schema.types == wanted.schema.types
+    assert_same_rows(result, wanted)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, empty_dir, name)
-    else:
-        assert QUERIES[name](spark, empty_dir).count() == (7 if name == "table_scan" else 0)
+@pytest.mark.parametrize("data", ["empty_dir"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_the_other_queries_accept_empty_tables(results, data, name):
+    assert len(results[data, name].result()) == (len(BASE_TABLES) if name == "table_scan" else 0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cellarbook import Shop, build_report
 from cellarbook.operators import joins
 from cellarbook.queries import QUERIES
+from cellarbook.sources.store import Table
 from tests.support import settings
 
 # On a large cluster no table is small enough to be broadcast unasked.
@@ -86,6 +87,16 @@ def test_listed_customers_reach_the_file_scans(shop, monkeypatch):
     assert len(plans) == 2
 
 
+def test_the_ids_of_a_delivery_bound_the_scan_of_every_part_of_a_stored_table(spark, store):
+    history = Table("history", "id bigint", key=("id",))
+    for start in (0, 100, 200):
+        stored = store.write(history.upsert(spark.range(start, start + 100)))
+    recent = stored.read_named(history, spark.range(290, 310), "id")
+    assert recent.count() == 10
+    plan, bounds = planned(recent), "GreaterThanOrEqual(id,290), LessThanOrEqual(id,309)"
+    assert plan.count(bounds) == len(scans(plan, "id")) >= 3
+
+
 @pytest.mark.parametrize("name", ["favorite_wine", "monthly_top_wines"])
 def test_top_places_are_picked_before_the_shuffle(spark, sample_dir, name):
     with settings(spark, NO_BROADCAST):
