@@ -12,9 +12,9 @@ together that the feed does not fall into independent parts either. So the repla
 3. Sweeps repeat until none changes what any slice does to the catalogue.
 
 The first slice is right at once, and a slice is right as soon as those before it were right in the
-previous sweep. The result is therefore exact, after at most one sweep per slice. In practice a
-correction reaches only a few later changes, and the number of sweeps grows with the logarithm of
-the feed's size.
+previous sweep. The result is therefore exact, after at most one sweep per slice. It takes that many
+only if one chain of corrections runs through all slices. In practice such chains die out quickly,
+and hundreds of slices settle in about ten sweeps.
 """
 
 from __future__ import annotations
@@ -83,18 +83,19 @@ def replay(
             {"transaction": F.col(transaction), "cap": F.when(rule.applies(), rule.limit)}
         )
     )
-    keep, slices = mode is not Mode.DRY_RUN, math.ceil(feed.count() / slice_rows(feed.sparkSession))
+    keep, retry = mode is not Mode.DRY_RUN, mode is Mode.RETRIED_STATEMENTS
+    outcome = ["attempt", "verdict", (_takes_effect() & F.isnull("undone")).alias("written")]
+
+    slices = math.ceil(feed.count() / slice_rows(feed.sparkSession))
     if slices > 1:
-        outcomes = _sweep_until_settled(wine, _cut(feed, slices), keep)
-    else:
-        rows = feed.withColumns({SLICE: F.lit(0), "split": F.lit(False)})
-        swept = _sweep(rows, _stored_entry(wine, rows), keep, mode is Mode.RETRIED_STATEMENTS)
-        outcomes = materialize(swept).withColumn("undone", F.lit(None))
-
-    written = _takes_effect() & F.isnull("undone")
-    return outcomes.select(
-        *changes.columns, "pdo_name", "transaction", "attempt", "verdict", written.alias("written")
-    )
+        # Names and prices play no part in a verdict, so they stay out of the repeated shuffles.
+        rows = _cut(feed.select("seq", *slice_task.INPUT), slices)
+        verdicts = _sweep_until_settled(wine, rows, keep).select("seq", *outcome)
+        return materialize(feed.join(verdicts, "seq").drop("cap"))
+
+    rows = feed.withColumns({SLICE: F.lit(0), "split": F.lit(False)})
+    swept = _sweep(rows, _stored_entry(wine, rows), keep, retry).withColumn("undone", F.lit(None))
+    return materialize(swept.select(*feed.columns, *outcome).drop("cap"))
 
 
 def _cut(feed: DataFrame, slices: int) -> DataFrame:

@@ -36,7 +36,8 @@ OUTCOME = pa.schema(
 # The verdicts of changes that name no row to write.
 INERT = (BAD_OP, NO_MATCH)
 
-_READ = ["transaction", "op", "old_wine_id", "wine_id", "vintage", "pdo_id", "cap"]
+# The columns that the task reads from a change, besides ``seq``, and from the entry state.
+INPUT = ["transaction", "op", "old_wine_id", "wine_id", "vintage", "pdo_id", "cap"]
 _ENTRY = ["wine_id", "vintage", "pdo_id", "size"]
 
 Group = tuple[int | None, int | None]
@@ -136,7 +137,7 @@ def run_slice(changes: pa.Table, entry: pa.Table, keep: bool, retry: bool) -> pa
     """
     changes = changes.sort_by([("transaction", "ascending"), ("seq", "ascending")])
     shelves = _Shelves(entry)
-    pending = rows = [_Change(*values) for values in _rows(changes, _READ)]
+    pending = rows = [_Change(*values) for values in _rows(changes, INPUT)]
     while pending:
         for _, transaction in groupby(pending, attrgetter("transaction")):
             shelves.run(list(transaction), keep)

@@ -28,6 +28,12 @@ def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.publish_report(Store.scratch(spark), shop).read(REPORT)
 
 
+def customer_report_by_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's stricter form, which counts order rows and allows names of 100 characters."""
+    options = figures.ReportOptions(count_order_rows=True, customer_name_limit=100)
+    return figures.build_report(Shop.from_folder(spark, data_dir), options=options)
+
+
 def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report after merging in every customer's fresh row."""
     shop, store = _shop_and_store(spark, data_dir)

@@ -90,9 +90,12 @@ def start_request_bursts(
         calls = materialize(base.not_logged(calls, COUNTED_REQUESTS, "request_id"))
         former = base.read(BURSTS, matching=calls.select("customer_id").distinct())
         bursts = _join_up(_slots(calls, gap).unionByName(former), gap)
-        with_absorbed = bursts.join(former.select(*BURSTS.key), list(BURSTS.key), "full")
+        extent = F.struct("burst_end", "requests")
+        before = former.select(*BURSTS.key, extent.alias("before"))
+        both = bursts.join(before, list(BURSTS.key), "full")
+        changed = both.filter(~extent.eqNullSafe(F.col("before")))
         return [
-            BURSTS.upsert(with_absorbed, remove_if=F.isnull("requests")),
+            BURSTS.upsert(changed, remove_if=F.isnull("requests")),
             COUNTED_REQUESTS.append(calls),
         ]
 

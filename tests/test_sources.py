@@ -68,7 +68,22 @@ def test_upserts_act_like_a_dictionary_across_rewrites(store, pairs, monkeypatch
     assert_same_rows(picked, [(None, "changed"), (1, None)])
 
 
-def test_writes_must_suit_the_table(pairs):
+def test_appended_folders_are_merged_without_losing_a_row(store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 3)
+    versions = [store.write(LOG.append(pairs((n, "row")))) for n in range(10)]
+    assert [len(stored.folders(LOG)) for stored in versions] == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_same_rows(versions[-1].read(LOG), [(n, "row") for n in range(10)])
+
+
+def test_a_table_stored_without_a_key_takes_the_key_of_an_upsert(store, pairs):
+    store.write(Table(KEYED.name, PAIR).replace(pairs((1, "a"), (2, "b"))))
+    stored = store.write(KEYED.upsert(pairs((1, "c"))))
+    assert_same_rows(stored.read(stored.table(KEYED.name)), [(1, "c"), (2, "b")])
+
+
+def test_writes_must_suit_the_table(store, pairs):
+    with pytest.raises(ValueError, match="only one write"):
+        store.write(LOG.append(pairs()), LOG.append(pairs()))
     with pytest.raises(ValueError, match="must be upserted"):
         KEYED.append(pairs())
     with pytest.raises(ValueError, match="no key"):
