@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.operators.joins import lookup
+from cellarbook.operators.joins import in_range_of, lookup
 from cellarbook.plans.catalogue.cap import DEFAULT_RULE, CapRule
 from cellarbook.plans.catalogue.changes import WINE
 from cellarbook.plans.catalogue.writes import apply_batches
@@ -22,17 +22,18 @@ RECORDED_UP_TO = "report_recorded_up_to"
 CATALOGUE_VERSION = "report_catalogue_version"
 
 
-def buyers_of(shop: Shop, lines: DataFrame) -> DataFrame:
+def buyers_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The ``customer_id`` of every order that has one of these lines, with repeats."""
-    orders = lines.select("order_id").distinct()
-    return lookup(shop.customer_order, orders, "order_id", "left_semi").select("customer_id")
+    named = lines.select("order_id").distinct()
+    return lookup(orders, named, "order_id", "left_semi").select("customer_id")
 
 
 def touched_customers(shop: Shop, since: datetime) -> DataFrame:
     """The customers with an order or a line recorded after ``since``, whatever its order date."""
     is_new = F.col("recorded_at") > F.lit(since.isoformat()).cast("timestamp_ntz")
-    ordered = shop.customer_order.filter(is_new).select("customer_id")
-    return ordered.union(buyers_of(shop, shop.order_line.filter(is_new))).distinct()
+    new_lines, orders = shop.order_line.filter(is_new), shop.customer_order
+    by_line = buyers_of(new_lines, orders.filter(in_range_of(new_lines, "order_id")))
+    return orders.filter(is_new).select("customer_id").union(by_line).distinct()
 
 
 def refresh_since_last_run(
@@ -91,7 +92,7 @@ def change_catalogue_and_refresh(
         wine = base.read(WINE)
         affected = wines_affecting_reports(store.at(base.marks[CATALOGUE_VERSION]).read(WINE), wine)
         lines = lookup(shop.order_line, materialize(affected), "wine_id", "left_semi")
-        customers = materialize(buyers_of(shop, lines).distinct())
+        customers = materialize(buyers_of(lines, shop.customer_order).distinct())
         rows = materialize(build_report(shop.replace(wine=wine), customers, options))
         return [*merge_writes(base, rows), Mark(CATALOGUE_VERSION, base.version)]
 

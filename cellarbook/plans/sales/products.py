@@ -134,25 +134,22 @@ def monthly_charts(shop: Shop, places: int = 10) -> DataFrame:
     counted, and no month has to be ranked in full.
     """
     totals = priced_totals(dated(shop), order_month(), wines=wines_with_winery(shop))
-    standings = materialize(totals.select("order_month", "wine_id", preference().alias("key")))
+    columns = ["order_month", "wine_id", "wine_name", "purchases", "latest_order"]
+    standings = materialize(totals.select(*columns)).withColumn("key", preference())
     ranking = Window.partitionBy("order_month").orderBy("key")
-    charts = standings.withColumn("wine_rank", F.row_number().over(ranking)).filter(
-        F.col("wine_rank") <= places
-    )
+    ranked = standings.withColumn("wine_rank", F.row_number().over(ranking))
+    charts = materialize(ranked.filter(F.col("wine_rank") <= places))
 
     entry = ["order_month", "wine_id"]
     month_before = standings.withColumn("order_month", F.add_months("order_month", 1))
-    former = month_before.join(charts, entry, "left_semi").withColumnRenamed("key", "former_key")
+    former = month_before.join(charts, entry, "left_semi").select(*entry, "key")
+    # At most ``places`` rows per calendar month.
+    former = F.broadcast(former.withColumnRenamed("key", "former_key"))
     previous_ranks = (
-        lookup(month_before.drop("wine_id"), former, "order_month")
+        lookup(month_before.select("order_month", "key"), former, "order_month")
         .groupBy(*entry)
         .agg(F.count_if(F.col("key") <= F.col("former_key")).cast("int").alias("previous_rank"))
     )
     return charts.join(previous_ranks, entry, "left").select(
-        "order_month",
-        "wine_rank",
-        "wine_id",
-        "key.wine_name",
-        (-F.col("key.by_count")).alias("purchases"),
-        "previous_rank",
+        "order_month", "wine_rank", "wine_id", "wine_name", "purchases", "previous_rank"
     )

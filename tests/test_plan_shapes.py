@@ -45,6 +45,19 @@ def shop(spark, sample_dir):
     return Shop.from_folder(spark, sample_dir)
 
 
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """The plan of every table that is written during the test, intermediate ones included."""
+    noted, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        noted.append(planned(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return noted
+
+
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
     facts = spark.range(0, 300_000, 1, 8).selectExpr(
         "if(id % 3 = 0, 0, id % 5000) as key", "xxhash64(id) as value"
@@ -74,14 +87,7 @@ def test_few_orders_are_broadcast_to_the_lines_and_many_are_not(spark, shop, mon
         assert "Broadcast" not in planned(build_report(shop, shop.report_request))
 
 
-def test_listed_customers_reach_the_file_scans(shop, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
-
-    def note_and_write(writer, path):
-        plans.append(planned(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+def test_listed_customers_reach_the_file_scans(shop, plans):
     plans.append(planned(build_report(shop, [3, 5])))
     assert all("PushedFilters: [In(customer_id, [3,5])]" in plan for plan in plans)
     assert len(plans) == 2
@@ -98,6 +104,8 @@ def test_the_ids_of_a_delivery_bound_the_scan_of_every_part_of_a_stored_table(sp
 
 
 @pytest.mark.parametrize("name", ["favorite_wine", "monthly_top_wines"])
-def test_top_places_are_picked_before_the_shuffle(spark, sample_dir, name):
+def test_top_places_are_picked_before_the_shuffle(spark, sample_dir, plans, name):
     with settings(spark, NO_BROADCAST):
-        assert re.search(r"WindowGroupLimit .* Partial", planned(QUERIES[name](spark, sample_dir)))
+        plans.append(planned(QUERIES[name](spark, sample_dir)))
+    (ranking,) = [plan for plan in plans if "row_number()" in plan]
+    assert re.search(r"WindowGroupLimit .* Partial", ranking)
