@@ -14,7 +14,7 @@ together that the feed does not fall into independent parts either. So the repla
 The first slice is right at once, and a slice is right as soon as those before it were right in the
 previous sweep. The result is therefore exact, after at most one sweep per slice. It takes that many
 only if one chain of corrections runs through all slices. In practice such chains die out quickly,
-and hundreds of slices settle in about ten sweeps.
+and hundreds of slices settle in under ten sweeps, or about twenty with very hot keys.
 """
 
 from __future__ import annotations

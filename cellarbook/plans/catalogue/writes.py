@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.text import message
+from cellarbook.operators.joins import lookup
 from cellarbook.plans.catalogue.cap import DEFAULT_RULE, CapRule
 from cellarbook.plans.catalogue.changes import (
     BAD_ID,
@@ -36,6 +37,10 @@ BATCH_LOG = Table(
 )
 UNDONE_BATCHES = Table("undone_batches", _REFUSED_ROW)
 
+# Every change that came in a batch, and those that came only after their batch was decided.
+BATCHED_CHANGES = Table("batched_changes", "seq bigint")
+LATE_CHANGES = Table("late_changes", CHANGE_ROW)
+
 CHANGE_LOG = Table("change_log", "seq bigint, wine_id bigint, verdict string, applied_in_pass int")
 UNAPPLIED_CHANGES = Table("unapplied_changes", _REFUSED_ROW)
 
@@ -86,8 +91,15 @@ def dry_run_batches(
 def batch_writes(
     base: Snapshot, pdo: DataFrame, changes: DataFrame, rule: CapRule = DEFAULT_RULE
 ) -> list[Write]:
-    """The writes that apply, in order of ``batch_id``, the batches that are not logged yet."""
-    pending = base.not_logged(distinct_changes(changes), BATCH_LOG, "batch_id")
+    """The writes that apply, in order of ``batch_id``, the batches that are not logged yet.
+
+    A new change of a logged batch can neither join it nor stand alone, so it is set aside.
+    """
+    new = base.not_logged(distinct_changes(changes), BATCHED_CHANGES, "seq")
+    decided = base.read_named(BATCH_LOG, changes, "batch_id").select("batch_id")
+    pending = lookup(new, decided, "batch_id", "left_anti")
+    late = lookup(new, decided, "batch_id", "left_semi")
+
     outcomes = replay(base.read(WINE), pdo, pending, Mode.BATCHES, rule)
     log = outcomes.groupBy("batch_id").agg(
         F.count("*").alias("changes"),
@@ -98,6 +110,8 @@ def batch_writes(
         _catalogue_write(outcomes),
         BATCH_LOG.append(log.withColumn("committed", F.isnull("failed_seq"))),
         UNDONE_BATCHES.append(first_failures(outcomes).withColumn("message", _explanation(rule))),
+        BATCHED_CHANGES.append(outcomes.select("seq").union(late.select("seq"))),
+        LATE_CHANGES.append(late),
     ]
 
 

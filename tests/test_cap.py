@@ -143,6 +143,15 @@ def test_a_restarted_job_applies_nothing_twice(spark, shop, catalogue, job, seco
         assert_same_rows(set_aside, [(51, "capped", MESSAGE.format(2021, "Rueda"))])
 
 
+def test_a_change_that_misses_its_batch_is_set_aside_once(spark, shop, catalogue):
+    batch = [insert(50, EXEMPT), insert(51, EXEMPT)]
+    apply_batches(catalogue, shop.pdo, feed(spark, batch[:1]))
+    for _ in range(2):
+        stored = apply_batches(catalogue, shop.pdo, feed(spark, batch, [insert(52, EXEMPT)]))
+        assert new_ids(stored) == [50, 52]
+        assert_same_rows(stored.read(writes.LATE_CHANGES).select("wine_id"), [(51,)])
+
+
 @pytest.mark.parametrize("through_inbox", [True, False])
 def test_racing_writers_lose_nothing_and_share_one_slot(spark, shop, catalogue, through_inbox):
     def write(number):
