@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 # Adaptive execution sizes the shuffles, broadcasts a side only after measuring it and splits hot
@@ -24,6 +28,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_ARCHIVE = "cellarbook-code.zip"
+_shipping_lock = threading.Lock()
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,3 +40,18 @@ def create_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that tasks can import it."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping_lock:
+        # A package that is no folder came in an archive, which Spark is distributing already.
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        path = Path(SparkFiles.getRootDirectory(), "outgoing", _ARCHIVE)
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        context.addPyFile(str(path))
