@@ -1,4 +1,4 @@
-"""The command line: run a query, run a job on a store, refresh one customer, or show a table."""
+"""The command line: run a query or a job, refresh one customer, write one wine, or read a store."""
 
 from __future__ import annotations
 
@@ -7,14 +7,21 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.jobs import JOBS, Run
 from cellarbook.plans.catalogue.cap import DEFAULT_RULE, CapRule
-from cellarbook.plans.catalogue.changes import with_stored_catalogue
-from cellarbook.plans.quality.loading import stored_shop
+from cellarbook.plans.catalogue.changes import (
+    CHANGE_ROW,
+    INSERT,
+    SOLE_WRITER,
+    UPDATE,
+    ConflictingChange,
+)
+from cellarbook.plans.catalogue.writes import WriteRejected, apply_transaction
 from cellarbook.plans.report.figures import DEFAULT_OPTIONS, ReportOptions
 from cellarbook.plans.report.refresh import RefreshError, refresh_customer
 from cellarbook.plans.report.stored import REPORT
@@ -24,6 +31,7 @@ from cellarbook.sources.schemas import SchemaError
 from cellarbook.sources.scratch import scratch_scope
 from cellarbook.sources.shop import Shop
 from cellarbook.sources.store import Store
+from cellarbook.sources.stored_shop import StoredShop
 from cellarbook.sources.streams import read_stream
 
 
@@ -31,6 +39,18 @@ class UsageError(Exception):
     """The arguments ask for something that is not there."""
 
 
+# The errors that are the caller's to mend, and so are printed without a traceback.
+_REFUSALS = (
+    AnalysisException,
+    ConflictingChange,
+    FileNotFoundError,
+    RefreshError,
+    SchemaError,
+    UsageError,
+    WriteRejected,
+)
+
+
 def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for all rows as Parquet; else print the first")
@@ -38,11 +58,17 @@ def _parser() -> argparse.ArgumentParser:
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="folder of the stored tables")
 
+    source = argparse.ArgumentParser(add_help=False, parents=[store])
+    files = source.add_mutually_exclusive_group()
+    files.add_argument("--data", help="folder of the shop's Parquet tables")
+    files.add_argument("--database", help="catalog database of the shop's tables")
+    source.add_argument("--loaded", help="store that the load job has filled with the base tables")
+
+    cap = argparse.ArgumentParser(add_help=False)
+    cap.add_argument("--cap", type=int, default=DEFAULT_RULE.limit, help="wines per group")
+    cap.add_argument("--exempt", nargs="*", default=DEFAULT_RULE.exempt_names, help="PDO names")
+
     report = argparse.ArgumentParser(add_help=False)
-    source = report.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help="folder of the shop's Parquet tables")
-    source.add_argument("--database", help="catalog database of the shop's tables")
-    source.add_argument("--loaded", help="store that the load job has filled")
     report.add_argument("--count-order-rows", action="store_true", help="count copies of an order")
     report.add_argument("--collation", help="Spark collation for ties between wine names, e.g. es")
     report.add_argument("--name-limit", type=int, default=DEFAULT_OPTIONS.customer_name_limit)
@@ -56,38 +82,58 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder of the shop's Parquet tables")
     query.set_defaults(action=_query)
 
-    run = commands.add_parser("run", parents=[store, report], help="run a job that writes a store")
+    run = commands.add_parser("run", parents=[source, report, cap], help="run a job on a store")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--customers", type=int, nargs="+", help="for report and upsert; default all")
     run.add_argument("--seed-report", action="store_true", help="start from the source's report")
-    run.add_argument("--cap", type=int, default=DEFAULT_RULE.limit, help="wines per group")
-    run.add_argument("--exempt", nargs="*", default=DEFAULT_RULE.exempt_names, help="PDO names")
-    run.add_argument("--writer", default="anonymous", help="for apply-concurrently")
-    run.add_argument("--target-database", help="for load: also expose the tables as views there")
+    run.add_argument("--writer", type=int, default=SOLE_WRITER, help="who numbered the changes")
+    run.add_argument("--sql-database", help="from now on, show the store's tables as views there")
     run.add_argument("--every", help="keep a stream running at this interval, e.g. '1 minute'")
     run.add_argument("--files-per-delivery", type=int, help="for streams; default all new files")
     run.set_defaults(action=_run)
 
-    call = commands.add_parser("call", parents=[store, report], help="refresh one customer")
+    call = commands.add_parser("call", parents=[source, report], help="refresh one customer")
     call.add_argument("customer_id", type=int)
     call.set_defaults(action=_call)
 
+    write = commands.add_parser("write", parents=[source, cap], help="write one wine under the cap")
+    write.add_argument("wine_id", type=int)
+    write.add_argument("--replaces", type=int, help="id of the wine to update; default insert")
+    write.add_argument("--name")
+    write.add_argument("--price", type=Decimal)
+    for column in ("--winery", "--vintage", "--pdo"):
+        write.add_argument(column, type=int)
+    write.set_defaults(action=_write)
+
+    sql = commands.add_parser("sql", parents=[store, output], help="query a store's tables by name")
+    sql.add_argument("statement")
+    sql.set_defaults(action=_sql)
+
     show = commands.add_parser("show", parents=[store, output], help="read a stored table")
     show.add_argument("table")
     show.set_defaults(action=_show)
 
     unused = commands.add_parser("superseded", parents=[store], help="list folders of old versions")
     unused.add_argument("--keep-from", type=int, required=True, help="oldest version still needed")
+    unused.add_argument("--since", type=int, default=1, help="--keep-from of the last clean-up")
     unused.set_defaults(action=_superseded)
     return parser
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Shop:
-    if args.loaded:
-        return stored_shop(Store(spark, args.loaded).latest())
+    """The loaded base tables if there are any, and all other tables from the folder or database."""
+    shop = None
     if args.database:
-        return Shop.from_database(spark, args.database)
-    return Shop.from_folder(spark, args.data, strict=True)
+        shop = Shop.from_database(spark, args.database)
+    elif args.data:
+        shop = Shop.from_folder(spark, args.data, strict=True)
+    if args.loaded:
+        if not (loaded := Store(spark, args.loaded).latest()).version:
+            raise UsageError(f"nothing was loaded into {args.loaded}")
+        return StoredShop(loaded, shop)
+    if shop is None:
+        raise UsageError("name the shop's tables with --data, --database or --loaded")
+    return shop
 
 
 def _options(args: argparse.Namespace) -> ReportOptions:
@@ -119,9 +165,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         options=_options(args),
         customers=args.customers,
         every=args.every,
-        writer=args.writer,
-        target_database=args.target_database,
+        writer_id=args.writer,
     )
+    if args.sql_database:
+        run.store.offer_to_sql(args.sql_database)
     if args.seed_report:
         run.store.create(REPORT.replace(run.shop.report_customer))
     with scratch_scope(spark):
@@ -131,12 +178,27 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _call(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = Store(spark, args.store)
-    shop = with_stored_catalogue(_source(spark, args), store)
-    record = refresh_customer(store, shop, args.customer_id, _options(args))
+    run = Run(Store(spark, args.store), _source(spark, args))
+    record = refresh_customer(run.store, run.shop, args.customer_id, _options(args))
     print(json.dumps(record.asDict(), default=str, ensure_ascii=False))
 
 
+def _write(spark: SparkSession, args: argparse.Namespace) -> None:
+    run = Run(Store(spark, args.store), _source(spark, args))
+    action = (INSERT, None) if args.replaces is None else (UPDATE, args.replaces)
+    row = args.wine_id, args.name, args.price, args.winery, args.vintage, args.pdo
+    change = spark.createDataFrame([(1, 1, *action, *row)], CHANGE_ROW)
+    rule = CapRule(args.cap, tuple(args.exempt))
+    print(f"version {apply_transaction(run.catalogue_store(), run.shop.pdo, change, rule).version}")
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    latest = Store(spark, args.store).latest()
+    for name in latest.tables:
+        latest.read(latest.table(name)).createOrReplaceTempView(name)
+    _emit(spark.sql(args.statement), args)
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     latest = Store(spark, args.store).latest()
     if args.table not in latest.tables:
@@ -145,7 +207,7 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    for folder in Store(spark, args.store).superseded(args.keep_from):
+    for folder in Store(spark, args.store).superseded(args.keep_from, args.since):
         print(folder)
 
 
@@ -165,7 +227,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cellarbook").setLevel(logging.INFO)
     try:
         args.action(create_session(), args)
-    except (AnalysisException, FileNotFoundError, RefreshError, SchemaError, UsageError) as error:
+    except _REFUSALS as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -8,16 +8,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from cellarbook.plans.catalogue import history, inbox, inserts, validation, writes
+from cellarbook.plans.catalogue import history, inserts, validation, writes
 from cellarbook.plans.catalogue.cap import DEFAULT_RULE, CapRule
-from cellarbook.plans.catalogue.changes import WINE, with_stored_catalogue
+from cellarbook.plans.catalogue.changes import SOLE_WRITER, WINE, edit_pdos, with_stored_catalogue
 from cellarbook.plans.models import recommendations
 from cellarbook.plans.quality import loading
 from cellarbook.plans.report import incremental, lines, refresh, stored
 from cellarbook.plans.report.figures import DEFAULT_OPTIONS, ReportOptions, build_report
+from cellarbook.plans.report.history import replay_calls
 from cellarbook.plans.sales import sketches
 from cellarbook.sources.shop import Shop
-from cellarbook.sources.store import Store
+from cellarbook.sources.store import Snapshot, Store
+from cellarbook.sources.tables import Write
 from cellarbook.streaming import catalogue, matching, requests, sales
 
 
@@ -27,18 +29,17 @@ class Run:
 
     store: Store
     source: Shop
-    stream: Callable[[str], DataFrame]
+    stream: Callable[[str], DataFrame] | None = None
     rule: CapRule = DEFAULT_RULE
     options: ReportOptions = DEFAULT_OPTIONS
     customers: list[int] | None = None
     every: str | None = None
-    writer: str = "anonymous"
-    target_database: str | None = None
+    writer_id: int = SOLE_WRITER
 
     @cached_property
     def shop(self) -> Shop:
         """The source's tables, with the catalogue as earlier jobs have left it in the store."""
-        return with_stored_catalogue(self.source, self.store)
+        return with_stored_catalogue(self.source, self.store.latest())
 
     def catalogue_store(self) -> Store:
         """The store, whose catalogue starts as the source's if it has none yet."""
@@ -46,14 +47,28 @@ class Run:
             self.store.create(WINE.replace(self.source.wine))
         return self.store
 
+    def catalogue_feed(self) -> tuple[Store, DataFrame, DataFrame, CapRule]:
+        """What every guarded write starts from: the store, the PDOs, the changes and the rule."""
+        return self.catalogue_store(), self.shop.pdo, self.shop.wine_change, self.rule
+
 
 def load(run: Run) -> None:
-    """Store the seven base tables under their declared schemas."""
-    loading.load_tables(run.source, run.store, run.target_database)
+    """Store the seven base tables, bucketed so that a refresh reads only what it needs."""
+    loading.load_tables(run.source, run.store)
+
+
+def merge_logs(run: Run) -> None:
+    """Rewrite each log that has grown by a folder per delivery as one folder."""
+
+    def plan(base: Snapshot) -> list[Write]:
+        logs = [n.table for n in base.tables.values() if not n.buckets and len(n.folders) > 1]
+        return [log.replace(base.read(log)) for log in logs]
+
+    run.store.update(plan)
 
 
 def report(run: Run) -> None:
-    """Replace the stored report, and list the customers who do not fit it."""
+    """Build and store the report, and list the customers who do not fit it."""
     stored.publish_report(run.store, run.shop, run.customers, run.options)
 
 
@@ -77,6 +92,16 @@ def refresh_recent(run: Run) -> None:
     incremental.refresh_since_last_run(run.store, run.shop, options=run.options)
 
 
+def call_history(run: Run) -> None:
+    """Store what each refresh call returned, given the orders known at its time."""
+    replay_calls(run.store, run.shop, run.shop.report_request, run.options)
+
+
+def update_pdos(run: Run) -> None:
+    """Add or rename the source's PDOs in the store, also under running streams."""
+    edit_pdos(run.store, run.source.pdo)
+
+
 def check_changes(run: Run) -> None:
     """Store the malformed, repeated and conflicting catalogue changes."""
     wine = run.catalogue_store().latest().read(WINE)
@@ -85,29 +110,27 @@ def check_changes(run: Run) -> None:
 
 def load_wines(run: Run) -> None:
     """Add the inserts that fit under the cap to the catalogue."""
-    inserts.load_inserts(run.catalogue_store(), run.shop.pdo, run.shop.wine_change, run.rule)
+    inserts.load_inserts(*run.catalogue_feed(), run.writer_id)
 
 
 def apply_batches(run: Run) -> None:
     """Apply the catalogue changes in all-or-nothing batches."""
-    writes.apply_batches(run.catalogue_store(), run.shop.pdo, run.shop.wine_change, run.rule)
+    writes.apply_batches(*run.catalogue_feed(), run.writer_id)
 
 
 def apply_statements(run: Run) -> None:
     """Apply each catalogue change on its own."""
-    writes.apply_statements(run.catalogue_store(), run.shop.pdo, run.shop.wine_change, run.rule)
+    writes.apply_statements(*run.catalogue_feed(), writer_id=run.writer_id)
 
 
 def apply_with_retries(run: Run) -> None:
     """Apply each catalogue change on its own, retrying capped ones until no more fit."""
-    store = run.catalogue_store()
-    writes.apply_statements(store, run.shop.pdo, run.shop.wine_change, run.rule, retry=True)
+    writes.apply_statements(*run.catalogue_feed(), retry=True, writer_id=run.writer_id)
 
 
 def apply_concurrently(run: Run) -> None:
-    """Apply batches of catalogue changes while other writers do the same."""
-    store = run.catalogue_store()
-    inbox.write_concurrently(store, run.shop.pdo, run.writer, run.shop.wine_change, run.rule)
+    """Apply the batches of all writers of the shared feed at the same time."""
+    writes.apply_concurrently(run.catalogue_store(), run.shop.pdo, run.shop.writer_change, run.rule)
 
 
 def apply_and_refresh(run: Run) -> None:
@@ -153,23 +176,21 @@ def stream_bursts(run: Run) -> None:
 def stream_inserts(run: Run) -> None:
     """Add arriving inserts to the catalogue under the cap."""
     store, changes = run.catalogue_store(), run.stream("wine_change")
-    query = catalogue.start_capped_inserts(store, run.shop.pdo, changes, run.rule, run.every)
-    query.awaitTermination()
+    settings = run.rule, run.every, run.writer_id
+    catalogue.start_capped_inserts(store, run.source, changes, *settings).awaitTermination()
 
 
 def stream_batches(run: Run) -> None:
     """Apply arriving batches of catalogue changes, each all or nothing."""
     store, changes = run.catalogue_store(), run.stream("wine_change")
-    query = catalogue.start_guarded_writes(store, run.shop.pdo, changes, run.rule, run.every)
-    query.awaitTermination()
+    settings = run.rule, run.every, run.writer_id
+    catalogue.start_guarded_writes(store, run.source, changes, *settings).awaitTermination()
 
 
 def stream_monitor(run: Run) -> None:
     """Mirror unchecked catalogue writes and list the groups over the cap."""
-    shop, changes = run.source, run.stream("wine_change")
-    query = catalogue.start_cap_monitor(
-        run.store, shop.wine, shop.pdo, changes, run.rule, run.every
-    )
+    changes = run.stream("wine_change")
+    query = catalogue.start_cap_monitor(run.store, run.source, changes, run.rule, run.every)
     query.awaitTermination()
 
 
@@ -199,9 +220,10 @@ def close_matching(run: Run) -> None:
 JOBS: dict[str, Callable[[Run], None]] = {
     job.__name__.replace("_", "-"): job
     for job in (
-        *(load, report, upsert, refresh_calls, refresh_batches, refresh_recent),
+        *(load, merge_logs),
+        *(report, upsert, refresh_calls, refresh_batches, refresh_recent, call_history),
         *(check_changes, load_wines, apply_batches, apply_statements, apply_with_retries),
-        *(apply_concurrently, apply_and_refresh),
+        *(apply_concurrently, apply_and_refresh, update_pdos),
         *(priced_lines, price_history, buyer_sketches, suggestions),
         *(stream_refresh, stream_bursts, stream_inserts, stream_batches, stream_monitor),
         *(stream_sales, stream_report, stream_matching, close_matching),

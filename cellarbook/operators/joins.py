@@ -27,9 +27,14 @@ def lookup(
     hot key over many tasks, but only if both sides come straight from a shuffle and nothing above
     relies on the join's partitioning. Joining to an aggregate, or grouping by the join key
     afterwards, silently turns that off. Detaching the keys on the way in and out keeps the join
-    apart from its neighbours, so that it can always be split.
+    apart from its neighbours, so that it can always be split. Null keys that cannot reach the
+    result are filtered out on the bare columns first, which lets that filter reach the scans.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    has_key = " and ".join(f"{key} is not null" for key in keys)
+    table = table.filter(has_key)
+    if how in ("inner", "left_semi"):
+        rows = rows.filter(has_key)
     apart = {key: detached(key) for key in keys}
     return rows.withColumns(apart).join(table.withColumns(apart), keys, how).withColumns(apart)
 

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.text import message
+from cellarbook.functions.text import message, too_long
 from cellarbook.operators.joins import lookup
+from cellarbook.sources.schemas import NAME_LIMITS
 
 GROUP = ["vintage", "pdo_id"]
 
@@ -51,6 +52,11 @@ def with_pdo_name(rows: DataFrame, pdo: DataFrame) -> DataFrame:
     return lookup(rows, pdo, "pdo_id", "left")
 
 
+def has_long_name() -> Column:
+    """Whether the row's PDO has a name that is too long for a write to go through. Never null."""
+    return too_long("pdo_name", NAME_LIMITS["pdo_name"])
+
+
 def group_sizes(wine: DataFrame, named_by: DataFrame | None = None) -> DataFrame:
     """``(vintage, pdo_id, wine_count)`` of all occupied groups, or of those that some rows name."""
     members = wine.select(*GROUP).dropna()

@@ -2,19 +2,26 @@
 
 A change carries a whole new wine row. An ``INSERT`` adds it; an ``UPDATE`` puts it in place of the
 wine ``old_wine_id``, and so may renumber that wine. ``seq`` orders the changes and ``batch_id``
-groups them into transactions. A change that was delivered twice counts once.
+groups them into transactions; each writer numbers both on its own. A change that was delivered
+twice counts once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.sources.schemas import WINE_ROW, column_types
+from cellarbook.sources.scratch import materialize
 from cellarbook.sources.shop import Shop
-from cellarbook.sources.store import Store, Table
+from cellarbook.sources.store import Snapshot, Store
+from cellarbook.sources.stored_shop import STORED_TABLES, StoredShop
+from cellarbook.sources.tables import Table
 
-WINE = Table.of_shop("wine", "wine_id")
+WINE = STORED_TABLES["wine"]
+PDO = STORED_TABLES["pdo"]
 
 INSERT = "INSERT"
 UPDATE = "UPDATE"
@@ -25,23 +32,33 @@ APPLIED = "applied"
 BAD_ID = "bad_id"
 BAD_OP = "bad_op"
 CAPPED = "capped"
+NAME_TOO_LONG = "pdo_name_too_long"
 NO_MATCH = "no_match"
 
 # The verdicts that undo a transaction. An update that finds no wine merely does nothing.
-FAILURES = (BAD_OP, CAPPED, BAD_ID)
+FAILURES = (BAD_OP, NAME_TOO_LONG, CAPPED, BAD_ID)
 
 CHANGE_ROW = f"seq bigint, batch_id bigint, op string, old_wine_id bigint, {WINE_ROW}"
 
+# What a log keeps of a change in order to recognise it when it comes again.
+RECEIPT = "writer_id bigint, batch_id bigint, seq bigint, checksum bigint"
+
+# The writer of a catalogue that has only one.
+SOLE_WRITER = 0
+
+
+class ConflictingChange(ValueError):
+    """A writer sent two different changes under the same numbers. Nothing was written."""
 
-def with_stored_catalogue(shop: Shop, store: Store) -> Shop:
-    """The shop with the store's latest catalogue in place of its own, if the store has one."""
 
-    def open_table(name: str) -> DataFrame:
-        if name == WINE.name and name in (latest := store.latest()).tables:
-            return latest.read(WINE)
-        return shop.reopened().table(name)
+def with_stored_catalogue(shop: Shop, snapshot: Snapshot) -> Shop:
+    """The shop with the wines and the PDOs of a store in place of its own, where it has them."""
+    return StoredShop(snapshot, shop, (WINE.name, PDO.name))
 
-    return Shop(open_table)
+
+def edit_pdos(store: Store, rows: DataFrame) -> Snapshot:
+    """Add or rename PDOs. Later writes go by the new names; no stored wine is judged again."""
+    return store.write(PDO.upsert(rows))
 
 
 def is_insert() -> Column:
@@ -57,6 +74,26 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.select(*column_types(CHANGE_ROW)).distinct()
 
 
+def new_changes(
+    base: Snapshot, changes: DataFrame, log: Table, writer_id: int, numbers: Sequence[str]
+) -> DataFrame:
+    """The distinct changes of one writer whose ``RECEIPT`` is not in a log, with that receipt.
+
+    The writer and its ``numbers`` identify a change. If they come with other content than before,
+    it is no repeat and must not be skipped as one, so that raises ``ConflictingChange``.
+    """
+    identity = ["writer_id", *numbers]
+    checksum = F.xxhash64(F.to_json(F.struct(*column_types(CHANGE_ROW))))
+    receipt = {"writer_id": F.lit(writer_id).cast("bigint"), "checksum": checksum}
+    sent = distinct_changes(changes).withColumns(receipt)
+    logged = base.read_named(log, changes, "seq")
+    new = materialize(sent.join(logged, [*identity, "checksum"], "left_anti"))
+    uses = new.select(identity).union(logged.select(identity)).groupBy(identity).count()
+    if clash := uses.filter(F.col("count") > 1).select(identity).first():
+        raise ConflictingChange(f"different changes were sent as {clash.asDict()}")
+    return new
+
+
 def in_place_updates(changes: DataFrame) -> DataFrame:
     """The updates that keep their wine's id. Each of them issues a price, possibly null."""
     return changes.filter(is_update() & (F.col("old_wine_id") == F.col("wine_id")))

@@ -20,7 +20,8 @@ from cellarbook.operators.ordered import (
 from cellarbook.plans.catalogue.changes import in_place_updates, is_renumbering
 from cellarbook.plans.purchases import with_line_count
 from cellarbook.sources.shop import Shop
-from cellarbook.sources.store import Snapshot, Store, Table
+from cellarbook.sources.store import Snapshot, Store
+from cellarbook.sources.tables import Table
 
 PRICE_HISTORY = Table(
     "wine_price_history",

@@ -9,31 +9,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarbook.plans.catalogue.cap import DEFAULT_RULE, GROUP, CapRule, group_sizes, with_pdo_name
+from cellarbook.plans.catalogue.cap import DEFAULT_RULE, GROUP, CapRule, with_pdo_name
 from cellarbook.plans.catalogue.changes import (
     ACCEPTED,
     BAD_ID,
     CAPPED,
     CHANGE_ROW,
+    RECEIPT,
+    SOLE_WRITER,
     WINE,
-    distinct_changes,
     is_insert,
+    new_changes,
 )
+from cellarbook.plans.catalogue.shelves import StoredCatalogue
 from cellarbook.sources.scratch import materialize
-from cellarbook.sources.store import Snapshot, Store, Table, Write
+from cellarbook.sources.store import Snapshot, Store
+from cellarbook.sources.tables import Table, Write
 
-INSERT_LOG = Table("insert_log", "seq bigint, wine_id bigint, verdict string, message string")
+INSERT_LOG = Table("insert_log", f"{RECEIPT}, wine_id bigint, verdict string, message string")
 REJECTED_INSERTS = Table("rejected_inserts", f"{CHANGE_ROW}, verdict string, message string")
 
+# Every id that an insert has carried, whatever became of it.
+OFFERED_IDS = Table("offered_wine_ids", "wine_id bigint", key=("wine_id",))
+
 
 def judge_inserts(
-    wine: DataFrame,
+    sizes: DataFrame,
     pdo: DataFrame,
     inserts: DataFrame,
     used_ids: DataFrame,
     rule: CapRule = DEFAULT_RULE,
 ) -> DataFrame:
-    """Add a ``verdict`` and the cap's ``message`` to distinct inserts.
+    """Add a ``verdict`` and the cap's ``message`` to distinct inserts, given the groups' sizes.
 
     An id is bad if it is null, in ``used_ids`` or on an earlier insert, whatever became of that.
     """
@@ -47,7 +54,7 @@ def judge_inserts(
     with_slot = (
         valid.withColumn("place", F.row_number().over(Window.partitionBy(*GROUP).orderBy("seq")))
         .filter(F.col("place") <= rule.limit)
-        .join(group_sizes(wine, named_by=inserts), GROUP, "left")
+        .join(sizes, GROUP, "left")
         .filter(F.col("place") + F.zeroifnull("wine_count") <= rule.limit)
     )
     verdict = (
@@ -68,29 +75,38 @@ def judge_inserts(
 
 
 def insert_writes(
-    base: Snapshot, pdo: DataFrame, changes: DataFrame, rule: CapRule = DEFAULT_RULE
+    base: Snapshot,
+    pdo: DataFrame,
+    changes: DataFrame,
+    rule: CapRule = DEFAULT_RULE,
+    writer_id: int = SOLE_WRITER,
 ) -> list[Write]:
     """The writes that load the inserts among ``changes`` that have no verdict yet."""
-    inserts = distinct_changes(changes.filter(is_insert()))
-    inserts = materialize(base.not_logged(inserts, INSERT_LOG, "seq"))
-    ids = inserts.select("wine_id").distinct()
-    stored, logged = (base.read(table, ids).select("wine_id") for table in (WINE, INSERT_LOG))
-    used_ids = stored.union(logged.distinct())
-
-    judged = materialize(judge_inserts(base.read(WINE), pdo, inserts, used_ids, rule))
-    accepted = F.col("verdict") == ACCEPTED
+    inserts = new_changes(base, changes.filter(is_insert()), INSERT_LOG, writer_id, ["seq"])
+    catalogue, ids = StoredCatalogue(base), inserts.select("wine_id").dropna().distinct()
+    used_ids = catalogue.wines(ids).select("wine_id").union(base.read(OFFERED_IDS, matching=ids))
+
+    judged = materialize(judge_inserts(catalogue.sizes(inserts), pdo, inserts, used_ids, rule))
+    is_accepted = F.col("verdict") == ACCEPTED
+    accepted = judged.filter(is_accepted)
     return [
-        WINE.upsert(judged.filter(accepted)),
-        REJECTED_INSERTS.append(judged.filter(~accepted)),
+        WINE.upsert(accepted),
+        catalogue.sizes_write(accepted.select(*GROUP, F.lit(1)).dropna()),
+        OFFERED_IDS.upsert(ids),
+        REJECTED_INSERTS.append(judged.filter(~is_accepted)),
         INSERT_LOG.append(judged),
     ]
 
 
 def load_inserts(
-    store: Store, pdo: DataFrame, changes: DataFrame, rule: CapRule = DEFAULT_RULE
+    store: Store,
+    pdo: DataFrame,
+    changes: DataFrame,
+    rule: CapRule = DEFAULT_RULE,
+    writer_id: int = SOLE_WRITER,
 ) -> Snapshot:
     """Add the inserts that fit to the stored catalogue, and set the others aside."""
-    return store.update(lambda base: insert_writes(base, pdo, changes, rule))
+    return store.update(lambda base: insert_writes(base, pdo, changes, rule, writer_id))
 
 
 def catalogue_with_origin(snapshot: Snapshot) -> DataFrame:

@@ -30,20 +30,27 @@ def wine_change_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each change when all run in order as single statements."""
     shop, store = _shop_and_store(spark, data_dir)
     replayed = writes.apply_statements(store, shop.pdo, shop.wine_change)
-    return replayed.read(writes.CHANGE_LOG).drop("applied_in_pass")
+    return replayed.read(writes.CHANGE_LOG).select("seq", "wine_id", "verdict")
 
 
 def wine_change_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last verdict on each change when capped ones are retried until no more fit."""
     shop, store = _shop_and_store(spark, data_dir)
     retried = writes.apply_statements(store, shop.pdo, shop.wine_change, retry=True)
-    return retried.read(writes.CHANGE_LOG)
+    return retried.read(writes.CHANGE_LOG).select("seq", "wine_id", "verdict", "applied_in_pass")
 
 
 def wine_cap_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each insert when the new wines are bulk-loaded under the cap."""
     shop, store = _shop_and_store(spark, data_dir)
-    return inserts.load_inserts(store, shop.pdo, shop.wine_change).read(inserts.INSERT_LOG)
+    loaded = inserts.load_inserts(store, shop.pdo, shop.wine_change)
+    return loaded.read(inserts.INSERT_LOG).select("seq", "wine_id", "verdict", "message")
+
+
+def wine_cap_concurrent_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each writer's batches when all writers change the catalogue at once."""
+    shop, store = _shop_and_store(spark, data_dir)
+    return writes.apply_concurrently(store, shop.pdo, shop.writer_change).read(writes.BATCH_LOG)
 
 
 def wine_cap_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,54 +2,77 @@
 
 A verdict depends on all verdicts before it: a rejected move frees no slot, and an undone insert
 leaves later updates without a wine. No window can express that, and batches tie so many groups
-together that the feed does not fall into independent parts either. So the replay speculates:
-
-1. The feed is cut by position into slices of bounded size. A hot wine or group is thereby spread
-   over all slices, and a transaction larger than a slice over several.
-2. In a *sweep*, joins and windows give each slice the state at its start of just the wines and
-   groups that it names: the stored catalogue plus what earlier slices did in the sweep before.
-   Then all slices run side by side.
-3. Sweeps repeat until none changes what any slice does to the catalogue.
-
-The first slice is right at once, and a slice is right as soon as those before it were right in the
-previous sweep. The result is therefore exact, after at most one sweep per slice. It takes that many
-only if one chain of corrections runs through all slices. In practice such chains die out quickly,
-and hundreds of slices settle in under ten sweeps, or about twenty with very hot keys.
+together that the feed does not fall into independent parts either. So the replay speculates, in the
+same way for a feed of any size:
+
+1. The feed is cut between transactions into slices of bounded size. A hot wine or group is thereby
+   spread over all slices, and a transaction larger than a slice over several.
+2. All slices run side by side. Each reports on its *cells*, the wines and groups that it names:
+   what it did to them, and from which states at its start its verdicts hold.
+3. A window over these reports gives the start that follows for each slice from those before it.
+   Only the slices whose verdicts do not hold for it run again, until there are none.
+
+The first slice is right at once, and a slice is right once it has run after those before it were.
+The result is therefore exact, after at most one sweep per slice. Corrections die out quickly in
+practice, and a single chain of them reruns one slice at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+from dataclasses import dataclass
 from enum import Enum, auto
+from functools import reduce
+from itertools import count
 
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
-
-from cellarbook.operators.joins import lookup
-from cellarbook.operators.ordered import (
-    SLICE,
-    Running,
-    cut_into_slices,
-    running_max,
-    running_sum,
-    slice_rows,
+
+from cellarbook.operators.ordered import SLICE, slice_rows
+from cellarbook.plans.catalogue.cap import (
+    DEFAULT_RULE,
+    GROUP,
+    CapRule,
+    has_long_name,
+    with_pdo_name,
+)
+from cellarbook.plans.catalogue.changes import (
+    BAD_ID,
+    BAD_OP,
+    CAPPED,
+    FAILURES,
+    NAME_TOO_LONG,
+    NO_MATCH,
+    WINE,
+    is_insert,
+    is_renumbering,
+    is_update,
 )
-from cellarbook.plans.catalogue import slice_task
-from cellarbook.plans.catalogue.cap import DEFAULT_RULE, GROUP, CapRule, group_sizes, with_pdo_name
-from cellarbook.plans.catalogue.changes import FAILURES, WINE, is_update
+from cellarbook.plans.catalogue.shelves import Catalogue, StoredCatalogue
+from cellarbook.plans.catalogue.slice_task import run_slice
+from cellarbook.session import ship_library
 from cellarbook.sources.scratch import materialize, succession
 
 logger = logging.getLogger(__name__)
 
-# Ship the task's code with the job, so that executors do not need this package installed.
-cloudpickle.register_pickle_by_value(slice_task)
+MIN_SLICES = 4
+
+_CELL = ["wine_id", *GROUP]
+_PLACE = "struct<present: boolean, vintage: int, pdo_id: bigint>"
+_ABSENT = f"cast(struct(false, null, null) as {_PLACE})"
+_PRESENT = f"cast(struct(true, vintage, pdo_id) as {_PLACE})"
 
-_OUTCOME = from_arrow_schema(slice_task.OUTCOME)
+# What the task fills in; see ``slice_task``.
+_REPORTED = {
+    "verdict": "string",
+    "written": "boolean",
+    "new_place": _PLACE,
+    "gain": "bigint",
+    "min_size": "bigint",
+    "max_size": "bigint",
+}
 
 
 class Mode(Enum):
@@ -59,227 +82,238 @@ class Mode(Enum):
     """Each change stands or falls alone."""
 
     RETRIED_STATEMENTS = auto()
-    """The same, and a feed that fits one slice goes on to attempt its capped changes again."""
+    """The same, and capped changes are attempted again until a pass applies nothing."""
 
     BATCHES = auto()
     """One failing change undoes its whole batch."""
 
     DRY_RUN = auto()
-    """Each batch is tried against the stored catalogue alone, and then undone."""
+    """Each batch is tried for cap and ids against the stored catalogue alone, and then undone."""
 
 
-def replay(
-    wine: DataFrame, pdo: DataFrame, changes: DataFrame, mode: Mode, rule: CapRule = DEFAULT_RULE
-) -> DataFrame:
-    """Run distinct changes against a catalogue, in order of transaction and then ``seq``.
-
-    Returns them with ``pdo_name``, ``transaction``, ``attempt``, ``verdict`` and ``written``, which
-    says that the change was applied and not undone. Verdicts after the first failure of a
-    transaction mean nothing.
+@dataclass(frozen=True)
+class Replay:
+    """``outcomes`` are the changes with their ``pdo_name`` and latest ``verdict``, the ``attempt``
+    that gave it, and whether they are ``written``: applied and not undone. Verdicts after the first
+    failure of a transaction mean nothing. ``gains`` add up to what each group won or lost.
     """
-    transaction = "batch_id" if mode in (Mode.BATCHES, Mode.DRY_RUN) else "seq"
-    feed = materialize(
-        with_pdo_name(changes, pdo).withColumns(
-            {"transaction": F.col(transaction), "cap": F.when(rule.applies(), rule.limit)}
-        )
-    )
-    keep, retry = mode is not Mode.DRY_RUN, mode is Mode.RETRIED_STATEMENTS
-    outcome = ["attempt", "verdict", (_takes_effect() & F.isnull("undone")).alias("written")]
-
-    slices = math.ceil(feed.count() / slice_rows(feed.sparkSession))
-    if slices > 1:
-        # Names and prices play no part in a verdict, so they stay out of the repeated shuffles.
-        rows = _cut(feed.select("seq", *slice_task.INPUT), slices)
-        verdicts = _sweep_until_settled(wine, rows, keep).select("seq", *outcome)
-        return materialize(feed.join(verdicts, "seq").drop("cap"))
-
-    rows = feed.withColumns({SLICE: F.lit(0), "split": F.lit(False)})
-    swept = _sweep(rows, _stored_entry(wine, rows), keep, retry).withColumn("undone", F.lit(None))
-    return materialize(swept.select(*feed.columns, *outcome).drop("cap"))
 
+    outcomes: DataFrame
+    gains: DataFrame
+
+    def net_effect(self) -> DataFrame:
+        """The last row written under each wine id; ``present`` is false if the id was vacated."""
+        values = [name for name in WINE.columns if name != "wine_id"]
+        ends = F.stack(F.lit(2), _vacated(), F.lit(False), "wine_id", F.lit(True))
+        last = F.max(F.struct("attempt", "transaction", "seq", "present", *values))
+        return (
+            self.outcomes.filter("written")
+            .select("*", ends.alias("id", "present"))
+            .dropna(subset=["id"])
+            .groupBy(F.col("id").alias("wine_id"))
+            .agg(last.alias("last"))
+            .select("wine_id", *[f"last.{name}" for name in values], "last.present")
+        )
 
-def _cut(feed: DataFrame, slices: int) -> DataFrame:
-    """Slice the feed, marking the transactions that have to be ``split``.
 
-    One that fits a slice stays whole in the slice where it starts, which can at most double in
-    size. Each piece of a larger one becomes a slice of its own.
-    """
-    spark = feed.sparkSession
-    ranges = min(slices, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cut = cut_into_slices(feed, ["transaction", "seq"], ranges)
-    straddling = materialize(
-        cut.groupBy("transaction")
-        .agg(F.min(SLICE), F.max(SLICE), F.count("*") > slice_rows(spark))
-        .toDF("transaction", "start", "end", "split")
-        .filter(F.col("start") < F.col("end"))
+def replay(
+    catalogue: Catalogue | StoredCatalogue,
+    pdo: DataFrame,
+    changes: DataFrame,
+    mode: Mode,
+    rule: CapRule = DEFAULT_RULE,
+) -> Replay:
+    """Run distinct changes against a catalogue, in order of transaction and then ``seq``."""
+    feed, slicing = _cut(_prepared(changes, pdo, mode, rule), changes.count())
+    ids = feed.select(F.explode(F.array(_vacated(), "wine_id")).alias("wine_id")).dropna()
+    wines = catalogue.wines(ids.distinct()).selectExpr("wine_id", f"{_PRESENT} as new_place")
+    sizes = catalogue.sizes(feed.filter(F.isnotnull("cap"))).toDF(*GROUP, "gain")
+    start = wines.unionByName(sizes, allowMissingColumns=True)
+
+    keep, advance, outcomes, gains = mode is not Mode.DRY_RUN, succession(), [], []
+    for attempt in count(1):
+        start = advance(start) if keep or slicing.has_pieces else start
+        presumed = _presumed_cells(feed, renumbered=keep and attempt == 1)
+        judged, cells = _settle(feed, presumed, start, slicing, keep)
+        judged = judged.select(*feed.columns, "verdict", "written", F.lit(attempt).alias("attempt"))
+        gains.append(cells.filter("gain != 0").select(*GROUP, "gain"))
+        if mode is not Mode.RETRIED_STATEMENTS or judged.filter("written").isEmpty():
+            return Replay(reduce(DataFrame.union, outcomes, judged), reduce(DataFrame.union, gains))
+        outcomes.append(judged.filter(F.col("verdict") != CAPPED))
+        feed = judged.filter(F.col("verdict") == CAPPED).select(feed.columns)
+        start = _state_after(cells, start)
+
+
+def _vacated() -> Column:
+    return F.when(is_update(), F.col("old_wine_id"))
+
+
+def _prepared(changes: DataFrame, pdo: DataFrame, mode: Mode, rule: CapRule) -> DataFrame:
+    """Add what can be said of a change alone, down to the verdicts that are ``foregone``."""
+    is_capped, long_name = rule.applies(), F.lit(False)
+    if mode is not Mode.DRY_RUN:
+        is_capped, long_name = is_capped & ~(is_update() & F.isnull("wine_id")), has_long_name()
+    foregone = (
+        F.when(is_update(), F.when(F.isnull("old_wine_id"), NO_MATCH))
+        .when(~is_insert().eqNullSafe(True), BAD_OP)
+        .when(long_name, NAME_TOO_LONG)
+        .when(F.isnull("wine_id") & ~is_capped, BAD_ID)
     )
-    # Three numbers per slice: the end of a split transaction, whole ones, the start of another.
-    here, start = F.col(SLICE), F.coalesce("start", SLICE)
-    piece = F.when(start == here, 3 * here + 2).otherwise(3 * here)
-    return (
-        lookup(cut, straddling, "transaction", "left")
-        .fillna({"split": False})
-        .withColumn(SLICE, F.when(F.col("split"), piece).otherwise(3 * start + 1))
-        .drop("start", "end")
+    return with_pdo_name(changes, pdo).withColumns(
+        {
+            "transaction": F.col("batch_id" if mode in (Mode.BATCHES, Mode.DRY_RUN) else "seq"),
+            "cap": F.when(is_capped, rule.limit),
+            "long_name": long_name,
+            "foregone": foregone,
+        }
     )
 
 
-def _sweep_until_settled(wine: DataFrame, rows: DataFrame, keep: bool) -> DataFrame:
-    """Run all slices from the stored state, then correct those that depend on earlier ones."""
-    stored = materialize(_stored_entry(wine, rows))
-    outcomes = _with_undone(materialize(_sweep(rows, stored, keep)), keep)
-    if keep:
-        return _correct(outcomes, stored, keep)
-    # In a dry run nothing reaches a later slice, except within a split transaction.
-    pieces = outcomes.filter("split")
-    stored = lookup(stored, pieces.select(SLICE).distinct(), SLICE, "left_semi")
-    return outcomes.filter(~F.col("split")).unionByName(_correct(pieces, stored, keep))
-
-
-def _correct(outcomes: DataFrame, stored: DataFrame, keep: bool) -> DataFrame:
-    """Sweep over the slices that may still be wrong, until none is."""
-    advance = succession()
-    settled, last = outcomes.agg(F.min(SLICE), F.max(SLICE)).first()
-    while settled is not None and settled < last:
-        logger.info("replay: settled up to slice %d, sweeping again", settled)
-        unsettled = F.col(SLICE) > settled
-        former = outcomes.withColumn("former_effect", _effect())
-        pending = former.filter(unsettled).drop(*_OUTCOME.names)
-        rerun = _sweep(pending, _revised_entry(outcomes, stored).filter(unsettled), keep)
-        swept = advance(rerun.unionByName(former.filter(~unsettled)))
-        outcomes = _with_undone(swept.drop("former_effect"), keep)
-        # The first slice whose effect changed started from the right state, so it is settled.
-        revised = swept.filter(~_effect().eqNullSafe(F.col("former_effect")))
-        settled = revised.agg(F.min(SLICE)).first()[0]
-    return outcomes
-
-
-def _sweep(rows: DataFrame, entry: DataFrame, keep: bool, retry: bool = False) -> DataFrame:
-    """Run each slice from its ``entry`` state.
-
-    That state is a row ``(slice, wine_id, vintage, pdo_id)`` for each existing wine, and a row
-    ``(slice, vintage, pdo_id, size)`` for each occupied group, that the slice names.
-    """
-    # Both sides descend from one table; naming the columns anew tells them apart.
-    entry = entry.toDF(*entry.columns)
-    return (
-        rows.groupBy(SLICE)
-        .cogroup(entry.groupBy(SLICE))
-        .applyInArrow(
-            lambda changes, state: slice_task.run_slice(changes, state, keep, retry),
-            StructType([*rows.schema, *_OUTCOME]),
-        )
-    )
-
+@dataclass(frozen=True)
+class _Slicing:
+    """Slices have numbers below ``limit``. ``has_pieces`` says that some transaction is split."""
 
-def _takes_effect() -> Column:
-    """Whether a change outlasts its slice. A piece does until its whole transaction is judged."""
-    return ~F.col("verdict").isin(*slice_task.INERT) & (F.col("kept") | F.col("split"))
+    limit: int
+    has_pieces: bool
 
 
-def _ends() -> Column:
-    """Two rows per change: the ``id`` that it vacates and the one that is ``present`` after it."""
-    vacated = F.when(is_update(), F.col("old_wine_id"))
-    return F.stack(F.lit(2), vacated, F.lit(False), "wine_id", F.lit(True)).alias("id", "present")
-
-
-def _stored_entry(wine: DataFrame, rows: DataFrame) -> DataFrame:
-    """The entry state of each slice if no slice before it changed anything."""
-    named = rows.select(SLICE, _ends()).select(SLICE, F.col("id").alias("wine_id")).distinct()
-    wines = lookup(named, wine.select("wine_id", *GROUP), "wine_id")
-    counts = group_sizes(wine, named_by=rows).withColumnRenamed("wine_count", "size")
-    sizes = lookup(rows.select(SLICE, *GROUP).distinct(), counts, GROUP)
-    return wines.unionByName(sizes, allowMissingColumns=True)
-
-
-def _revised_entry(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The entry state of each slice: the ``stored`` one, plus the effects of earlier slices."""
-    rows = outcomes.withColumn("effective", _takes_effect())
-
-    placement = F.struct("transaction", "seq", "present", *GROUP)
-    placements = rows.select("*", _ends()).select(
-        SLICE, "undone", F.col("id").alias("wine_id"), F.when(F.col("effective"), placement)
+def _cut(feed: DataFrame, size: int) -> tuple[DataFrame, _Slicing]:
+    """Number the slices. Each piece of a transaction that is too long for one is a slice of its
+    own, and has that transaction as ``split``.
+    """
+    most, split = slice_rows(feed.sparkSession), []
+    if size > most:
+        long = feed.groupBy("transaction").count().filter(F.col("count") > most)
+        split = sorted(row.transaction for row in long.collect())
+    ranges, is_piece = max(MIN_SLICES, math.ceil(size / most)), F.col("transaction").isin(split)
+    spread = feed.repartitionByRange(ranges, "transaction", F.when(is_piece, F.col("seq")))
+    numbered = spread.withColumns(
+        {
+            SLICE: F.spark_partition_id() + _stretch(split, 0, len(split)),
+            "split": F.when(is_piece, F.col("transaction")),
+        }
     )
-    # Null sorts first, so any placement by a change outranks the stored one.
-    at_rest = {"transaction": F.lit(None), "seq": F.lit(None), "present": F.lit(True)}
-    stored_wines = stored.withColumns(at_rest).select(SLICE, "wine_id", placement)
-    wines = _before_each_slice(placements, stored_wines, ["wine_id"], running_max)
+    return materialize(numbered), _Slicing(ranges + 2 * len(split), bool(split))
 
-    step = F.col("effective").cast("bigint")
-    move = F.stack(F.lit(2), *GROUP, step, "left_vintage", "left_pdo_id", -step)
-    moves = rows.select(SLICE, "undone", move)
-    stored_sizes = stored.filter(F.isnotnull("size")).select(SLICE, *GROUP, "size")
-    sizes = _before_each_slice(moves, stored_sizes, GROUP, running_sum)
 
+def _stretch(split: list[int], low: int, high: int) -> Column:
+    """A binary search: 2n + 1 within the n-th split transaction, and 2n in the gap before it."""
+    if low == high:
+        return F.lit(2 * low)
+    middle, transaction = (low + high) // 2, F.col("transaction")
     return (
-        wines.filter("before.present")
-        .select(SLICE, "wine_id", "before.vintage", "before.pdo_id")
-        .unionByName(sizes.withColumnRenamed("before", "size"), allowMissingColumns=True)
+        F.when(transaction < split[middle], _stretch(split, low, middle))
+        .when(transaction > split[middle], _stretch(split, middle + 1, high))
+        .otherwise(2 * middle + 1)
     )
 
 
-def _before_each_slice(
-    events: DataFrame, stored: DataFrame, key: list[str], running: Callable[[Column], Running]
-) -> DataFrame:
-    """For each slice that names a key, the running value that it finds ``before`` it starts.
+def _presumed_cells(feed: DataFrame, renumbered: bool) -> DataFrame:
+    """The cells of each slice before it has run.
 
-    ``events`` are ``(slice, undone, *key, value)`` and ``stored`` is ``(slice, *key, value)``. A
-    piece of an ``undone`` transaction is seen only by later pieces of the same transaction. The
-    windows get at most one row per slice, however hot the key.
+    With ``renumbered``, renumberings are presumed to succeed, so that later slices find each wine
+    under the id that it has by then and a long chain of them needs no correction.
     """
-    measure = running(F.col("value"))
-    subtotals = (
-        events.toDF(SLICE, "undone", *key, "value")
-        .unionByName(stored.toDF(SLICE, *key, "stored"), allowMissingColumns=True)
-        .dropna(subset=key)
-        .groupBy(SLICE, *key)
-        .agg(
-            measure.aggregate(measure.value).alias("value"),
-            *[F.max(name).alias(name) for name in ("undone", "stored")],
-        )
+    rows = feed.filter(F.isnull("foregone")).withColumns(
+        {"vacated": _vacated(), "presumed": is_renumbering() & F.lit(renumbered)}
     )
-    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    lasting = measure.aggregate(F.when(F.isnull("undone"), measure.value))
-    tentative = measure.aggregate(F.when(F.isnotnull("undone"), measure.value))
-    since_stored = measure.merge(
-        lasting.over(earlier.partitionBy(*key)), tentative.over(earlier.partitionBy(*key, "undone"))
+    named = rows.selectExpr(
+        SLICE,
+        "split",
+        "if(presumed, struct(transaction, seq), null) as turn",
+        f"""stack(3, vacated, null, null, {_ABSENT},
+                     wine_id, null, null, {_PRESENT},
+                     null, nvl2(cap, vintage, null), pdo_id, null
+            ) as (wine_id, vintage, pdo_id, new_place)""",
     )
-    before = measure.merge(F.col("stored"), since_stored)
-    return subtotals.select(SLICE, *key, before.alias("before"))
-
-
-def _effect() -> Column:
-    """All that later slices can learn from a change's outcome."""
-    return F.struct(
-        F.when(_takes_effect(), F.struct("left_vintage", "left_pdo_id")).alias("left"),
-        (F.col("split") & F.col("verdict").isin(*FAILURES)).alias("undoes"),
+    return (
+        named.dropna(how="all", subset=["wine_id", "vintage"])
+        .groupBy(SLICE, "split", *_CELL)
+        .agg(F.max_by("new_place", "turn").alias("new_place"))
     )
 
 
-def _with_undone(swept: DataFrame, keep: bool) -> DataFrame:
-    """Set ``undone`` to the transaction on all pieces of a split one that does not stand."""
-    falls = F.col("verdict").isin(*FAILURES) if keep else F.lit(True)
-    fallen = swept.filter(F.col("split") & falls).select("transaction").distinct()
-    fallen = materialize(fallen.withColumn("undone", F.col("transaction")))
-    return lookup(swept.drop("undone"), fallen, "transaction", "left")
+def _settle(
+    feed: DataFrame, cells: DataFrame, start: DataFrame, slicing: _Slicing, keep: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Sweep until all verdicts hold. Returns the changes, and the cells whose effects last."""
+    due, sweeps, is_undone = set(range(slicing.limit)), [], F.lit(False)
+    started = _with_start(cells, start, slicing, is_undone)
+    while due:
+        logger.info("replay: running %d of %d slices", len(due), slicing.limit)
+        swept = materialize(_sweep(feed, started, due, keep))
+        sweeps = [(rows, slices - due) for rows, slices in sweeps if slices - due] + [(swept, due)]
+        latest = reduce(DataFrame.union, [rows.filter(_among(slices)) for rows, slices in sweeps])
+        judged, cells = latest.filter("seq is not null"), latest.filter("seq is null")
+        if slicing.has_pieces:
+            is_undone = _undone_pieces(judged, keep)
+        if min(due) == slicing.limit - 1 or not (keep or slicing.has_pieces):
+            break
+        started = _with_start(cells, start, slicing, is_undone)
+        due = _stale_slices(started)
+    return judged.withColumn("written", F.col("written") & ~is_undone), cells.filter(~is_undone)
+
+
+def _among(slices: set[int]) -> str:
+    return f"{SLICE} in ({', '.join(map(str, slices))})"
+
+
+def _sweep(feed: DataFrame, cells: DataFrame, due: set[int], keep: bool) -> DataFrame:
+    """Run the slices that are due, dealt out in turn to as many tasks as a shuffle has."""
+    spark = feed.sparkSession
+    tasks = min(max(due) - min(due) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    found = cells.selectExpr(SLICE, "split", *_CELL, "start_place as place", "start_size as size")
+    rows = feed.unionByName(found, allowMissingColumns=True).filter(_among(due))
+    blanks = [f"cast(null as {kind}) as {name}" for name, kind in _REPORTED.items()]
+    rows = rows.selectExpr("*", *blanks)
 
+    def run(group: pa.Table) -> pa.Table:
+        outcome = run_slice(group, keep).drop_columns([SLICE, "split"])
+        for name in (SLICE, "split"):
+            outcome = outcome.append_column(name, pa.repeat(group[name][0], len(outcome)))
+        return outcome
 
-def net_effect(outcomes: DataFrame) -> DataFrame:
-    """The last row written under each wine id; ``present`` is false if the id was vacated."""
-    values = [name for name in WINE.columns if name != "wine_id"]
-    last = F.max(F.struct("attempt", "transaction", "seq", "present", *values))
-    return (
-        outcomes.filter("written")
-        .select("*", _ends())
-        .dropna(subset=["id"])
-        .groupBy(F.col("id").alias("wine_id"))
-        .agg(last.alias("last"))
-        .select("wine_id", *[f"last.{name}" for name in values], "last.present")
-    )
+    ship_library(spark)
+    by_slice = rows.repartitionById(tasks, SLICE).groupBy(SLICE)
+    return by_slice.applyInArrow(lambda group: run(group), rows.schema.toNullable())
 
 
-def catalogue_after(wine: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The catalogue that a replay leaves behind."""
-    effect = net_effect(outcomes)
-    untouched = wine.join(effect, "wine_id", "left_anti")
-    return untouched.unionByName(effect.filter("present").drop("present"))
+def _with_start(
+    cells: DataFrame, start: DataFrame, slicing: _Slicing, is_undone: Column
+) -> DataFrame:
+    """Add the state in which the slices before leave each cell: ``start_place``, ``start_size``.
+
+    A piece of an undone transaction is seen only by later pieces of the same transaction. The
+    windows get at most one row per slice, however hot the cell.
+    """
+    rows = cells.unionByName(start.withColumn(SLICE, F.lit(-1)), allowMissingColumns=True)
+    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    views = [(~is_undone, earlier.partitionBy(*_CELL))]
+    if slicing.has_pieces:
+        views.append((is_undone, earlier.partitionBy(*_CELL, "split")))
+    place, size = F.expr(_ABSENT), F.lit(0)
+    for is_seen, window in views:
+        place = F.coalesce(F.last(F.when(is_seen, F.col("new_place")), True).over(window), place)
+        size += F.zeroifnull(F.sum(F.when(is_seen, F.col("gain"))).over(window))
+    return rows.withColumns({"start_place": place, "start_size": size})
+
+
+def _stale_slices(cells: DataFrame) -> set[int]:
+    """The slices that ran from a start for which their verdicts do not hold."""
+    stale = cells.filter("start_place != place or start_size < min_size or start_size > max_size")
+    return {row[0] for row in stale.select(SLICE).distinct().collect()}
+
+
+def _undone_pieces(judged: DataFrame, keep: bool) -> Column:
+    """Whether a row belongs to a split transaction that does not stand. Never null."""
+    if not keep:
+        return F.isnotnull("split")
+    fallen = judged.filter(F.col("verdict").isin(*FAILURES)).select("split").dropna().distinct()
+    return F.col("split").isin([row[0] for row in fallen.collect()]).eqNullSafe(True)
+
+
+def _state_after(cells: DataFrame, start: DataFrame) -> DataFrame:
+    """The start of the next pass: only the named cells, with the net effect of this one."""
+    rows = cells.unionByName(start.withColumn(SLICE, F.lit(-1)), allowMissingColumns=True)
+    last_place = F.max_by("new_place", F.when(F.isnotnull("new_place"), F.col(SLICE)))
+    return rows.groupBy(*_CELL).agg(last_place.alias("new_place"), F.sum("gain").alias("gain"))

@@ -1,52 +1,51 @@
-"""The one step of a replay that has to go row by row: a bounded slice of changes, in order."""
+"""The one step of a replay that has to go row by row: a bounded slice of changes, in order.
+
+A slice comes and goes as one table of two kinds of rows. Changes have a ``seq``. *Cells* have none,
+and stand for a wine (``wine_id``) or a group (``vintage``, ``pdo_id``) that the slice depends on or
+alters.
+"""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cellarbook.plans.catalogue.changes import (
     APPLIED,
     BAD_ID,
-    BAD_OP,
     CAPPED,
     FAILURES,
-    INSERT,
+    NAME_TOO_LONG,
     NO_MATCH,
     UPDATE,
 )
 
-# The columns that the task adds. ``kept`` says that the change's transaction stands, and ``left_*``
-# is the group of the wine that an update replaced.
-OUTCOME = pa.schema(
+PLACE = pa.struct({"present": pa.bool_(), "vintage": pa.int32(), "pdo_id": pa.int64()})
+
+# Where the slice found a wine, and where it left it if it wrote to it.
+WINE_CELL = pa.schema({"wine_id": pa.int64(), "place": PLACE, "new_place": PLACE})
+
+# What the slice adds to a group, and between which sizes at its start its verdicts hold.
+GROUP_CELL = pa.schema(
     {
-        "verdict": pa.string(),
-        "kept": pa.bool_(),
-        "left_vintage": pa.int32(),
-        "left_pdo_id": pa.int64(),
-        "attempt": pa.int32(),
+        "vintage": pa.int32(),
+        "pdo_id": pa.int64(),
+        "gain": pa.int64(),
+        "min_size": pa.int64(),
+        "max_size": pa.int64(),
     }
 )
 
-# The verdicts of changes that name no row to write.
-INERT = (BAD_OP, NO_MATCH)
-
-# The columns that the task reads from a change, besides ``seq``, and from the entry state.
-INPUT = ["transaction", "op", "old_wine_id", "wine_id", "vintage", "pdo_id", "cap"]
-_ENTRY = ["wine_id", "vintage", "pdo_id", "size"]
-
 Group = tuple[int | None, int | None]
 
 
-@dataclass
-class _Change:
-    """The columns that the task reads, followed by those that it fills in."""
-
+class _Change(NamedTuple):
     transaction: int
     op: str
     old_wine_id: int | None
@@ -54,97 +53,128 @@ class _Change:
     vintage: int | None
     pdo_id: int | None
     cap: int | None
-    verdict: str | None = None
-    kept: bool = False
-    left_vintage: int | None = None
-    left_pdo_id: int | None = None
-    attempt: int = 0
+    long_name: bool
 
 
-def _rows(table: pa.Table, names: list[str]) -> Iterator[tuple]:
+def _rows(table: pa.Table, names: Iterable[str]) -> Iterator[tuple]:
     """Tuples of plain values. By way of pandas this is several times faster than ``to_pylist``."""
     return zip(*(table[name].to_pandas(integer_object_nulls=True).tolist() for name in names))
 
 
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
+def _place(group: Group | None) -> tuple:
+    return (True, *group) if group else (False, None, None)
+
+
 class _Shelves:
     """The group of each wine, and the size of each group, that the slice's changes name."""
 
-    def __init__(self, entry: pa.Table) -> None:
-        self.groups: dict[int, Group] = {}
-        self.sizes: Counter[Group] = Counter()
-        for wine_id, vintage, pdo_id, size in _rows(entry, _ENTRY):
-            if size is None:
-                self.groups[wine_id] = vintage, pdo_id
-            else:
-                self.sizes[vintage, pdo_id] = size
-
-    def put(self, wine_id: int, group: Group | None) -> Group | None:
+    def __init__(self, cells: pa.Table) -> None:
+        is_wine = pc.field("wine_id").is_valid()
+        place = [f"place.{name}" for name in PLACE.names]
+        wines = _rows(cells.filter(is_wine).flatten(), ["wine_id", *place])
+        sizes = _rows(cells.filter(~is_wine), ["vintage", "pdo_id", "size"])
+        self._found = {row[0]: row[2:] if row[1] else None for row in wines}
+        self._found_sizes = {row[:2]: row[2] for row in sizes}
+        self._groups, self._written = dict(self._found), set()
+        self._gains: Counter[Group] = Counter()
+        self._min_sizes: dict[Group, int] = {}
+        self._max_sizes: dict[Group, int] = {}
+
+    def run(self, transaction: list[_Change], stands: bool, is_piece: bool) -> list[str]:
+        """Give the changes their verdicts, and undo them unless the transaction stands.
+
+        A piece of a long transaction is never undone, and carries out even its failing changes. The
+        failure may be due to an outdated start, and the next piece needs all of this one then.
+        """
+        verdicts, undo = [], []
+        for change in transaction:
+            verdicts.append(verdict := self._verdict(change))
+            if verdict == NO_MATCH:
+                continue
+            stands = stands and verdict == APPLIED
+            if change.op == UPDATE:
+                undo.append((change.old_wine_id, self._put(change.old_wine_id, None)))
+            displaced = self._put(change.wine_id, (change.vintage, change.pdo_id))
+            undo.append((change.wine_id, displaced))
+        if stands or is_piece:
+            self._written.update(wine_id for wine_id, _ in undo)
+        else:
+            for wine_id, group in reversed(undo):
+                self._put(wine_id, group)
+        return verdicts
+
+    def cells(self) -> list[pa.Table]:
+        wines = [
+            (n, _place(found), _place(self._groups[n]) if n in self._written else None)
+            for n, found in self._found.items()
+        ]
+        altered = {group for group, gain in self._gains.items() if gain and None not in group}
+        groups = [
+            (*group, self._gains[group], self._min_sizes.get(group), self._max_sizes.get(group))
+            for group in altered.union(self._found_sizes)
+        ]
+        return [_table(wines, WINE_CELL), _table(groups, GROUP_CELL)]
+
+    def _put(self, wine_id: int | None, group: Group | None) -> Group | None:
         """Move a wine to a group, or with None remove it. Returns where it was."""
-        before = self.groups.pop(wine_id, None)
+        before, self._groups[wine_id] = self._groups.get(wine_id), group
         if before:
-            self.sizes[before] -= 1
+            self._gains[before] -= 1
         if group:
-            self.groups[wine_id] = group
-            self.sizes[group] += 1
+            self._gains[group] += 1
         return before
 
-    def verdict(self, change: _Change) -> str:
+    def _verdict(self, change: _Change) -> str:
         updating, group = change.op == UPDATE, (change.vintage, change.pdo_id)
-        if not updating and change.op != INSERT:
-            return BAD_OP
-        if updating and change.old_wine_id not in self.groups:
+        if updating and not self._groups[change.old_wine_id]:
             return NO_MATCH
-        peers = self.sizes[group] - (updating and self.groups.get(change.wine_id) == group)
-        if change.cap is not None and peers >= change.cap:
+        if change.long_name:
+            return NAME_TOO_LONG
+        holder = self._groups.get(change.wine_id)
+        own_row = updating and holder == group
+        if change.cap is not None and self._is_full(group, change.cap + own_row):
             return CAPPED
         keeps_id = updating and change.wine_id == change.old_wine_id
-        if change.wine_id is None or (change.wine_id in self.groups and not keeps_id):
-            return BAD_ID
-        return APPLIED
-
-    def run(self, transaction: list[_Change], keep: bool) -> None:
-        """Give the changes their verdicts, and undo them all if one fails.
+        return BAD_ID if change.wine_id is None or (holder and not keeps_id) else APPLIED
 
-        A failing change is carried out like any other until then. The failure may be due to an
-        outdated entry state, and the next piece of a long transaction needs to see the whole of
-        this one in that case.
-        """
-        undo = []
-        for change in transaction:
-            change.verdict = self.verdict(change)
-            keep = keep and change.verdict not in FAILURES
-            if change.verdict in INERT:
-                continue
-            if change.op == UPDATE:
-                left = self.put(change.old_wine_id, None)
-                change.left_vintage, change.left_pdo_id = left
-                undo.append((change.old_wine_id, left))
-            displaced = self.put(change.wine_id, (change.vintage, change.pdo_id))
-            undo.append((change.wine_id, displaced))
-        if not keep:
-            for wine_id, group in reversed(undo):
-                self.put(wine_id, group)
-        for change in transaction:
-            change.kept = keep
-            change.attempt += 1
+    def _is_full(self, group: Group, limit: int) -> bool:
+        """Whether a group has ``limit`` wines, noting from which starts the answer is the same."""
+        full_from = limit - self._gains[group]
+        if self._found_sizes[group] >= full_from:
+            self._min_sizes[group] = max(full_from, self._min_sizes.get(group, full_from))
+            return True
+        self._max_sizes[group] = min(full_from - 1, self._max_sizes.get(group, full_from))
+        return False
 
 
-def run_slice(changes: pa.Table, entry: pa.Table, keep: bool, retry: bool) -> pa.Table:
-    """Add the ``OUTCOME`` columns to a slice, given the wines and group sizes at its start.
+def run_slice(rows: pa.Table, keep: bool) -> pa.Table:
+    """Fill in each change's ``verdict`` and whether it is ``written``, and the cells' outcome.
 
-    Without ``keep`` every transaction is undone. With ``retry`` capped changes are attempted again
-    until an attempt applies nothing.
+    Changes with a ``foregone`` verdict stay in their columns. Without ``keep`` all is undone.
     """
-    changes = changes.sort_by([("transaction", "ascending"), ("seq", "ascending")])
-    shelves = _Shelves(entry)
-    pending = rows = [_Change(*values) for values in _rows(changes, INPUT)]
-    while pending:
-        for _, transaction in groupby(pending, attrgetter("transaction")):
-            shelves.run(list(transaction), keep)
-        made_room = retry and any(change.verdict == APPLIED for change in pending)
-        pending = [change for change in pending if made_room and change.verdict == CAPPED]
-
-    for field in OUTCOME:
-        values = pa.array(list(map(attrgetter(field.name), rows)), field.type)
-        changes = changes.append_column(field, values)
-    return changes
+    is_change = pc.field("seq").is_valid()
+    changes = rows.filter(is_change).sort_by([("transaction", "ascending"), ("seq", "ascending")])
+    shelves, is_piece = _Shelves(rows.filter(~is_change)), changes["split"].null_count == 0
+    foregone = changes["foregone"].combine_chunks()
+    doomed = set(_failing(changes, foregone).to_pylist())
+
+    found = []
+    open_changes = map(_Change._make, _rows(changes.filter(foregone.is_null()), _Change._fields))
+    for number, transaction in groupby(open_changes, attrgetter("transaction")):
+        found += shelves.run(list(transaction), keep and number not in doomed, is_piece)
+
+    verdicts = pc.replace_with_mask(foregone, foregone.is_null(), pa.array(found, foregone.type))
+    is_undone = pc.is_in(changes["transaction"], _failing(changes, verdicts))
+    written = pc.and_(pc.and_not(pc.equal(verdicts, APPLIED), is_undone), keep)
+    judged = changes.drop_columns(["verdict", "written"]).append_column("verdict", verdicts)
+    parts = [judged.append_column("written", written), *shelves.cells()]
+    return pa.concat_tables(parts, promote_options="default")
+
+
+def _failing(changes: pa.Table, verdicts: pa.Array) -> pa.Array:
+    """The transactions in which a change has a failing verdict."""
+    return changes["transaction"].filter(pc.is_in(verdicts, pa.array(FAILURES))).unique()

@@ -7,18 +7,27 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.text import too_long
 from cellarbook.operators.joins import lookup
-from cellarbook.plans.catalogue.cap import DEFAULT_RULE, GROUP, CapRule, group_sizes, with_pdo_name
+from cellarbook.plans.catalogue.cap import (
+    DEFAULT_RULE,
+    GROUP,
+    CapRule,
+    group_sizes,
+    has_long_name,
+    with_pdo_name,
+)
 from cellarbook.plans.catalogue.changes import (
     ACCEPTED,
     CAPPED,
     CHANGE_ROW,
+    NAME_TOO_LONG,
     NO_MATCH,
     is_insert,
     is_renumbering,
     is_update,
 )
 from cellarbook.sources.schemas import NAME_LIMITS, column_types
-from cellarbook.sources.store import Snapshot, Store, Table
+from cellarbook.sources.store import Snapshot, Store
+from cellarbook.sources.tables import Table
 
 SUSPECT_CHANGES = Table("suspect_changes", f"{CHANGE_ROW}, problems array<string>")
 
@@ -30,6 +39,7 @@ def judge_updates(
 
     Even a price change is checked, so a wine in an over-full group cannot be edited in place. The
     peers leave out the wine with the update's *new* id, so a renumbered wine counts its old row.
+    Without a new id there are no peers.
     """
     updates = changes.filter(is_update()).select("seq", "old_wine_id", "wine_id", *GROUP).distinct()
     targets = wine.select(F.col("wine_id").alias("old_wine_id"), F.lit(True).alias("found"))
@@ -40,9 +50,10 @@ def judge_updates(
     rows = lookup(rows, group_sizes(wine), GROUP, "left")
 
     own_row = F.col("stored_group").eqNullSafe(F.struct(*GROUP)).cast("int")
-    peers = F.zeroifnull(F.col("wine_count") - own_row)
+    peers = F.zeroifnull(F.when(F.isnotnull("wine_id"), F.col("wine_count") - own_row))
     verdict = (
         F.when(F.isnull("found"), NO_MATCH)
+        .when(has_long_name(), NAME_TOO_LONG)
         .when(rule.applies() & (peers >= rule.limit), CAPPED)
         .otherwise(ACCEPTED)
     )
@@ -90,10 +101,7 @@ def find_problems(wine: DataFrame, pdo: DataFrame, changes: DataFrame) -> DataFr
         ),
         id_reused=(is_insert() | is_renumbering()) & known["wine_id"],
         touched_twice=touched["wine_id"] | touched["old_wine_id"],
-        name_too_long=(
-            too_long("wine_name", NAME_LIMITS["wine_name"])
-            | too_long("pdo_name", NAME_LIMITS["pdo_name"])
-        ),
+        name_too_long=too_long("wine_name", NAME_LIMITS["wine_name"]) | has_long_name(),
     )
     suspects = rows.withColumn("problems", problems).filter(F.size("problems") > 0)
     return suspects.select(*SUSPECT_CHANGES.columns)

@@ -1,14 +1,19 @@
 """Writing mixed inserts and updates to the stored catalogue under the cap.
 
 Each job publishes the catalogue together with a log of what it decided, and skips whatever that log
-already holds. A restart therefore applies nothing twice. The cap binds only writes that go through
-these jobs; ``audit.over_cap_groups`` finds what got in by other means.
+already holds. A restart therefore applies nothing twice. Any number of jobs may write at once, each
+under its own ``writer_id``: of two that judged the same version, the store lets one publish and
+makes the other judge again, so they cannot jointly exceed the cap.
+
+The cap binds only writes that go through these jobs; ``audit.over_cap_groups`` finds what got in by
+other means.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,29 +26,38 @@ from cellarbook.plans.catalogue.changes import (
     CAPPED,
     CHANGE_ROW,
     FAILURES,
+    NAME_TOO_LONG,
     NO_MATCH,
+    RECEIPT,
+    SOLE_WRITER,
     WINE,
     distinct_changes,
+    new_changes,
 )
-from cellarbook.plans.catalogue.replay import Mode, catalogue_after, net_effect, replay
-from cellarbook.sources.scratch import succession
-from cellarbook.sources.store import Snapshot, Store, Table, Write
+from cellarbook.plans.catalogue.replay import Mode, Replay, replay
+from cellarbook.plans.catalogue.shelves import Catalogue, StoredCatalogue
+from cellarbook.sources.store import Snapshot, Store
+from cellarbook.sources.tables import Table, Write
 
-_REFUSED_ROW = f"{CHANGE_ROW}, verdict string, message string"
+_REFUSED_ROW = f"writer_id bigint, {CHANGE_ROW}, pdo_name string, verdict string, message string"
 
 BATCH_LOG = Table(
     "batch_log",
-    "batch_id bigint, changes bigint, committed boolean, failed_seq bigint, rows_written bigint",
+    "writer_id bigint, batch_id bigint, changes bigint, committed boolean, failed_seq bigint, "
+    "rows_written bigint",
 )
 UNDONE_BATCHES = Table("undone_batches", _REFUSED_ROW)
 
 # Every change that came in a batch, and those that came only after their batch was decided.
-BATCHED_CHANGES = Table("batched_changes", "seq bigint")
-LATE_CHANGES = Table("late_changes", CHANGE_ROW)
+BATCHED_CHANGES = Table("batched_changes", RECEIPT)
+LATE_CHANGES = Table("late_changes", f"writer_id bigint, {CHANGE_ROW}")
 
-CHANGE_LOG = Table("change_log", "seq bigint, wine_id bigint, verdict string, applied_in_pass int")
+CHANGE_LOG = Table("change_log", f"{RECEIPT}, wine_id bigint, verdict string, applied_in_pass int")
 UNAPPLIED_CHANGES = Table("unapplied_changes", _REFUSED_ROW)
 
+# Every loser of a race judges its feed again, so a feed with more writers than this is refused.
+MAX_WRITERS = 32
+
 
 class WriteRejected(Exception):
     """A transaction failed and wrote nothing. ``seq`` and ``verdict`` name the change at fault."""
@@ -61,11 +75,13 @@ def _explanation(rule: CapRule) -> Column:
         .when(verdict == BAD_OP, message("operation %s is neither INSERT nor UPDATE", F.col("op")))
         .when(verdict == BAD_ID, message("wine_id %s is null or taken", F.col("wine_id")))
         .when(verdict == NO_MATCH, message("there is no wine %s to update", F.col("old_wine_id")))
+        .when(verdict == NAME_TOO_LONG, message("the name of PDO %s is too long", F.col("pdo_id")))
     )
 
 
-def _catalogue_write(outcomes: DataFrame) -> Write:
-    return WINE.upsert(net_effect(outcomes), remove_if=~F.col("present"))
+def _catalogue_writes(catalogue: StoredCatalogue, replayed: Replay) -> list[Write]:
+    wines = WINE.upsert(replayed.net_effect(), remove_if=~F.col("present"))
+    return [wines, catalogue.sizes_write(replayed.gains)]
 
 
 def first_failures(outcomes: DataFrame) -> DataFrame:
@@ -82,44 +98,75 @@ def dry_run_batches(
     wine: DataFrame, pdo: DataFrame, changes: DataFrame, rule: CapRule = DEFAULT_RULE
 ) -> DataFrame:
     """Try each batch alone against a catalogue, and return where and why it would abort."""
-    outcomes = replay(wine, pdo, distinct_changes(changes), Mode.DRY_RUN, rule)
-    return first_failures(outcomes).select(
+    replayed = replay(Catalogue(wine), pdo, distinct_changes(changes), Mode.DRY_RUN, rule)
+    return first_failures(replayed.outcomes).select(
         "batch_id", "seq", "wine_id", "vintage", "pdo_name", F.col("verdict").alias("reason")
     )
 
 
 def batch_writes(
-    base: Snapshot, pdo: DataFrame, changes: DataFrame, rule: CapRule = DEFAULT_RULE
+    base: Snapshot,
+    pdo: DataFrame,
+    changes: DataFrame,
+    rule: CapRule = DEFAULT_RULE,
+    writer_id: int = SOLE_WRITER,
 ) -> list[Write]:
-    """The writes that apply, in order of ``batch_id``, the batches that are not logged yet.
+    """The writes that apply, in order of ``batch_id``, a writer's batches that are not logged yet.
 
     A new change of a logged batch can neither join it nor stand alone, so it is set aside.
     """
-    new = base.not_logged(distinct_changes(changes), BATCHED_CHANGES, "seq")
-    decided = base.read_named(BATCH_LOG, changes, "batch_id").select("batch_id")
+    new = new_changes(base, changes, BATCHED_CHANGES, writer_id, ["batch_id", "seq"])
+    logged = base.read_named(BATCH_LOG, new, "batch_id")
+    decided = logged.filter(F.col("writer_id") == writer_id).select("batch_id")
     pending = lookup(new, decided, "batch_id", "left_anti")
-    late = lookup(new, decided, "batch_id", "left_semi")
 
-    outcomes = replay(base.read(WINE), pdo, pending, Mode.BATCHES, rule)
-    log = outcomes.groupBy("batch_id").agg(
+    catalogue = StoredCatalogue(base)
+    replayed = replay(catalogue, pdo, pending, Mode.BATCHES, rule)
+    log = replayed.outcomes.groupBy("writer_id", "batch_id").agg(
         F.count("*").alias("changes"),
         F.min(F.when(F.col("verdict").isin(*FAILURES), F.col("seq"))).alias("failed_seq"),
         F.count_if("written").alias("rows_written"),
     )
+    undone = first_failures(replayed.outcomes).withColumn("message", _explanation(rule))
     return [
-        _catalogue_write(outcomes),
+        *_catalogue_writes(catalogue, replayed),
         BATCH_LOG.append(log.withColumn("committed", F.isnull("failed_seq"))),
-        UNDONE_BATCHES.append(first_failures(outcomes).withColumn("message", _explanation(rule))),
-        BATCHED_CHANGES.append(outcomes.select("seq").union(late.select("seq"))),
-        LATE_CHANGES.append(late),
+        UNDONE_BATCHES.append(undone),
+        BATCHED_CHANGES.append(new),
+        LATE_CHANGES.append(lookup(new, decided, "batch_id", "left_semi")),
     ]
 
 
 def apply_batches(
-    store: Store, pdo: DataFrame, changes: DataFrame, rule: CapRule = DEFAULT_RULE
+    store: Store,
+    pdo: DataFrame,
+    changes: DataFrame,
+    rule: CapRule = DEFAULT_RULE,
+    writer_id: int = SOLE_WRITER,
 ) -> Snapshot:
     """Apply whole batches: one failing row undoes its batch, and later batches go on."""
-    return store.update(lambda base: batch_writes(base, pdo, changes, rule))
+    return store.update(lambda base: batch_writes(base, pdo, changes, rule, writer_id))
+
+
+def apply_concurrently(
+    store: Store, pdo: DataFrame, feeds: DataFrame, rule: CapRule = DEFAULT_RULE
+) -> Snapshot:
+    """Run ``apply_batches`` for every ``writer_id`` of a shared feed, all at the same time.
+
+    The outcome is that of running the writers one after another, in the order in which they win.
+    """
+    writers = feeds.select("writer_id").distinct().limit(MAX_WRITERS + 1).collect()
+    if len(writers) > MAX_WRITERS:
+        raise ValueError(f"a shared feed can have at most {MAX_WRITERS} writers")
+
+    def write(writer_id: int) -> None:
+        apply_batches(store, pdo, feeds.filter(F.col("writer_id") == writer_id), rule, writer_id)
+
+    with ThreadPoolExecutor() as pool:
+        jobs = [pool.submit(inheritable_thread_target(store.spark)(write), *row) for row in writers]
+    for job in jobs:
+        job.result()
+    return store.latest()
 
 
 def apply_transaction(
@@ -132,59 +179,38 @@ def apply_transaction(
 
     def plan(base: Snapshot) -> list[Write]:
         batch = distinct_changes(changes.withColumn("batch_id", F.lit(0)))
-        outcomes = replay(base.read(WINE), pdo, batch, Mode.BATCHES, rule)
-        failure = first_failures(outcomes).select("seq", "verdict", _explanation(rule)).first()
-        if failure:
+        catalogue = StoredCatalogue(base)
+        replayed = replay(catalogue, pdo, batch, Mode.BATCHES, rule)
+        failures = first_failures(replayed.outcomes).select("seq", "verdict", _explanation(rule))
+        if failure := failures.first():
             raise WriteRejected(*failure)
-        return [_catalogue_write(outcomes)]
+        return _catalogue_writes(catalogue, replayed)
 
     return store.update(plan)
 
 
-def replay_until_stable(
-    wine: DataFrame, pdo: DataFrame, changes: DataFrame, rule: CapRule = DEFAULT_RULE
-) -> DataFrame:
-    """Replay distinct changes singly, then the capped ones again, until a pass applies nothing.
-
-    Returns the latest outcome of each change; ``attempt`` is the pass that gave it.
-    """
-    settled, passes, advance = [], 0, succession()
-    while True:
-        outcomes = replay(wine, pdo, changes, Mode.RETRIED_STATEMENTS, rule)
-        outcomes = outcomes.withColumn("attempt", F.col("attempt") + passes)
-        last = outcomes.agg(F.max(F.struct("attempt", "written"))).first()[0]
-        if last is None or not last.written:
-            return reduce(DataFrame.unionByName, settled, outcomes)
-        capped = F.col("verdict") == CAPPED
-        settled.append(outcomes.filter(~capped))
-        changes, passes = outcomes.filter(capped).select(*changes.columns), last.attempt
-        wine = advance(catalogue_after(wine, outcomes))
-
-
 def apply_statements(
     store: Store,
     pdo: DataFrame,
     changes: DataFrame,
     rule: CapRule = DEFAULT_RULE,
     retry: bool = False,
+    writer_id: int = SOLE_WRITER,
 ) -> Snapshot:
     """Apply each change as its own statement, in order of ``seq``.
 
     With ``retry``, capped changes get further turns for as long as others make room for them.
     """
+    mode = Mode.RETRIED_STATEMENTS if retry else Mode.STATEMENTS
 
     def plan(base: Snapshot) -> list[Write]:
-        wine = base.read(WINE)
-        pending = base.not_logged(distinct_changes(changes), CHANGE_LOG, "seq")
-        if retry:
-            outcomes = replay_until_stable(wine, pdo, pending, rule)
-        else:
-            outcomes = replay(wine, pdo, pending, Mode.STATEMENTS, rule)
-        written = F.col("written")
-        log = outcomes.withColumn("applied_in_pass", F.when(written, F.col("attempt")))
-        refused = outcomes.filter(~written).withColumn("message", _explanation(rule))
+        catalogue = StoredCatalogue(base)
+        pending = new_changes(base, changes, CHANGE_LOG, writer_id, ["seq"])
+        replayed, written = replay(catalogue, pdo, pending, mode, rule), F.col("written")
+        log = replayed.outcomes.withColumn("applied_in_pass", F.when(written, F.col("attempt")))
+        refused = replayed.outcomes.filter(~written).withColumn("message", _explanation(rule))
         return [
-            _catalogue_write(outcomes),
+            *_catalogue_writes(catalogue, replayed),
             CHANGE_LOG.append(log),
             UNAPPLIED_CHANGES.append(refused),
         ]

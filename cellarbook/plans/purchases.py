@@ -14,6 +14,10 @@ from cellarbook.functions.money import amount, line_percents
 from cellarbook.operators.joins import broadcast_if_small, detached, lookup
 from cellarbook.sources.shop import Shop
 
+# An account is hot from about this many lines, or from a thousandth of all lines if that is more.
+HOT_ACCOUNT_LINES = 5_000_000
+_SAMPLED_PER_HOT_ACCOUNT = 100
+
 
 def dated(shop: Shop) -> Shop:
     """The shop without its undated orders."""
@@ -50,7 +54,7 @@ def order_counts(shop: Shop, *keys: Column | str) -> DataFrame:
     # With the same filter and columns as in the join to the lines, both share one shuffle.
     return (
         distinct_orders(shop)
-        .filter(F.isnotnull(detached("order_id")))
+        .filter(F.isnotnull("order_id") & F.isnotnull(detached("order_id")))
         .groupBy(*keys)
         .agg(
             F.count_if(F.col("copies") > 0).alias("total_orders"),
@@ -77,6 +81,32 @@ def only_orders(shop: Shop, keys: DataFrame) -> Shop:
     return shop.replace(customer_order=broadcast_if_small(chosen.drop("recorded_at")))
 
 
+def only_wines(shop: Shop, rows: DataFrame) -> Shop:
+    """Narrow the catalogue to what is needed for the ``wine_id`` of some rows, if that is cheap."""
+    ids = rows.select("wine_id").distinct()
+    wines = shop.part("wine", ids)
+    wineries = shop.part("winery", wines.select("winery_id").distinct())
+    return shop.replace(wine=wines, wine_grape=shop.part("wine_grape", ids), winery=wineries)
+
+
+def hot_accounts(shop: Shop) -> list[int]:
+    """The customers whose lines are too many for one task, judged by a sample of the lines.
+
+    The sample has about 100,000 lines at most, so it can be broadcast and names few customers.
+    """
+    lines = shop.order_line.select("order_id")
+    total = lines.count()
+    if total < HOT_ACCOUNT_LINES:
+        return []
+    least = max(HOT_ACCOUNT_LINES, total / 1000)
+    share = min(1.0, _SAMPLED_PER_HOT_ACCOUNT / least)
+    sampled = lines.sample(share, seed=0).groupBy("order_id").count()
+    orders = shop.customer_order.select("order_id", "customer_id").dropna()
+    hit = orders.join(F.broadcast(sampled), "order_id").distinct()
+    sizes = hit.groupBy("customer_id").agg(F.sum("count").alias("lines"))
+    return [row.customer_id for row in sizes.filter(F.col("lines") >= share * least).collect()]
+
+
 def ordered_lines(shop: Shop) -> DataFrame:
     """The lines of known orders, with the columns of ``distinct_orders``."""
     return with_orders(shop.order_line, distinct_orders(shop))

@@ -9,41 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.text import too_long
+from cellarbook.plans.purchases import with_orders
 from cellarbook.sources.schemas import BASE_TABLES, NAME_LIMITS
 from cellarbook.sources.shop import Shop
-from cellarbook.sources.store import Snapshot, Store, Table
+from cellarbook.sources.store import Snapshot, Store
+from cellarbook.sources.stored_shop import STORED_TABLES
 
 
 def load_tables(source: Shop, store: Store, database: str | None = None) -> Snapshot:
-    """Store the seven base tables unchanged, in place of any earlier load and all at once.
+    """Store all rows of the seven base tables, in place of any earlier load and all at once.
 
-    With ``database``, the copies also appear as views in that catalog database.
+    Orders and lines are bucketed by customer and the other tables by their id, so refreshing a few
+    customers from a ``StoredShop`` reads a few buckets. With ``database``, the store's tables also
+    appear as views in that catalog database.
     """
-    tables = [Table.of_shop(name) for name in BASE_TABLES]
-    loaded = store.write(*[table.replace(source.table(table.name)) for table in tables])
-    if database:
-        _create_views(database, loaded, tables)
-    return loaded
-
-
-def _create_views(database: str, loaded: Snapshot, tables: list[Table]) -> None:
-    spark = loaded.store.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for table in tables:
-        (folder,) = loaded.folders(table)
-        files = "parquet.`{}`".format(folder.replace("`", "``"))
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{table.name} AS SELECT * FROM {files}")
-
-
-def stored_shop(snapshot: Snapshot) -> Shop:
-    """The shop whose tables are the copies in a store."""
-
-    def open_table(name: str) -> DataFrame:
-        if name not in snapshot.tables:
-            raise FileNotFoundError(f"no table {name} was loaded into {snapshot.store.folder.root}")
-        return snapshot.read(snapshot.table(name))
-
-    return Shop(open_table)
+    buyer = F.min("customer_id").alias("customer_id")
+    buyers = source.customer_order.groupBy("order_id").agg(buyer)
+    source = source.replace(order_line=with_orders(source.order_line, buyers, "left"))
+    loaded = store.write(*[table.replace(source.table(n)) for n, table in STORED_TABLES.items()])
+    return store.offer_to_sql(database) if database else loaded
 
 
 def profile_tables(shop: Shop, names: Iterable[str] = BASE_TABLES) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarbook.plans.quality import integrity, loading
 from cellarbook.sources.shop import Shop
 from cellarbook.sources.store import Store
+from cellarbook.sources.stored_shop import StoredShop
 
 
 def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and over-long names per column of the seven base tables, once loaded."""
     source = Shop.from_folder(spark, data_dir, strict=True)
     loaded = loading.load_tables(source, Store.scratch(spark))
-    return loading.profile_tables(loading.stored_shop(loaded))
+    return loading.profile_tables(StoredShop(loaded))
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

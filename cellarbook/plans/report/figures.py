@@ -10,18 +10,20 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarbook.functions.money import cents
+from cellarbook.functions.money import amount, cents, line_percents
 from cellarbook.functions.preference import favorite
 from cellarbook.functions.text import too_long
-from cellarbook.operators.joins import broadcast_if_small
+from cellarbook.operators.joins import broadcast_if_small, lookup
 from cellarbook.plans.purchases import (
+    hot_accounts,
     no_grape_amount,
     only_orders,
+    only_wines,
     order_counts,
-    priced_totals,
+    ordered_lines,
     wine_facts,
 )
 from cellarbook.sources.schemas import NAME_LIMITS
@@ -34,6 +36,9 @@ MONEY_LIMIT = 100_000_000
 # The one finding that does not keep a customer out of the report.
 NO_ORDERS = "no_orders"
 
+_FACTS = ["price", "no_grape_weight", "has_winery"]
+_STANDING = ["wine_id", "has_winery", "purchases", "latest_order"]
+
 Customers = int | Iterable[int] | DataFrame | None
 
 
@@ -54,6 +59,13 @@ class ReportOptions:
 DEFAULT_OPTIONS = ReportOptions()
 
 
+def around_customers(shop: Shop, ids: DataFrame) -> Shop:
+    """As much of the shop as some distinct ids need. Of bucketed tables, that is a few buckets."""
+    by_customer = "shop_customer", "customer_order", "order_line"
+    parts = {name: shop.part(name, ids) for name in by_customer}
+    return only_wines(shop, parts["order_line"]).replace(**parts)
+
+
 def only_customers(shop: Shop, customers: Customers) -> Shop:
     """Narrow the shop to one id, a list of ids or the ``customer_id`` column of a DataFrame.
 
@@ -63,10 +75,14 @@ def only_customers(shop: Shop, customers: Customers) -> Shop:
     if customers is None:
         return shop
     if isinstance(customers, DataFrame):
-        ids = customers.select("customer_id")
-        chosen = shop.shop_customer.join(ids.distinct(), "customer_id", "left_semi")
+        ids = customers.select("customer_id").distinct()
+        shop = around_customers(shop, ids)
+        chosen = shop.shop_customer.join(ids, "customer_id", "left_semi")
         return only_orders(shop, ids).replace(shop_customer=chosen)
-    wanted = F.col("customer_id").isin([customers] if isinstance(customers, int) else [*customers])
+    listed = [customers] if isinstance(customers, int) else [*customers]
+    ids = shop.shop_customer.sparkSession.tvf.explode(F.lit(listed).cast("array<bigint>"))
+    shop = around_customers(shop, ids.toDF("customer_id"))
+    wanted = F.col("customer_id").isin(listed)
     return shop.replace(
         shop_customer=shop.shop_customer.filter(wanted),
         customer_order=broadcast_if_small(shop.customer_order.filter(wanted)),
@@ -79,32 +95,77 @@ def customer_figures(shop: Shop, options: ReportOptions = DEFAULT_OPTIONS) -> Da
     ``code`` is the first finding, if any, of ``name_too_long``, ``no_orders``, ``total_overflow``
     and ``favorite_too_long``.
     """
+    names = shop.wine.select("wine_id", "wine_name", "winery_id")
+    best = favorite("winery_id", collation=options.collation).alias("favorite")
     bought = (
-        priced_totals(shop, "customer_id", wines=wine_facts(shop))
+        lookup(_contenders(shop), names, "wine_id")
         .groupBy("customer_id")
-        .agg(
-            F.sum("amount").alias("spent"),
-            F.sum(no_grape_amount()).alias("spent_no_grape"),
-            favorite("winery_name", collation=options.collation).alias("favorite"),
-        )
+        .agg(*_spend(), best)
+        .select("*", "favorite.wine_name", "favorite.winery_id")
     )
+    customers = shop.shop_customer.join(order_counts(shop, "customer_id"), "customer_id", "left")
+    totals = lookup(customers.join(bought, "customer_id", "left"), shop.winery, "winery_id", "left")
+    return figures_of(totals, options)
+
+
+def figures_of(totals: DataFrame, options: ReportOptions, *carried: str) -> DataFrame:
+    """Round and judge rows of a customer, order counts, exact spend and the favourite's names."""
     orders = F.col("order_rows" if options.count_order_rows else "total_orders")
-    figures = (
-        shop.shop_customer.join(order_counts(shop, "customer_id"), "customer_id", "left")
-        .join(bought, "customer_id", "left")
-        .select(
-            "customer_id",
-            "customer_name",
-            F.when(orders > 0, cents("spent")).alias("total_spent"),
-            F.when(orders > 0, cents("spent_no_grape")).alias("total_spent_no_grape"),
-            F.zeroifnull(orders).alias("total_orders"),
-            F.collate("favorite.wine_name", "UTF8_BINARY").alias("favorite_wine_name"),
-            F.col("favorite.winery_name").alias("favorite_winery_name"),
-        )
+    figures = totals.select(
+        *carried,
+        "customer_id",
+        "customer_name",
+        F.when(orders > 0, cents("spent")).alias("total_spent"),
+        F.when(orders > 0, cents("spent_no_grape")).alias("total_spent_no_grape"),
+        F.zeroifnull(orders).alias("total_orders"),
+        F.collate("wine_name", "UTF8_BINARY").alias("favorite_wine_name"),
+        F.col("winery_name").alias("favorite_winery_name"),
     )
     return figures.withColumn("code", _first_finding(options))
 
 
+def _spend() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("spent", "spent_no_grape")]
+
+
+def _contenders(shop: Shop) -> DataFrame:
+    """Rows of ``_STANDING`` that include each customer's favourite and add up to their spend.
+
+    The lines are shuffled three times, without any text: to their order, their wine and their
+    customer. Of the wines of a customer only those that lead by count and date go on to have their
+    names compared. A hot account is not gathered in one task; its lines are combined per wine
+    before they are shuffled, and all its wines go on.
+    """
+    facts = wine_facts(shop).select("wine_id", *_FACTS)
+    lines = lookup(ordered_lines(shop), facts, "wine_id")
+    hot = hot_accounts(shop)
+    # The test reads a column of the lines, so that the shuffle of the orders stays one and shared.
+    buyer = F.when(F.isnotnull("wine_id"), F.col("customer_id"))
+    gathered = lines.filter(buyer.isNotNull() & ~buyer.isin(hot)).repartition("customer_id")
+
+    lead = F.struct(~F.col("has_winery"), -F.col("purchases"), -F.unix_date("latest_order"))
+    leader = F.min_by(F.struct(lead.alias("lead"), *_STANDING), lead)
+    tied_wine = F.when(lead == F.col("leader.lead"), F.col("wine_id"))
+    contenders = (
+        _per_wine(gathered)
+        .withColumn("leader", leader.over(Window.partitionBy("customer_id")))
+        .withColumn("wine_id", F.coalesce(tied_wine, "leader.wine_id"))
+        .groupBy("customer_id", "wine_id", *[f"leader.{name}" for name in _STANDING[1:]])
+        .agg(*_spend())
+    )
+    return contenders.unionByName(_per_wine(lines.filter(buyer.isin(hot)))) if hot else contenders
+
+
+def _per_wine(lines: DataFrame) -> DataFrame:
+    totals = lines.groupBy("customer_id", "wine_id", *_FACTS).agg(
+        F.sum("copies").alias("purchases"),
+        F.max("order_date").alias("latest_order"),
+        amount(F.sum(line_percents() * F.col("copies"))).alias("amount"),
+    )
+    spend = F.col("amount").alias("spent"), no_grape_amount().alias("spent_no_grape")
+    return totals.select("customer_id", *_STANDING, *spend)
+
+
 def _first_finding(options: ReportOptions) -> Column:
     largest_total = F.greatest(F.abs("total_spent"), F.abs("total_spent_no_grape"))
     overflow = (largest_total >= MONEY_LIMIT) | F.isnull(F.col("total_orders").try_cast("int"))
@@ -124,16 +185,20 @@ def is_error() -> Column:
 
 
 def report_rows(figures: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The figures that fit, in the report's types. Spaces beyond a name's limit are cut."""
-    return figures.filter(~is_error()).select(
-        "customer_id",
+    """The figures that fit, in the report's types."""
+    return figures.filter(~is_error()).select("customer_id", *fitted_values(options))
+
+
+def fitted_values(options: ReportOptions) -> list[Column]:
+    """The report's six values, of figures that fit. Spaces beyond a name's limit are cut."""
+    return [
         _cut("customer_name", options.customer_name_limit),
-        F.col("total_spent").cast(REPORT_MONEY),
-        F.col("total_spent_no_grape").cast(REPORT_MONEY),
-        F.col("total_orders").cast("int"),
+        F.col("total_spent").cast(REPORT_MONEY).alias("total_spent"),
+        F.col("total_spent_no_grape").cast(REPORT_MONEY).alias("total_spent_no_grape"),
+        F.col("total_orders").cast("int").alias("total_orders"),
         _cut("favorite_wine_name", NAME_LIMITS["wine_name"]),
         _cut("favorite_winery_name", NAME_LIMITS["winery_name"]),
-    )
+    ]
 
 
 def _cut(name: str, limit: int) -> Column:

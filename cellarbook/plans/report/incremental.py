@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.operators.joins import in_range_of, lookup
@@ -15,12 +15,17 @@ from cellarbook.plans.report.figures import DEFAULT_OPTIONS, ReportOptions, buil
 from cellarbook.plans.report.stored import merge_writes
 from cellarbook.sources.scratch import materialize
 from cellarbook.sources.shop import Shop
-from cellarbook.sources.store import Mark, Snapshot, Store, Write
+from cellarbook.sources.store import Mark, Snapshot, Store
+from cellarbook.sources.tables import Table, Write
 
 # Marks: the latest ``recorded_at``, and the store version of the catalogue, that the report covers.
 RECORDED_UP_TO = "report_recorded_up_to"
 CATALOGUE_VERSION = "report_catalogue_version"
 
+# The orders and lines that the report covers of each hour, to notice rows landing behind the mark.
+COVERED_HOURS = Table("report_covered_hours", "is_order boolean, hour bigint, row_count bigint")
+_HOUR = "cast(recorded_at - timestamp_ntz '0001-01-01' as bigint) div 3600"
+
 
 def buyers_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The ``customer_id`` of every order that has one of these lines, with repeats."""
@@ -28,12 +33,11 @@ def buyers_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(orders, named, "order_id", "left_semi").select("customer_id")
 
 
-def touched_customers(shop: Shop, since: datetime) -> DataFrame:
-    """The customers with an order or a line recorded after ``since``, whatever its order date."""
-    is_new = F.col("recorded_at") > F.lit(since.isoformat()).cast("timestamp_ntz")
-    new_lines, orders = shop.order_line.filter(is_new), shop.customer_order
+def touched_customers(shop: Shop, is_new_order: Column, is_new_line: Column) -> DataFrame:
+    """The customers with a new order or line, whatever its order date."""
+    new_lines, orders = shop.order_line.filter(is_new_line), shop.customer_order
     by_line = buyers_of(new_lines, orders.filter(in_range_of(new_lines, "order_id")))
-    return orders.filter(is_new).select("customer_id").union(by_line).distinct()
+    return orders.filter(is_new_order).select("customer_id").union(by_line).distinct()
 
 
 def refresh_since_last_run(
@@ -44,25 +48,65 @@ def refresh_since_last_run(
 ) -> Snapshot:
     """Refresh the customers touched since the stored high-water mark, and move the mark.
 
-    The mark is published with the rows, so a stopped run loses nothing. Without a mark, the run
-    looks back ``first_lookback`` from the latest record, or else refreshes everybody.
+    The mark is published with the rows, so a stopped run loses nothing. So are the row counts of
+    each table by hour: where a row has since landed with a stamp at or before the mark, its hour
+    has grown and is read again. Without a mark, the run looks back ``first_lookback`` from the
+    latest record, or else refreshes everybody.
     """
-    stamps = shop.customer_order.select("recorded_at").union(shop.order_line.select("recorded_at"))
-    latest = stamps.agg(F.max("recorded_at")).first()[0]
+    stamps = (
+        shop.customer_order.select(F.lit(True).alias("is_order"), "recorded_at")
+        .union(shop.order_line.select(F.lit(False), "recorded_at"))
+        .withColumn("hour", F.expr(_HOUR))
+    )
 
     def plan(base: Snapshot) -> list[Write | Mark]:
-        since = None
-        if base.marks.get(RECORDED_UP_TO):
-            since = datetime.fromisoformat(base.marks[RECORDED_UP_TO])
+        mark = base.marks.get(RECORDED_UP_TO)
+        hours = materialize(
+            stamps.groupBy("is_order", "hour").agg(
+                F.count("*").alias("row_count"),
+                F.count_if(~_recorded_after(mark)).alias("up_to_mark"),
+                F.max("recorded_at").alias("latest"),
+            )
+        )
+        latest = hours.agg(F.max("latest")).first()[0]
+        touched = None
+        if mark:
+            touched = touched_customers(shop, *_uncovered(hours, base.read(COVERED_HOURS), mark))
         elif first_lookback is not None:
             since = latest - first_lookback if latest else datetime.min
-        touched = materialize(touched_customers(shop, since)) if since else None
-        rows = materialize(build_report(shop, touched, options))
-        return [*merge_writes(base, rows), Mark(RECORDED_UP_TO, latest and latest.isoformat())]
+            touched = touched_customers(shop, *[_recorded_after(since.isoformat())] * 2)
+        rows = materialize(build_report(shop, touched and materialize(touched), options))
+        return [
+            *merge_writes(base, rows),
+            COVERED_HOURS.replace(hours),
+            Mark(RECORDED_UP_TO, latest and latest.isoformat()),
+        ]
 
     return store.update(plan)
 
 
+def _stamp(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def _recorded_after(stamp: str | None) -> Column:
+    return F.col("recorded_at") > _stamp(stamp)
+
+
+def _uncovered(hours: DataFrame, covered: DataFrame, mark: str) -> list[Column]:
+    """For orders and for lines: whether a row lies after the mark or in an hour that has grown."""
+    behind = hours.filter("up_to_mark > 0").select("is_order", "hour", "up_to_mark")
+    grown = behind.exceptAll(covered).collect()
+    conditions = []
+    for is_order in (True, False):
+        is_new = _recorded_after(mark)
+        if own := [row.hour for row in grown if row.is_order == is_order]:
+            first = _stamp((datetime.min + timedelta(hours=min(own))).isoformat())
+            is_new |= (F.col("recorded_at") >= first) & F.expr(_HOUR).isin(own)
+        conditions.append(is_new)
+    return conditions
+
+
 def wines_affecting_reports(before: DataFrame, after: DataFrame) -> DataFrame:
     """The ids that were added or removed, or whose name, price or winery changed."""
     shown = F.struct("wine_name", "price", "winery_id")

@@ -8,7 +8,8 @@ from cellarbook.functions.money import amount, line_percents
 from cellarbook.operators.joins import lookup
 from cellarbook.plans.purchases import wine_facts, with_orders
 from cellarbook.sources.shop import Shop
-from cellarbook.sources.store import Snapshot, Store, Table
+from cellarbook.sources.store import Snapshot, Store
+from cellarbook.sources.tables import Table
 
 PRICED_LINES = Table(
     "priced_order_lines",

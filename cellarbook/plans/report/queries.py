@@ -5,16 +5,20 @@ Jobs that write work on a copy of ``report_customer`` in a scratch store.
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.plans.catalogue.changes import WINE
-from cellarbook.plans.report import calls, figures, incremental, lines, refresh, stored
+from cellarbook.plans.catalogue.writes import apply_batches
+from cellarbook.plans.report import calls, figures, history, incremental, lines, refresh, stored
+from cellarbook.plans.report.listings import favorite_listings
 from cellarbook.plans.report.stored import REPORT
 from cellarbook.sources.shop import Shop
 from cellarbook.sources.store import Store
+from cellarbook.sources.stored_shop import STORED_TABLES
 
 
 def _shop_and_store(spark: SparkSession, data_dir: str) -> tuple[Shop, Store]:
@@ -67,6 +71,23 @@ def catalog_change_report_refresh(spark: SparkSession, data_dir: str) -> DataFra
     return stored.merged_rows(refreshed)
 
 
+def report_call_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each refresh call returned, given the orders and lines recorded when it was made."""
+    shop, store = _shop_and_store(spark, data_dir)
+    return history.replay_calls(store, shop, shop.report_request).read(history.CALL_HISTORY)
+
+
+def stored_tables_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refreshed report's favourites and their listings in the changed catalogue, by SQL."""
+    shop, store = _shop_and_store(spark, data_dir)
+    store.create(WINE.replace(shop.wine), STORED_TABLES["winery"].replace(shop.winery))
+    database = f"cellarbook_{uuid.uuid4().hex}"
+    store.offer_to_sql(database)
+    refresh.refresh_requested(store, shop, shop.report_request)
+    apply_batches(store, shop.pdo, shop.wine_change)
+    return favorite_listings(spark, database)
+
+
 def report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report rows that are stale, missing or left over."""
     shop = Shop.from_folder(spark, data_dir)

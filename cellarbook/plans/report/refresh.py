@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cellarbook.functions.text import NULL_TEXT
-from cellarbook.operators.joins import lookup
+from cellarbook.operators.joins import join_null_safe, lookup
 from cellarbook.plans.report.calls import (
     MESSAGES,
     SMALLINT_IDS,
@@ -30,19 +30,20 @@ from cellarbook.plans.report.figures import (
 from cellarbook.plans.report.stored import REPORT, merge_writes
 from cellarbook.sources.scratch import materialize, scratch_scope
 from cellarbook.sources.shop import Shop
-from cellarbook.sources.store import Snapshot, Store, Table, Write
+from cellarbook.sources.store import Snapshot, Store
+from cellarbook.sources.tables import Table, Write
 
 logger = logging.getLogger(__name__)
 
 _FINDING = "request_id bigint, customer_id bigint, code string, message string"
-FAILED_CALLS = Table("failed_calls", _FINDING, key=("request_id",))
-CALL_NOTICES = Table("call_notices", _FINDING, key=("request_id",))
+FAILED_CALLS = Table.by_rising_id("failed_calls", _FINDING, "request_id")
+CALL_NOTICES = Table.by_rising_id("call_notices", _FINDING, "request_id")
 
-CALL_BATCHES = Table(
+CALL_BATCHES = Table.by_rising_id(
     "call_batches",
     "batch_id bigint, requests bigint, committed boolean, failed_request_id bigint, "
     "inserted bigint, updated bigint",
-    key=("batch_id",),
+    "batch_id",
 )
 
 
@@ -67,7 +68,7 @@ def refresh_customer(
 
     Raises ``RefreshError`` for an unknown customer or a value that does not fit, which with
     ``smallint_id`` includes an id beyond 16 bits. A customer without orders is logged as a notice.
-    Each call scans the order lines, so refresh several customers with ``refresh_requested``.
+    A ``StoredShop`` is read by bucket; from plain files each call scans all order lines.
     """
     with scratch_scope(store.spark):
         figures = materialize(customer_figures(only_customers(shop, [customer_id]), options))
@@ -114,7 +115,7 @@ def refresh_in_batches(
 
     A customer's row does not depend on the batch that asks for it, so all batches are judged at
     once. Order matters only for the log, where a new customer counts as inserted by the first
-    committed batch that names them.
+    committed batch that names them. A batch that comes out as it did before keeps its log row.
     """
 
     def plan(base: Snapshot) -> list[Write]:
@@ -141,6 +142,9 @@ def refresh_in_batches(
         )
         updated = F.when(F.col("committed"), F.col("customers") - F.col("inserted")).otherwise(0)
         log = batches.join(inserts, "batch_id", "left").fillna({"inserted": 0})
+        decided = base.read_named(CALL_BATCHES, batches, "batch_id")
+        outcome = ["batch_id", "requests", "failed_request_id"]
+        log = join_null_safe(log, decided, outcome, "left_anti")
         rows = report_rows(figures, options).join(first_writers, "customer_id", "left_semi")
         return [REPORT.upsert(rows), CALL_BATCHES.upsert(log.withColumn("updated", updated))]
 

@@ -17,12 +17,13 @@ from cellarbook.plans.report.figures import (
 )
 from cellarbook.sources.scratch import materialize, scratch_scope
 from cellarbook.sources.shop import Shop
-from cellarbook.sources.store import Snapshot, Store, Table, Write
+from cellarbook.sources.store import Snapshot, Store
+from cellarbook.sources.tables import Table, Write
 
 REPORT = Table.of_shop("report_customer", "customer_id")
 
-# Customers whom the last full build left out because a value does not fit.
-OMITTED = Table("omitted_customers", "customer_id bigint, reason string")
+# Customers whom their last build left out because a value does not fit.
+OMITTED = Table("omitted_customers", "customer_id bigint, reason string", key=("customer_id",))
 
 # The rows that the last merge wrote, whether each was stored before, and whether it differed.
 MERGED = Table("merged_report_rows", f"{REPORT.schema}, was_stored boolean, differed boolean")
@@ -33,11 +34,16 @@ VALUE_COLUMNS = [name for name in REPORT.columns if name not in REPORT.key]
 def publish_report(
     store: Store, shop: Shop, customers: Customers = None, options: ReportOptions = DEFAULT_OPTIONS
 ) -> Snapshot:
-    """Replace the stored report with a new one, and list the customers that it has to omit."""
+    """Build and store the report, and list the customers that it has to omit.
+
+    A report for all customers replaces the stored one. One for some leaves all other rows alone.
+    """
     with scratch_scope(store.spark):
         figures = materialize(customer_figures(only_customers(shop, customers), options))
-        omitted = figures.filter(is_error()).withColumnRenamed("code", "reason")
-        return store.write(REPORT.replace(report_rows(figures, options)), OMITTED.replace(omitted))
+        rows, findings = report_rows(figures, options), figures.withColumn("reason", F.col("code"))
+        if customers is None:
+            return store.write(REPORT.replace(rows), OMITTED.replace(findings.filter(is_error())))
+        return store.write(REPORT.upsert(rows), OMITTED.upsert(findings, remove_if=~is_error()))
 
 
 def merge_writes(base: Snapshot, rows: DataFrame) -> list[Write]:

@@ -18,7 +18,8 @@ from cellarbook.plans.purchases import (
 )
 from cellarbook.sources.scratch import materialize
 from cellarbook.sources.shop import Shop
-from cellarbook.sources.store import Snapshot, Store, Table
+from cellarbook.sources.store import Snapshot, Store
+from cellarbook.sources.tables import Table
 
 BUYER_SKETCHES = Table("buyer_sketches", "winery_id bigint, order_year int, sketch binary")
 
@@ -31,6 +32,9 @@ QUANTILE_ACCURACY = 10_000
 # Tracking this many wines gives 2^17 counters and an error under 0.003% of all lines.
 TRACKED_WINES = 98_000
 
+# The sketches of this many tasks are merged by one, level by level, until a single one is left.
+SKETCHES_PER_MERGE = 64
+
 
 def publish_buyer_sketches(store: Store, shop: Shop) -> Snapshot:
     """Store a HyperLogLog sketch of the buyers of each winery in each year."""
@@ -79,23 +83,40 @@ def spend_quantiles(shop: Shop, percentiles: Sequence[int] = (10, 25, 50, 75, 90
 
 
 def most_ordered_wines(shop: Shop, places: int = 50) -> DataFrame:
-    """The wines on the most order lines, with estimated counts, from a frequent-items sketch."""
-    ids = shop.order_line.select("wine_id").dropna()
-    sketch = F.call_function("approx_top_k", "wine_id", F.lit(places), F.lit(TRACKED_WINES))
-    summary = materialize(ids.agg(sketch.alias("top"), F.count("*").alias("total_lines")))
-
-    if summary.filter(F.size("top") == places).isEmpty():
-        # The sketch names only wines that stand out from its error. All others are too rare to
-        # tell apart, so any of them may fill the remaining places.
-        spare = ids.distinct().orderBy("wine_id").limit(places)
-        spare = spare.agg(F.sort_array(F.collect_list("wine_id"))).scalar()
-        fillers = F.transform(
-            F.array_except("spare", F.col("top.item")),
-            lambda wine_id: F.struct(wine_id.alias("item"), F.lit(1).cast("bigint").alias("count")),
-        )
-        summary = summary.withColumn("spare", spare)
-        summary = summary.withColumn("top", F.slice(F.concat("top", fillers), 1, places))
+    """The wines on the most order lines: named by a frequent-items sketch, and then counted.
 
+    The sketch names only wines that stand out from its error. All others are too rare to tell
+    apart, so a few of them, picked by hash, are counted as well to compete for the other places.
+    """
+    ids = shop.order_line.select("wine_id").dropna()
+    spares = ids.groupBy(F.pmod(F.hash("wine_id"), F.lit(4 * places))).agg(F.min("wine_id"))
+    candidates = _frequent_wines(ids, places).union(spares.select("min(wine_id)")).distinct()
+    candidates = F.broadcast(materialize(candidates).withColumn("candidate", F.col("wine_id")))
+
+    counts = ids.join(candidates, "wine_id", "left").groupBy("candidate").count()
+    standing = F.when(F.isnotnull("candidate"), F.struct(-F.col("count"), "candidate", "count"))
+    summary = counts.agg(
+        F.slice(F.array_sort(F.collect_list(standing)), 1, places).alias("top"),
+        F.sum("count").alias("total_lines"),
+    )
     return summary.select(F.posexplode("top"), "total_lines").selectExpr(
-        "pos + 1 as wine_rank", "col.item as wine_id", "col.count as estimated_lines", "total_lines"
+        "pos + 1 as wine_rank",
+        "col.candidate as wine_id",
+        "col.count as estimated_lines",
+        "total_lines",
+    )
+
+
+def _frequent_wines(ids: DataFrame, places: int) -> DataFrame:
+    """At most ``places`` wines. No task merges more than ``SKETCHES_PER_MERGE`` sketches."""
+    branch = F.expr(f"branch div {SKETCHES_PER_MERGE}").alias("branch")
+    sketches = (
+        ids.withColumn("branch", F.spark_partition_id())
+        .groupBy(branch)
+        .agg(F.expr(f"approx_top_k_accumulate(wine_id, {TRACKED_WINES}) as sketch"))
     )
+    tasks, merged = ids.rdd.getNumPartitions(), SKETCHES_PER_MERGE
+    while merged < tasks:
+        combined = F.expr(f"approx_top_k_combine(sketch, {TRACKED_WINES}) as sketch")
+        sketches, merged = sketches.groupBy(branch).agg(combined), merged * SKETCHES_PER_MERGE
+    return sketches.selectExpr(f"explode(approx_top_k_estimate(sketch, {places}).item) as wine_id")

@@ -11,6 +11,7 @@ class Folder:
     """A folder on a Hadoop file system. Methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
         self.root = str(root).rstrip("/")
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path_type(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -21,13 +22,13 @@ class Folder:
     def _resolve(self, name: str):
         return self._path_type(self.path(name))
 
-    def exists(self) -> bool:
-        return self._system.exists(self._path_type(self.root))
+    def exists(self, name: str = "") -> bool:
+        return self._system.exists(self._resolve(name))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name of the last entry, in alphabetical order, that a glob pattern matches."""
-        matches = self._system.globStatus(self._resolve(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def matches(self, name: str, pattern: str) -> list[str]:
+        """The names of the entries of the folder ``name`` that a glob pattern matches."""
+        found = self._system.globStatus(self._resolve(f"{name}/{pattern}"))
+        return [f"{name}/{entry.getPath().getName()}" for entry in found]
 
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._resolve(name))) as stream:

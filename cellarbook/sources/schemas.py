@@ -34,9 +34,13 @@ SCHEMAS = {
         f"seq bigint, batch_id bigint, op string, old_wine_id bigint, {WINE_ROW}, "
         "changed_at timestamp_ntz"
     ),
+    "writer_change": (
+        "seq bigint, writer_id bigint, batch_id bigint, op string, old_wine_id bigint, "
+        f"{WINE_ROW}, changed_at timestamp_ntz"
+    ),
 }
 
-# The shop's master data and orders, as opposed to the stored report and the two feeds.
+# The shop's master data and orders, as opposed to the stored report and the feeds.
 BASE_TABLES = (
     "shop_customer",
     "customer_order",

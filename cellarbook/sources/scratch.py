@@ -7,6 +7,8 @@ later plans column pruning and a true size to choose join strategies by.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -25,15 +27,17 @@ _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder. A local one without gets a folder until Python exits."""
     with _root_lock:
         context = spark.sparkContext
         root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if root:
             return root.rstrip("/")
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cellarbook-"))
+        own = tempfile.mkdtemp(prefix="cellarbook-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         return context.getCheckpointDir()
 
 

@@ -60,6 +60,10 @@ class Shop:
             self._opened[name] = self._open_table(name)
         return self._opened[name]
 
+    def part(self, name: str, keys: DataFrame) -> DataFrame:
+        """At least the rows that belong to some distinct keys. Plain files give the whole table."""
+        return self.table(name)
+
     def reopened(self) -> Shop:
         """The same shop with its tables listed anew, for jobs that run while files arrive."""
         return Shop(self._open_table, **self._given)

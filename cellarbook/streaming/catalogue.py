@@ -1,4 +1,8 @@
-"""Jobs on the stream of catalogue changes."""
+"""Jobs on the stream of catalogue changes.
+
+Each delivery is judged by the PDO names in force at that moment: those of the store if it has a
+``pdo`` table, and otherwise those of the shop, whose files are listed anew.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarbook.plans.catalogue.cap import DEFAULT_RULE, GROUP, CapRule, group_sizes, with_pdo_name
-from cellarbook.plans.catalogue.changes import is_insert, is_renumbering, is_update
+from cellarbook.plans.catalogue.changes import (
+    SOLE_WRITER,
+    is_insert,
+    is_renumbering,
+    is_update,
+    with_stored_catalogue,
+)
 from cellarbook.plans.catalogue.inserts import insert_writes
 from cellarbook.plans.catalogue.writes import batch_writes
 from cellarbook.sources.scratch import materialize
-from cellarbook.sources.store import Snapshot, Store, Table, Write
+from cellarbook.sources.shop import Shop
+from cellarbook.sources.store import Snapshot, Store
+from cellarbook.sources.tables import Table, Write
 from cellarbook.streaming.deliveries import start_stream
 
 # The latest write to each id. A removed id stays, without a group, to overrule older late writes.
@@ -28,34 +40,42 @@ OVER_CAP = Table(
 )
 
 
+def _current_pdo(base: Snapshot, shop: Shop, rows: DataFrame) -> DataFrame:
+    """At least the PDOs that some rows name."""
+    current = with_stored_catalogue(shop.reopened(), base)
+    return current.part("pdo", rows.select("pdo_id").distinct())
+
+
 def start_capped_inserts(
     store: Store,
-    pdo: DataFrame,
+    shop: Shop,
     changes: DataFrame,
     rule: CapRule = DEFAULT_RULE,
     every: str | None = None,
+    writer_id: int = SOLE_WRITER,
 ) -> StreamingQuery:
     """Load arriving inserts into the stored catalogue. Deliveries come in ascending ``seq``."""
 
     def step(base: Snapshot, delivery: DataFrame) -> list[Write]:
-        return insert_writes(base, pdo, delivery, rule)
+        return insert_writes(base, _current_pdo(base, shop, delivery), delivery, rule, writer_id)
 
-    return start_stream(store, "capped_inserts", changes, step, every)
+    return start_stream(store, f"capped_inserts_{writer_id}", changes, step, every)
 
 
 def start_guarded_writes(
     store: Store,
-    pdo: DataFrame,
+    shop: Shop,
     changes: DataFrame,
     rule: CapRule = DEFAULT_RULE,
     every: str | None = None,
+    writer_id: int = SOLE_WRITER,
 ) -> StreamingQuery:
     """Apply arriving batches, each all or nothing. Deliveries hold whole batches, ascending."""
 
     def step(base: Snapshot, delivery: DataFrame) -> list[Write]:
-        return batch_writes(base, pdo, delivery, rule)
+        return batch_writes(base, _current_pdo(base, shop, delivery), delivery, rule, writer_id)
 
-    return start_stream(store, "guarded_writes", changes, step, every)
+    return start_stream(store, f"guarded_writes_{writer_id}", changes, step, every)
 
 
 def _latest_writes(changes: DataFrame) -> DataFrame:
@@ -73,18 +93,18 @@ def _latest_writes(changes: DataFrame) -> DataFrame:
 
 def start_cap_monitor(
     store: Store,
-    wine: DataFrame,
-    pdo: DataFrame,
+    shop: Shop,
     changes: DataFrame,
     rule: CapRule = DEFAULT_RULE,
     every: str | None = None,
 ) -> StreamingQuery:
     """Mirror writes that bypass the cap, in any order, and keep the list of groups over it.
 
-    ``wine`` is the catalogue before the first change; it is read on the first start only.
+    The shop's ``wine`` is the catalogue before the first change. Only the first start reads it.
     """
 
-    def count_writes(counts: DataFrame) -> list[Write]:
+    def count_writes(base: Snapshot, counts: DataFrame) -> list[Write]:
+        pdo = _current_pdo(base, shop, counts)
         within_cap = (F.col("wine_count") <= rule.limit) | rule.exempt()
         listed = OVER_CAP.upsert(with_pdo_name(counts, pdo), remove_if=within_cap)
         return [GROUP_COUNTS.upsert(counts), listed]
@@ -106,8 +126,12 @@ def start_cap_monitor(
             .groupBy(*GROUP)
             .agg(*[F.sum(name).alias(name) for name in ("wine_count", "stored_count")])
         )
-        return [MIRROR.upsert(moved), *count_writes(counts)]
+        return [MIRROR.upsert(moved), *count_writes(base, materialize(counts))]
+
+    def first_start(base: Snapshot) -> list[Write]:
+        counts = group_sizes(shop.wine).withColumn("stored_count", F.col("wine_count"))
+        mirror = shop.wine.withColumn("seq", F.lit(None))
+        return [MIRROR.replace(mirror), *count_writes(base, counts)]
 
-    at_start = group_sizes(wine).withColumn("stored_count", F.col("wine_count"))
-    store.create(MIRROR.replace(wine.withColumn("seq", F.lit(None))), *count_writes(at_start))
+    store.update(lambda base: [] if MIRROR.name in base.tables else first_start(base))
     return start_stream(store, "cap_monitor", changes, step, every)

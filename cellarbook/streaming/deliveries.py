@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellarbook.sources.store import Mark, Snapshot, Store, Write
+from cellarbook.sources.store import Mark, Snapshot, Store
+from cellarbook.sources.tables import Write
 
 Step = Callable[[Snapshot, DataFrame], Iterable[Write | Mark]]
 

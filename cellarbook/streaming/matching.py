@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellarbook.operators.joins import lookup
 from cellarbook.sources.scratch import materialize
-from cellarbook.sources.store import Mark, Snapshot, Store, Table, Write
+from cellarbook.sources.store import Mark, Snapshot, Store
+from cellarbook.sources.tables import Table, Write
 from cellarbook.streaming.deliveries import orders_and_lines, start_stream
 
 _ROW = "is_order boolean, order_id bigint, recorded_at timestamp_ntz, row_count bigint"

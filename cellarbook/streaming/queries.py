@@ -36,7 +36,7 @@ def stream_wine_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.from_folder(spark, data_dir)
     store = Store.scratch(spark, WINE.replace(shop.wine))
     changes = read_stream(spark, data_dir, "wine_change")
-    catalogue.start_capped_inserts(store, shop.pdo, changes).awaitTermination()
+    catalogue.start_capped_inserts(store, shop, changes).awaitTermination()
     return catalogue_with_origin(store.latest())
 
 
@@ -45,15 +45,15 @@ def stream_wine_guarded_write(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.from_folder(spark, data_dir)
     store = Store.scratch(spark, WINE.replace(shop.wine))
     changes = read_stream(spark, data_dir, "wine_change")
-    catalogue.start_guarded_writes(store, shop.pdo, changes).awaitTermination()
-    return store.latest().read(BATCH_LOG)
+    catalogue.start_guarded_writes(store, shop, changes).awaitTermination()
+    return store.latest().read(BATCH_LOG).drop("writer_id")
 
 
 def stream_cap_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups over the cap if the stream of changes is written without any check."""
     shop, store = Shop.from_folder(spark, data_dir), Store.scratch(spark)
     changes = read_stream(spark, data_dir, "wine_change")
-    catalogue.start_cap_monitor(store, shop.wine, shop.pdo, changes).awaitTermination()
+    catalogue.start_cap_monitor(store, shop, changes).awaitTermination()
     return store.latest().read(catalogue.OVER_CAP)
 
 

@@ -19,13 +19,15 @@ from cellarbook.plans.report.refresh import finding_writes
 from cellarbook.plans.report.stored import REPORT
 from cellarbook.sources.scratch import materialize
 from cellarbook.sources.shop import Shop
-from cellarbook.sources.store import Snapshot, Store, Table, Write
+from cellarbook.sources.store import Snapshot, Store
+from cellarbook.sources.tables import Table, Write
 from cellarbook.streaming.deliveries import start_stream
 
 BURSTS = Table(
     "request_bursts",
     "customer_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, requests bigint",
     key=("customer_id", "burst_start"),
+    bucket_by=("customer_id",),
 )
 COUNTED_REQUESTS = Table("counted_requests", "request_id bigint")
 
@@ -93,7 +95,7 @@ def start_request_bursts(
         extent = F.struct("burst_end", "requests")
         before = former.select(*BURSTS.key, extent.alias("before"))
         both = bursts.join(before, list(BURSTS.key), "full")
-        changed = both.filter(~extent.eqNullSafe(F.col("before")))
+        changed = materialize(both.filter(~extent.eqNullSafe(F.col("before"))))
         return [
             BURSTS.upsert(changed, remove_if=F.isnull("requests")),
             COUNTED_REQUESTS.append(calls),

@@ -13,10 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 from cellarbook.functions.money import amount, cents, line_percents
 from cellarbook.functions.preference import favorite
 from cellarbook.operators.joins import in_range_of, lookup
-from cellarbook.plans.purchases import no_grape_amount, only_orders, weighted_purchases, wine_facts
+from cellarbook.plans.purchases import (
+    no_grape_amount,
+    only_orders,
+    only_wines,
+    weighted_purchases,
+    wine_facts,
+)
 from cellarbook.sources.scratch import materialize
 from cellarbook.sources.shop import Shop
-from cellarbook.sources.store import Snapshot, Store, Table, Write
+from cellarbook.sources.store import Snapshot, Store
+from cellarbook.sources.tables import Table, Write
 from cellarbook.streaming.deliveries import orders_and_lines, start_stream
 
 # Money is stored unrounded, because later deliveries add to it. The readers below give cents.
@@ -37,10 +44,8 @@ LIVE_WINES = Table(
     "customer_id bigint, wine_id bigint, purchases bigint, latest_order date",
     key=("customer_id", "wine_id"),
 )
-SEEN_ORDERS = Table(
-    "seen_orders",
-    "order_id bigint, customer_id bigint, order_date date, copies bigint",
-    key=("order_id",),
+SEEN_ORDERS = Table.by_rising_id(
+    "seen_orders", "order_id bigint, customer_id bigint, order_date date, copies bigint", "order_id"
 )
 # Lines stay after their order has come, since another copy of it makes them count again.
 SEEN_LINES = Table("seen_lines", "order_id bigint, wine_id bigint, percents decimal(17,2)")
@@ -133,7 +138,7 @@ def _touched_customers(
     one and the wines just bought. The customer's other wines are not read.
     """
     bought = (
-        lookup(wines, wine_facts(shop), "wine_id")
+        lookup(wines, wine_facts(only_wines(shop, wines)), "wine_id")
         .withColumn("amount", amount())
         .withColumn("no_grape_amount", no_grape_amount())
     )
@@ -141,14 +146,15 @@ def _touched_customers(
     gains = bought.unionByName(
         first_copies.select("customer_id", F.lit(1).alias("orders")), allowMissingColumns=True
     )
-    before = base.read(LIVE_CUSTOMERS, matching=orders.select("customer_id").distinct())
+    ids = orders.select("customer_id").distinct()
+    before = base.read(LIVE_CUSTOMERS, matching=ids)
     best = favorite("purchases", "latest_order").alias("best")
     return (
         before.withColumn("has_winery", F.isnotnull("wine_id"))
         .unionByName(gains, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(*_sums("amount", "no_grape_amount", "orders"), best)
-        .join(shop.shop_customer, "customer_id", "left_semi")
+        .join(shop.part("shop_customer", ids), "customer_id", "left_semi")
         .select("customer_id", "amount", "no_grape_amount", "orders", "best.*")
     )
 
@@ -166,11 +172,12 @@ def start_live_report(
         )
         touched = materialize(_touched_orders(base, delivery))
         wines = materialize(_touched_wines(base, touched, new_lines))
+        customers = materialize(_touched_customers(base, shop.reopened(), touched, wines))
         return [
             SEEN_ORDERS.upsert(touched.filter(F.col("new_copies") > 0)),
             SEEN_LINES.append(new_lines),
             LIVE_WINES.upsert(wines),
-            LIVE_CUSTOMERS.upsert(_touched_customers(base, shop.reopened(), touched, wines)),
+            LIVE_CUSTOMERS.upsert(customers),
         ]
 
     return start_stream(store, "live_report", orders_and_lines(orders, lines), step, every)

@@ -64,7 +64,7 @@ def _orders_and_lines(rng: random.Random, customers: list) -> tuple[list, list]:
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """All ten tables, with nothing regular about them beyond their keys."""
+    """The tables of one shop and one feed, with nothing regular about them beyond their keys."""
     rng = random.Random(seed)
     ids = [*range(40), -32769, -32768, 32767, 32768, 2**40]
     orders, lines = _orders_and_lines(rng, [*ids[6:], *[7] * 10, 99, None])

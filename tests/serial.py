@@ -23,14 +23,17 @@ class SerialCatalogue:
         distinct = {row[0]: Change(*row) for row in rows("wine_change")}
         self.changes = [distinct[seq] for seq in sorted(distinct)]
 
-    def apply(self, change: Change) -> str:
+    def apply(self, change: Change, dry_run: bool = False) -> str:
         if change.op not in ("INSERT", "UPDATE"):
             return "bad_op"
         updating = change.op == "UPDATE"
         if updating and change.old_wine_id not in self.wines:
             return "no_match"
-        group = (change.vintage, change.pdo_id)
-        if None not in group and self.pdo_names.get(change.pdo_id) != "La Rioja":
+        group, name = (change.vintage, change.pdo_id), self.pdo_names.get(change.pdo_id) or ""
+        if len(name.rstrip(" ")) > 100 and not dry_run:
+            return "pdo_name_too_long"
+        has_no_peers = updating and change.wine_id is None and not dry_run
+        if None not in group and name != "La Rioja" and not has_no_peers:
             peers = {wine_id for wine_id, row in self.wines.items() if row[4:] == group}
             if len(peers - {change.wine_id} if updating else peers) >= self.limit:
                 return "capped"
@@ -63,7 +66,7 @@ class SerialCatalogue:
         for batch_id, batch in sorted(batches.items()):
             before, written, failed_seq = self.wines, 0, None
             for change in batch:
-                verdict = self.apply(change)
+                verdict = self.apply(change, dry_run)
                 written += verdict == "applied"
                 if verdict not in ("applied", "no_match"):
                     written, failed_seq = 0, change.seq

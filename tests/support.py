@@ -19,6 +19,7 @@ from cellarbook.sources.shop import Shop, table_path
 from cellarbook.sources.store import Store
 
 ARROW_TYPES = {
+    "boolean": pa.bool_(),
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),

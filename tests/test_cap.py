@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from threading import Barrier
 
 import pytest
 
 from cellarbook import (
     WINE,
     CapRule,
+    ConflictingChange,
     WriteRejected,
     apply_batches,
     apply_statements,
     apply_transaction,
     load_inserts,
-    write_concurrently,
 )
-from cellarbook.plans.catalogue import audit, inbox, inserts, validation, writes
-from tests.support import assert_same_rows, crash_before_publishing, frame, make_shop, tuples
+from cellarbook.plans.catalogue import audit, inserts, validation, writes
+from cellarbook.queries import QUERIES
+from cellarbook.sources.store import Store
+from tests.serial import SerialCatalogue
+from tests.support import (
+    assert_same_rows,
+    crash_before_publishing,
+    frame,
+    make_shop,
+    read_table,
+    tuples,
+)
 
 # A made-up catalogue: the wine ids of each group of vintage and PDO.
 PDOS = [(1, "La Rioja"), (2, "Rueda"), (3, "Toro"), (4, "la rioja")]
+PDOS += [(5, "p" * 101), (6, "p" * 100 + " ")]
 FULL, ONE_FREE, OVER, EXEMPT = (2020, 2), (2021, 2), (2019, 3), (2020, 1)
 UNKNOWN_PDO, NO_VINTAGE, MISSPELT, NO_PDO = (2020, 99), (None, 2), (2020, 4), (2020, None)
 GROUPS = {
@@ -107,6 +119,25 @@ def test_updates_judged_alone_do_not_see_each_other(spark, shop):
     assert_same_rows(judged, [(1, 1, 2, "accepted", None), (2, 2, 2, "accepted", None), capped])
 
 
+def test_a_long_pdo_name_fails_and_an_update_without_an_id_has_no_peers(spark, shop, catalogue):
+    long_name, just_fits = (2020, 5), (2020, 6)
+    moves = [update(1, 1, long_name), update(77, 77, long_name), update(4, None, OVER)]
+    changes = feed(spark, [*moves, update(2, 2, just_fits), insert(50, long_name)])
+    alone = validation.judge_updates(shop.wine, shop.pdo, changes).select("seq", "peers", "verdict")
+    verdicts = ["pdo_name_too_long", "no_match", "accepted", "accepted"]
+    assert_same_rows(alone, [(seq, 0, verdict) for seq, verdict in enumerate(verdicts, 1)])
+    log = apply_statements(catalogue, shop.pdo, changes).read(writes.CHANGE_LOG)
+    verdicts = ["pdo_name_too_long", "no_match", "bad_id", "applied", "pdo_name_too_long"]
+    assert_same_rows(log.select("seq", "verdict"), enumerate(verdicts, 1))
+
+
+def test_groups_are_counted_afresh_after_an_unguarded_write(spark, shop, catalogue):
+    load_inserts(catalogue, shop.pdo, feed(spark, [insert(50, EXEMPT)]))
+    catalogue.write(WINE.upsert(frame(spark, "wine", [(40, "slipped in", "1.00", 1, *ONE_FREE)])))
+    too_late = feed(spark, [insert(51, ONE_FREE)], first_batch=1)
+    assert new_ids(load_inserts(catalogue, shop.pdo, too_late)) == [50]
+
+
 def test_the_audit_follows_the_rule_it_is_given(shop):
     assert_same_rows(audit.over_cap_groups(shop), [(*OVER, "Toro", 4)])
     unexempt = audit.over_cap_groups(shop, CapRule(exempt_names=()))
@@ -152,33 +183,65 @@ def test_a_change_that_misses_its_batch_is_set_aside_once(spark, shop, catalogue
         assert_same_rows(stored.read(writes.LATE_CHANGES).select("wine_id"), [(51,)])
 
 
-@pytest.mark.parametrize("through_inbox", [True, False])
-def test_racing_writers_lose_nothing_and_share_one_slot(spark, shop, catalogue, through_inbox):
-    def write(number):
-        batches = [insert(50 + number, ONE_FREE)], [insert(60 + number, EXEMPT)]
-        changes = feed(spark, *batches, first_batch=10 * number)
-        if through_inbox:
-            return write_concurrently(catalogue, shop.pdo, f"writer {number}", changes)
-        return apply_batches(catalogue, shop.pdo, changes)
+def test_racing_writers_with_the_same_numbers_lose_nothing_and_share_one_slot(
+    spark, shop, catalogue, caplog
+):
+    all_have_judged = Barrier(3, timeout=600)
+
+    def write(writer):
+        changes = feed(spark, [insert(50 + writer, ONE_FREE)], [insert(60 + writer, EXEMPT)])
+
+        def plan(base):
+            steps = writes.batch_writes(base, shop.pdo, changes, writer_id=writer)
+            if base.version == 1:
+                all_have_judged.wait()
+            return steps
+
+        return catalogue.update(plan)
 
-    with ThreadPoolExecutor(3) as pool:
-        for number, seen in enumerate(pool.map(write, range(3))):
-            assert 60 + number in new_ids(seen)
+    with caplog.at_level(logging.INFO, "cellarbook"), ThreadPoolExecutor(3) as pool:
+        for writer, seen in enumerate(pool.map(write, range(3))):
+            assert 60 + writer in new_ids(seen)
+    assert sum("starting again" in text for text in caplog.messages) >= 2
 
     winner, *others = new_ids(catalogue.latest())
     assert winner in (50, 51, 52) and others == [60, 61, 62]
-    log = catalogue.latest().read(writes.BATCH_LOG)
-    assert_same_rows(log.groupBy("committed").count(), [(True, 4), (False, 2)])
-
-
-def test_batches_of_a_writer_that_died_are_applied_once_by_the_next(spark, shop, catalogue):
-    orphaned = feed(spark, [insert(50, EXEMPT)])
-    inbox.submit(catalogue, "first", orphaned)
-    with crash_before_publishing(catalogue, after=1):
-        inbox.settle(catalogue, shop.pdo, lease=timedelta(seconds=3))
-    own = feed(spark, [insert(51, FULL)], first_batch=1)
-    write_concurrently(catalogue, shop.pdo, "second", own)
-    stored = write_concurrently(catalogue, shop.pdo, "first again", orphaned)
-    outcomes = inbox.outcomes_by_writer(stored).select("writer", "committed")
-    assert_same_rows(outcomes, [("first", True), ("second", False)])
-    assert new_ids(stored) == [50]
+    log = catalogue.latest().read(writes.BATCH_LOG).select("writer_id", "batch_id", "committed")
+    wanted = [(n, batch, batch == 1 or 50 + n == winner) for n in range(3) for batch in (0, 1)]
+    assert_same_rows(log, wanted)
+
+
+def test_the_same_seq_in_another_batch_is_another_change(spark, shop, catalogue):
+    for batch, wine_id in ((100, 50), (200, 51)):
+        changes = frame(spark, "wine_change", [(1, batch, *insert(wine_id, EXEMPT), None)])
+        stored = apply_batches(catalogue, shop.pdo, changes)
+    assert new_ids(stored) == [50, 51]
+
+
+@pytest.mark.parametrize("job", [load_inserts, apply_batches, apply_statements])
+def test_known_numbers_with_other_content_are_refused(spark, shop, catalogue, job):
+    first, other = (feed(spark, [insert(wine_id, EXEMPT)]) for wine_id in (50, 51))
+    with pytest.raises(ConflictingChange, match="'seq': 1"):
+        job(catalogue, shop.pdo, first.union(other))
+    job(catalogue, shop.pdo, first)
+    with pytest.raises(ConflictingChange, match="'seq': 1"):
+        job(catalogue, shop.pdo, other)
+    assert new_ids(catalogue.latest()) == [50]
+
+
+def test_simultaneous_writers_end_as_if_they_had_taken_turns(spark, store, sample_dir, monkeypatch):
+    monkeypatch.setattr(Store, "scratch", lambda _, *contents: store.create(*contents).store)
+    log = QUERIES["wine_cap_concurrent_writes"](spark, sample_dir)
+
+    tables = {name: read_table(sample_dir, name) for name in ("wine", "pdo")}
+    shared_feed, wanted, served = read_table(sample_dir, "writer_change"), [], set()
+    for version in range(2, store.latest().version + 1):
+        (writer,) = {row[0] for row in tuples(store.at(version).read(writes.BATCH_LOG))} - served
+        own = [(row[0], *row[2:]) for row in shared_feed if row[1] == writer]
+        serial = SerialCatalogue(tables | {"wine_change": own})
+        wanted += [(writer, *row) for row in serial.run_batches()[0]]
+        tables["wine"] = serial.wines.values()
+        served.add(writer)
+    assert served == {row[1] for row in shared_feed}
+    assert_same_rows(log, wanted)
+    assert_same_rows(store.latest().read(WINE), tables["wine"])

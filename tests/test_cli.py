@@ -10,6 +10,7 @@ from cellarbook import REPORT
 from cellarbook.cli import main
 from cellarbook.jobs import JOBS
 from cellarbook.queries import QUERIES
+from cellarbook.sources.tables import Table
 from tests.support import assert_same_rows, expected, write_tables
 
 AT = "2025-01-01 00:00:00"
@@ -27,7 +28,9 @@ JOB_OUTPUTS = {
     "apply-batches": "undone_batches",
     "apply-statements": "unapplied_changes",
     "apply-with-retries": "unapplied_changes",
-    "apply-concurrently": "batch_writers",
+    "apply-concurrently": "undone_batches",
+    "update-pdos": "pdo",
+    "call-history": "call_history",
     "apply-and-refresh": "batch_log",
     "priced-lines": "priced_order_lines",
     "price-history": "wine_price_history",
@@ -55,6 +58,8 @@ def data(tmp_path_factory):
         report_customer=[(7, "gone", None, None, 0, None, None)],
         report_request=[(1, 1, 1, AT), (2, 2, 9, AT)],
         wine_change=[(1, 1, "INSERT", None, 2, "Brisa", "5.00", 1, 2020, 1, AT)] * 2,
+        writer_change=[(1, 4, 1, "INSERT", None, 2, "Brisa", "5.00", 1, 2020, 1, AT)],
+        pdo=[(1, "Toro")],
     )
 
 
@@ -93,6 +98,25 @@ def test_a_call_prints_its_record_or_its_error(store, data, capsys):
     assert "No existe ningún cliente con el identificador [9]" in capsys.readouterr().err
 
 
+def test_a_write_goes_through_or_fails_with_the_message_of_the_cap(store, data, capsys):
+    place = ["--data", data, "--store", store.folder.root, "--cap", "1", "--pdo", "1"]
+    assert main(["write", "2", "--name", "Brisa", "--vintage", "2020", *place]) == 1
+    assert "la misma añada (2020) y denominación de origen (Toro)" in capsys.readouterr().err
+    repriced = ["1", "--replaces", "1", "--price", "7.25", "--vintage", "2020"]
+    assert main(["write", *repriced, *place]) == 0
+    assert main(["sql", "select sum(price) from wine", "--store", store.folder.root]) == 0
+    assert "7.25" in capsys.readouterr().out
+
+
+def test_merging_the_folders_of_a_log_keeps_its_rows(spark, store, data):
+    log = Table("log", "id bigint")
+    for _ in range(3):
+        store.write(log.append(spark.range(2)))
+    assert main(["run", "merge-logs", "--data", data, "--store", store.folder.root]) == 0
+    assert len(store.latest().layout(log).folders) == 1
+    assert_same_rows(store.latest().read(log), [(0,), (1,)] * 3)
+
+
 def test_later_jobs_see_the_loaded_tables_and_the_changed_catalogue(store, data, tmp_path, capsys):
     repricing = (1, 1, "UPDATE", 1, 1, "Alba", "7.00", 1, 2020, 1, AT)
     changes, root = write_tables(tmp_path / "changes", wine_change=[repricing]), store.folder.root

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from cellarbook import Shop, build_report
+from cellarbook import WINE, Shop, StoredShop, build_report, load_tables, refresh_customer
 from cellarbook.operators import joins
+from cellarbook.plans import purchases
 from cellarbook.queries import QUERIES
-from cellarbook.sources.store import Table
-from tests.support import settings
+from cellarbook.sources.store import Store
+from cellarbook.sources.streams import read_stream
+from cellarbook.sources.tables import BUCKETS_SETTING, Table
+from cellarbook.streaming.catalogue import start_capped_inserts
+from cellarbook.streaming.requests import start_report_refresh
+from tests.support import assert_same_rows, deliver, expected, make_shop, settings
 
 # On a large cluster no table is small enough to be broadcast unasked.
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -77,7 +83,95 @@ def test_the_report_reads_lines_and_orders_once_and_only_what_it_needs(spark, sh
         plan = executed(build_report(shop))
     assert scans(plan, "quantity") == ["order_id,wine_id,quantity,discount"]
     assert scans(plan, "order_date") == ["order_id,customer_id,order_date"]
-    assert not re.search("Broadcast|Window|Python|SinglePartition", plan)
+    assert not re.search("Broadcast|Python|SinglePartition", plan)
+
+
+def test_the_report_shuffles_the_lines_three_times_and_without_text(spark, shop):
+    def line_shuffles(node) -> list:
+        """The exchanges between the scan of the lines and the window that leaves few rows."""
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        found = [exchange for child in children for exchange in line_shuffles(child)]
+        below = node.toString()
+        of_lines = node.nodeName() == "Exchange" and "quantity" in below and "Window" not in below
+        return found + [node.schema().simpleString()] * of_lines
+
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": False}):
+        plan = build_report(shop)._jdf.queryExecution().executedPlan()
+    shuffles = line_shuffles(plan)
+    assert len(shuffles) == 3 and not any("string" in columns for columns in shuffles)
+    assert "PushedFilters: [IsNotNull(order_id), IsNotNull(wine_id)]" in plan.toString()
+
+
+def test_a_hot_account_is_found_and_gets_the_same_report(shop, sample_dir, monkeypatch):
+    assert purchases.hot_accounts(shop) == []
+    monkeypatch.setattr(purchases, "HOT_ACCOUNT_LINES", 2000)
+    busiest = shop.customer_order.groupBy("customer_id").count().orderBy(F.desc("count")).first()
+    assert purchases.hot_accounts(shop) == [busiest.customer_id]
+    assert_same_rows(build_report(shop), expected(sample_dir, "customer_report"))
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory):
+    """A made-up shop in 8 buckets, in which customer n has bought wine n of winery n."""
+    ids, at = range(100), "2025-01-01 00:00:00"
+    source = make_shop(
+        spark,
+        tmp_path_factory.mktemp("source"),
+        shop_customer=[(n, "c") for n in ids],
+        customer_order=[(1000 + n, n, None, at) for n in ids],
+        order_line=[(1000 + n, n, n, None, at) for n in ids],
+        wine=[(n, "w", "1.00", n, 2020, n) for n in ids],
+        winery=[(n, f"winery {n}") for n in ids],
+        wine_grape=[(n, 1) for n in ids],
+        pdo=[(n, "p") for n in ids],
+    )
+    with settings(spark, {BUCKETS_SETTING: 8}):
+        return StoredShop(load_tables(source, Store(spark, str(tmp_path_factory.mktemp("loaded")))))
+
+
+@pytest.fixture
+def opened(monkeypatch) -> dict[str, set[str]]:
+    """The buckets of each stored table that anything written during the test has read."""
+    buckets, write = defaultdict(set), DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        files = " ".join(writer._df.inputFiles())
+        for table, bucket in re.findall(r"(\w+)/\w+/_bucket=(\d+)", files):
+            buckets[table].add(bucket)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return buckets
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_refreshing_a_customer_reads_one_bucket_of_each_table(
+    spark, store, tmp_path, loaded, opened, streamed
+):
+    if streamed:
+        deliver(tmp_path, "report_request", [(1, 1, 7, None)])
+        calls = read_stream(spark, str(tmp_path), "report_request")
+        start_report_refresh(store, loaded, calls).awaitTermination()
+    else:
+        refresh_customer(store, loaded, 7)
+    assert [len(buckets) for buckets in opened.values()] == [1] * 6
+    row = store.latest().read(store.latest().table("report_customer")).first()
+    assert (row.customer_id, row.total_spent, row.favorite_winery_name) == (7, 7, "winery 7")
+
+
+def test_a_delivery_of_one_wine_reads_one_bucket_of_wines_and_of_sizes(
+    spark, store, tmp_path, loaded, opened
+):
+    with settings(spark, {BUCKETS_SETTING: 8}):
+        store.create(WINE.replace(loaded.wine))
+        for seq in (1, 2):
+            opened.clear()
+            new_wine = (seq, seq, "INSERT", None, 500 + seq, "w", "1.00", 1, 2020, 7, None)
+            deliver(tmp_path, "wine_change", [new_wine])
+            changes = read_stream(spark, str(tmp_path), "wine_change")
+            start_capped_inserts(store, loaded, changes).awaitTermination()
+    assert {"wine", "wine_group_sizes", "pdo"} <= opened.keys()
+    assert all(len(buckets) == 1 for buckets in opened.values())
 
 
 def test_few_orders_are_broadcast_to_the_lines_and_many_are_not(spark, shop, monkeypatch):
@@ -89,18 +183,18 @@ def test_few_orders_are_broadcast_to_the_lines_and_many_are_not(spark, shop, mon
 
 def test_listed_customers_reach_the_file_scans(shop, plans):
     plans.append(planned(build_report(shop, [3, 5])))
-    assert all("PushedFilters: [In(customer_id, [3,5])]" in plan for plan in plans)
+    assert all(re.search(r"PushedFilters: \[.*In\(customer_id, \[3,5\]\)", plan) for plan in plans)
     assert len(plans) == 2
 
 
 def test_the_ids_of_a_delivery_bound_the_scan_of_every_part_of_a_stored_table(spark, store):
-    history = Table("history", "id bigint", key=("id",))
+    history = Table("history", "id bigint")
     for start in (0, 100, 200):
-        stored = store.write(history.upsert(spark.range(start, start + 100)))
+        stored = store.write(history.append(spark.range(start, start + 100)))
     recent = stored.read_named(history, spark.range(290, 310), "id")
     assert recent.count() == 10
     plan, bounds = planned(recent), "GreaterThanOrEqual(id,290), LessThanOrEqual(id,309)"
-    assert plan.count(bounds) == len(scans(plan, "id")) >= 3
+    assert plan.count(bounds) == len(scans(plan, "id")) == 1
 
 
 @pytest.mark.parametrize("name", ["favorite_wine", "monthly_top_wines"])

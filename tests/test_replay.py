@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import logging
 import random
 
 import pytest
 
 from cellarbook.operators.ordered import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING
-from cellarbook.plans.catalogue import writes
-from cellarbook.plans.catalogue.cap import CapRule
+from cellarbook.plans.catalogue import replay, writes
+from cellarbook.plans.catalogue.cap import CapRule, group_sizes
 from cellarbook.plans.catalogue.changes import WINE
+from cellarbook.plans.catalogue.shelves import GROUP_SIZES
 from cellarbook.queries import QUERIES
 from cellarbook.sources.shop import Shop
 from tests.made_up import PDOS, START, random_changes, random_wines
@@ -23,8 +23,9 @@ def check_batches(spark, store, folder, limit=3):
     store.create(WINE.replace(shop.wine))
     stored = writes.apply_batches(store, shop.pdo, shop.wine_change, CapRule(limit))
     log, failures = serial.run_batches()
-    assert_same_rows(stored.read(writes.BATCH_LOG), log)
+    assert_same_rows(stored.read(writes.BATCH_LOG).drop("writer_id"), log)
     assert_same_rows(stored.read(WINE), serial.wines.values())
+    assert_same_rows(stored.read(GROUP_SIZES), group_sizes(stored.read(WINE)))
     undone = stored.read(writes.UNDONE_BATCHES).select("batch_id", "seq", "verdict")
     assert_same_rows(undone, [(row[0], row[1], row[-1]) for row in failures])
 
@@ -34,8 +35,9 @@ def check_statements(spark, store, folder, limit=3, retry=False):
     store.create(WINE.replace(shop.wine))
     stored = writes.apply_statements(store, shop.pdo, shop.wine_change, CapRule(limit), retry)
     log = serial.run_statements(retry)
-    assert_same_rows(stored.read(writes.CHANGE_LOG), log)
+    assert_same_rows(stored.read(writes.CHANGE_LOG).drop("writer_id", "batch_id", "checksum"), log)
     assert_same_rows(stored.read(WINE), serial.wines.values())
+    assert_same_rows(stored.read(GROUP_SIZES), group_sizes(stored.read(WINE)))
     set_aside = stored.read(writes.UNAPPLIED_CHANGES).select("seq", "wine_id", "verdict")
     assert_same_rows(set_aside, [row[:3] for row in log if row[2] != "applied"])
 
@@ -92,19 +94,44 @@ def test_a_chain_of_moves_that_frees_one_slot_per_pass(spark, store, tmp_path, l
 
 
 @pytest.fixture
-def corrections(caplog):
-    """How many sweeps followed the first one."""
-    caplog.set_level(logging.INFO, "cellarbook")
-    return lambda: sum("sweeping again" in text for text in caplog.messages)
+def sweeps(monkeypatch) -> list[tuple[int, int]]:
+    """For each sweep, how many changes it ran and in how many tasks."""
+    noted, materialize = [], replay.materialize
 
+    def note(rows):
+        table = materialize(rows)
+        if "verdict" in table.columns:
+            noted.append((table.filter("seq is not null").count(), len(table.inputFiles())))
+        return table
 
-def test_hundreds_of_slices_settle_in_a_few_sweeps(spark, store, sample_dir, corrections):
+    monkeypatch.setattr(replay, "materialize", note)
+    return noted
+
+
+def test_a_dry_run_is_one_sweep_over_several_tasks(spark, sample_dir, sweeps):
+    QUERIES["wine_cap_first_violation"](spark, sample_dir)
+    assert sweeps == [(len(SerialCatalogue(sample_dir).changes), replay.MIN_SLICES)]
+
+
+@pytest.mark.parametrize("length", [15, 30])
+@pytest.mark.parametrize(("first_id", "most_runs"), [(0, 1), (-1, 2)], ids=["holds", "breaks"])
+def test_a_renumbering_chain_costs_in_proportion_to_its_length(
+    spark, store, tmp_path, sweeps, length, first_id, most_runs
+):
+    chain = [change(n, n, n, n + 1, 2020) for n in range(length)]
+    folder = write_tables(tmp_path, wine=[(first_id, "w", "1.00", 1, 2020, 2)], wine_change=chain)
+    with settings(spark, {SLICE_ROWS_SETTING: 5}):
+        check_batches(spark, store, folder)
+    assert sum(changes for changes, _ in sweeps) <= most_runs * length
+
+
+def test_hundreds_of_slices_settle_in_a_few_sweeps(spark, store, sample_dir, sweeps):
     with settings(spark, {SLICE_ROWS_SETTING: 10}):
         check_batches(spark, store, sample_dir)
-    assert 0 < corrections() <= 15
+    assert 1 < len(sweeps) <= 16
 
 
-def test_a_huge_batch_does_not_settle_piece_by_piece(spark, store, tmp_path, corrections):
+def test_a_huge_batch_does_not_settle_piece_by_piece(spark, store, tmp_path, sweeps):
     # Each move needs the slot that the move before it frees.
     wines = [(n, "w", "1.00", 1, 2000 + n, 2) for n in range(100)]
     moves = [change(n, 1, n, n, 1999 + n) for n in range(100)]
@@ -112,7 +139,7 @@ def test_a_huge_batch_does_not_settle_piece_by_piece(spark, store, tmp_path, cor
     with settings(spark, {SLICE_ROWS_SETTING: 10}):
         check_batches(spark, store, folder, limit=1)
     assert store.latest().read(writes.BATCH_LOG).first().committed
-    assert corrections() <= 2
+    assert len(sweeps) <= 3
 
 
 def final_catalogue(serial):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from datetime import timedelta
 
 import pytest
@@ -20,9 +21,11 @@ from cellarbook import (
     refresh_in_batches,
     refresh_requested,
     refresh_since_last_run,
+    replay_calls,
     upsert_report,
 )
 from cellarbook.plans.catalogue.writes import BATCH_LOG
+from cellarbook.plans.report.history import CALL_HISTORY
 from cellarbook.plans.report.incremental import RECORDED_UP_TO
 from cellarbook.plans.report.refresh import CALL_BATCHES, CALL_NOTICES, FAILED_CALLS
 from cellarbook.plans.report.stored import OMITTED, merged_rows, report_with_actions
@@ -166,6 +169,15 @@ def test_customers_who_do_not_fit_go_to_a_second_output(store, shop_with):
     assert_same_rows(stored.read(REPORT), report((21, "n" * 255, *FRESH[2][2:]), largest))
 
 
+def test_a_report_for_some_customers_leaves_all_other_rows(stale_store, shop_with):
+    unfit = shop_with(shop_customer=[(20, "n" * 256), (21, "n" * 256)])
+    publish_report(stale_store, unfit, [20, 21])
+    stored = publish_report(stale_store, shop_with(shop_customer=[(21, "Bruno")]), [2, 21])
+    wanted = report(stale(1), FRESH[2], (21, *FRESH[2][1:]), stale(77))
+    assert_same_rows(stored.read(REPORT), wanted)
+    assert_same_rows(stored.read(OMITTED), [(20, "name_too_long")])
+
+
 def test_a_single_call_returns_its_record_and_overwrites_with_nulls(stale_store, shop, caplog):
     with caplog.at_level(logging.INFO, "cellarbook"):
         record = refresh_customer(stale_store, shop, 2)
@@ -212,8 +224,8 @@ def test_one_bad_call_undoes_its_batch(spark, stale_store, shop):
     requests = calls(spark, [1, 3, None], [2, 3, 3], [3])
     first = refresh_in_batches(stale_store, shop, requests)
     log = [(0, 3, False, 2, 0, 0), (1, 3, True, None, 1, 1), (2, 1, True, None, 0, 1)]
-    assert_same_rows(first.read(CALL_BATCHES), log)
     for stored in (first, refresh_in_batches(stale_store, shop, requests)):
+        assert_same_rows(stored.read(CALL_BATCHES), log)
         assert_same_rows(stored.read(REPORT), report(stale(1), FRESH[2], FRESH[3], stale(77)))
 
 
@@ -248,6 +260,56 @@ def test_the_high_water_mark_moves_only_with_the_rows(store, shop, shop_with):
     assert_same_rows(idle.read(REPORT), report(*(FRESH | {3: carla}).values()))
 
 
+@pytest.mark.parametrize("stamp", [THEN, "2024-08-20 10:00:00"], ids=["at", "before"])
+def test_a_line_that_lands_behind_the_mark_is_picked_up_next_time(store, shop, shop_with, stamp):
+    refresh_since_last_run(store, shop)
+    later = refresh_since_last_run(store, shop_with(order_line=[(102, 10, 1, None, stamp)]))
+    carla = (3, "Carla", "10.00", "0.00", 1, "Alba", "Norte")
+    assert_same_rows(later.read(REPORT), report(*(FRESH | {3: carla}).values()))
+
+
+def test_each_call_sees_what_was_recorded_by_its_time(spark, stale_store, shop_with):
+    def at(hour):
+        return f"2025-01-01 {hour:02d}:00:00"
+
+    shop = shop_with(
+        customer_order=[(200, 2, "2020-01-01", at(2))],
+        order_line=[(200, 10, 1, None, at(1)), *[(200, 11, 1, None, at(4))] * 2]
+        + [(200, 11, 2**31 - 1, None, at(6))],
+    )
+    asked = [(hour, 0, 2, at(hour)) for hour in (1, 2, 4, 6)] + [(9, 0, None, at(9))]
+    for _ in range(2):
+        stored = replay_calls(stale_store, shop, frame(spark, "report_request", asked * 2))
+    history = stored.read(CALL_HISTORY).select(
+        "request_id", "outcome", "total_spent", "favorite_wine_name", "still_stored"
+    )
+    assert sorted(tuples(history)) == [
+        (1, "written", None, None, False),
+        (2, "written", 10, "Alba", False),
+        (4, "written", 50, "Brisa", True),
+        (6, "unfit", None, None, False),
+        (9, "unknown_customer", None, None, False),
+    ]
+    bruno = (2, "Bruno", "50.00", "40.00", 1, "Brisa", "Sur")
+    assert_same_rows(stored.read(REPORT), report(stale(1), bruno, stale(77)))
+
+
+def test_plain_sql_sees_the_refreshed_report_and_the_changed_wines(spark, awkward_dir):
+    serial, wineries = SerialCatalogue(awkward_dir), dict(read_table(awkward_dir, "winery"))
+    serial.run_batches()
+    spends = defaultdict(list)
+    for row in tuples(expected(awkward_dir, "report_refresh")):
+        spends[row[5:7]].append(row[2])
+    wanted = []
+    for names, values in spends.items():
+        listed = [w for w in serial.wines.values() if (w[1], wineries.get(w[3])) == names]
+        listed = [] if None in names else listed
+        amounts = [value for value in values if value is not None]
+        lowest = min((wine[2] for wine in listed if wine[2] is not None), default=None)
+        wanted.append((*names, len(values), sum(amounts) if amounts else None, len(listed), lowest))
+    assert_same_rows(QUERIES["stored_tables_sql"](spark, awkward_dir), wanted)
+
+
 def refreshed_after_changes(folder) -> list[tuple]:
     serial = SerialCatalogue(folder)
     before = {row[:4] for row in serial.wines.values()}
@@ -274,11 +336,11 @@ def test_a_stop_between_catalogue_and_report_is_made_up_for(spark, store, awkwar
     with crash_before_publishing(store, after=2):
         change_catalogue_and_refresh(store, shop, shop.wine_change)
     log, _ = SerialCatalogue(awkward_dir).run_batches()
-    assert_same_rows(store.latest().read(BATCH_LOG), log)
+    assert_same_rows(store.latest().read(BATCH_LOG).drop("writer_id"), log)
     assert_same_rows(store.latest().read(REPORT), shop.report_customer)
 
     rerun = change_catalogue_and_refresh(store, shop, shop.wine_change)
-    assert_same_rows(rerun.read(BATCH_LOG), log)
+    assert_same_rows(rerun.read(BATCH_LOG).drop("writer_id"), log)
     wanted = refreshed_after_changes(awkward_dir)
     assert wanted
     assert_same_rows(merged_rows(rerun), wanted)

@@ -11,7 +11,7 @@ from cellarbook.plain_sql import plain_sql
 from cellarbook.plans.sales import sketches
 from cellarbook.queries import QUERIES
 from cellarbook.sources.shop import Shop
-from tests.support import make_shop, read_table, run_sql, tuples
+from tests.support import assert_same_rows, make_shop, read_table, run_sql, tuples
 
 PURCHASES = f"({plain_sql('purchases')})"
 
@@ -86,3 +86,16 @@ def test_top_wines_when_there_are_more_wines_than_counters_and_few_stand_out(spa
     lines = spark.range(600_000).selectExpr("if(id % 3 = 0, -1 - id % 2, id) as wine_id")
     exact = Counter(-1 - n % 2 if n % 3 == 0 else n for n in range(600_000))
     check_top_wines(sketches.most_ordered_wines(Shop(lambda _: lines)), exact)
+
+
+def test_evenly_spread_lines_get_measured_counts(spark):
+    lines = spark.range(1_500_000).selectExpr("id % 300000 as wine_id")
+    result = sketches.most_ordered_wines(Shop(lambda _: lines))
+    assert_same_rows(result.drop("wine_id"), [(rank, 5, 1_500_000) for rank in range(1, 51)])
+
+
+def test_sketches_merged_in_several_levels_find_the_same_wines(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 2)
+    lines = spark.range(0, 40_000, 1, 7).selectExpr("cast(sqrt(id) as bigint) as wine_id")
+    exact = Counter({wine_id: 2 * wine_id + 1 for wine_id in range(200)})
+    check_top_wines(sketches.most_ordered_wines(Shop(lambda _: lines)), exact)

@@ -4,63 +4,97 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cellarbook.plans.catalogue.slice_task import run_slice
+from cellarbook.plans.catalogue.slice_task import PLACE, run_slice
 from tests.serial import SerialCatalogue
 from tests.support import arrow_table
 
 FEED = (
     "seq bigint, transaction bigint, op string, old_wine_id bigint, wine_id bigint, vintage int, "
-    "pdo_id bigint, cap int"
+    "pdo_id bigint, cap int, long_name boolean, foregone string, split bigint, verdict string, "
+    "written boolean"
 )
-ENTRY = "wine_id bigint, vintage int, pdo_id bigint, size bigint"
+SIZES = "vintage int, pdo_id bigint, size bigint"
 LIMIT = 2
 
 # Neighbouring ids beyond 2^53 would collide if they ever passed through a double.
-ids = st.sampled_from([0, 1, 2, 3, 2**63 - 2, 2**63 - 1])
-groups = st.sampled_from([(0, 0), (0, 0), (2021, 0), (None, 0)])
+IDS = [0, 1, 2, 3, 2**63 - 2, 2**63 - 1]
+CAPPED_GROUPS = [(0, 0), (2021, 0), (2021, 5)]
+PDOS = [(5, "p" * 101)]
+
+ids = st.sampled_from(IDS)
+groups = st.sampled_from([(0, 0), (0, 0), *CAPPED_GROUPS, (None, 0)])
 ops = st.sampled_from(["INSERT", "UPDATE", "UPDATE", "UPDATE", "DELETE"])
 catalogues = st.dictionaries(ids, groups)
 feeds = st.lists(st.tuples(st.integers(0, 6), ops, ids | st.none(), ids | st.none(), groups))
 many_examples = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
 
-def run_both(catalogue, feed, batched, keep=True, retry=False):
-    """The task's outcome rows in the order that it ran them, and a brute-force catalogue."""
-    rows, changes = [], []
-    for seq, (batch, *action, group) in enumerate(feed):
-        cap = None if None in group else LIMIT
-        rows.append((seq, batch if batched else seq, *action, *group, cap))
-        changes.append((seq, batch, *action, None, None, None, *group, None))
-    entry = [(wine_id, *group, None) for wine_id, group in catalogue.items()]
-    entry += [(None, *group, size) for group, size in Counter(catalogue.values()).items()]
-    outcome = run_slice(arrow_table(FEED, rows), arrow_table(ENTRY, entry), keep, retry)
+def run_task(catalogue, feed, batched, keep=True, others=0):
+    """The judged changes in running order, and the cells. Each group has ``others`` too."""
+    rows = []
+    for seq, (batch, op, old_id, new_id, group) in enumerate(feed):
+        foregone = {("DELETE", old_id): "bad_op", ("UPDATE", None): "no_match"}.get((op, old_id))
+        is_capped = group in CAPPED_GROUPS and not (keep and (op, new_id) == ("UPDATE", None))
+        rules = LIMIT if is_capped else None, keep and group[1] == 5, foregone
+        numbers = seq, batch if batched else seq
+        rows.append((*numbers, op, old_id, new_id, *group, *rules, None, None, None))
+    places = [(n in catalogue, *catalogue.get(n, (None, None))) for n in IDS]
+    counts = Counter(catalogue.values())
+    parts = [
+        arrow_table(FEED, rows),
+        pa.table({"wine_id": IDS, "place": pa.array(places, PLACE)}),
+        arrow_table(SIZES, [(*group, counts[group] + others) for group in CAPPED_GROUPS]),
+    ]
+    outcome = run_slice(pa.concat_tables(parts, promote_options="default"), keep).to_pylist()
+    return outcome[: len(feed)], outcome[len(feed) :]
+
 
+def brute_force(catalogue, feed):
     wines = [(wine_id, None, None, None, *group) for wine_id, group in catalogue.items()]
-    serial = SerialCatalogue({"wine": wines, "pdo": [], "wine_change": changes}, LIMIT)
-    return outcome.to_pylist(), serial
+    changes = [(seq, *row[:4], None, None, None, *row[4], None) for seq, row in enumerate(feed)]
+    return SerialCatalogue({"wine": wines, "pdo": PDOS, "wine_change": changes}, LIMIT)
 
 
 @many_examples
-@given(catalogues, feeds, st.booleans())
-def test_single_statements(catalogue, feed, retry):
-    rows, serial = run_both(catalogue, feed, batched=False, retry=retry)
-    for row, (*wanted, applied_in_pass) in zip(rows, serial.run_statements(retry), strict=True):
-        assert [row["seq"], row["wine_id"], row["verdict"]] == wanted
-        assert applied_in_pass in (None, row["attempt"])
+@given(catalogues, feeds)
+def test_single_statements(catalogue, feed):
+    rows, _ = run_task(catalogue, feed, batched=False)
+    wanted = [(*row[:3], row[3] == 1) for row in brute_force(catalogue, feed).run_statements()]
+    assert [(row["seq"], row["wine_id"], row["verdict"], row["written"]) for row in rows] == wanted
 
 
 @many_examples
 @given(catalogues, feeds, st.booleans())
 def test_batches(catalogue, feed, keep):
-    rows, serial = run_both(catalogue, feed, batched=True, keep=keep)
+    (rows, cells), serial = run_task(catalogue, feed, True, keep), brute_force(catalogue, feed)
     first_failures = {
         row["transaction"]: (row["seq"], row["verdict"])
         for row in reversed(rows)
         if row["verdict"] not in ("applied", "no_match")
     }
-    _, failures = serial.run_batches(dry_run=not keep)
+    log, failures = serial.run_batches(dry_run=not keep)
     assert first_failures == {batch: (seq, reason) for batch, seq, *_, reason in failures}
-    assert all(row["kept"] == (keep and row["transaction"] not in first_failures) for row in rows)
+    written = Counter(row["transaction"] for row in rows if row["written"])
+    assert written == Counter({row[0]: row[-1] for row in log if keep})
+
+    sizes = Counter(group for group in catalogue.values() if None not in group)
+    sizes.update({(row["vintage"], row["pdo_id"]): row["gain"] for row in cells if row["gain"]})
+    assert sizes == Counter(row[4:] for row in serial.wines.values() if None not in row[4:])
+
+
+@many_examples
+@given(catalogues, feeds, st.integers(0, 2), st.integers(0, 2))
+def test_verdicts_hold_for_every_start_within_the_reported_sizes(catalogue, feed, guessed, true):
+    rows, cells = run_task(catalogue, feed, batched=True, others=guessed)
+    counts = Counter(catalogue.values())
+
+    def holds(cell):
+        size = counts[cell["vintage"], cell["pdo_id"]] + true
+        low, high = (size if cell[end] is None else cell[end] for end in ("min_size", "max_size"))
+        return low <= size <= high
+
+    assert all(map(holds, cells)) == (rows == run_task(catalogue, feed, True, others=true)[0])

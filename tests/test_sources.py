@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from cellarbook.plans.quality import loading
 from cellarbook.sources import scratch
-from cellarbook.sources import store as store_module
 from cellarbook.sources.schemas import BASE_TABLES, SchemaError
 from cellarbook.sources.shop import Shop, table_path
-from cellarbook.sources.store import Mark, Table
+from cellarbook.sources.store import Mark, Store
+from cellarbook.sources.stored_shop import StoredShop
+from cellarbook.sources.tables import BUCKETS_SETTING, Table
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -47,8 +48,7 @@ def test_create_keeps_an_existing_table(store, pairs):
     assert_same_rows(store.create(KEYED.replace(pairs((2, "second")))).read(KEYED), [(1, "first")])
 
 
-def test_upserts_act_like_a_dictionary_across_rewrites(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+def test_upserts_act_like_a_dictionary(store, pairs):
     patches = [
         {1: "a", 2: "b", None: "null key", 9: "remove"},
         {1: None, 2: "remove"},
@@ -58,21 +58,44 @@ def test_upserts_act_like_a_dictionary_across_rewrites(store, pairs, monkeypatch
     ]
     content, history = {}, []
     for patch in patches:
-        stored = store.write(KEYED.upsert(pairs(*patch.items()), F.col("label") == "remove"))
+        store.write(KEYED.upsert(pairs(*patch.items()), F.col("label") == "remove"))
         content = {key: label for key, label in (content | patch).items() if label != "remove"}
         history.append(content)
-        assert len(stored.folders(KEYED, "patches")) <= 2
     for version, content in enumerate(history, 1):
         assert_same_rows(store.at(version).read(KEYED), content.items())
     picked = store.at(3).read(KEYED, matching=pairs((None, ""), (1, "")).select("id"))
     assert_same_rows(picked, [(None, "changed"), (1, None)])
 
 
-def test_appended_folders_are_merged_without_losing_a_row(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 3)
-    versions = [store.write(LOG.append(pairs((n, "row")))) for n in range(10)]
-    assert [len(stored.folders(LOG)) for stored in versions] == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert_same_rows(versions[-1].read(LOG), [(n, "row") for n in range(10)])
+def test_appends_lose_no_row_and_the_latest_version_is_found(store, pairs):
+    for n in range(10):
+        assert store.write(LOG.append(pairs((n, "row")))).version == store.latest().version == n + 1
+    assert_same_rows(store.latest().read(LOG), [(n, "row") for n in range(10)])
+
+
+def test_one_key_is_read_from_one_bucket_and_written_to_no_other(spark, store, pairs):
+    with settings(spark, {BUCKETS_SETTING: 16}):
+        first = store.write(KEYED.replace(pairs(*[(n, "old") for n in range(400)])))
+    folders = set(first.layout(KEYED).folders)
+    found = first.read(KEYED, matching=spark.sql("select 7 as id"))
+    assert len(folders) == 16 and len(found.inputFiles()) == 1 and tuples(found) == [(7, "old")]
+    for turn in range(40):
+        stored = store.write(KEYED.upsert(pairs((7, f"turn {turn}"))))
+        assert len(folders ^ set(stored.layout(KEYED).folders)) == 2
+    assert_same_rows(stored.read(KEYED), [(n, "turn 39" if n == 7 else "old") for n in range(400)])
+
+
+def test_plain_sql_in_another_session_follows_every_write(spark, store, pairs):
+    store.write(KEYED.replace(pairs((1, "a"), (2, "b"))))
+    store.offer_to_sql("offered")
+    reader, other_job = spark.newSession(), Store(spark, store.folder.root)
+    assert_same_rows(reader.sql("select * from offered.keyed"), [(1, "a"), (2, "b")])
+    other_job.write(KEYED.upsert(pairs((1, "c"))), LOG.append(pairs((1, "c"))))
+    assert_same_rows(reader.sql("select * from offered.keyed"), [(1, "c"), (2, "b")])
+    assert_same_rows(reader.sql("select * from offered.log"), [(1, "c")])
+    other_job.write(KEYED.replace(pairs()))
+    emptied = reader.table("offered.keyed")
+    assert emptied.dtypes == [("id", "bigint"), ("label", "string")] and emptied.isEmpty()
 
 
 def test_a_table_stored_without_a_key_takes_the_key_of_an_upsert(store, pairs):
@@ -119,7 +142,8 @@ def test_superseded_folders_are_listed_but_left_alone(store, pairs):
     first = store.write(KEYED.replace(pairs((1, "a"))), LOG.append(pairs((1, "a"))))
     store.write(KEYED.replace(pairs((1, "b"))), LOG.append(pairs((1, "b"))))
     assert store.superseded(keep_from=1) == []
-    assert store.superseded(keep_from=2) == first.folders(KEYED)
+    assert store.superseded(keep_from=2) == [store.folder.path(*first.layout(KEYED).folders)]
+    assert store.superseded(keep_from=2, since=2) == []
     assert_same_rows(first.read(KEYED), [(1, "a")])
 
 
@@ -153,8 +177,9 @@ def test_loading_twice_stores_every_row_once_and_unchanged(spark, store, awkward
     loading.load_tables(Shop.from_folder(spark, awkward_dir, strict=True), store, "loaded_shop")
     again = loading.load_tables(Shop.from_database(spark, "loaded_shop"), store, "loaded_shop")
     for name in BASE_TABLES:
-        assert_same_rows(loading.stored_shop(again).table(name), read_table(awkward_dir, name))
-        assert_same_rows(spark.table(f"loaded_shop.{name}"), read_table(awkward_dir, name))
+        assert_same_rows(StoredShop(again).table(name), read_table(awkward_dir, name))
+        by_sql = Shop.from_database(spark, "loaded_shop").table(name)
+        assert_same_rows(by_sql, read_table(awkward_dir, name))
 
 
 @pytest.mark.parametrize(
