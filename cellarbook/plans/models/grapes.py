@@ -1,8 +1,8 @@
 """Suggesting a grape for each wine from the grapes of its neighbours.
 
 A wine gets the most common grape of its PDO, failing that of its winery, and failing that of the
-whole catalogue. Wines are dealt into folds and only the other folds vote, so no wine sees its own
-grapes and the labelled wines measure the accuracy honestly.
+whole catalogue. In the first two only the other folds vote and in the last all other wines, so no
+wine sees its own grapes and the labelled wines measure the accuracy honestly.
 """
 
 from __future__ import annotations
@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.operators.joins import lookup
+from cellarbook.operators.ordered import with_row_number
 from cellarbook.plans.sales.products import known_grapes
 from cellarbook.sources.scratch import materialize
 from cellarbook.sources.shop import Shop
 
 FOLDS = 5
 
-# Whose votes count, most telling first. ``catalogue`` has the same value for all wines.
-NEIGHBORHOODS = ("pdo_id", "winery_id", "catalogue")
+# Whose votes count, most telling first.
+NEIGHBORHOODS = ("pdo_id", "winery_id")
 
 
 def _memberships() -> Column:
@@ -29,10 +30,7 @@ def _memberships() -> Column:
 def _elect(labels: DataFrame) -> DataFrame:
     """The ``winners`` of each neighbourhood: by fold, the commonest grape of the other folds."""
     votes = {f"votes_{fold}": F.count_if(F.col("fold") != fold) for fold in range(FOLDS)}
-    winners = [
-        F.min(F.when(F.col(name) > 0, F.struct(-F.col(name), "grape_id")))["grape_id"]
-        for name in votes
-    ]
+    winners = [F.min(_ballot(F.col(name)))["grape_id"] for name in votes]
     return (
         labels.select(_memberships(), "grape_id", "fold")
         .groupBy("level", "area", "grape_id")
@@ -42,11 +40,39 @@ def _elect(labels: DataFrame) -> DataFrame:
     )
 
 
+def _elect_among_all_others(wines: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(wine_id, labelled, common_grape)``: the commonest grape when the wine is left out.
+
+    That is the best of its own grapes, each with one vote less, or the first one that it lacks.
+    """
+    votes = labels.groupBy("grape_id").agg(F.count("*").alias("votes"))
+    ranking = materialize(with_row_number(votes, [], [F.desc("votes"), "grape_id"], "place"))
+    best_own = F.min(_ballot(F.col("votes") - 1))
+    own = (
+        lookup(labels, ranking, "grape_id")
+        .groupBy("wine_id")
+        .agg(best_own.alias("own"), F.collect_list("place").alias("places"))
+    )
+    lacking = F.array_except(F.sequence(F.lit(1), F.array_size("places") + 1), "places")
+    placed = wines.join(own, "wine_id", "left").withColumn(
+        "place", F.coalesce(F.array_min(lacking), F.lit(1))
+    )
+    return lookup(placed, ranking, "place", "left").select(
+        "wine_id",
+        F.isnotnull("places").alias("labelled"),
+        F.least("own", _ballot(F.col("votes")))["grape_id"].alias("common_grape"),
+    )
+
+
+def _ballot(votes: Column) -> Column:
+    """A key whose least value has the most votes and then the lowest id; null without a vote."""
+    return F.when(votes > 0, F.struct((-votes).alias("against"), "grape_id"))
+
+
 def suggest_grapes(shop: Shop) -> DataFrame:
     """``(wine_id, labelled, grape_id)``; the grape is null only if no other wine has one."""
-    wines = shop.wine.withColumns(
-        {"catalogue": F.lit(0), "fold": F.pmod(F.hash("wine_id"), F.lit(FOLDS))}
-    ).select("wine_id", "fold", *NEIGHBORHOODS)
+    fold = F.pmod(F.hash("wine_id"), F.lit(FOLDS)).alias("fold")
+    wines = shop.wine.select("wine_id", fold, *NEIGHBORHOODS)
     labels = materialize(lookup(known_grapes(shop), wines, "wine_id"))
 
     seats = wines.select("wine_id", "fold", _memberships())
@@ -57,17 +83,8 @@ def suggest_grapes(shop: Shop) -> DataFrame:
         .groupBy("wine_id")
         .agg(F.min_by("grape_id", "level").alias("grape_id"))
     )
-    # If all labelled wines fall into one fold, its wines borrow from one of the first two.
-    labelled = labels.groupBy("wine_id").agg(F.min("grape_id").alias("own_grape"))
-    lenders = labelled.orderBy("wine_id").limit(2).agg(F.sort_array(F.collect_list(F.struct("*"))))
-    others = F.filter("lenders", lambda lender: lender["wine_id"] != F.col("wine_id"))
     return (
-        wines.join(elected, "wine_id", "left")
-        .join(labelled, "wine_id", "left")
-        .withColumn("lenders", lenders.scalar())
-        .select(
-            "wine_id",
-            F.isnotnull("own_grape").alias("labelled"),
-            F.coalesce("grape_id", F.get(others, 0)["own_grape"]).alias("grape_id"),
-        )
+        _elect_among_all_others(wines, labels)
+        .join(elected, "wine_id", "left")
+        .select("wine_id", "labelled", F.coalesce("grape_id", "common_grape").alias("grape_id"))
     )

@@ -2,6 +2,7 @@
 
 A logistic regression learns from an earlier period of the same length: how customers stood at its
 start, and whether they ordered during it. It is then applied to how they stand at the cutoff.
+If only one outcome occurs there is nothing to tell apart, and all get the smoothed observed rate.
 """
 
 from __future__ import annotations
@@ -18,9 +19,6 @@ from cellarbook.sources.shop import Shop
 # Recent orders are counted over each of these numbers of days.
 RECENT_DAYS = (90, 180, 365)
 
-# Below this many examples of either outcome, a fit would be noise, and idle days alone decide.
-MIN_EXAMPLES = 5
-
 
 def _standing(days_before_cutoff: int) -> Column:
     """Aggregate: a customer's features on a day, from the orders up to it; null without any."""
@@ -60,10 +58,10 @@ def predict_reorders(shop: Shop, horizon_days: int = HOLDOUT_DAYS) -> DataFrame:
     examples = customers.filter(F.isnotnull("earlier_standing"))
     seen, returned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
-    if min(returned, seen - returned) < MIN_EXAMPLES:
-        probability = horizon_days / (2 * horizon_days + F.col("standing")[0])
-    else:
+    if 0 < returned < seen:
         probability = _learned_probability(examples)
+    else:
+        probability = F.lit((returned + 1) / (seen + 2))
     return customers.select(
         "customer_id", "past_orders", "ordered_again", probability.alias("probability")
     )

@@ -87,6 +87,28 @@ def test_fewer_suggestions_only_if_fewer_wines_are_left(spark, store, tmp_path):
     assert_same_rows(suggested, [(2, 1, 2), (2, 2, 3), (3, 1, 1), (3, 2, 3)])
 
 
+@pytest.mark.parametrize("first_links", [1, recommendations.FIRST_LINKS])
+def test_many_weak_links_outweigh_one_strong_one(spark, store, tmp_path, monkeypatch, first_links):
+    monkeypatch.setattr(recommendations, "FIRST_LINKS", first_links)
+    # Each of 40 wines comes 100 times with a partner of its own, and 3 times with wine 999.
+    baskets = [(n, partner) for n in range(40) for partner in [100 + n] * 100 + [999] * 3]
+    orders = [(2, basket) for basket in baskets] + [(1, (n,)) for n in range(40)]
+    shop = make_shop(
+        spark,
+        tmp_path,
+        shop_customer=[(1, None), (2, None)],
+        wine=[(n, None, None, None, None, None) for n in range(1000)],
+        customer_order=[(n, buyer, "2025-01-01", AT) for n, (buyer, _) in enumerate(orders)],
+        order_line=[(n, wine, 1, None, AT) for n, (_, own) in enumerate(orders) for wine in own],
+    )
+    stored = recommendations.publish_suggestions(store, shop, count=2, holdout_days=0)
+    share, companions = 1 / (40 + 81), 103 + recommendations.PRIOR_COMPANIONS
+    assert sorted(tuples(stored.read(recommendations.SUGGESTIONS))) == [
+        (1, 1, 999, pytest.approx(share + 40 * 3 / companions)),
+        (1, 2, 100, pytest.approx(share + 100 / companions)),
+    ]
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_segments_are_tight_and_stable(spark, request, data):
     folder = request.getfixturevalue(data)
@@ -167,6 +189,13 @@ def test_a_grape_suggestion_never_comes_from_the_wine_itself(spark, tmp_path, mo
     assert_same_rows(grapes.suggest_grapes(both), [(1, True, 8), (2, True, 7)])
 
 
+def test_a_wine_without_neighbours_gets_the_commonest_grape_of_all_others(spark, tmp_path):
+    labels = [(1, 5), (2, 6), (3, 9), (4, 9), (4, 8), (5, 8), (6, 9)]
+    wines = [(n, None, None, None, None, None) for n in range(1, 8)]
+    suggested = grapes.suggest_grapes(make_shop(spark, tmp_path, wine=wines, wine_grape=labels))
+    assert_same_rows(suggested.drop("labelled"), enumerate([9, 9, 8, 9, 9, 8, 9], 1))
+
+
 def test_reorder_probabilities_separate_returning_customers(spark, shop, sample_dir, cutoff):
     result = QUERIES["repeat_order_prediction"](spark, sample_dir).toArrow()
     statement = f"""
@@ -197,4 +226,16 @@ def test_reorder_probabilities_without_enough_history(spark, tmp_path):
     )
     long_ago, lately = sorted(tuples(reorders.predict_reorders(shop)))
     assert (long_ago[:3], lately[:3]) == ((0, 1, False), (1, 1, False))
-    assert 0 < long_ago[3] < lately[3] < 1
+    assert long_ago[3] == lately[3] == pytest.approx((0 + 1) / (1 + 2))
+
+
+def test_one_example_of_each_outcome_is_enough_for_a_fit(spark, tmp_path):
+    orders = [(0, "2023-01-01"), (1, "2024-06-20"), (1, "2024-09-20"), (2, "2025-01-01")]
+    shop = make_shop(
+        spark,
+        tmp_path,
+        shop_customer=[(n, None) for n in range(3)],
+        customer_order=[(number, *order, AT) for number, order in enumerate(orders)],
+    )
+    idle, regular = sorted(tuples(reorders.predict_reorders(shop)))
+    assert 0 <= idle[3] < 0.5 < regular[3] <= 1
