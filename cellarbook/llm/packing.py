@@ -28,7 +28,7 @@ from cellarbook.llm.encoding import ENCODE_BYTES, Encoder
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
-    "sequence_id bigint, offset bigint, cost double"
+    "sequence_id bigint, offset bigint, cost bigint"
 )
 
 # What a row weighs besides its text, so that a pool of empty documents is bounded too.
@@ -43,9 +43,9 @@ class PackingRule:
     model_width: int = 2048
     pool_bytes: int = ENCODE_BYTES
 
-    def cost(self, tokens: int | np.ndarray) -> float | np.ndarray:
-        """A layer's ``24 n w^2 + 4 n^2 w`` operations, in units of one token's dense work."""
-        return tokens + tokens * tokens / (6 * self.model_width)
+    def cost(self, tokens: int | np.ndarray) -> int | np.ndarray:
+        """A layer's ``24 n w^2 + 4 n^2 w`` operations in units of ``4 w``, a whole number."""
+        return 6 * self.model_width * tokens + tokens * tokens
 
 
 class Piece(NamedTuple):
