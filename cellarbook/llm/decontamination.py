@@ -82,9 +82,11 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     document they are 0 and null.
     """
     worst = F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"]
-    found = leaks.groupBy("doc_id").agg(F.count("*"), F.max("coverage"), worst)
+    found = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"), F.max("coverage").alias("coverage"), worst.alias("item_id")
+    )
     ids = docs.select(id_column()).dropna().distinct()
-    return ids.join(found.toDF("doc_id", "n_items", "coverage", "item_id"), "doc_id", "left").select(
+    return ids.join(found, "doc_id", "left").select(
         "doc_id",
         F.isnotnull("n_items").alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
@@ -101,7 +103,9 @@ def _telling_seeds(item_seeds: DataFrame, seed_counts: DataFrame, rule: LeakRule
     """
     counted = lookup(item_seeds, seed_counts, "seed", "left").fillna(0, "count")
     in_order = F.array_sort(F.collect_list(F.struct("position", "seed", "count")))
-    per_item = counted.groupBy("item").agg(in_order.alias("seeds"), in_order["count"].alias("counts"))
+    per_item = counted.groupBy("item").agg(
+        in_order.alias("seeds"), in_order["count"].alias("counts")
+    )
 
     def commonest_at(word: Column) -> Column:
         first = F.greatest(word - rule.min_match + 1, F.lit(1))

@@ -65,7 +65,7 @@ class Sharding:
     vocabulary: Broadcast[pd.Index]
 
     def requests(self, docs: DataFrame) -> DataFrame:
-        """Rows of ``_REQUESTS``: the n-grams of some documents in one shard, and how many each has."""
+        """Rows of ``_REQUESTS``: some documents' n-grams in one shard, and how many each has."""
         return map_batches(identified_texts(docs), self._requests, _REQUESTS)
 
     def _requests(self, batches: Batches) -> Batches:
@@ -130,7 +130,7 @@ def train_model(trusted: DataFrame, order: int = 3, shards: int = 16) -> NgramMo
 
 
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """``(doc_id, n_words, perplexity)`` for each id with a word; rows with the same id are pooled."""
+    """``(doc_id, n_words, perplexity)`` for each id with a word, pooling its rows."""
     requests, shards = model.sharding.requests(docs), range(model.sharding.shards)
     partitions = requests.rdd.getNumPartitions()
     sizes = dict(model.counts.select("shard", "n_words").collect())
@@ -186,7 +186,7 @@ def _last_words(grams: np.ndarray, count: int) -> np.ndarray:
 def _adjusted_counts(
     grams: np.ndarray, counts: np.ndarray, order: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted n-grams from ``order`` down to 1. A shorter one counts the distinct words before it."""
+    """Sorted n-grams from ``order`` down to 1. A shorter one counts the words seen before it."""
     yield grams, counts
     for length in range(order - 1, 0, -1):
         grams, counts = np.unique(_last_words(grams, length), return_counts=True)

@@ -121,7 +121,8 @@ def character_grams(texts: pa.Array, longest: int) -> Iterator[np.ndarray]:
 def _tally(longest: int, batches: Batches) -> Batches:
     gathered, waiting = defaultdict(list), 0
     for batch in text_slices(batches):
-        for language, grams in zip(batch["lang"].to_pylist(), character_grams(batch["text"], longest)):
+        languages = batch["lang"].to_pylist()
+        for language, grams in zip(languages, character_grams(batch["text"], longest)):
             gathered[language].append(grams)
             waiting += len(grams)
         if waiting >= TALLY_VALUES:

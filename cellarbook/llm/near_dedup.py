@@ -10,7 +10,7 @@ A bucket may hold a third of the corpus, so its pairs are never listed:
 1. Documents with equal sets are replaced by the first of them.
 2. Each bucket's first document is compared with the others. This connects nearly all true groups.
 3. Where a bucket still holds several components, the members outside its largest one are compared
-   with all others, in tiles. After that, any two documents of a bucket are connected or were compared.
+   with all others, in tiles. Then any two documents of a bucket are connected or were compared.
 """
 
 from __future__ import annotations

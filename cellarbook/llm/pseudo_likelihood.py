@@ -34,8 +34,8 @@ from cellarbook.llm.window_network import Shape, WindowNetwork
 from cellarbook.llm.words import hash_spans, utf8_bytes, word_spans
 from cellarbook.sources.scratch import materialize
 
-# A word outside the vocabulary is known by its *form*, a hash of its first and last byte. This keeps
-# capitals, punctuation and the script. The form is the lowest bits of the word's hash.
+# A word outside the vocabulary is known by its *form*, a hash of its first and last byte. This
+# keeps capitals, punctuation and the script. The form is the lowest bits of the word's hash.
 FORMS = 512
 
 _SCORED_AT_ONCE = 2048
@@ -105,7 +105,7 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
 def score_pseudo_likelihood(
     docs: DataFrame, model: MaskedModel, carry: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """For every row its ``carry`` columns, ``n_words``, ``log_likelihood`` and ``pseudo_perplexity``.
+    """Each row's ``carry`` columns, ``n_words``, ``log_likelihood`` and ``pseudo_perplexity``.
 
     All words of a text are scored, and nothing is shuffled. A null or blank text has likelihood 0
     and no perplexity. Repeated rows each get their row, and no rows give no rows.
@@ -140,7 +140,7 @@ def _improved(model: MaskedModel, share: DataFrame, training: Training, turn: in
 def _train_copy(
     shared: Broadcast[MaskedModel], training: Training, turn: int, batches: Batches
 ) -> Batches:
-    """AdaGrad over the masked words of a partition. Which are masked follows from the text alone."""
+    """AdaGrad over the masked words of a partition. The masks follow from the text alone."""
     model = shared.value
     network = WindowNetwork(model.shape, model.weights.copy())
     squares, examples = np.ones_like(network.weights), 0

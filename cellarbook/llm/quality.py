@@ -22,7 +22,8 @@ class QualityRule:
     """Keep the ``keep_quantile`` of each language that has the lowest perplexity.
 
     The model is fitted on at most ``max_trusted`` trusted documents, chosen by a hash of their id.
-    Raise ``shards`` with it, by about one for every 5,000 documents.
+    Raise ``shards`` with it, by about one for every 5,000 documents. The model knows these
+    documents by heart, so they and their copies get far lower perplexities than any other.
     """
 
     keep_quantile: float = 0.9
@@ -50,7 +51,7 @@ def classify_quality(
     rows = docs.filter(F.isnotnull("doc_id")).select(id_column(), F.col("lang").cast("string"))
     languages = rows.groupBy("doc_id").agg(F.min("lang").alias("lang"))
     ranked = _with_quantile(materialize(languages.join(scores, "doc_id", "left")))
-    return ranked.withColumn("keep", F.coalesce(F.col("quantile") < rule.keep_quantile, F.lit(False)))
+    return ranked.withColumn("keep", (F.col("quantile") < rule.keep_quantile).eqNullSafe(True))
 
 
 def _with_quantile(scored: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ class PieceCounter:
         return state
 
     def _inherit_failure(self, state: int, parent: int, character: str) -> None:
-        """Follow the parent's failure links to the first state that can go on with ``character``."""
+        """Follow the parent's failure links to a state that can go on with ``character``."""
         fallback, popped = self._failure[parent], self._popped[parent]
         while fallback is not None and character not in self._edges[fallback]:
             fallback, popped = self._failure[fallback], popped + self._popped[fallback]
@@ -119,7 +119,7 @@ def count_tokens(
 
 
 def token_budget(counted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Documents and tokens per group of ``by``, with subtotals; ``level`` counts rolled-up columns."""
+    """Documents and tokens per group of ``by``, and subtotals over ``level`` columns."""
     return counted.rollup(*by).agg(
         F.bit_count(F.grouping_id()).alias("level"),
         F.count("*").alias("n_documents"),

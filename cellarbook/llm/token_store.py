@@ -103,7 +103,8 @@ class TokenStore:
             if size == 0:
                 return None
             pilot = _read(file, PILOT, _SIZE.itemsize + buckets_of(key, size)[0] * PILOT.itemsize)
-            slot = _read(file, SLOT, _slots_at(size) + slots_of(key, pilot, size)[0] * SLOT.itemsize)
+            (number,) = slots_of(key, pilot, size)
+            slot = _read(file, SLOT, _slots_at(size) + number * SLOT.itemsize)
         stored, shard, offset, length = slot[0].tolist()
         if stored != fingerprint:
             return None
@@ -123,7 +124,7 @@ class TokenStore:
         return map_batches(by_shard.sortWithinPartitions("shard", "offset"), self._fetch, schema)
 
     def _addressed(self, rows: DataFrame) -> DataFrame:
-        """Add each key's ``fingerprint`` and ``part``, and a keyless row that stands for each part."""
+        """Add each key's ``fingerprint`` and ``part``, and a keyless row for every part."""
         parts, fingerprint = len(self.shard_starts), F.xxhash64("doc_id")
         keyed = rows.withColumns({"fingerprint": fingerprint, "part": F.pmod(fingerprint, parts)})
         every_part = rows.sparkSession.range(parts).toDF("part")

@@ -47,7 +47,7 @@ class Shape:
 
 
 class WindowNetwork:
-    """The layers as views of one vector. The first hidden unit is always 1 and carries the biases."""
+    """The layers as views of one vector. Hidden unit 0 is always 1 and carries the biases."""
 
     def __init__(self, shape: Shape, weights: np.ndarray | None = None) -> None:
         ends = np.cumsum([math.prod(layer) for layer in shape.layers])
@@ -132,5 +132,6 @@ class _Pass:
         at_hidden *= 1 - self._hidden**2
         slope.to_hidden[:] = self._inputs.T @ at_hidden
         cells = self._windows.astype(np.int64)[:, :, None] * width + np.arange(width)
-        np.add.at(slope.embeddings.ravel(), cells.ravel(), (at_hidden @ network.to_hidden.T).ravel())
+        at_inputs = at_hidden @ network.to_hidden.T
+        np.add.at(slope.embeddings.ravel(), cells.ravel(), at_inputs.ravel())
         return slope.weights
