@@ -89,7 +89,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each writes to the checkpoint folder for the next to read."""
+    """Apply the stages to ``documents``. Each writes Parquet for the next one to read."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         path = new_scratch_folder(spark)
