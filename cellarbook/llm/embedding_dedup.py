@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellarbook.llm.arrays import Ragged
+from cellarbook.llm.arrays import Ragged, bounded_slices
 from cellarbook.llm.batches import Batches, id_column, map_batches, map_groups
 from cellarbook.llm.tiles import into_tiles, lowest_reachable
 from cellarbook.operators.graphs import connected_components
@@ -31,6 +31,9 @@ from cellarbook.sources.scratch import materialize
 
 _COSINES_PER_CALL = 1 << 21
 
+# The least angle between two pivots, as a multiple of the widest angle that makes a link.
+_PIVOT_SPACING = 2
+
 
 @dataclass(frozen=True)
 class PivotRule:
@@ -58,7 +61,7 @@ def find_duplicate_vectors(embeddings: DataFrame, rule: PivotRule = PivotRule())
     has a null or non-finite component. Vectors of different length never link. Rows with the same
     id are taken as copies and give one row, rows without an id give none, as does an empty table.
     """
-    vectors = embeddings.filter(F.isnotnull("vec_id")).select(id_column("vec_id"), "embedding", "label")
+    vectors = embeddings.select(id_column("vec_id"), "embedding", "label").dropna(subset="vec_id")
     usable = vectors.filter(
         F.isnotnull("label")
         & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
@@ -98,20 +101,33 @@ def find_duplicate_vectors(embeddings: DataFrame, rule: PivotRule = PivotRule())
 
 def _links(vectors: DataFrame, rule: PivotRule) -> DataFrame:
     """From each tile, its linked vectors with their number of links and lowest id reached."""
-    wanted = math.ceil(rule.pivots_per_root * math.sqrt(vectors.count()))
-    sample = vectors.orderBy(F.xxhash64("first_id")).limit(min(wanted, rule.max_pivots))
-    chosen = sample.select("embedding").toArrow()["embedding"].combine_chunks()
-    pivots = vectors.sparkSession.sparkContext.broadcast(_unit_rows(chosen).astype(np.float32))
-
+    pivots = vectors.sparkSession.sparkContext.broadcast(_choose_pivots(vectors, rule))
     schema = StructType([*vectors.schema, *StructType.fromDDL("nearest array<int>")])
     described = materialize(map_batches(vectors, partial(_describe, pivots, rule), schema))
     postings = described.withColumn("width", F.size("embedding")).withColumn(
         "pivot", F.explode(F.slice("nearest", 1, rule.listed))
     )
-    inverted_list = ["label", "width", "pivot"]
-    tiles = into_tiles(postings, inverted_list, "first_id", F.lit(True), F.lit(1), rule.tile_vectors)
+    list_key = ["label", "width", "pivot"]
+    tiles = into_tiles(postings, list_key, "first_id", F.lit(True), F.lit(1), rule.tile_vectors)
     schema = "first_id bigint, links bigint, root bigint"
-    return map_groups(tiles, [*inverted_list, "tile"], partial(_link, rule), schema)
+    return map_groups(tiles, [*list_key, "tile"], partial(_link, rule), schema)
+
+
+def _choose_pivots(vectors: DataFrame, rule: PivotRule) -> np.ndarray:
+    """A bounded sample of the vectors, without those that lie close to an earlier one.
+
+    A large group of near copies would otherwise get many pivots. Its members would see these in a
+    random order, and so would not meet in any list.
+    """
+    wanted = math.ceil(rule.pivots_per_root * math.sqrt(vectors.count()))
+    sample = vectors.orderBy(F.xxhash64("first_id")).limit(min(wanted, rule.max_pivots))
+    rows = _unit_rows(sample.toArrow()["embedding"].combine_chunks()).astype(np.float32)
+    too_close = math.cos(_PIVOT_SPACING * math.acos(rule.min_cosine))
+    is_apart = np.ones(len(rows), bool)
+    for block in bounded_slices(np.full(len(rows), len(rows)), _COSINES_PER_CALL):
+        is_close = rows[block] @ rows[: block.stop].T > too_close
+        is_apart[block] = ~np.tril(is_close, block.start - 1).any(axis=1)
+    return rows[is_apart]
 
 
 def _unit_rows(embeddings: pa.ListArray) -> np.ndarray:
@@ -125,10 +141,10 @@ def _unit_rows(embeddings: pa.ListArray) -> np.ndarray:
 
 def _describe(pivots: Broadcast[np.ndarray], rule: PivotRule, batches: Batches) -> Batches:
     """Add each vector's nearest pivots, nearest first."""
-    count, step = min(rule.described, len(pivots.value)), _COSINES_PER_CALL // rule.max_pivots + 1
+    count = min(rule.described, len(pivots.value))
     for batch in batches:
-        for start in range(0, len(batch), step):
-            part = batch[start : start + step]
+        for block in bounded_slices(np.full(len(batch), len(pivots.value)), _COSINES_PER_CALL):
+            part = batch[block]
             rows = _unit_rows(part["embedding"]).astype(np.float32)
             width = min(rows.shape[1], pivots.value.shape[1])
             distances = -rows[:, :width] @ pivots.value[:, :width].T
@@ -162,7 +178,8 @@ def _link(rule: PivotRule, tile: pa.Table) -> pa.Table:
     )
 
     has_left, has_right = is_candidate.any(axis=1), is_candidate.any(axis=0)
-    left, right, is_candidate = left[has_left], right[has_right], is_candidate[has_left][:, has_right]
+    left, right = left[has_left], right[has_right]
+    is_candidate = is_candidate[has_left][:, has_right]
     rows = _unit_rows(tile["embedding"].combine_chunks())
     is_link = is_candidate & (rows[left] @ rows[right].T >= rule.min_cosine)
 
