@@ -72,7 +72,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     lines. Other columns pass through; any that are named like the two counts are replaced.
     """
     others = [name for name in docs.columns if name.lower() not in ("n_lines", "n_dropped")]
-    rows = docs.select("doc_id", F.struct("*").alias("row"), text_column())
+    carried = F.struct(*[f"`{name}`" for name in others if name != "text"])
+    rows = docs.select("doc_id", carried.alias("row"), text_column())
     # The bitmaps are far smaller than the texts; hashing them spares sorting the texts.
     marked = rows.join(bitmaps.hint("shuffle_hash"), "doc_id", "left").select(
         "row",
