@@ -57,7 +57,8 @@ from cellarbook.sources.scratch import materialize, succession
 
 logger = logging.getLogger(__name__)
 
-MIN_SLICES = 4
+# Even a small feed is cut into this many slices. More would only add corrections.
+MIN_SLICES = 3
 
 _CELL = ["wine_id", *GROUP]
 _PLACE = "struct<present: boolean, vintage: int, pdo_id: bigint>"
@@ -230,6 +231,7 @@ def _presumed_cells(feed: DataFrame, renumbered: bool) -> DataFrame:
         named.dropna(how="all", subset=["wine_id", "vintage"])
         .groupBy(SLICE, "split", *_CELL)
         .agg(F.max_by("new_place", "turn").alias("new_place"))
+        .selectExpr("*", "null as place", "null as min_size", "null as max_size")
     )
 
 
@@ -250,7 +252,8 @@ def _settle(
         if min(due) == slicing.limit - 1 or not (keep or slicing.has_pieces):
             break
         started = _with_start(cells, start, slicing, is_undone)
-        due = _stale_slices(started)
+        started = materialize(started.filter(F.col(SLICE) > min(due)))
+        due = {row[0] for row in started.filter("is_stale").select(SLICE).distinct().collect()}
     return judged.withColumn("written", F.col("written") & ~is_undone), cells.filter(~is_undone)
 
 
@@ -262,8 +265,7 @@ def _sweep(feed: DataFrame, cells: DataFrame, due: set[int], keep: bool) -> Data
     """Run the slices that are due, dealt out in turn to as many tasks as a shuffle has."""
     spark = feed.sparkSession
     tasks = min(max(due) - min(due) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    found = cells.selectExpr(SLICE, "split", *_CELL, "start_place as place", "start_size as size")
-    rows = feed.unionByName(found, allowMissingColumns=True).filter(_among(due))
+    rows = feed.unionByName(cells.drop("is_stale"), allowMissingColumns=True).filter(_among(due))
     blanks = [f"cast(null as {kind}) as {name}" for name, kind in _REPORTED.items()]
     rows = rows.selectExpr("*", *blanks)
 
@@ -281,7 +283,8 @@ def _sweep(feed: DataFrame, cells: DataFrame, due: set[int], keep: bool) -> Data
 def _with_start(
     cells: DataFrame, start: DataFrame, slicing: _Slicing, is_undone: Column
 ) -> DataFrame:
-    """Add the state in which the slices before leave each cell: ``start_place``, ``start_size``.
+    """The ``place`` or ``size`` in which earlier slices leave each cell, and whether the slice's
+    last run ``is_stale`` in that its verdicts do not hold for this start.
 
     A piece of an undone transaction is seen only by later pieces of the same transaction. The
     windows get at most one row per slice, however hot the cell.
@@ -295,13 +298,14 @@ def _with_start(
     for is_seen, window in views:
         place = F.coalesce(F.last(F.when(is_seen, F.col("new_place")), True).over(window), place)
         size += F.zeroifnull(F.sum(F.when(is_seen, F.col("gain"))).over(window))
-    return rows.withColumns({"start_place": place, "start_size": size})
-
-
-def _stale_slices(cells: DataFrame) -> set[int]:
-    """The slices that ran from a start for which their verdicts do not hold."""
-    stale = cells.filter("start_place != place or start_size < min_size or start_size > max_size")
-    return {row[0] for row in stale.select(SLICE).distinct().collect()}
+    return rows.withColumns({"start_place": place, "start_size": size}).selectExpr(
+        SLICE,
+        "split",
+        *_CELL,
+        "start_place as place",
+        "start_size as size",
+        "start_place != place or start_size < min_size or start_size > max_size as is_stale",
+    )
 
 
 def _undone_pieces(judged: DataFrame, keep: bool) -> Column:
