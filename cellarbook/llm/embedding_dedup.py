@@ -71,14 +71,11 @@ def find_duplicate_vectors(embeddings: DataFrame, rule: PivotRule = PivotRule())
     hashed = usable.withColumns(
         {name: F.xxhash64(F.lit(name), "label", "embedding") for name in content}
     )
-    distinct = materialize(
-        hashed.groupBy(*content).agg(
-            F.min("vec_id").alias("first_id"),
-            F.count_distinct("vec_id").alias("copies"),
-            F.first("label").alias("label"),
-            F.first("embedding").alias("embedding"),
-        )
+    # Counting distinct ids takes two shuffles, so it is done apart from the vectors.
+    copies = hashed.groupBy(*content).agg(
+        F.min("vec_id").alias("first_id"), F.count_distinct("vec_id").alias("copies")
     )
+    distinct = materialize(hashed.drop("vec_id").dropDuplicates(content).join(copies, content))
     found = materialize(_links(distinct.drop(*content), rule))
     degrees = found.groupBy("first_id").agg(F.sum("links").alias("links"))
     edges = found.filter("first_id != root").selectExpr("first_id as a", "root as b").distinct()

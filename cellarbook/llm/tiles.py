@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.operators.joins import lookup
+from cellarbook.operators.joins import broadcast_if_small, lookup
 
 
 def into_tiles(
@@ -22,7 +22,7 @@ def into_tiles(
     """Repeat each member for its tiles, adding ``tile``, ``is_left`` and ``is_right``.
 
     In a tile the left rows are to meet the right rows, and each side weighs about ``side`` at most.
-    A group that is lighter than that is one tile and holds each member once.
+    A lighter group is one tile and holds each member once. Every group must have a probe.
     """
     grids = members.groupBy(*group).agg(
         F.ceil(F.sum(F.when(probe, weight)) / side).alias("grid_rows"),
@@ -35,7 +35,8 @@ def into_tiles(
     down = F.sequence(column, rows * columns - 1, columns)
     tiles = F.when(probe, F.array_union(across, down)).otherwise(down)
     return (
-        lookup(members, grids.filter(rows > 0), group)
+        lookup(members, broadcast_if_small(grids.filter(columns > 1)), group, "left")
+        .fillna(1, ["grid_rows", "grid_columns"])
         .withColumn("tile", F.explode(tiles))
         .withColumn("is_left", probe & F.col("tile").between(row_start, row_start + columns - 1))
         .withColumn("is_right", F.col("tile") % columns == column)
