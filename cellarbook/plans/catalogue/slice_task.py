@@ -7,7 +7,7 @@ alters.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import attrgetter
@@ -80,7 +80,7 @@ class _Shelves:
         self._found = {row[0]: row[2:] if row[1] else None for row in wines}
         self._found_sizes = {row[:2]: row[2] for row in sizes}
         self._groups, self._written = dict(self._found), set()
-        self._gains: Counter[Group] = Counter()
+        self._gains: dict[Group, int] = defaultdict(int)
         self._min_sizes: dict[Group, int] = {}
         self._max_sizes: dict[Group, int] = {}
 
@@ -96,7 +96,7 @@ class _Shelves:
             if verdict == NO_MATCH:
                 continue
             stands = stands and verdict == APPLIED
-            if change.op == UPDATE:
+            if change.op == UPDATE and change.old_wine_id != change.wine_id:
                 undo.append((change.old_wine_id, self._put(change.old_wine_id, None)))
             displaced = self._put(change.wine_id, (change.vintage, change.pdo_id))
             undo.append((change.wine_id, displaced))
