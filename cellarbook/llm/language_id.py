@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.llm.arrays import mix
@@ -34,6 +34,9 @@ UNDETERMINED = "und"
 # Every task holds all profiles, so a label column with more values than this is refused.
 MAX_LANGUAGES = 256
 
+# A language's n-grams are ranked in this many parts first, so that no task has to rank them all.
+_HEATS = 16
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -77,9 +80,7 @@ def learn_profiles(labelled: DataFrame, size: int = 800, longest_gram: int = 4)
     schema = "lang string, gram bigint, count bigint"
     tallies = map_batches(rows, partial(_tally, longest_gram), schema)
     counts = tallies.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    # Up to a size of 1,000, Spark cuts each task's rows to the top before a language meets.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    ranked = counts.select("lang", "gram", rank.alias("rank")).filter(F.col("rank") <= size)
+    ranked = _commonest(_commonest(counts, size, "lang", F.col("gram") % _HEATS), size, "lang")
     top = ranked.orderBy("rank").limit(MAX_LANGUAGES * size + 1).toArrow()
 
     languages, column = np.unique(top["lang"].to_numpy(), return_inverse=True)
@@ -118,6 +119,11 @@ def character_grams(texts: pa.Array, longest: int) -> Iterator[np.ndarray]:
         yield np.concatenate(orders)
 
 
+def _commonest(counts: DataFrame, size: int, *group: Column | str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("count"), "gram"))
+    return counts.withColumn("rank", rank).filter(F.col("rank") <= size)
+
+
 def _tally(longest: int, batches: Batches) -> Batches:
     gathered, waiting = defaultdict(list), 0
     for batch in text_slices(batches):
