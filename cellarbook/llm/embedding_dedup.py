@@ -7,6 +7,10 @@ order, so candidates are the vectors that meet in a list and share enough pivots
 
 Equal vectors are indexed once, with a weight. Long lists are cut into tiles, and a pair is counted
 only in the lowest list that it shares, so tasks return counts and spanning links, never pairs.
+
+The vectors within half the linking angle of a pivot are its *core*. By the triangle inequality they
+all link with each other, so they are counted instead of compared, and a large tight group of near
+copies costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -34,6 +38,13 @@ _COSINES_PER_CALL = 1 << 21
 # The least angle between two pivots, as a multiple of the widest angle that makes a link.
 _PIVOT_SPACING = 2
 
+# A core ends this much short of its bound, in cosine, so that rounding cannot make a false link.
+_CORE_MARGIN = 1e-9
+_NO_CORE = -1
+
+_LIST = ["label", "width", "pivot"]
+_CORE = ["label", "width", "core"]
+
 
 @dataclass(frozen=True)
 class PivotRule:
@@ -97,24 +108,41 @@ def find_duplicate_vectors(embeddings: DataFrame, rule: PivotRule = PivotRule())
 
 
 def _links(vectors: DataFrame, rule: PivotRule) -> DataFrame:
-    """From each tile, its linked vectors with their number of links and lowest id reached."""
+    """From each core and each tile, its vectors' number of links there and lowest id reached."""
     pivots = vectors.sparkSession.sparkContext.broadcast(_choose_pivots(vectors, rule))
-    schema = StructType([*vectors.schema, *StructType.fromDDL("nearest array<int>")])
+    schema = StructType([*vectors.schema, *StructType.fromDDL("nearest array<int>, core int")])
     described = materialize(map_batches(vectors, partial(_describe, pivots, rule), schema))
-    postings = described.withColumn("width", F.size("embedding")).withColumn(
-        "pivot", F.explode(F.slice("nearest", 1, rule.listed))
+    described = described.withColumn("width", F.size("embedding"))
+    return _links_in_cores(described).union(_links_in_lists(described, rule))
+
+
+def _links_in_cores(described: DataFrame) -> DataFrame:
+    members = described.filter(F.col("core") != _NO_CORE)
+    cores = members.groupBy(*_CORE).agg(
+        F.sum("copies").alias("size"), F.min("first_id").alias("root")
     )
-    list_key = ["label", "width", "pivot"]
-    tiles = into_tiles(postings, list_key, "first_id", F.lit(True), F.lit(1), rule.tile_vectors)
+    return lookup(members, cores, _CORE).selectExpr("first_id", "size - copies as links", "root")
+
+
+def _links_in_lists(described: DataFrame, rule: PivotRule) -> DataFrame:
+    """The links that leave a core or have none. A list's largest core only waits to be probed."""
+    postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, rule.listed)))
+    cores = postings.filter(F.col("core") != _NO_CORE).groupBy(*_LIST, "core").count()
+    largest = F.max(F.struct("count", "core"))["core"].alias("largest_core")
+    crowded = cores.filter(F.col("count") > rule.tile_vectors).groupBy(*_LIST).agg(largest)
+    postings = lookup(postings, broadcast_if_small(crowded), _LIST, "left")
+    postings = postings.withColumn("is_probe", ~F.col("core").eqNullSafe(F.col("largest_core")))
+    tiles = into_tiles(postings, _LIST, "first_id", F.col("is_probe"), F.lit(1), rule.tile_vectors)
     schema = "first_id bigint, links bigint, root bigint"
-    return map_groups(tiles, [*list_key, "tile"], partial(_link, rule), schema)
+    return map_groups(tiles.drop("largest_core"), [*_LIST, "tile"], partial(_link, rule), schema)
 
 
 def _choose_pivots(vectors: DataFrame, rule: PivotRule) -> np.ndarray:
     """A bounded sample of the vectors, without those that lie close to an earlier one.
 
     A large group of near copies would otherwise get many pivots. Its members would see these in a
-    random order, and so would not meet in any list.
+    random order, and so would not meet in any list. Each pivot then moves to the mean of the
+    sampled vectors that it links with, where its core takes in the most of such a group.
     """
     wanted = math.ceil(rule.pivots_per_root * math.sqrt(vectors.count()))
     sample = vectors.orderBy(F.xxhash64("first_id")).limit(min(wanted, rule.max_pivots))
@@ -124,7 +152,10 @@ def _choose_pivots(vectors: DataFrame, rule: PivotRule) -> np.ndarray:
     for block in bounded_slices(np.full(len(rows), len(rows)), _COSINES_PER_CALL):
         is_close = rows[block] @ rows[: block.stop].T > too_close
         is_apart[block] = ~np.tril(is_close, block.start - 1).any(axis=1)
-    return rows[is_apart]
+    pivots = rows[is_apart]
+    for block in bounded_slices(np.full(len(pivots), len(rows)), _COSINES_PER_CALL):
+        pivots[block] += (pivots[block] @ rows.T >= rule.min_cosine) @ rows
+    return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
 
 
 def _unit_rows(embeddings: pa.ListArray) -> np.ndarray:
@@ -137,19 +168,25 @@ def _unit_rows(embeddings: pa.ListArray) -> np.ndarray:
 
 
 def _describe(pivots: Broadcast[np.ndarray], rule: PivotRule, batches: Batches) -> Batches:
-    """Add each vector's nearest pivots, nearest first."""
+    """Add each vector's nearest pivots, nearest first, and the core that it lies in."""
     count = min(rule.described, len(pivots.value))
+    core_cosine = math.cos(math.acos(rule.min_cosine) / 2) + _CORE_MARGIN
     for batch in batches:
         for block in bounded_slices(np.full(len(batch), len(pivots.value)), _COSINES_PER_CALL):
             part = batch[block]
-            rows = _unit_rows(part["embedding"]).astype(np.float32)
+            rows = _unit_rows(part["embedding"])
             width = min(rows.shape[1], pivots.value.shape[1])
-            distances = -rows[:, :width] @ pivots.value[:, :width].T
+            distances = -rows[:, :width].astype(np.float32) @ pivots.value[:, :width].T
             nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
             order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
             ordered = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
             lists = Ragged.of_lengths(ordered.ravel(), np.full(len(part), count))
-            yield part.append_column("nearest", lists.to_arrow())
+
+            centres = pivots.value[ordered[:, 0]].astype(float)
+            products = (rows[:, :width] * centres[:, :width]).sum(axis=1)
+            in_core = products >= core_cosine * np.linalg.norm(centres, axis=1)
+            cores = pa.array(np.where(in_core, ordered[:, 0], _NO_CORE), pa.int32())
+            yield part.append_column("nearest", lists.to_arrow()).append_column("core", cores)
 
 
 def _shared_counts(nearest: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -163,13 +200,16 @@ def _shared_counts(nearest: np.ndarray, left: np.ndarray, right: np.ndarray) ->
 
 def _link(rule: PivotRule, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by("first_id")
-    ids, copies = tile["first_id"].to_numpy(), tile["copies"].to_numpy()
+    ids, copies, cores, is_probe = (
+        tile[name].to_numpy() for name in ("first_id", "copies", "core", "is_probe")
+    )
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
     nearest = Ragged.from_arrow(tile["nearest"].combine_chunks()).values.reshape(len(tile), -1)
     listed = nearest[:, : rule.listed]
     lower_lists = np.where(listed < tile["pivot"][0].as_py(), listed, -1)
     is_candidate = (
-        (ids[left, None] < ids[right])
+        ((ids[left, None] < ids[right]) | ~is_probe[right])
+        & ((cores[left, None] != cores[right]) | (cores[right] == _NO_CORE))
         & (_shared_counts(nearest, left, right) >= min(rule.min_shared, nearest.shape[1]))
         & (_shared_counts(lower_lists, left, right) == 0)
     )

@@ -10,7 +10,10 @@ A bucket may hold a third of the corpus, so its pairs are never listed:
 1. Documents with equal sets are replaced by the first of them.
 2. Each bucket's first document is compared with the others. This connects nearly all true groups.
 3. Where a bucket still holds several components, the members outside its largest one are compared
-   with all others, in tiles. Then any two documents of a bucket are connected or were compared.
+   with all others, in tiles. Where these are many, a count of the shingles that no other member has
+   first rules out those that cannot link.
+
+Then any two documents of a bucket are connected, were compared, or are known to be too unlike.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.llm.arrays import Ragged, bounded_slices, mix, run_starts, salts
@@ -74,8 +77,9 @@ def find_near_duplicates(docs: DataFrame, rule: SimilarityRule = SimilarityRule(
     candidates = broadcast_if_small(members.select("doc_id").distinct())
     texts = materialize(texts.join(candidates, "doc_id", "left_semi"))
 
-    by_pivot = _components(_around_pivots(members), texts, rule)
-    by_rest = _components(_unsettled(members, by_pivot), texts, rule)
+    by_pivot = _components(materialize(_around_pivots(members)), texts, rule)
+    unsettled = materialize(_unsettled(members, by_pivot))
+    by_rest = _components(_thinned(unsettled, texts, rule), texts, rule)
 
     labelled = lookup(sketches.drop("buckets"), firsts, _SET, "left")
     return (
@@ -178,12 +182,67 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
+def _thinned(families: DataFrame, texts: DataFrame, rule: SimilarityRule) -> DataFrame:
+    """The same possible links with fewer probes, in families whose probes overflow one tile.
+
+    Pages of one template share buckets without being near copies, and would all be probes. But a
+    document's *own* shingles, which no other has, add to every union and to no intersection. A link
+    thus needs ``(100 - percent) * intersection >= percent * (own_a + own_b)``. A document that
+    exceeds this allowance alone links with nothing, and one end of every link is *plain*: it uses
+    at most half of its allowance. So the plain ones become the probes wherever they weigh less.
+    """
+    probes = families.groupBy("family").agg(_weight_of("is_probe").alias("weight"))
+    crowded = probes.filter(F.col("weight") > rule.tile_shingles).select("family")
+    if crowded.isEmpty():
+        return families
+    crowds = lookup(families, crowded, "family", "left_semi")
+    ids = broadcast_if_small(crowds.select("doc_id").distinct())
+    own = _own_shingles(texts.join(ids, "doc_id", "left_semi"), rule)
+
+    used = rule.percent * F.zeroifnull("own")
+    allowance = (100 - rule.percent) * (F.col("n_shingles") - F.zeroifnull("own"))
+    linkable = lookup(crowds, own, "doc_id", "left").filter(used <= allowance)
+    linkable = materialize(linkable.withColumn("is_plain", 2 * used <= allowance))
+    weights = linkable.groupBy("family").agg(
+        _weight_of("is_plain").alias("plain"), _weight_of("is_probe").alias("probes")
+    )
+    thinned = (
+        lookup(linkable, weights.filter("plain > 0 and probes > 0"), "family")
+        .withColumn("is_probe", F.expr("if(plain < probes, is_plain, is_probe)"))
+        .select(families.columns)
+    )
+    return materialize(lookup(families, crowded, "family", "left_anti").unionByName(thinned))
+
+
+def _own_shingles(texts: DataFrame, rule: SimilarityRule) -> DataFrame:
+    """``(doc_id, own)``: how many shingles a document has that none of the others has, if any."""
+
+    def listed(batch: pa.Array) -> list[pa.Array]:
+        return [shingle_sets(batch, rule.shingle_words).to_arrow()]
+
+    return (
+        annotate(texts, listed, "shingles array<bigint>", ["doc_id"])
+        .select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"))
+        .filter("doc_id = last_id")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+
+
+def _weight() -> Column:
+    return F.col("n_shingles") + _DOCUMENT_WEIGHT
+
+
+def _weight_of(flag: str) -> Column:
+    return F.sum(F.when(F.col(flag), _weight()).otherwise(0))
+
+
 def _components(families: DataFrame, texts: DataFrame, rule: SimilarityRule) -> DataFrame:
     """Compare the probes of each family with its members, and connect the labels that link."""
-    weight = F.col("n_shingles") + _DOCUMENT_WEIGHT
-    tiles = into_tiles(
-        materialize(families), ["family"], "doc_id", F.col("is_probe"), weight, rule.tile_shingles
-    )
+    is_probe = F.col("is_probe")
+    tiles = into_tiles(families, ["family"], "doc_id", is_probe, _weight(), rule.tile_shingles)
     with_texts = lookup(tiles, texts, "doc_id")
     links = map_groups(with_texts, ["family", "tile"], partial(_link, rule), "a bigint, b bigint")
     return connected_components(links.distinct())

@@ -22,7 +22,7 @@ def into_tiles(
     """Repeat each member for its tiles, adding ``tile``, ``is_left`` and ``is_right``.
 
     In a tile the left rows are to meet the right rows, and each side weighs about ``side`` at most.
-    A lighter group is one tile and holds each member once. Every group must have a probe.
+    A lighter group is one tile. It holds each member once, as does a group without a probe.
     """
     grids = members.groupBy(*group).agg(
         F.ceil(F.sum(F.when(probe, weight)) / side).alias("grid_rows"),

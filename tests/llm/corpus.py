@@ -53,6 +53,19 @@ def documents(spark, rows, partitions: int = 3) -> DataFrame:
     return with_clashing_columns(spark.createDataFrame(table).repartition(partitions))
 
 
+def note_tiled_rows(monkeypatch, module) -> list[int]:
+    """From now on, how many rows each call of ``into_tiles`` in an operator's module gives."""
+    counts, into_tiles = [], module.into_tiles
+
+    def noting(*arguments):
+        tiles = into_tiles(*arguments)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(module, "into_tiles", noting)
+    return counts
+
+
 def lowest_linked(ids, is_linked) -> dict[int, int]:
     """By brute force, the lowest id that links lead to from each id."""
     labels = {n: n for n in ids}

@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cellarbook.llm import queries
+from cellarbook.llm import embedding_dedup, queries
 from cellarbook.llm.embedding_dedup import PivotRule, find_duplicate_vectors
-from tests.llm.corpus import lowest_linked, with_clashing_columns
+from tests.llm.corpus import lowest_linked, note_tiled_rows, with_clashing_columns
 from tests.support import assert_same_rows, read_table, tuples
 
 ROW = pa.struct({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
@@ -62,6 +62,19 @@ def test_a_hot_group_copies_a_chain_and_odd_vectors(spark):
     assert_same_rows(found, by_brute_force(rows) + [(row[0], 0, row[0], True) for row in odd])
 
 
+def test_a_large_tight_group_is_counted_without_comparing_its_members(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    hot, second, *others = unit_vectors(random, 32)
+    crowd = [turned(random, hot, 0.997) for _ in range(1500)]
+    fringe = [turned(random, hot, random.uniform(0.981, 0.996)) for _ in range(20)]
+    vectors = [*fringe[:10], *crowd, *fringe[10:], *crowd[:5], *others]
+    vectors += [turned(random, second, 0.999) for _ in range(30)]
+    rows = [(n, vector.tolist(), int(n % 5 == 0)) for n, vector in enumerate(vectors)]
+    rule, tiled = PivotRule(tile_vectors=80), note_tiled_rows(monkeypatch, embedding_dedup)
+    assert_same_rows(find_duplicate_vectors(embeddings(spark, rows), rule), by_brute_force(rows))
+    assert sum(tiled) <= 2 * rule.listed * len(rows)
+
+
 @pytest.mark.parametrize("width", [64, 384])
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark, width):
     random = np.random.default_rng(2)
