@@ -4,6 +4,10 @@ Each word in turn is hidden and predicted from both sides by a ``WindowNetwork``
 score is the sum of the log-probabilities. The vocabulary is counted over all documents, and the
 network is trained on all of them: every partition improves its own copy on a share of its
 documents, the copies are averaged in a tree, and the next share starts from the average.
+
+The network predicts the commonest words themselves, and of any other word its form. Which word of
+that form it is follows from the *lexicon*, the counts of all words. It grows with the corpus, so it
+stays a table and is joined to the rare words of each document.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ from cellarbook.llm.batches import (
 )
 from cellarbook.llm.window_network import Shape, WindowNetwork
 from cellarbook.llm.words import hash_spans, utf8_bytes, word_spans
+from cellarbook.operators.joins import lookup
 from cellarbook.sources.scratch import materialize
 
 # A word outside the vocabulary is known by its *form*, a hash of its first and last byte. This
@@ -39,6 +44,7 @@ from cellarbook.sources.scratch import materialize
 FORMS = 512
 
 _SCORED_AT_ONCE = 2048
+_PREDICTED = "n_words bigint, log_likelihood double, _rare array<bigint>"
 _COPIES = "copy int, examples bigint, weights array<float>"
 _COPIES_PER_MERGE = 16
 
@@ -60,17 +66,21 @@ class MaskedModel:
     """Ids are the edge of the text, then the forms, then the words of ``vocabulary``.
 
     ``spelling`` gives by id the log-probability of the actual word: 0 within the vocabulary, and
-    for a form an even share among the corpus's other words of that form and one unseen word.
+    for a form that of a word which the corpus has once or never. The ``lexicon`` holds ``(word,
+    count)`` of all other words, each of which is ``count`` times as likely. Tasks do not get it.
     """
 
     shape: Shape
     weights: np.ndarray
     vocabulary: pd.Index
     spelling: np.ndarray
+    lexicon: DataFrame | None = None
 
     def examples(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         """The ids of each text, and for each of them the ids around it."""
-        words = _formed_words(texts)
+        return self.examples_of(_formed_words(texts))
+
+    def examples_of(self, words: Ragged) -> tuple[Ragged, np.ndarray]:
         ranks = self.vocabulary.get_indexer(words.values)
         forms = (words.values & (FORMS - 1)).view(np.int64)
         ids = words.with_values((1 + np.where(ranks < 0, forms, FORMS + ranks)).astype(np.int32))
@@ -83,15 +93,14 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     counts = materialize(count_words(texts, _formed_words))
     words, word_counts = most_frequent(counts, shape.ids - FORMS - 1)
     form = F.col("word").bitwiseAND(FORMS - 1).alias("form")
-    per_form = counts.groupBy(form).agg(F.sum("count"), F.count("*")).toArrow()
-    forms, uses, kinds = (column.to_numpy() for column in per_form.columns)
+    per_form = counts.groupBy(form).agg(F.sum("count")).toArrow()
+    forms, uses = (column.to_numpy() for column in per_form.columns)
     known_forms = (words & (FORMS - 1)).view(np.int64)
 
     id_counts, spelling = np.zeros(shape.ids), np.zeros(shape.ids)
     other_uses = np.bincount(forms, uses, FORMS) - np.bincount(known_forms, word_counts, FORMS)
-    other_kinds = np.bincount(forms, kinds, FORMS) - np.bincount(known_forms, minlength=FORMS)
     id_counts[1 : 1 + FORMS + len(words)] = np.concatenate([other_uses, word_counts])
-    spelling[1 : 1 + FORMS] = -np.log1p(other_kinds)
+    spelling[1 : 1 + FORMS] = -np.log1p(other_uses)
     weights = WindowNetwork.initial(shape, id_counts).weights
     model = MaskedModel(shape, weights, pd.Index(words), spelling)
 
@@ -99,7 +108,7 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     for turn in range(training.epochs * training.shares):
         share = seeded.filter(F.pmod("seed", training.shares) == turn % training.shares)
         model = _improved(model, share, training, turn)
-    return model
+    return replace(model, lexicon=counts.filter(F.col("count") > 1))
 
 
 def score_pseudo_likelihood(
@@ -107,11 +116,19 @@ def score_pseudo_likelihood(
 ) -> DataFrame:
     """Each row's ``carry`` columns, ``n_words``, ``log_likelihood`` and ``pseudo_perplexity``.
 
-    All words of a text are scored, and nothing is shuffled. A null or blank text has likelihood 0
-    and no perplexity. Repeated rows each get their row, and no rows give no rows.
+    All words of a text are scored. Only the hashes of the rare ones are shuffled, and none of these
+    is a hot key in the model's own corpus. A null or blank text has likelihood 0 and no perplexity.
+    Repeated rows each get their row, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = annotate(docs, partial(_score, shared), "n_words bigint, log_likelihood double", carry)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, lexicon=None))
+    predicted = annotate(docs, partial(_score, shared), _PREDICTED, carry)
+    # The numbers are written with the rows, so they stay the same if an executor is lost.
+    predicted = materialize(predicted.withColumn("_row", F.monotonically_increasing_id()))
+    rare = predicted.select("_row", F.explode("_rare").alias("word"))
+    known = lookup(rare, model.lexicon.hint("shuffle_hash"), "word")
+    gains = known.groupBy("_row").agg(F.sum(F.log("count")).alias("_gain"))
+    likelihood = (F.col("log_likelihood") + F.zeroifnull("_gain")).alias("log_likelihood")
+    scored = predicted.join(gains, "_row", "left").select(*carry, "n_words", likelihood)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
 
 
@@ -173,11 +190,12 @@ def _copy_row(copy: int, examples: int, weights: np.ndarray) -> pa.Table:
 
 
 def _score(shared: Broadcast[MaskedModel], texts: pa.Array) -> list[pa.Array]:
-    model = shared.value
+    model, words = shared.value, _formed_words(texts)
     network = WindowNetwork(model.shape, model.weights)
-    ids, windows = model.examples(texts)
+    ids, windows = model.examples_of(words)
     values = model.spelling[ids.values]
     for start in range(0, len(values), _SCORED_AT_ONCE):
         rows = slice(start, start + _SCORED_AT_ONCE)
         values[rows] += network.log_probabilities(windows[rows], ids.values[rows])
-    return [pa.array(ids.lengths), pa.array(ids.with_values(values).sums())]
+    rare = words.where(ids.values <= FORMS)
+    return [pa.array(ids.lengths), pa.array(ids.with_values(values).sums()), rare.to_arrow()]

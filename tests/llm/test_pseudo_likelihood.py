@@ -77,6 +77,20 @@ def test_both_neighbours_are_learned_and_odd_rows_are_scored_word_by_word(spark,
         assert doc_id != 50 or perplexity < 1.5
 
 
+def test_a_word_beyond_the_vocabulary_is_as_likely_as_the_corpus_has_it(spark):
+    # The network has room for 63 words. The rare ones all have one form, so it sees no difference.
+    common = " ".join(f"word{n}" for n in range(63))
+    uses = {"a9z": 9, "a3z": 3, "a1z": 1, "a0z": 0}
+    corpus = [common] * 10 + [word for word, count in uses.items() for _ in range(count)]
+    training = Training(Shape(classes=24, class_size=24), shares=1)
+    model = train_masked_model(documents(spark, enumerate(corpus)), training)
+    asked = documents(spark, [(count, f"word1 {word} {word}") for word, count in uses.items()])
+    found = dict(tuples(score_pseudo_likelihood(asked, model).select("doc_id", "log_likelihood")))
+    odds = {count: np.exp((value - found[0]) / 2) for count, value in found.items()}
+    assert odds == pytest.approx({9: 9, 3: 3, 1: 1, 0: 1}, rel=1e-4)
+    assert np.exp(model.spelling.min()) * sum(odds.values()) == pytest.approx(1, rel=1e-4)
+
+
 def test_an_empty_corpus_gives_a_model_that_still_scores(spark):
     nothing = documents(spark, [])
     model = train_masked_model(nothing)
