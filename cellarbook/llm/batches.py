@@ -42,7 +42,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a task that needs this library on the executors."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: task(batches), schema)
+    return rows.mapInArrow(_on_one_heap(task), schema)
 
 
 def map_groups(
@@ -50,7 +50,20 @@ def map_groups(
 ) -> DataFrame:
     """``applyInArrow`` for such a task. The caller must have bounded the size of the groups."""
     ship_library(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: task(group), schema)
+    return rows.groupBy(*keys).applyInArrow(_on_one_heap(task), schema)
+
+
+def _on_one_heap(task: Callable) -> Callable:
+    """Make Arrow allocate where numpy does, so that each can reuse what the other has freed.
+
+    A worker lives through many stages, and Arrow's own pool would hold on to its peak in all.
+    """
+
+    def run(rows):
+        pa.set_memory_pool(pa.system_memory_pool())
+        return task(rows)
+
+    return run
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Batches:

@@ -24,6 +24,7 @@ ENCODE_BYTES = 4 << 20
 CACHE_BYTES = 48 << 20
 
 _WORDS_PER_CALL = 4096
+_CACHE = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
 
 # Made-up text with the kinds of word boundary at which tokenizers differ.
 _BOUNDARY_PROBE = "It's one of the  most\n used , in a 12 34 \t (Ünï é ́x) ΟΣ 中 文 'll . "
@@ -52,11 +53,14 @@ class Encoder:
         """The ids of each whole text, then ``end_id``. Special tokens in a text are plain text."""
         ids = _cached_tokenizer(self.definition.value).encode(texts)
         ended = np.insert(ids.values, ids.offsets[1:], self.end_id)
+        pa.default_memory_pool().release_unused()
         return Ragged.of_lengths(ended, ids.lengths + 1)
 
 
 @lru_cache(maxsize=1)
 def _cached_tokenizer(definition: str) -> CachingTokenizer:
+    # A task has one core. Otherwise every worker starts a thread, with a heap, for each core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return CachingTokenizer(Tokenizer.from_str(definition))
 
 
@@ -72,8 +76,7 @@ class CachingTokenizer:
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = True
         self._tokenizer, self._cache_bytes = tokenizer, cache_bytes
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._parts: list[pa.RecordBatch] = []
         probe = pa.array([_BOUNDARY_PROBE])
         self.by_words = np.array_equal(self._by_words(probe).values, self._whole(probe).values)
 
@@ -92,26 +95,24 @@ class CachingTokenizer:
     def _by_words(self, texts: pa.Array) -> Ragged:
         words, first_words = _cut_before_spaces(utf8_bytes(texts))
         coded = words.dictionary_encode()
-        entries = self._entries(coded.dictionary)
-        ids = Ragged.from_arrow(self._ids.take(entries).take(coded.indices))
-        # The words met first are the frequent ones, so a full cache gives up its later half.
-        while self._words.nbytes + self._ids.nbytes > self._cache_bytes:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+        ids = Ragged.from_arrow(self._ids_of(coded.dictionary).take(coded.indices))
         return Ragged(ids.values, ids.offsets[first_words])
 
-    def _entries(self, distinct: pa.Array) -> np.ndarray:
-        """The place of each word in the cache, after adding those that it lacks."""
-        wanted = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        entries = np.full(len(distinct), -1)
-        entries[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._words) + np.arange(len(missing))
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each word. Those that the cache lacks are encoded and added as a new part."""
+        cache = pa.Table.from_batches(self._parts, _CACHE)
+        places = pc.index_in(cache["word"], value_set=distinct)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), known)
         new_words = distinct.take(missing)
         new_ids = self._whole(new_words).to_arrow()
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, new_ids])
-        return entries
+        if len(missing):
+            self._parts.append(pa.record_batch([new_words, new_ids], schema=_CACHE))
+        # The words met first are the frequent ones, so a full cache gives up its later half.
+        while sum(part.nbytes for part in self._parts) > self._cache_bytes:
+            del self._parts[len(self._parts) // 2 :]
+        ids = pa.concat_arrays([*cache["ids"].filter(places.is_valid()).chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, missing])))
 
 
 def _cut_before_spaces(data: Ragged) -> tuple[pa.Array, np.ndarray]:
