@@ -1,12 +1,13 @@
-"""Groups of near-duplicate vectors, found through a pivot-permutation index.
+"""Groups of near-duplicate vectors, found through inverted lists of their nearest pivots.
 
-A vector is described by its nearest reference points, the *pivots*, in order of nearness, and is
-entered into the inverted lists of the first few. Close vectors see the pivots in nearly the same
-order, so candidates are the vectors that meet in a list and share enough pivots (Chávez et al.,
-2008; Tellez et al., 2011). Their cosine is then computed exactly.
+A vector is at *home* in the list of its nearest reference point, or *pivot*. It also visits the
+list of each pivot whose border with that one lies within half the linking distance of it. Two
+linked vectors on either side of a border cannot both be further from it, so one visits the other's
+home, where their cosine is computed exactly. No link is missed: where pivots are dense, or all
+about equally far, a vector visits more lists, at worst all of its label.
 
 Equal vectors are indexed once, with a weight. Long lists are cut into tiles, and a pair is counted
-only in the lowest list that it shares, so tasks return counts and spanning links, never pairs.
+only in the lower home where it meets, so tasks return counts and spanning links, never pairs.
 
 The vectors within half the linking angle of a pivot are its *core*. By the triangle inequality they
 all link with each other, so they are counted instead of compared, and a large tight group of near
@@ -42,8 +43,9 @@ _PIVOT_SPACING = 2
 _CORE_MARGIN = 1e-9
 _NO_CORE = -1
 
-_LIST = ["label", "width", "pivot"]
-_CORE = ["label", "width", "core"]
+_KIND = ["label", "width"]
+_LIST = [*_KIND, "list"]
+_CORE = [*_KIND, "core"]
 
 
 @dataclass(frozen=True)
@@ -51,14 +53,12 @@ class PivotRule:
     """Link vectors of equal label whose cosine reaches ``min_cosine``.
 
     The pivots are a sample of ``pivots_per_root`` times the square root of the number of vectors,
-    and at most ``max_pivots``. Each vector is described by ``described`` of them and stands in the
-    lists of the nearest ``listed``; a candidate shares a list and ``min_shared`` described pivots.
+    and at most ``max_pivots``. Each vector stands in the lists of the nearest ``listed``, and of as
+    many more as its links could need. All but ``min_cosine`` change the cost, never the result.
     """
 
     min_cosine: float = 0.98
-    described: int = 12
     listed: int = 4
-    min_shared: int = 4
     pivots_per_root: float = 2.0
     max_pivots: int = 32_768
     tile_vectors: int = 1024
@@ -110,10 +110,14 @@ def find_duplicate_vectors(embeddings: DataFrame, rule: PivotRule = PivotRule())
 def _links(vectors: DataFrame, rule: PivotRule) -> DataFrame:
     """From each core and each tile, its vectors' number of links there and lowest id reached."""
     pivots = vectors.sparkSession.sparkContext.broadcast(_choose_pivots(vectors, rule))
-    schema = StructType([*vectors.schema, *StructType.fromDDL("nearest array<int>, core int")])
+    vectors = vectors.withColumn("width", F.size("embedding"))
+    # Pivots share a list until it is home to about a tile, so that one visit serves them all.
+    kinds = vectors.groupBy(*_KIND).agg(F.ceil(F.count("*") / rule.tile_vectors).alias("n_lists"))
+    vectors = lookup(vectors, broadcast_if_small(kinds), _KIND)
+    added = StructType.fromDDL("home int, lists array<int>, core int")
+    schema = StructType([*vectors.schema, *added])
     described = materialize(map_batches(vectors, partial(_describe, pivots, rule), schema))
-    described = described.withColumn("width", F.size("embedding"))
-    return _links_in_cores(described).union(_links_in_lists(described, rule))
+    return _links_in_cores(described).union(_links_in_lists(described.drop("n_lists"), rule))
 
 
 def _links_in_cores(described: DataFrame) -> DataFrame:
@@ -125,13 +129,22 @@ def _links_in_cores(described: DataFrame) -> DataFrame:
 
 
 def _links_in_lists(described: DataFrame, rule: PivotRule) -> DataFrame:
-    """The links that leave a core or have none. A list's largest core only waits to be probed."""
-    postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, rule.listed)))
-    cores = postings.filter(F.col("core") != _NO_CORE).groupBy(*_LIST, "core").count()
+    """The links that leave a core or have none.
+
+    The vectors at home in a list probe it. If they include a core larger than a tile, the largest
+    only waits to be probed, by all the others.
+    """
+    members = described.filter(F.col("core") != _NO_CORE).withColumnRenamed("home", "list")
+    cores = members.groupBy(*_LIST, "core").count()
     largest = F.max(F.struct("count", "core"))["core"].alias("largest_core")
     crowded = cores.filter(F.col("count") > rule.tile_vectors).groupBy(*_LIST).agg(largest)
-    postings = lookup(postings, broadcast_if_small(crowded), _LIST, "left")
-    postings = postings.withColumn("is_probe", ~F.col("core").eqNullSafe(F.col("largest_core")))
+
+    at_home = F.col("list") == F.col("home")
+    lower = F.when(at_home, F.filter("lists", lambda x: x < F.col("home"))).otherwise(F.array())
+    postings = described.withColumn("list", F.explode("lists")).withColumn("lower_lists", lower)
+    postings = lookup(postings.drop("lists"), broadcast_if_small(crowded), _LIST, "left")
+    is_probe = F.coalesce(F.col("core") != F.col("largest_core"), at_home)
+    postings = postings.withColumn("is_probe", is_probe)
     tiles = into_tiles(postings, _LIST, "first_id", F.col("is_probe"), F.lit(1), rule.tile_vectors)
     schema = "first_id bigint, links bigint, root bigint"
     return map_groups(tiles.drop("largest_core"), [*_LIST, "tile"], partial(_link, rule), schema)
@@ -140,8 +153,8 @@ def _links_in_lists(described: DataFrame, rule: PivotRule) -> DataFrame:
 def _choose_pivots(vectors: DataFrame, rule: PivotRule) -> np.ndarray:
     """A bounded sample of the vectors, without those that lie close to an earlier one.
 
-    A large group of near copies would otherwise get many pivots. Its members would see these in a
-    random order, and so would not meet in any list. Each pivot then moves to the mean of the
+    A large group of near copies would otherwise get many pivots. Its members would be split among
+    their cores, and so would have to be compared. Each pivot then moves to the mean of the
     sampled vectors that it links with, where its core takes in the most of such a group.
     """
     wanted = math.ceil(rule.pivots_per_root * math.sqrt(vectors.count()))
@@ -168,61 +181,74 @@ def _unit_rows(embeddings: pa.ListArray) -> np.ndarray:
 
 
 def _describe(pivots: Broadcast[np.ndarray], rule: PivotRule, batches: Batches) -> Batches:
-    """Add each vector's nearest pivots, nearest first, and the core that it lies in."""
-    count = min(rule.described, len(pivots.value))
+    """Add each vector's home, all the lists that it stands in, and the core that it lies in."""
+    count = min(rule.listed, len(pivots.value))
     core_cosine = math.cos(math.acos(rule.min_cosine) / 2) + _CORE_MARGIN
     for batch in batches:
         for block in bounded_slices(np.full(len(batch), len(pivots.value)), _COSINES_PER_CALL):
             part = batch[block]
             rows = _unit_rows(part["embedding"])
             width = min(rows.shape[1], pivots.value.shape[1])
-            distances = -rows[:, :width].astype(np.float32) @ pivots.value[:, :width].T
-            nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
-            order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-            ordered = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-            lists = Ragged.of_lengths(ordered.ravel(), np.full(len(part), count))
-
-            centres = pivots.value[ordered[:, 0]].astype(float)
+            cosines = rows[:, :width].astype(np.float32) @ pivots.value[:, :width].T
+            nearest = cosines.argmax(axis=1)
+            is_visited = _near_borders(pivots.value, cosines, nearest, rule.min_cosine)
+            is_visited |= cosines >= np.partition(cosines, -count, axis=1)[:, -count, None]
+
+            n_lists = part["n_lists"].to_numpy()
+            visitors, visited = np.nonzero(is_visited)
+            is_listed = np.zeros_like(is_visited)
+            is_listed[visitors, visited % n_lists[visitors]] = True
+            numbers = np.nonzero(is_listed)[1].astype(np.int32)
+            lists = Ragged.of_lengths(numbers, is_listed.sum(axis=1))
+
+            centres = pivots.value[nearest].astype(float)
             products = (rows[:, :width] * centres[:, :width]).sum(axis=1)
             in_core = products >= core_cosine * np.linalg.norm(centres, axis=1)
-            cores = pa.array(np.where(in_core, ordered[:, 0], _NO_CORE), pa.int32())
-            yield part.append_column("nearest", lists.to_arrow()).append_column("core", cores)
+            yield (
+                part.append_column("home", pa.array(nearest % n_lists, pa.int32()))
+                .append_column("lists", lists.to_arrow())
+                .append_column("core", pa.array(np.where(in_core, nearest, _NO_CORE), pa.int32()))
+            )
 
 
-def _shared_counts(nearest: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many pivots each left row shares with each right row, by adding up inverted lists."""
-    pivots, codes = np.unique(nearest, return_inverse=True)
-    lists = np.zeros((len(pivots), len(right)), np.uint8)
-    lists[codes[right], np.arange(len(right))[:, None]] = 1
-    lists[pivots < 0] = 0
-    return lists[codes[left]].sum(axis=1, dtype=np.uint8)
+def _near_borders(
+    pivots: np.ndarray, cosines: np.ndarray, nearest: np.ndarray, min_cosine: float
+) -> np.ndarray:
+    """For each vector, the pivots whose border with its nearest is within half a link of it.
+
+    The border of pivots ``p`` and ``q`` is a plane, at ``(x·p - x·q) / |p - q|`` from a vector
+    ``x``. The worst rounding error of these products counts in favour of a visit.
+    """
+    rounding = (pivots.shape[1] + 2) * np.finfo(np.float32).eps
+    half_link = math.sqrt(2 - 2 * min_cosine) / 2
+    apart = np.sqrt(2 - 2 * (pivots[nearest] @ pivots.T) + 4 * rounding)
+    return cosines.max(axis=1, keepdims=True) - cosines <= half_link * apart + 2 * rounding
 
 
 def _link(rule: PivotRule, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by("first_id")
-    ids, copies, cores, is_probe = (
-        tile[name].to_numpy() for name in ("first_id", "copies", "core", "is_probe")
+    ids, copies, homes, cores, is_probe = (
+        tile[name].to_numpy() for name in ("first_id", "copies", "home", "core", "is_probe")
     )
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-    nearest = Ragged.from_arrow(tile["nearest"].combine_chunks()).values.reshape(len(tile), -1)
-    listed = nearest[:, : rule.listed]
-    lower_lists = np.where(listed < tile["pivot"][0].as_py(), listed, -1)
-    is_candidate = (
-        ((ids[left, None] < ids[right]) | ~is_probe[right])
-        & ((cores[left, None] != cores[right]) | (cores[right] == _NO_CORE))
-        & (_shared_counts(nearest, left, right) >= min(rule.min_shared, nearest.shape[1]))
-        & (_shared_counts(lower_lists, left, right) == 0)
-    )
-
-    has_left, has_right = is_candidate.any(axis=1), is_candidate.any(axis=0)
-    left, right = left[has_left], right[has_right]
-    is_candidate = is_candidate[has_left][:, has_right]
     rows = _unit_rows(tile["embedding"].combine_chunks())
-    is_link = is_candidate & (rows[left] @ rows[right].T >= rule.min_cosine)
+    from_left, to_right = np.nonzero(rows[left] @ rows[right].T >= rule.min_cosine)
+    left, right = left[from_left], right[to_right]
+
+    here = tile["list"][0].as_py()
+    lower_lists = Ragged.from_arrow(tile["lower_lists"].combine_chunks())
+    visits_lower = np.zeros((len(tile), homes.max(initial=here) + 1), bool)
+    visits_lower[lower_lists.owners, lower_lists.values] = True
+    counts_here = (
+        ((ids[left] < ids[right]) | ~is_probe[right])
+        & ((cores[left] != cores[right]) | (cores[right] == _NO_CORE))
+        & ((homes[left] == here) | (homes[right] == here))
+        & ~(visits_lower[left, homes[right]] | visits_lower[right, homes[left]])
+    )
+    left, right = left[counts_here], right[counts_here]
 
     links = np.zeros(len(tile), np.int64)
-    links[left] += is_link @ copies[right]
-    links[right] += copies[left] @ is_link
-    from_left, to_right = np.nonzero(is_link)
-    roots = lowest_reachable(len(tile), left[from_left], right[to_right])
+    np.add.at(links, left, copies[right])
+    np.add.at(links, right, copies[left])
+    roots = lowest_reachable(len(tile), left, right)
     return pa.table({"first_id": ids, "links": links, "root": ids[roots]}).filter(links > 0)

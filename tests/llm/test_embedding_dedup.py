@@ -86,6 +86,25 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, width):
     assert all(vec_id % 2 for vec_id in linked) and len(linked) >= 0.99 * 3000
 
 
+def test_no_link_is_lost_in_a_dense_region_with_thousands_of_pivots(spark):
+    random = np.random.default_rng(4)
+    (topic,) = unit_vectors(random, 1, 384)
+    region = [turned(random, topic, math.sqrt(0.9)) for _ in range(5000)]
+    partners = [turned(random, vector, 0.9801) for vector in region[:1000]]
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate([*region, *partners])]
+    found = find_duplicate_vectors(embeddings(spark, rows), PivotRule(pivots_per_root=30))
+    assert_same_rows(found, by_brute_force(rows))
+
+
+def test_links_across_borders_and_into_a_large_core_are_each_counted_once(spark):
+    random = np.random.default_rng(5)
+    hot, *others = unit_vectors(random, 1500, 4)
+    vectors = [*others, *[turned(random, hot, 0.9995) for _ in range(300)], *others[:50]]
+    rows = [(n, vector.tolist(), int(n % 9 == 0)) for n, vector in enumerate(vectors)]
+    found = find_duplicate_vectors(embeddings(spark, rows), PivotRule(listed=1, tile_vectors=50))
+    assert_same_rows(found, by_brute_force(rows))
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_duplicate_vectors(embeddings(spark, [])).isEmpty()
 
