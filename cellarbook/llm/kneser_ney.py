@@ -1,8 +1,9 @@
 """An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998) with sharded counts.
 
-An n-gram is one 64-bit number that holds the 16-bit ids of its words. Its shard follows from the
-word before the last. That word is part of every context that the n-gram backs off to, so a shard
-holds all that is needed to score it, apart from the discounts and the small unigram table.
+N-grams are the columns of an array of word ids, with a row for each of their places, so the order
+puts no bound on the vocabulary. An n-gram's shard follows from the word before the last. That word
+is part of every context that the n-gram backs off to, so a shard holds all that is needed to score
+it, apart from the discounts and the small unigram table.
 
 To score a corpus, each task sorts the n-grams of a batch of documents by shard and sends them as
 one compressed row per shard, at about four bytes for each word. These rows are joined to the counts
@@ -39,8 +40,8 @@ from cellarbook.sources.scratch import materialize
 
 # Id 0 stands before the first word of a document and id 1 for any word outside the vocabulary.
 UNKNOWN = 1
-MAX_VOCABULARY = (1 << 16) - 2
-_BITS = 16
+_ID = np.dtype(np.uint32)
+_COUNT = np.dtype(np.int64)
 
 # The discounts for counts of 0, 1, 2 and more, where the text is too small to estimate them.
 _FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
@@ -72,11 +73,9 @@ class Sharding:
         for batch in text_slices(batches, _REQUEST_TEXT_BYTES):
             words = word_hashes(batch["text"])
             ids = self.vocabulary.value.get_indexer(words.values) + (UNKNOWN + 1)
-            columns = words.with_values(ids.astype(np.uint16)).neighbours(range(1 - self.order, 1))
-            grams = np.zeros(len(ids), np.uint64)
-            for column in columns:
-                grams = (grams << _BITS) | column
-            shard = columns[-2] % np.uint16(self.shards)
+            places = range(1 - self.order, 1)
+            grams = np.stack(words.with_values(ids.astype(_ID)).neighbours(places))
+            shard = (grams[-2] % self.shards).astype(np.min_scalar_type(self.shards))
             by_shard = Ragged.of_lengths(np.argsort(shard, kind="stable"), np.bincount(shard))
             for number in np.flatnonzero(by_shard.lengths):
                 lengths = np.bincount(words.owners[by_shard[number]], minlength=len(batch))
@@ -85,7 +84,7 @@ class Sharding:
                         "shard": pa.array([number], pa.int32()),
                         "doc_ids": [batch["doc_id"].to_numpy()[lengths > 0]],
                         "lengths": [lengths[lengths > 0].astype(np.int32)],
-                        "grams": [_pack(grams[by_shard[number]])],
+                        "grams": [_pack(grams.take(by_shard[number], axis=1))],
                     }
                 )
 
@@ -108,15 +107,16 @@ class NgramModel:
 def train_model(trusted: DataFrame, order: int = 3, shards: int = 16) -> NgramModel:
     """Train on all of ``trusted``, whose n-grams one ``shards``-th at a time must fit a task.
 
-    Words are split at ASCII white space and keep their case and punctuation. The vocabulary is the
-    commonest ``MAX_VOCABULARY`` of those that occur twice. Null texts and rows without an id teach
-    nothing, a repeated row counts each time, and no text at all gives a model that knows no word.
+    Words are split at ASCII white space and keep their case and punctuation. The vocabulary is all
+    of those that occur at least twice. Null texts and rows without an id teach nothing, a repeated
+    row counts each time, and no text at all gives a model that knows no word.
     """
-    if not 2 <= order <= 64 // _BITS:
-        raise ValueError(f"the order must be between 2 and {64 // _BITS}")
+    if order < 2:
+        raise ValueError("the order must be at least 2")
     context = trusted.sparkSession.sparkContext
     word_counts = materialize(count_words(identified_texts(trusted), word_hashes))
-    vocabulary, _ = most_frequent(word_counts, MAX_VOCABULARY)
+    distinct_words = word_counts.count()
+    vocabulary, _ = most_frequent(word_counts, distinct_words)
     sharding = Sharding(order, shards, context.broadcast(pd.Index(vocabulary)))
     count_shard = partial(_count_shard, order)
     counts = materialize(map_groups(sharding.requests(trusted), ["shard"], count_shard, _COUNTS))
@@ -125,7 +125,7 @@ def train_model(trusted: DataFrame, order: int = 3, shards: int = 16) -> NgramMo
     discounts = np.array([estimate_discounts(spectrum) for spectrum in spectra])
     continuations = _added_up(counts, "continuations", len(vocabulary) + UNKNOWN + 1)
     unigrams = context.broadcast(_unigram_probabilities(continuations))
-    unknown_words = word_counts.count() - len(vocabulary) + 1
+    unknown_words = distinct_words - len(vocabulary) + 1
     return NgramModel(sharding, counts, discounts, unigrams, unknown_words)
 
 
@@ -163,47 +163,72 @@ def estimate_discounts(spectrum: np.ndarray) -> np.ndarray:
 
 
 class _Order:
-    """The n-grams of one length in one shard, ready to be interpolated with the next shorter."""
+    """The n-grams of one length in one shard, ready to be interpolated with the next shorter.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        opens = run_starts(grams >> _BITS)
-        context, taken = np.cumsum(opens) - 1, discounts[np.minimum(counts, 3)]
-        totals = np.bincount(context, counts)
-        self._grams, self._contexts = pd.Index(grams), pd.Index(grams[opens] >> _BITS)
+    Contexts are numbered. Each is known by its first word and the number that the rest of it has in
+    the next shorter order, so that a key of 64 bits serves any length.
+    """
+
+    def __init__(
+        self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, shorter: list[_Order]
+    ) -> None:
+        rest = np.zeros(len(counts), np.int64)
+        for order in shorter:
+            rest = order.contexts(grams, rest)
+        context, keys = pd.factorize(_keys(rest, grams[0]))
+        totals, taken = np.bincount(context, counts), discounts[np.minimum(counts, 3)]
+        self._length = len(grams)
+        self._grams, self._contexts = pd.Index(_keys(context, grams[-1])), pd.Index(keys)
         # The last entries serve what is not found: no share of its own, and all weight passed on.
         self._own = np.append((counts - taken) / totals[context], 0.0)
         self._passed_on = np.append(np.bincount(context, taken) / totals, 1.0)
 
-    def interpolate(self, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        passed_on = self._passed_on[self._contexts.get_indexer(grams >> _BITS)]
-        return self._own[self._grams.get_indexer(grams)] + passed_on * shorter
+    def contexts(self, grams: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """The number of each n-gram's context in this order, or -1 if it was never seen."""
+        return self._contexts.get_indexer(_keys(rest, grams[-self._length]))
+
+    def interpolate(
+        self, contexts: np.ndarray, words: np.ndarray, shorter: np.ndarray
+    ) -> np.ndarray:
+        own = self._own[self._grams.get_indexer(_keys(contexts, words))]
+        return own + self._passed_on[contexts] * shorter
+
 
+def _keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (contexts << 8 * _ID.itemsize) | words
 
-def _last_words(grams: np.ndarray, count: int) -> np.ndarray:
-    return grams & ((1 << _BITS * count) - 1)
+
+def _counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the sorted n-grams once, and how often it occurs."""
+    starts = np.flatnonzero(run_starts(*grams))
+    return grams.take(starts, axis=1), np.diff(starts, append=grams.shape[1])
 
 
 def _adjusted_counts(
-    grams: np.ndarray, counts: np.ndarray, order: int
+    grams: np.ndarray, counts: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted n-grams from ``order`` down to 1. A shorter one counts the words seen before it."""
+    """N-grams sorted from the last word back, down to length 1.
+
+    A shorter one counts the words seen before it.
+    """
     yield grams, counts
-    for length in range(order - 1, 0, -1):
-        grams, counts = np.unique(_last_words(grams, length), return_counts=True)
+    while len(grams) > 1:
+        grams, counts = _counted(grams[1:])
         yield grams, counts
 
 
 def _count_shard(order: int, requests: pa.Table) -> pa.Table:
-    grams, counts = np.unique(_unpack_all(requests["grams"]), return_counts=True)
-    *longer, (words, contexts) = _adjusted_counts(grams, counts, order)
+    grams = _unpack_all(requests["grams"], order, _ID)
+    grams, counts = _counted(grams.take(np.lexsort(grams), axis=1))
+    *longer, ((words,), contexts) = _adjusted_counts(grams, counts)
     return pa.table(
         {
             "shard": requests["shard"][:1],
             "grams": [_pack(grams)],
-            "counts": [_pack(counts)],
+            "counts": [_pack(counts[None])],
             "n_words": [counts.sum()],
             "spectrum": [np.concatenate([_spectrum(adjusted) for _, adjusted in longer])],
-            "continuations": [np.bincount(words.view(np.int64), contexts).astype(np.int64)],
+            "continuations": [np.bincount(words, contexts).astype(np.int64)],
         }
     )
 
@@ -235,17 +260,21 @@ def _answer(
     shard: pa.Table,
 ) -> pa.Table:
     """Score the n-grams of one lane against their shard, and add them up by document."""
-    counts = _unpack_all(shard["counts"]).view(np.int64)
-    adjusted = _adjusted_counts(_unpack_all(shard["grams"]), counts, len(discounts) + 1)
-    orders = [_Order(*level, row) for row, level in zip(discounts, adjusted)]
+    longest = len(discounts) + 1
+    (counts,) = _unpack_all(shard["counts"], 1, _COUNT)
+    *levels, _ = _adjusted_counts(_unpack_all(shard["grams"], longest, _ID), counts)
+    orders: list[_Order] = []
+    for row in reversed(discounts):
+        orders.append(_Order(*levels.pop(), row, orders))
     lengths = Ragged.from_arrow(requests["lengths"].combine_chunks())
     sums = [np.empty(0, np.int64)]
     for packed, run_lengths in zip(requests["grams"], lengths):
-        grams = _unpack(packed.as_py())
-        words = _last_words(grams, 1)
-        probabilities = unigrams.value[words]
-        for length, order in enumerate(reversed(orders), 2):
-            probabilities = order.interpolate(_last_words(grams, length), probabilities)
+        grams = _unpack(packed.as_py(), longest, _ID)
+        words = grams[-1]
+        probabilities, contexts = unigrams.value[words], np.zeros(len(words), np.int64)
+        for order in orders:
+            contexts = order.contexts(grams, contexts)
+            probabilities = order.interpolate(contexts, words, probabilities)
         probabilities[words == UNKNOWN] /= unknown_words
         units = np.rint(np.log(probabilities) / _UNIT).astype(np.int64)
         sums.append(Ragged.of_lengths(units, run_lengths).sums())
@@ -254,20 +283,22 @@ def _answer(
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers with a block, and so a code, of its own for each of their bytes."""
+    """Compress rows of numbers with a block, and so a code, of its own for each row and byte."""
     settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
     stream = zstandard.ZstdCompressor(compression_params=settings).compressobj(numbers.nbytes)
     blocks = [
         stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+        for row in numbers
+        for plane in np.ascontiguousarray(row.view(np.uint8).reshape(-1, row.itemsize).T)
     ]
     return b"".join(blocks) + stream.flush()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.stack(list(planes), axis=1).view(np.uint64).ravel()
+def _unpack(packed: bytes, rows: int, dtype: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(rows, dtype.itemsize, -1)
+    return np.stack(list(planes.swapaxes(0, 1)), axis=2).view(dtype).reshape(rows, -1)
 
 
-def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.uint64), *map(_unpack, column.to_pylist())])
+def _unpack_all(column: pa.ChunkedArray, rows: int, dtype: np.dtype) -> np.ndarray:
+    parts = [_unpack(packed, rows, dtype) for packed in column.to_pylist()]
+    return np.concatenate([np.empty((rows, 0), dtype), *parts], axis=1)

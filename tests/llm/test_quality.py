@@ -81,6 +81,20 @@ def test_perplexities_equal_the_textbook_recursion(spark, order, shards):
     assert dict(tuples(scored.drop("n_words"))) == pytest.approx(wanted, rel=1e-8)
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_every_repeated_word_of_a_large_vocabulary_keeps_its_own_counts(spark, order):
+    words = [f"w{n}" for n in range(70_000)]
+    trusted = [" ".join(words[n : n + 1000]) for n in range(0, len(words), 1000)] * 2
+    texts = dict(enumerate([" ".join(words[:80]), " ".join(words[::-999]), "w1 w2 unseen w4 w5"]))
+    model = train_model(documents(spark, enumerate(trusted)), order)
+    assert len(model.sharding.vocabulary.value) == len(words)
+
+    scored = score_documents(documents(spark, texts.items()), model)
+    textbook = TextbookModel(trusted, order)
+    wanted = {n: textbook.perplexity(text) for n, text in texts.items()}
+    assert dict(tuples(scored.drop("n_words"))) == pytest.approx(wanted, rel=1e-8)
+
+
 def test_each_language_has_its_own_threshold_and_ties_share_their_fate(spark):
     fluent, mixed, foreign = "a b c " * 5, "a b c x y", "p q r s t"
     rows = [(1, fluent, "en"), (2, fluent, "en"), (3, fluent, "en"), (4, mixed, "en")]
