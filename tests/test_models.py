@@ -87,7 +87,7 @@ def test_fewer_suggestions_only_if_fewer_wines_are_left(spark, store, tmp_path):
     assert_same_rows(suggested, [(2, 1, 2), (2, 2, 3), (3, 1, 1), (3, 2, 3)])
 
 
-@pytest.mark.parametrize("first_links", [1, recommendations.FIRST_LINKS])
+@pytest.mark.parametrize("first_links", [1, 32, recommendations.FIRST_LINKS])
 def test_many_weak_links_outweigh_one_strong_one(spark, store, tmp_path, monkeypatch, first_links):
     monkeypatch.setattr(recommendations, "FIRST_LINKS", first_links)
     # Each of 40 wines comes 100 times with a partner of its own, and 3 times with wine 999.
@@ -109,6 +109,38 @@ def test_many_weak_links_outweigh_one_strong_one(spark, store, tmp_path, monkeyp
     ]
 
 
+def test_candidates_are_not_stored_and_the_lists_stay_exact(spark, store, tmp_path, monkeypatch):
+    # Customer 0 buys ever shorter runs of wines, so each wine pulls all others.
+    orders = [(0, range(length)) for length in [40, 40, 40, *range(2, 40, 3)]]
+    orders += [(n, {n % 40, n * 7 % 40}) for n in range(1, 200)] + [(200, range(5, 30))]
+    shop = make_shop(
+        spark,
+        tmp_path,
+        shop_customer=[(n, None) for n in range(201)],
+        wine=[(n, None, None, None, None, None) for n in range(40)],
+        customer_order=[(n, buyer, "2025-01-01", AT) for n, (buyer, _) in enumerate(orders)],
+        order_line=[(n, wine, 1, None, AT) for n, (_, own) in enumerate(orders) for wine in own],
+    )
+    sizes, materialize = [], recommendations.materialize
+
+    def note(rows):
+        table = materialize(rows)
+        sizes.append(table.count() if "customer_id" in table.columns else 0)
+        return table
+
+    def suggest():
+        stored = recommendations.publish_suggestions(store, shop, count=2, holdout_days=0)
+        return stored.read(recommendations.SUGGESTIONS)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(recommendations, "materialize", note)
+        from_all_links = suggest()
+    assert max(sizes) <= sum(len(own) for _, own in orders)
+    monkeypatch.setattr(recommendations, "FIRST_LINKS", 8)
+    monkeypatch.setattr(recommendations, "LARGE_CELLAR", 20)
+    assert_same_rows(suggest(), from_all_links)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_segments_are_tight_and_stable(spark, request, data):
     folder = request.getfixturevalue(data)
