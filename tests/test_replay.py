@@ -142,6 +142,15 @@ def test_a_huge_batch_does_not_settle_piece_by_piece(spark, store, tmp_path, swe
     assert len(sweeps) <= 3
 
 
+def test_many_passes_of_retries_take_one_sweep(spark, store, tmp_path, sweeps):
+    # Two chains, in each of which a move needs the slot that the move after it frees.
+    ids = [*range(12), *range(20, 25)]
+    wines = [(n, "w", "1.00", 1, 2000 + n, 2) for n in ids]
+    moves = [change(n, n, n, n, 2001 + n) for n in ids]
+    check_retries(spark, store, write_tables(tmp_path, wine=wines, wine_change=moves), limit=1)
+    assert len(sweeps) <= replay.MIN_SLICES + 1
+
+
 def final_catalogue(serial):
     serial.run_batches()
     return serial.wines.values()
