@@ -25,11 +25,12 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import partial, reduce
 from itertools import count
+from typing import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -58,7 +59,7 @@ from cellarbook.plans.catalogue.changes import (
     is_update,
 )
 from cellarbook.plans.catalogue.shelves import Catalogue, StoredCatalogue
-from cellarbook.plans.catalogue.slice_task import run_retries, run_slice
+from cellarbook.plans.catalogue.slice_task import CHUNK_ROWS, run_retries, run_slice
 from cellarbook.session import ship_library
 from cellarbook.sources.scratch import materialize, succession
 
@@ -67,6 +68,10 @@ logger = logging.getLogger(__name__)
 # Even a small feed is cut into this many slices. More would only add corrections.
 MIN_SLICES = 3
 
+# A change brings about two cells, which a task keeps as Python objects, so these slices stay
+# smaller than those of a window.
+MAX_SLICE_CHANGES = 100_000
+
 _CELL = ["wine_id", *GROUP]
 _PLACE = "struct<present: boolean, vintage: int, pdo_id: bigint>"
 _ABSENT = f"cast(struct(false, null, null) as {_PLACE})"
@@ -156,7 +161,7 @@ def _retries(
     capped: DataFrame, start: DataFrame, slicing: _Slicing
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """All passes after the first, as parts of the final outcomes with the cells that they alter."""
-    size, most, advance = capped.count(), slice_rows(capped.sparkSession), succession()
+    size, most, advance = capped.count(), _slice_changes(capped), succession()
     if not size:
         return
     named = _presumed_cells(capped, renumbered=False).select(_node())
@@ -240,11 +245,15 @@ class _Slicing:
     has_pieces: bool
 
 
+def _slice_changes(feed: DataFrame) -> int:
+    return min(slice_rows(feed.sparkSession), MAX_SLICE_CHANGES)
+
+
 def _cut(feed: DataFrame, size: int) -> tuple[DataFrame, _Slicing]:
     """Number the slices. Each piece of a transaction that is too long for one is a slice of its
     own, and has that transaction as ``split``.
     """
-    most, split = slice_rows(feed.sparkSession), []
+    most, split = _slice_changes(feed), []
     if size > most:
         long = feed.groupBy("transaction").count().filter(F.col("count") > most)
         split = sorted(row.transaction for row in long.collect())
@@ -331,15 +340,17 @@ def _sweep(feed: DataFrame, cells: DataFrame, due: set[int], task: Callable) ->
     blanks = [f"cast(null as {kind}) as {name}" for name, kind in _REPORTED.items()]
     rows = rows.selectExpr("*", *blanks)
 
-    def run(group: pa.Table) -> pa.Table:
-        outcome = task(group).drop_columns([SLICE, "split"])
-        for name in (SLICE, "split"):
-            outcome = outcome.append_column(name, pa.repeat(group[name][0], len(outcome)))
-        return outcome
+    # By these annotations, from ``typing``, Spark knows to hand over a slice batch by batch.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outcome = task(batches)
+        for batch in outcome.drop_columns([SLICE, "split"]).to_batches(CHUNK_ROWS):
+            for name in (SLICE, "split"):
+                batch = batch.append_column(name, pa.repeat(outcome[name][0], len(batch)))
+            yield batch
 
     ship_library(spark)
     by_slice = rows.repartitionById(tasks, SLICE).groupBy(SLICE)
-    return by_slice.applyInArrow(lambda group: run(group), rows.schema.toNullable())
+    return by_slice.applyInArrow(run, rows.schema.toNullable())
 
 
 def _with_start(

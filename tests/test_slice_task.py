@@ -98,3 +98,22 @@ def test_verdicts_hold_for_every_start_within_the_reported_sizes(catalogue, feed
         return low <= size <= high
 
     assert all(map(holds, cells)) == (rows == run_task(catalogue, feed, True, others=true)[0])
+
+
+def test_a_slice_is_read_batch_by_batch_without_keeping_the_null_columns_of_its_cells():
+    change = arrow_table(FEED, [(1, 1, "UPDATE", 7, 7, None, None, None, False, *[None] * 4)])
+    empty_places = pa.array([(False, None, None)] * 5000, PLACE)
+    sent = []
+
+    def batches():
+        for first in range(0, 200_000, 5000):
+            cells = pa.table({"wine_id": range(first, first + 5000), "place": empty_places})
+            parts = [change[:0] if first else change, cells, arrow_table(SIZES, [])]
+            rows = pa.concat_tables(parts, promote_options="default")
+            sent.append(rows.nbytes)
+            yield from rows.to_batches()
+
+    before = pa.total_allocated_bytes()
+    outcome = run_slice(batches(), keep=True)
+    assert (len(outcome), outcome["verdict"][0].as_py()) == (200_001, "no_match")
+    assert pa.total_allocated_bytes() - before < sum(sent) / 2
