@@ -73,6 +73,8 @@ def slice_large_groups(rows: DataFrame, group: Sequence[str], order: Order) -> D
         return cut_into_slices(rows, order)
     keyed = materialize(rows).withColumn("_group", F.struct(*group))
     large = keyed.groupBy("_group").count().filter(F.col("count") > slice_rows(rows.sparkSession))
+    # Few groups can be this large. Unless told so, Spark shuffles all rows for each of two joins.
+    large = F.broadcast(materialize(large))
     if large.isEmpty():
         return keyed.drop("_group").withColumn(SLICE, F.lit(None).cast("bigint"))
     whole, to_cut = (

@@ -55,6 +55,14 @@ def test_no_window_partition_exceeds_a_slice(spark):
     assert sizes.total() == 300 and max(sizes.values()) <= 5
 
 
+def test_large_groups_are_set_apart_without_a_shuffle(spark):
+    unasked = "spark.sql.autoBroadcastJoinThreshold"
+    with settings(spark, {ordered.SLICE_ROWS_SETTING: 5, unasked: -1}):
+        rows = frame(spark, "part int, value int, id int", skewed_rows())
+        sliced = ordered.slice_large_groups(rows, ["part"], ["value", "id"])
+        assert "hashpartitioning" not in sliced._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_and_merging_chains(spark):
     rng = random.Random(0)
     following = {n: n + 1 for n in range(70)} | {70: None, 71: None}
