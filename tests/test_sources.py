@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -138,6 +140,24 @@ def test_the_loser_of_a_race_starts_again_and_leaves_no_files(store, pairs):
     assert len(list(root.glob("log/*"))) == len(list(root.rglob("manifest.json"))) == 2
 
 
+def test_racing_jobs_plan_at_most_twice(store, pairs):
+    all_started, attempts = Barrier(4), []
+
+    def job(number):
+        def count_log(base):
+            attempts.append(number)
+            if base.version == 0:
+                all_started.wait(timeout=60)
+            return [LOG.append(pairs((base.read(LOG).count(), "rows seen")))]
+
+        store.update(count_log)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(job, range(4)))
+    assert sorted(map(attempts.count, range(4))) == [1, 2, 2, 2]
+    assert_same_rows(store.latest().read(LOG), [(n, "rows seen") for n in range(4)])
+
+
 def test_superseded_folders_are_listed_but_left_alone(store, pairs):
     first = store.write(KEYED.replace(pairs((1, "a"))), LOG.append(pairs((1, "a"))))
     store.write(KEYED.replace(pairs((1, "b"))), LOG.append(pairs((1, "b"))))
