@@ -113,7 +113,7 @@ def with_preceding(
         name: measure.merge(F.col(carried[name]), measure.aggregate(measure.value).over(in_slice))
         for name, measure in measures.items()
     }
-    with_carries = join_null_safe(sliced, carries, [SLICE, *group], "left")
+    with_carries = join_null_safe(sliced, F.broadcast(carries), [SLICE, *group], "left")
     return with_carries.withColumns(values).drop(*carried.values())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cellarbook import WINE, Shop, StoredShop, build_report, load_tables, refresh_customer
-from cellarbook.operators import joins
+from cellarbook.operators import joins, ordered
 from cellarbook.plans import purchases
 from cellarbook.queries import QUERIES
 from cellarbook.sources.store import Store
@@ -78,6 +78,12 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
     assert "skew=true" in looked_up
 
 
+def test_sliced_rows_are_not_shuffled_to_meet_the_subtotals_of_earlier_slices(spark):
+    with settings(spark, NO_BROADCAST | {ordered.SLICE_ROWS_SETTING: 5}):
+        plan = planned(ordered.with_row_number(spark.range(50), [], ["id"], "number"))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_the_report_reads_lines_and_orders_once_and_only_what_it_needs(spark, shop):
     with settings(spark, NO_BROADCAST):
         plan = executed(build_report(shop))
