@@ -8,6 +8,7 @@ from copy import copy
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.sources.schemas import SCHEMAS, check_schema
+from cellarbook.sources.task_sizes import size_tasks_for
 
 
 def table_path(folder: str, name: str) -> str:
@@ -19,7 +20,8 @@ class Shop:
     """The tables named in ``SCHEMAS`` as attributes, such as ``shop.order_line``.
 
     A table is opened on first use, so a job needs only the tables that it reads. From then on its
-    list of files is fixed, which gives all steps of a job the same rows.
+    list of files is fixed, which gives all steps of a job the same rows. Opening a large table
+    also bounds the session's tasks; see ``task_sizes``.
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame], **given: DataFrame) -> None:
@@ -58,6 +60,7 @@ class Shop:
             return self._given[name]
         if name not in self._opened:
             self._opened[name] = self._open_table(name)
+            size_tasks_for(self._opened[name])
         return self._opened[name]
 
     def part(self, name: str, keys: DataFrame) -> DataFrame:
