@@ -18,6 +18,7 @@ AT = "2025-01-01 00:00:00"
 ANALYSES = [
     "spend_at_order_price",
     "favorite_wine_history",
+    "customer_wine_stats",
 ]
 
 
