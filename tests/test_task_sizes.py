@@ -19,6 +19,7 @@ ANALYSES = [
     "spend_at_order_price",
     "favorite_wine_history",
     "customer_wine_stats",
+    "favorite_wine_collation_check",
 ]
 
 
