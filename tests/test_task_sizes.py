@@ -20,6 +20,7 @@ ANALYSES = [
     "favorite_wine_history",
     "customer_wine_stats",
     "favorite_wine_collation_check",
+    "customer_spend_history",
 ]
 
 
