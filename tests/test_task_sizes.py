@@ -21,6 +21,7 @@ ANALYSES = [
     "customer_wine_stats",
     "favorite_wine_collation_check",
     "customer_spend_history",
+    "favorite_wine",
 ]
 
 
