@@ -22,6 +22,7 @@ ANALYSES = [
     "favorite_wine_collation_check",
     "customer_spend_history",
     "favorite_wine",
+    "pdo_vintage_sales_rollup",
 ]
 
 
