@@ -24,6 +24,7 @@ ANALYSES = [
     "favorite_wine",
     "pdo_vintage_sales_rollup",
     "wine_affinity_groups",
+    "wines_bought_together",
 ]
 
 
