@@ -25,6 +25,7 @@ ANALYSES = [
     "pdo_vintage_sales_rollup",
     "wine_affinity_groups",
     "wines_bought_together",
+    "winery_report",
 ]
 
 
