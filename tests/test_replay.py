@@ -151,6 +151,25 @@ def test_many_passes_of_retries_take_one_sweep(spark, store, tmp_path, sweeps):
     assert len(sweeps) <= replay.MIN_SLICES + 1
 
 
+@pytest.mark.parametrize("check", [check_dry_run])
+def test_long_names_do_not_reach_the_python_workers(spark, store, tmp_path, monkeypatch, check):
+    def on_little_memory(task):
+        def run(batches, **options):
+            batches = list(batches)
+            if sum(batch.nbytes for batch in batches) > 50_000:
+                raise MemoryError("the slice is too large")
+            return task(batches, **options)
+
+        return run
+
+    for name in ("run_slice", "run_retries"):
+        monkeypatch.setattr(replay, name, on_little_memory(getattr(replay, name)))
+    # The overlong names are made up for the test.
+    long = "w" * 100_000
+    feed = [(n, n // 4, "INSERT", None, n, long, "1.00", 1, 2020, 2, START) for n in range(7)]
+    check(spark, store, write_tables(tmp_path, wine_change=feed))
+
+
 def final_catalogue(serial):
     serial.run_batches()
     return serial.wines.values()
