@@ -151,7 +151,7 @@ def test_many_passes_of_retries_take_one_sweep(spark, store, tmp_path, sweeps):
     assert len(sweeps) <= replay.MIN_SLICES + 1
 
 
-@pytest.mark.parametrize("check", [check_dry_run])
+@pytest.mark.parametrize("check", [check_dry_run, check_statements, check_retries])
 def test_long_names_do_not_reach_the_python_workers(spark, store, tmp_path, monkeypatch, check):
     def on_little_memory(task):
         def run(batches, **options):
