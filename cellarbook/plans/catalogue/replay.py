@@ -354,7 +354,10 @@ def _among(slices: set[int]) -> str:
 
 
 def _sweep(feed: DataFrame, cells: DataFrame, due: set[int], task: Callable) -> DataFrame:
-    """Run the slices that are due, dealt out in turn to as many tasks as a shuffle has."""
+    """Run the slices that are due, dealt out in turn to as many tasks as a shuffle has.
+
+    Every sweep is stored, so a change comes back without the ids that the feed still has.
+    """
     spark = feed.sparkSession
     tasks = min(max(due) - min(due) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = feed.unionByName(cells.drop("is_stale"), allowMissingColumns=True).filter(_among(due))
@@ -371,7 +374,9 @@ def _sweep(feed: DataFrame, cells: DataFrame, due: set[int], task: Callable) ->
 
     ship_library(spark)
     by_slice = rows.repartitionById(tasks, SLICE).groupBy(SLICE)
-    return by_slice.applyInArrow(run, rows.schema.toNullable())
+    swept = by_slice.applyInArrow(run, rows.schema.toNullable())
+    of_cells = {name: F.when(F.isnull("seq"), F.col(name)) for name in _CELL}
+    return swept.withColumns(of_cells).drop("transaction", "op", "old_wine_id")
 
 
 def _with_start(

@@ -170,6 +170,22 @@ def test_long_names_do_not_reach_the_python_workers(spark, store, tmp_path, monk
     check(spark, store, write_tables(tmp_path, wine_change=feed))
 
 
+def test_a_sweep_stores_no_copy_of_the_changes(spark, store, tmp_path, monkeypatch):
+    stored, materialize = set(), replay.materialize
+
+    def note(rows):
+        table = materialize(rows)
+        if "verdict" in table.columns:
+            stored.update(*table.filter("seq is not null").collect())
+        return table
+
+    monkeypatch.setattr(replay, "materialize", note)
+    wines, moves = [(701, "w", "1.00", 1, 2020, 2)], [change(1, 900, 701, 702, 2021)]
+    check_batches(spark, store, write_tables(tmp_path, wine=wines, wine_change=moves))
+    assert "applied" in stored
+    assert not stored & {"change 1", "UPDATE", 900, 701, 702, 2021}
+
+
 def final_catalogue(serial):
     serial.run_batches()
     return serial.wines.values()
