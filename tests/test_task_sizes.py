@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cellarbook.operators.baskets import frequent_pairs
 from cellarbook.plans.purchases import ordered_lines
 from cellarbook.queries import QUERIES
 from cellarbook.sources.shop import Shop
@@ -65,3 +66,17 @@ def test_shuffles_are_cut_by_the_size_of_the_tables(session, sample_dir, name):
     session.conf.set(TASK_BYTES_SETTING, 500_000)
     plan = QUERIES[name](session, sample_dir)._jdf.queryExecution().executedPlan().toString()
     assert min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), ENSURE", plan))) >= 4
+
+
+def test_larger_baskets_are_paired_by_more_tasks(session):
+    def tasks(size):
+        members = session.range(400).selectExpr(f"id div {size} as basket", f"id % {size} as item")
+        pairs = frequent_pairs(members, 3)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert [row.shared for row in pairs.collect()] == [400 // size] * (size * (size - 1) // 2)
+        shuffles = r"hashpartitioning\((?:basket#\w+, tile|a#\w+, b)#\w+, (\d+)\)"
+        return min(map(int, re.findall(shuffles, plan)))
+
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(TASK_BYTES_SETTING, 1200)
+    assert 2 * tasks(10) < tasks(100)
