@@ -7,12 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cellarbook.operators import baskets
 from cellarbook.operators.baskets import frequent_pairs
 from cellarbook.plans.purchases import ordered_lines
+from cellarbook.plans.sales import affinity
 from cellarbook.queries import QUERIES
 from cellarbook.sources.shop import Shop
 from cellarbook.sources.task_sizes import TASK_BYTES_SETTING
-from tests.support import make_shop
+from tests.support import assert_same_rows, make_shop
 
 AT = "2025-01-01 00:00:00"
 
@@ -80,3 +82,42 @@ def test_larger_baskets_are_paired_by_more_tasks(session):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set(TASK_BYTES_SETTING, 1200)
     assert 2 * tasks(10) < tasks(100)
+
+
+def test_the_lines_of_a_best_seller_do_not_meet_in_one_task(session, tmp_path, monkeypatch):
+    largest = []
+
+    def noting(step, wine):
+        def run(rows, *more):
+            tasks = rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col(wine) == 1))
+            largest.append(max(lines for _, lines in tasks.collect()))
+            return step(rows, *more)
+
+        return run
+
+    monkeypatch.setattr(affinity, "with_orders", noting(affinity.with_orders, "wine_id"))
+    monkeypatch.setattr(baskets, "_count_pairs", noting(baskets._count_pairs, "item"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set(TASK_BYTES_SETTING, 64_000)
+    orders = session.range(0, 4000, numPartitions=8).toDF("order_id")
+    shop = make_shop(session, tmp_path, wine=[(n, "w", "1.00", 1, 2020, 2) for n in range(1, 12)])
+    lines = orders.selectExpr("order_id", "explode(array(1, 2 + order_id % 10)) as wine_id")
+    pairs = affinity.wine_pairs(shop.replace(customer_order=orders, order_line=lines))
+    assert_same_rows(pairs, [(1, n, 400, 4000, 400, 1.0) for n in range(2, 12)])
+    assert [lines < 4000 for lines in largest] == [True, True]
+
+
+def test_hot_wines_count_only_if_they_and_their_orders_are_known(session, tmp_path):
+    often = [(order, wine) for order in [*range(30), 0, None] for wine in (1, 2, 99, None)]
+    seldom = [(order, wine) for order in (0, 1, 2, 29) for wine in (3, 98)]
+    shop = make_shop(
+        session,
+        tmp_path,
+        wine=[(n, "w", "1.00", 1, 2020, 2) for n in (1, 1, 2, 3, 3)],
+        customer_order=[(n, 1, None, AT) for n in [*range(20), 0, 40, 41]],
+        order_line=[(*line, 1, None, AT) for line in [*often, *seldom, (40, 99), (41, 3)]],
+    )
+    session.conf.set(TASK_BYTES_SETTING, 1200)
+    wanted = [(1, 2, 20, 20, 20, 21 / 20), (1, 3, 3, 20, 4, 63 / 80), (2, 3, 3, 20, 4, 63 / 80)]
+    assert_same_rows(affinity.wine_pairs(shop), wanted)
