wine_guarded_write: sift long feeds of batches instead of sweeping them

Symptom: A long feed of batches cost more per change than a short one, because every sweep reran nearly all later slices in full.
Evidence: 300,000 changes took four sweeps; from 30,000 to 300,000 changes the rows out of Python rose from 145,220 to 1,858,415 and the shuffle from 20 to 231 MB.
Fix: Batches are sifted like statements, and a batch is settled by its first certain failure, so its later rows keep nothing open. A feed with a batch longer than a slice is swept as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1816 -> 852 s, shuffle 3.99 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.00 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 112 -> 112 MB; at 6 GB of input CPU 8966 -> 2984 s, shuffle 30.94 -> 15.58 GB, spill 0.00 -> 0.00 GB, read 22.81 -> 11.73 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 235 -> 268 MB; with hot keys, at 1 GB of input CPU 1555 -> 883 s, shuffle 3.82 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -160,7 +160,8 @@ def replay(
     keep = mode is not Mode.DRY_RUN
     start = materialize(start) if keep or slicing.has_pieces else start
     # Sifting needs each transaction in one task, and keeps no state for retries to start from.
-    if mode is Mode.STATEMENTS and size > MAX_UNSIFTED_CHANGES and not slicing.has_pieces:
+    can_sift = mode in (Mode.STATEMENTS, Mode.BATCHES) and not slicing.has_pieces
+    if can_sift and size > MAX_UNSIFTED_CHANGES:
         return _sift_and_settle(feed, start, size, slicing)
     judged, cells = _settle(feed, _presumed_cells(feed, renumbered=keep), start, slicing, keep)
     judged = judged.withColumn("attempt", F.lit(1))

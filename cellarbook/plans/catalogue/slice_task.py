@@ -216,22 +216,29 @@ class _Sieve(_Shelves):
             self._may_lose[group], self._may_gain[group] = may_lose, may_gain
 
     def settle(self, transaction: list[_OpenChange]) -> list[tuple]:
-        """Run a transaction and return its rulings, or raise ``_Uncertain`` and change nothing."""
+        """Run a transaction and return its rulings, or raise ``_Uncertain`` and change nothing.
+
+        The changes after a certain failure share its verdict unseen, so they keep no batch open.
+        """
         self._found_sizes = self._sizes_by_part[transaction[0].part]
-        verdicts, undo, stands = [], [], True
+        verdicts, undo, failed = [], [], None
         try:
             for change in transaction:
+                if failed and change.seq > failed.seq:
+                    verdicts.append(verdicts[-1])
+                    continue
                 verdicts.append(verdict := change.foregone or self._verdict(change))
-                stands = stands and verdict not in FAILURES
+                if verdict in FAILURES:
+                    failed = change
                 if not change.foregone and verdict != NO_MATCH:
                     self._carry_out(change, undo)
         except _Uncertain:
             self._undo(undo)
             raise
-        if not stands:
+        if failed:
             self._undo(undo)
         return [
-            (change.entry, verdict, stands and verdict == APPLIED)
+            (change.entry, verdict, not failed and verdict == APPLIED)
             for change, verdict in zip(transaction, verdicts)
         ]
 

@@ -7,16 +7,16 @@ import random
 import pytest
 
 from cellarbook.operators.ordered import SLICE_ROWS_SETTING
-from cellarbook.plans.catalogue import replay, sifting
+from cellarbook.plans.catalogue import replay, sifting, writes
 from cellarbook.plans.catalogue.changes import distinct_changes
 from cellarbook.plans.catalogue.replay import Mode
 from cellarbook.plans.catalogue.shelves import Catalogue
 from cellarbook.sources.scratch import materialize
 from tests.made_up import PDOS, random_changes, random_wines
 from tests.support import assert_same_rows, make_shop, settings, tuples, write_tables
-from tests.test_replay import change, check_statements
+from tests.test_replay import change, check_batches, check_statements
 
-CHECKS = [check_statements]
+CHECKS = [check_statements, check_batches]
 
 
 @pytest.fixture(autouse=True)
@@ -60,6 +60,24 @@ def test_price_changes_keep_no_group_waiting(spark, store, tmp_path, runs):
     assert runs == [60]
 
 
+def test_a_batch_is_settled_by_its_first_certain_failure(spark, store, tmp_path, runs):
+    # Each batch takes an id that is in use, and then updates the wine that all batches update.
+    wines = [(n, "w", "1.00", 1, 2000 + n, 2) for n in range(-1, 30)]
+    feed = [change(2 * n, n, None, n, 5000 + n) for n in range(30)]
+    feed += [change(2 * n + 1, n, -1, -1, 6000 + n) for n in range(30)]
+    check_batches(spark, store, write_tables(tmp_path, wine=wines, wine_change=feed))
+    assert runs == [60]
+
+
+def test_a_batch_waits_for_a_change_ahead_of_its_certain_failure(spark, store, tmp_path):
+    # The last batch inserts a null id, but the first has taken the slot that it needs before that.
+    feed = [change(n, n, None, n, 5000 + n) for n in range(40)]
+    feed += [change(40, 40, None, 40, 5000), change(41, 40, None, None, None)]
+    check_batches(spark, store, write_tables(tmp_path, wine_change=feed), limit=1)
+    undone = store.latest().read(writes.UNDONE_BATCHES)
+    assert_same_rows(undone.select("seq", "verdict"), [(40, "capped")])
+
+
 def test_a_long_chain_is_sifted_once_and_then_swept(spark, store, tmp_path, runs):
     chain = [change(n, n, n, n + 1, 2020) for n in range(120)]
     folder = write_tables(tmp_path, wine=[(0, "w", "1.00", 1, 2020, 2)], wine_change=chain)
