@@ -17,6 +17,7 @@ from cellarbook.sources.shop import Shop
 # An account is hot from about this many lines, or from a thousandth of all lines if that is more.
 HOT_ACCOUNT_LINES = 5_000_000
 _SAMPLED_PER_HOT_ACCOUNT = 100
+_MOST_SAMPLED = 1000 * _SAMPLED_PER_HOT_ACCOUNT
 
 
 def dated(shop: Shop) -> Shop:
@@ -92,19 +93,20 @@ def only_wines(shop: Shop, rows: DataFrame) -> Shop:
 def hot_accounts(shop: Shop) -> list[int]:
     """The customers whose lines are too many for one task, judged by a sample of the lines.
 
-    The sample has about 100,000 lines at most, so it can be broadcast and names few customers.
+    The sample keeps the 100,000 lowest random draws at most. It thus thins out by itself as the
+    table grows, without a count of the lines, and can be broadcast and names few customers.
     """
-    lines = shop.order_line.select("order_id")
-    total = lines.count()
-    if total < HOT_ACCOUNT_LINES:
+    least = min(_SAMPLED_PER_HOT_ACCOUNT, HOT_ACCOUNT_LINES)
+    lines = shop.order_line.select("order_id", F.rand(seed=0).alias("draw"))
+    drawn = lines.filter(F.col("draw") * HOT_ACCOUNT_LINES < least)
+    sample = drawn.orderBy("draw").limit(_MOST_SAMPLED).select("order_id").toArrow()
+    if len(sample) < least:
         return []
-    least = max(HOT_ACCOUNT_LINES, total / 1000)
-    share = min(1.0, _SAMPLED_PER_HOT_ACCOUNT / least)
-    sampled = lines.sample(share, seed=0).groupBy("order_id").count()
+    sampled = lines.sparkSession.createDataFrame(sample).groupBy("order_id").count()
     orders = shop.customer_order.select("order_id", "customer_id").dropna()
     hit = orders.join(F.broadcast(sampled), "order_id").distinct()
     sizes = hit.groupBy("customer_id").agg(F.sum("count").alias("lines"))
-    return [row.customer_id for row in sizes.filter(F.col("lines") >= share * least).collect()]
+    return [row.customer_id for row in sizes.filter(F.col("lines") >= least).collect()]
 
 
 def ordered_lines(shop: Shop) -> DataFrame:

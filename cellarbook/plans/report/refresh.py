@@ -89,7 +89,7 @@ def refresh_customer(
 
 def finding_writes(requests: DataFrame, figures: DataFrame) -> list[Write]:
     """The writes that log failed calls and notices. They are keyed, so a repeat adds no row."""
-    findings = diagnose(distinct_calls(requests), figures)
+    findings = materialize(diagnose(distinct_calls(requests), figures))
     return [
         FAILED_CALLS.upsert(findings.filter(is_error())),
         CALL_NOTICES.upsert(findings.filter(~is_error())),

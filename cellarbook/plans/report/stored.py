@@ -48,7 +48,7 @@ def publish_report(
 
 def merge_writes(base: Snapshot, rows: DataFrame) -> list[Write]:
     """The writes that upsert fresh rows and note what that does to each of them."""
-    stored = _packed(base.read(REPORT, matching=rows.select("customer_id")), "stored")
+    stored = _packed(base.read_buckets(REPORT, rows.select("customer_id")), "stored")
     compared = rows.join(stored, "customer_id", "left").withColumns(
         {
             "was_stored": F.isnotnull("stored"),
